@@ -1,0 +1,76 @@
+"""Numbered versions of stored rows, for updates that must happen wholly or not at all.
+
+A version is written to a folder of its own and counts only once its commit note is there. Readers
+therefore never see half an update, and a job that stops midway leaves the last version as it was.
+There must be one writer at a time. Superseded versions stay for the storage's retention rules to
+expire, since a reader may still be using them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from examlake.sources.files import list_names, read_note, write_note
+
+_COMMIT_NOTE = "_commit.json"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One committed version: named parts, and whatever the writer noted about them."""
+
+    spark: SparkSession
+    number: int
+    folder: str
+    schemas: dict[str, Any]
+    note: dict[str, Any]
+
+    def read(self, part: str) -> DataFrame:
+        """The rows of one part."""
+        schema = StructType.fromJson(self.schemas[part])
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{part}")
+
+
+@dataclass(frozen=True)
+class Snapshots:
+    """The versions kept under one path."""
+
+    spark: SparkSession
+    path: str
+
+    def get(self, number: int) -> Snapshot | None:
+        """A version by its number, or None if it was never committed."""
+        folder = self._folder(number)
+        commit = read_note(self.spark, f"{folder}/{_COMMIT_NOTE}")
+        return Snapshot(self.spark, number, folder, **commit) if commit else None
+
+    def latest(self) -> Snapshot | None:
+        """The newest committed version, or None before the first."""
+        numbers = [int(name) for name in list_names(self.spark, self.path) if name.isdigit()]
+        return next(filter(None, map(self.get, sorted(numbers, reverse=True))), None)
+
+    def next_folder(self) -> str:
+        """The folder that the next commit will seal."""
+        return self._folder(self._next_number())
+
+    def commit(self, parts: Mapping[str, DataFrame], **note: Any) -> Snapshot:
+        """Store the parts as the next version, replacing the remains of a failed attempt."""
+        number = self._next_number()
+        folder = self._folder(number)
+        for part, rows in parts.items():
+            rows.write.parquet(f"{folder}/{part}", mode="overwrite")
+        schemas = {part: rows.schema.jsonValue() for part, rows in parts.items()}
+        write_note(self.spark, f"{folder}/{_COMMIT_NOTE}", {"schemas": schemas, "note": note})
+        return Snapshot(self.spark, number, folder, schemas, note)
+
+    def _next_number(self) -> int:
+        latest = self.latest()
+        return latest.number + 1 if latest else 1
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{number:08d}"

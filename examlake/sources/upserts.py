@@ -1,0 +1,53 @@
+"""A stored table with one current row per key, whose updates cost only their own size."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from examlake.operators.aggregates import greatest_by
+from examlake.operators.cleaning import union_all
+from examlake.sources.snapshots import Snapshot, Snapshots
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """Keeps, for each key, the row that is greatest in `order` among all rows ever upserted.
+
+    That rule makes upserts commute and repeat without harm. A batch is stored beside the earlier
+    ones and merged with them when read; every `compact_after` batches they are rewritten as one.
+    """
+
+    snapshots: Snapshots
+    key: str
+    order: tuple[str, ...]
+    compact_after: int = 16
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add a batch, wholly or not at all."""
+        live = self._live()
+        if len(live) >= self.compact_after:
+            self.snapshots.commit({"rows": self._reduce([*_rows_of(live), rows])}, beside=[])
+        else:
+            numbers = [snapshot.number for snapshot in live]
+            self.snapshots.commit({"rows": self._reduce([rows])}, beside=numbers)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        batches = _rows_of(self._live())
+        if not batches:
+            raise FileNotFoundError(f"nothing has been upserted into {self.snapshots.path}")
+        return batches[0] if len(batches) == 1 else self._reduce(batches)
+
+    def _live(self) -> list[Snapshot]:
+        latest = self.snapshots.latest()
+        return [*map(self.snapshots.get, latest.note["beside"]), latest] if latest else []
+
+    def _reduce(self, batches: Iterable[DataFrame]) -> DataFrame:
+        return greatest_by(union_all(batches), self.key, self.order)
+
+
+def _rows_of(snapshots: Iterable[Snapshot]) -> list[DataFrame]:
+    return [snapshot.read("rows") for snapshot in snapshots]
