@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.logic import all_of
@@ -15,17 +15,15 @@ from examlake.functions.quoting import identifier
 def empty_to_null(
     rows: DataFrame, columns: Sequence[str] | None = None, blanks: bool = False
 ) -> DataFrame:
-    """Turn empty text into null, by default in every text column; with `blanks`, spaces too.
-
-    The expression has a form that Spark can simplify, so a later test for null on the result
-    is still pushed down to the scan.
-    """
+    """Turn empty text into null, by default in every text column; with `blanks`, spaces too."""
     if columns is None:
         columns = [name for name, data_type in rows.dtypes if data_type == "string"]
 
     def cleaned(name: str) -> str:
+        # Replacing '' changes nothing and replacing null gives null. Unlike with `nullif`, Spark
+        # sees that a null column gives null, and still pushes later not-null filters to the scan.
         text = f"trim({name})" if blanks else name
-        return f"CASE WHEN {text} != '' THEN {name} ELSE NULL END AS {name}"
+        return f"replace({name}, if({text} = '', NULL, '')) AS {name}"
 
     return rows.selectExpr(
         *(
@@ -45,6 +43,15 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(all_of(present + [~F.isnan(name) for name in columns if name in floating]))
 
 
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, for a costly value that later filters use.
+
+    Spark pushes a filter down by copying into it every expression that it mentions. It cannot do
+    so through a generator, so this value is computed once per row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames, by column name. A column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

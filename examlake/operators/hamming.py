@@ -16,7 +16,7 @@ from examlake.functions.exact import quotient
 from examlake.functions.logic import all_of
 from examlake.functions.text import hamming_distance
 from examlake.operators.aggregates import count_by
-from examlake.operators.cleaning import union_all
+from examlake.operators.cleaning import union_all, with_computed
 from examlake.operators.skew import lookup, tiled_join, tiles_for
 from examlake.sources.scratch import materialize
 
@@ -80,7 +80,8 @@ def _compare(buckets: DataFrame, keys: Sequence[str], text: str, max_distance: i
     return (
         tiled_join(left, right, ["bucket"])
         .where((a[text] < b[text]) & all_of(a[key].eqNullSafe(b[key]) for key in keys))
-        .select(a, b, hamming_distance(a[text], b[text]).alias("distance"))
+        .select(a, b)
+        .transform(with_computed, "distance", hamming_distance(a[text], b[text]))
         .where(F.col("distance") <= max_distance)
         .distinct()
     )

@@ -11,9 +11,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.operators.cleaning import empty_to_null
 from examlake.plans.answers.marking import mark_sheets, questions
-from examlake.schema import CURRENT_YEAR
-from examlake.sources.dataset import read_source, read_year
+from examlake.schema import CURRENT_YEAR, yearly_table
+from examlake.sources.dataset import read_source
 from examlake.sources.summaries import collect_bounded, summary_frame
 
 # The exam's reporting scale.
@@ -86,5 +87,6 @@ def _item_levels(counts: pd.DataFrame) -> np.ndarray:
 
 def question_difficulty_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place this year's questions on one scale, allowing for the ability of those who answered."""
-    records = read_year(spark, data_dir).where(F.col("nu_ano") == str(CURRENT_YEAR))
+    filed = read_source(spark, data_dir, yearly_table(CURRENT_YEAR))
+    records = empty_to_null(filed.where(F.col("nu_ano") == str(CURRENT_YEAR)))
     return calibrate_questions(records, read_source(spark, data_dir, "booklet_keys"))

@@ -65,11 +65,12 @@ def _count_true(flags: Column) -> Column:
 
 def count_marks(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
     """For every sheet, its right, wrong and unmarked questions. Annulled ones count nowhere."""
-    unmarked = F.zip_with("marks", "is_right", lambda mark, right: (mark == NO_MARK) & ~right)
+    is_unmarked = F.zip_with("marks", "is_right", lambda mark, right: (mark == NO_MARK) & ~right)
+    has_gaps = F.col("tx_respostas_mt").contains(NO_MARK)
     wrong = F.col("question_count") - F.col("right_count") - F.col("unmarked_count")
     return (
         mark_sheets(records, booklet_keys, "nu_inscricao")
-        .withColumn("unmarked_count", _count_true(unmarked))
+        .withColumn("unmarked_count", F.when(has_gaps, _count_true(is_unmarked)).otherwise(0))
         .withColumn("wrong_count", wrong)
         .select("nu_inscricao", "co_prova_mt", "right_count", "wrong_count", "unmarked_count")
     )

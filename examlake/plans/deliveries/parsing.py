@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from examlake.functions.logic import first_that_holds
 from examlake.functions.text import decode_line, split_fields
-from examlake.operators.cleaning import empty_to_null
+from examlake.operators.cleaning import empty_to_null, with_computed
 from examlake.operators.skew import lookup
 from examlake.plans.deliveries.headers import file_headers
 from examlake.schema import CORE_COLUMNS
@@ -39,8 +39,8 @@ def _data_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         lookup(lines, materialize(headers), ["file_name"], "inner")
         .where(F.col("line_no") > F.col("header_line_no"))
-        .withColumn("line_text", decode_line(F.col("raw_line")))
-        .withColumn("fields", split_fields(F.col("line_text")))
+        .transform(with_computed, "line_text", decode_line(F.col("raw_line")))
+        .transform(with_computed, "fields", split_fields(F.col("line_text")))
     )
 
 

@@ -26,7 +26,7 @@ def _cumulative_counts(
         F.count_if(F.col("file_year") == earlier).alias("old"),
         F.count_if(F.col("file_year") == later).alias("new"),
     )
-    return running_totals(frequencies, keys, ["score"], ["old", "new"])
+    return running_totals(materialize(frequencies), keys, ["score"], ["old", "new"])
 
 
 def _share(side: str) -> Column:

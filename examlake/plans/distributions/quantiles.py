@@ -28,7 +28,7 @@ FEWEST_JUDGED_SCORES = 30
 
 def _ascending(scores: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Each group's distinct scores with running counts, for `_score_at` to aggregate."""
-    frequencies = count_by(scores, [*keys, "score"], "scores")
+    frequencies = materialize(count_by(scores, [*keys, "score"], "scores"))
     return running_totals(frequencies, keys, ["score"], ["scores"]).groupBy(*keys)
 
 

@@ -50,7 +50,7 @@ def mart_age_sex(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     """Store gold, and publish from it the number of candidates by year, age band and sex."""
     lake = lake or Lake.scratch(spark)
     gold_table(lake).publish(gold_rows(spark, data_dir))
-    return AGE_SEX.publish(lake)
+    return AGE_SEX.publish(lake).select("year", "faixa_etaria", "tp_sexo", "count")
 
 
 def mart_state_scores(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

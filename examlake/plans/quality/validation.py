@@ -52,11 +52,9 @@ def check_records(records: DataFrame, municipalities: DataFrame) -> DataFrame:
         F.lit(True).alias("_city_is_known"),
     )
     broken = (F.when(~holds.eqNullSafe(True), rule) for rule, holds in _rules().items())
-    return (
-        lookup(records, cities, ["co_municipio_prova", "sg_uf_prova"])
-        .withColumns({f"_number_{name}": parse_score(name) for name in _NUMERIC_COLUMNS})
-        .select(*records.columns, F.concat_ws(",", *broken).alias("broken_rules"))
-    )
+    numbers = {f"_number_{name}": parse_score(name) for name in _NUMERIC_COLUMNS}
+    located = lookup(records.withColumns(numbers), cities, ["co_municipio_prova", "sg_uf_prova"])
+    return located.select(*records.columns, F.concat_ws(",", *broken).alias("broken_rules"))
 
 
 def store_checked_records(lake: Lake, checked: DataFrame) -> tuple[Table, Table]:

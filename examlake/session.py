@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so Spark should not fuse operators into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load touches few years, so a task can keep a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Lets Spark remove its own checkpoint files once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Capturing the Python call site of every expression slows the building of wide plans.
