@@ -11,7 +11,7 @@ from examlake.operators.skew import lookup
 from examlake.plans.corrections.feed import DECISION_ORDER, applicable_changes, is_update
 from examlake.plans.layers.gold import gold_rows, to_gold
 from examlake.plans.marts.counts import CITY_CODE_KEYS, count_by_city_codes
-from examlake.sources.dataset import read_corrections
+from examlake.sources.dataset import read_corrections, read_year
 from examlake.sources.lake import Lake
 from examlake.sources.scratch import materialize
 from examlake.sources.snapshots import Snapshots
@@ -93,7 +93,7 @@ def mart_counts_incremental(
 ) -> DataFrame:
     """Bring the stored count mart up to date with corrections and report the changed groups."""
     lake = lake or Lake.scratch(spark)
-    gold = gold_rows(spark, data_dir)
+    gold = gold_rows(read_year(spark, data_dir))
     if count_mart(lake).latest() is None:
         start_count_mart(lake, gold)
     return update_count_mart(lake, gold, read_corrections(spark, data_dir))

@@ -11,8 +11,7 @@ from examlake.plans.layers.silver import silver_table
 from examlake.plans.records import with_essay
 from examlake.schema import CURRENT_YEAR, PREVIOUS_YEAR, SCORE_COLUMNS, YEARS
 from examlake.sources.dataset import read_year
-from examlake.sources.lake import Lake
-from examlake.sources.tables import PartitionedTable
+from examlake.sources.lake import Lake, TableByYear
 
 GOLD_NAMES = {"nu_inscricao": "inscricao", "tp_faixa_etaria": "faixa_etaria"}
 
@@ -23,17 +22,17 @@ def to_gold(silver: DataFrame) -> DataFrame:
     return silver.withColumnsRenamed(GOLD_NAMES).withColumns({"nu_ano": year, "year": year})
 
 
-def gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current year's gold rows straight from the source, for jobs that store nothing."""
-    return to_gold(with_essay(read_year(spark, data_dir)))
+def gold_rows(records: DataFrame) -> DataFrame:
+    """The gold rows of raw records, without storing silver on the way."""
+    return to_gold(with_essay(records))
 
 
-def gold_table(lake: Lake) -> PartitionedTable:
+def gold_table(lake: Lake) -> TableByYear:
     """The gold table."""
     return lake.table_by_year(lake.gold, "gold")
 
 
-def wrong_year_table(lake: Lake) -> PartitionedTable:
+def wrong_year_table(lake: Lake) -> TableByYear:
     """The rows that yearly loads set aside, partitioned by the year that was being loaded."""
     return lake.table_by_year(lake.silver, "wrong_year_quarantine")
 
@@ -55,7 +54,7 @@ def load_gold_year(lake: Lake, year: int, silver: DataFrame) -> None:
         wrong_year_table(lake): silver.where(~belongs),
     }
 
-    def replace_year(table: PartitionedTable) -> None:
+    def replace_year(table: TableByYear) -> None:
         table.overwrite_partition(year, rows_for[table])
         table.register()
 
@@ -83,7 +82,7 @@ def gold_year_reload(
 def catalog_reregister(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Recover gold's catalog entry from its folder alone, and count what it then holds per year."""
     gold = gold_table(lake or Lake.scratch(spark))
-    gold.publish(gold_rows(spark, data_dir))
+    gold.publish(gold_rows(read_year(spark, data_dir)))
     gold.drop()
     gold.register_anew()
     return (

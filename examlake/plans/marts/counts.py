@@ -81,12 +81,12 @@ def pool_small_cells(records: DataFrame, smallest: int = SMALLEST_PUBLISHED_CELL
 
 def mart_school_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count candidates by demographics, labelled school type and exam city name."""
-    return count_by_school_and_city(gold_rows(spark, data_dir))
+    return count_by_school_and_city(gold_rows(read_year(spark, data_dir)))
 
 
 def mart_city_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count candidates by demographic codes and exam city code."""
-    return count_by_city_codes(gold_rows(spark, data_dir))
+    return count_by_city_codes(gold_rows(read_year(spark, data_dir)))
 
 
 def mart_small_cell_pooling(

@@ -14,6 +14,7 @@ from examlake.plans.marts.counts import (
     count_by_school_and_city,
 )
 from examlake.plans.marts.scores import extract_complete_scores, mean_scores_by_state
+from examlake.sources.dataset import read_year
 from examlake.sources.lake import Lake
 from examlake.sources.tables import Table
 
@@ -49,12 +50,12 @@ ALL_MARTS = (*STANDARD_MARTS, SCHOOL_CITY, CITY_CODES, COMPLETE_SCORES)
 def mart_age_sex(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store gold, and publish from it the number of candidates by year, age band and sex."""
     lake = lake or Lake.scratch(spark)
-    gold_table(lake).publish(gold_rows(spark, data_dir))
+    gold_table(lake).publish(gold_rows(read_year(spark, data_dir)))
     return AGE_SEX.publish(lake).select("year", "faixa_etaria", "tp_sexo", "count")
 
 
 def mart_state_scores(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store gold, and publish from it each state's five mean scores."""
     lake = lake or Lake.scratch(spark)
-    gold_table(lake).publish(gold_rows(spark, data_dir))
+    gold_table(lake).publish(gold_rows(read_year(spark, data_dir)))
     return STATE_SCORES.publish(lake)

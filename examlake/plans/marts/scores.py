@@ -10,6 +10,7 @@ from examlake.operators.aggregates import mean_by
 from examlake.plans.layers.gold import gold_rows
 from examlake.plans.records import complete_records
 from examlake.schema import REPORT_MEAN_NAMES, REPORT_SCORE_NAMES, SCORE_COLUMNS
+from examlake.sources.dataset import read_year
 
 
 def extract_complete_scores(gold: DataFrame) -> DataFrame:
@@ -30,4 +31,4 @@ def mean_scores_by_state(gold: DataFrame) -> DataFrame:
 
 def complete_scores_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every candidate who has all five scores, as numbers, with a labelled age band."""
-    return extract_complete_scores(gold_rows(spark, data_dir))
+    return extract_complete_scores(gold_rows(read_year(spark, data_dir)))

@@ -57,5 +57,5 @@ def _attach_labels(rows: DataFrame, code_labels: DataFrame, fields: Sequence[str
 
 def dictionary_recode(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the gold rows with the codes of seven columns replaced by their dictionary labels."""
-    coded = gold_rows(spark, data_dir).select("inscricao", *DICTIONARY_FIELDS)
+    coded = gold_rows(read_year(spark, data_dir)).select("inscricao", *DICTIONARY_FIELDS)
     return label_fields(coded, read_source(spark, data_dir, "code_labels"), DICTIONARY_FIELDS)

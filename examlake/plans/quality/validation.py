@@ -60,18 +60,18 @@ def check_records(records: DataFrame, municipalities: DataFrame) -> DataFrame:
 def store_checked_records(lake: Lake, checked: DataFrame) -> tuple[Table, Table]:
     """Store and register the validated and the quarantined records, in that order.
 
-    The two tables are the two partitions of one write, so the input is read once and every record
-    lands in exactly one of them.
+    The two tables are the two partitions of one Parquet write, so the input is read once and every
+    record lands in exactly one of them.
     """
     folder = f"{lake.silver}/checked_records"
     verdict = F.when(F.col("broken_rules") == "", "validated").otherwise("quarantined")
     writer = checked.withColumn("verdict", verdict).write.option("partitionOverwriteMode", "static")
-    writer.save(folder, lake.file_format, "overwrite", partitionBy="verdict")
+    writer.parquet(folder, "overwrite", partitionBy="verdict")
 
     def register(name: str) -> Table:
         path = f"{folder}/verdict={name}"
         make_folder(lake.spark, path)
-        table = Table(lake.database, f"{name}_records", path, lake.file_format)
+        table = Table(lake.database, f"{name}_records", path)
         table.register(checked.schema)
         return table
 

@@ -7,9 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from examlake.sources.delta import DeltaTable
 from examlake.sources.scratch import new_folder
 from examlake.sources.tables import Database, PartitionedTable, Table
 
+TableByYear = PartitionedTable | DeltaTable
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -42,8 +45,10 @@ class Lake:
 
     def table(self, layer: str, name: str) -> Table:
         """The unpartitioned table `name` in a layer's folder."""
-        return Table(self.database, name, f"{layer}/{name}", self.file_format)
+        kind = DeltaTable if self.file_format == DeltaTable.file_format else Table
+        return kind(self.database, name, f"{layer}/{name}", self.file_format)
 
-    def table_by_year(self, layer: str, name: str) -> PartitionedTable:
+    def table_by_year(self, layer: str, name: str) -> TableByYear:
         """The table `name` in a layer's folder, partitioned by its column `year`."""
-        return PartitionedTable(self.database, name, f"{layer}/{name}", self.file_format, "year")
+        kind = DeltaTable if self.file_format == DeltaTable.file_format else PartitionedTable
+        return kind(self.database, name, f"{layer}/{name}", self.file_format, "year")

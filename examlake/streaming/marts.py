@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examlake.operators.cleaning import union_all
-from examlake.plans.layers.gold import to_gold
+from examlake.plans.layers.gold import gold_rows
 from examlake.plans.marts.counts import count_by_age_and_sex
-from examlake.plans.records import complete_records, with_essay, with_report_state
+from examlake.plans.records import complete_records, with_report_state
 from examlake.schema import CURRENT_YEAR, REPORT_MEAN_NAMES, SCORE_COLUMNS, YEARS, yearly_table
 from examlake.sources.lake import Lake
 from examlake.streaming.feeds import first_arrivals, start_query, stream_source
@@ -25,7 +25,7 @@ def start_age_sex_mart(
 ) -> StreamingQuery:
     """Keep the counts by year, age band and sex. The state is one number per group."""
     mart = _age_sex_counts(lake)
-    counts = count_by_age_and_sex(to_gold(with_essay(records)))
+    counts = count_by_age_and_sex(gold_rows(records))
     writer = counts.writeStream.outputMode("complete").foreachBatch(mart.replace)
     return start_query(lake.spark, writer, mart.path, interval)
 

@@ -28,8 +28,8 @@ def stream_delimited(
 
 
 def live_silver_table(lake: Lake) -> Table:
-    """The silver table that the stream appends to."""
-    return lake.table(lake.silver, "silver_live")
+    """The Parquet table that the stream appends to."""
+    return Table(lake.database, "silver_live", f"{lake.silver}/silver_live")
 
 
 def start_silver_feed(
