@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL = "decimal(30,15)"
+from examlake.functions.logic import all_of
+
 _MILLION = 1e6
 _LARGEST_IN_MILLIONTHS = 1e8
 
@@ -30,23 +32,42 @@ def exact_sum(terms: Sequence[Column]) -> Column:
     Only the others pay for decimal arithmetic, and those too large for it are added as they are.
     """
     millionths = [F.rint(term * _MILLION) for term in terms]
-    are_short = reduce(
-        operator.and_,
-        (
-            (scaled / _MILLION == term) & (F.abs(term) < _LARGEST_IN_MILLIONTHS)
-            for term, scaled in zip(terms, millionths)
-        ),
+    are_short = all_of(
+        (scaled / _MILLION == term) & (F.abs(term) < _LARGEST_IN_MILLIONTHS)
+        for term, scaled in zip(terms, millionths)
     )
-    as_decimals = add_all(term.try_cast(DECIMAL) for term in terms).cast("double")
+    as_decimals = add_all(term.try_cast("decimal(30,15)") for term in terms).cast("double")
     return F.when(are_short, add_all(millionths) / _MILLION).otherwise(
         F.coalesce(as_decimals, add_all(terms))
     )
 
 
 def decimal_total(value: Column) -> Column:
-    """Aggregate: the decimal sum of doubles, or null if they are too large for decimals."""
-    as_decimal = value.try_cast(DECIMAL)
-    return F.when(F.count(as_decimal) == F.count(value), F.try_sum(as_decimal))
+    """Aggregate: the sum of doubles as a decimal of twelve places, or null if it is too large.
+
+    Units, millionths and trillionths are summed apart, as whole numbers. That gives the same result
+    in any row order, and no row pays for decimal arithmetic.
+    """
+    units, millionths = F.rint(value), F.rint(value * _MILLION)
+    parts = {
+        Decimal(1): units,
+        Decimal("1e-6"): millionths - units * _MILLION,
+        Decimal("1e-12"): F.rint((value - millionths / _MILLION) * _MILLION**2),
+    }
+    return add_all(F.sum(part).try_cast("decimal(19,0)") * unit for unit, part in parts.items())
+
+
+def mean_to_hundredths(value: Column, terms_per_value: int = 1) -> Column:
+    """Aggregate: the exact mean, rounded once: to two places, halves away from zero.
+
+    If each value is itself a sum of several terms, the mean is that of the terms.
+    """
+    total, count = decimal_total(value), F.count(value) * terms_per_value
+    half_hundredths = quotient(total * 200, count)
+    return F.coalesce(
+        F.when(F.abs(F.avg(value)) < _LARGEST_IN_MILLIONTHS, F.round(half_hundredths / 2) / 100),
+        F.round(F.avg(value) / terms_per_value, 2),
+    )
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -57,9 +78,3 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 def wide(count: Column) -> Column:
     """A count in a type that can be multiplied by another count without overflow."""
     return count.cast("decimal(18,0)")
-
-
-def divide_to_hundredths(total: Column, count: Column) -> Column:
-    """A decimal divided by a count and rounded once: to two places, halves away from zero."""
-    hundredths = quotient(F.abs(total) * 200 + count, count * 2)
-    return F.when(total < 0, -hundredths).otherwise(hundredths) / 100

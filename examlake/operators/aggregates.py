@@ -7,24 +7,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examlake.functions.exact import mean_to_hundredths
+
 
 def count_by(rows: DataFrame, keys: Sequence[str | Column], name: str = "count") -> DataFrame:
     """The number of rows for each combination of the keys. Null is a value like any other."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def mean_by(
-    rows: DataFrame, keys: Sequence[str], means: Mapping[str, str], places: int
-) -> DataFrame:
-    """Rounded means for each combination of the keys; `means` maps columns to result names."""
+def mean_by(rows: DataFrame, keys: Sequence[str], means: Mapping[str, str]) -> DataFrame:
+    """Means to two places for each combination of the keys; `means` maps columns to result names.
+
+    They are exact, so a mean that falls on a half does not flip with the order of the rows.
+    """
     return rows.groupBy(*keys).agg(
-        *(F.round(F.avg(column), places).alias(name) for column, name in means.items())
+        *(mean_to_hundredths(F.col(column)).alias(name) for column, name in means.items())
     )
 
 
-def greatest_by(
-    rows: DataFrame, key: str, order: Sequence[str], *aggregates: Column
-) -> DataFrame:
+def greatest_by(rows: DataFrame, key: str, order: Sequence[str], *aggregates: Column) -> DataFrame:
     """For each key, the whole row that is greatest in `order`, and any further aggregates.
 
     Null ranks lowest. The remaining columns break ties, so row order never matters.

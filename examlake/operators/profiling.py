@@ -26,13 +26,15 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
 
     Everything follows from the frequency of each value, which is counted before the shuffle.
     """
-    cells = rows.unpivot([], [identifier(name) for name in rows.columns], "column_name", "value")
+    values = F.array(*map(identifier, rows.columns))
+    cells = rows.select(F.posexplode(values).alias("index", "value"))
     value, frequency = F.col("value"), F.col("frequency")
     commonest_first = F.struct((-frequency).alias("rarity"), value)
     return (
-        count_by(cells, ["column_name", "value"], "frequency")
-        .groupBy("column_name")
+        count_by(cells, ["index", "value"], "frequency")
+        .groupBy("index")
         .agg(
+            F.get(F.lit(rows.columns), "index").alias("column_name"),
             F.sum(frequency).alias("row_count"),
             F.sum(F.when(value.isNull(), frequency).otherwise(0)).alias("null_count"),
             F.sum(F.when(F.trim(value) == "", frequency).otherwise(0)).alias("blank_count"),
@@ -41,5 +43,5 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
             F.min(F.when(value.isNotNull(), commonest_first)).alias("top"),
         )
         .withColumns({"top_value": F.col("top.value"), "top_count": -F.col("top.rarity")})
-        .drop("top")
+        .drop("index", "top")
     )

@@ -26,7 +26,7 @@ def extract_complete_scores(gold: DataFrame) -> DataFrame:
 def mean_scores_by_state(gold: DataFrame) -> DataFrame:
     """Each state's five mean scores to two places, all over the same, complete, candidates."""
     means = dict(zip(REPORT_SCORE_NAMES, REPORT_MEAN_NAMES))
-    return mean_by(extract_complete_scores(gold), ["uf_prova"], means, places=2)
+    return mean_by(extract_complete_scores(gold), ["uf_prova"], means)
 
 
 def complete_scores_extract(spark: SparkSession, data_dir: str) -> DataFrame:
