@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from examlake.jobs import all_jobs
 from examlake.plans.corrections.merge import merge_corrections
-from examlake.plans.layers.gold import gold_table, load_gold_year
+from examlake.plans.layers.gold import cluster_gold, gold_table, load_gold_year
 from examlake.plans.layers.refresh import refresh
 from examlake.plans.layers.silver import YearlyFiles, load_silver
 from examlake.plans.marts.published import ALL_MARTS, STANDARD_MARTS
@@ -17,6 +17,7 @@ from examlake.session import build_session
 from examlake.sources.dataset import read_corrections
 from examlake.sources.delimited import Dialect
 from examlake.sources.lake import Lake
+from examlake.streaming.silver import start_silver_feed, stream_delimited
 
 _LAYERS = ("bronze", "silver", "gold")
 
@@ -70,6 +71,18 @@ def _publish_marts(options: argparse.Namespace) -> None:
         mart.publish(lake)
 
 
+def _cluster_gold(options: argparse.Namespace) -> None:
+    """Rewrite the stored gold table in order of state and city."""
+    cluster_gold(_lake(options))
+
+
+def _stream_silver(options: argparse.Namespace) -> None:
+    """Append the delimited files that have landed in a folder to silver, each once."""
+    lake = _lake(options)
+    arriving = stream_delimited(lake.spark, options.landing, dialect=_dialect(options))
+    start_silver_feed(arriving, lake, options.interval).awaitTermination()
+
+
 def _lake(options: argparse.Namespace) -> Lake:
     folders = {layer: getattr(options, layer) for layer in _LAYERS}
     if not options.lake and not all(folders.values()):
@@ -78,9 +91,12 @@ def _lake(options: argparse.Namespace) -> Lake:
     return Lake(build_session(), *layers, options.database, options.format)
 
 
+def _dialect(options: argparse.Namespace) -> Dialect:
+    return Dialect(options.separator, options.encoding, options.multiline)
+
+
 def _files(options: argparse.Namespace) -> YearlyFiles:
-    dialect = Dialect(options.separator, options.encoding, options.multiline)
-    return YearlyFiles(options.file_pattern, dialect, options.blank_is_null)
+    return YearlyFiles(options.file_pattern, _dialect(options), options.blank_is_null)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -91,11 +107,13 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--database", default="exam", help="catalog database (default: exam)")
     lake.add_argument("--format", default="parquet", choices=("parquet", "orc", "delta"))
 
-    files = argparse.ArgumentParser(add_help=False)
+    dialect = argparse.ArgumentParser(add_help=False)
+    dialect.add_argument("--separator", default=Dialect.separator)
+    dialect.add_argument("--encoding", default=Dialect.encoding)
+    dialect.add_argument("--multiline", action="store_true", help="values may hold line breaks")
+
+    files = argparse.ArgumentParser(add_help=False, parents=[dialect])
     files.add_argument("--file-pattern", default=YearlyFiles.name_pattern, help="name with {year}")
-    files.add_argument("--separator", default=Dialect.separator)
-    files.add_argument("--encoding", default=Dialect.encoding)
-    files.add_argument("--multiline", action="store_true", help="values may hold line breaks")
     files.add_argument("--blank-is-null", action="store_true", help="treat spaces as missing")
 
     data = argparse.ArgumentParser(add_help=False)
@@ -115,6 +133,8 @@ def _parser() -> argparse.ArgumentParser:
         ("load-year", _load_year, [lake, files]),
         ("merge", _merge, [data, lake]),
         ("publish-marts", _publish_marts, [lake, marts]),
+        ("cluster-gold", _cluster_gold, [lake]),
+        ("stream-silver", _stream_silver, [lake, dialect]),
     ):
         commands[name] = subparsers.add_parser(name, parents=parents, help=command.__doc__)
         commands[name].set_defaults(command=command)
@@ -124,4 +144,6 @@ def _parser() -> argparse.ArgumentParser:
     commands["refresh"].add_argument("--years", type=int, nargs="+", default=YEARS)
     commands["refresh"].add_argument("--resume", action="store_true", help="continue the last one")
     commands["load-year"].add_argument("year", type=int)
+    commands["stream-silver"].add_argument("landing", help="folder in which the files arrive")
+    commands["stream-silver"].add_argument("--interval", help="keep running, such as '1 minute'")
     return parser

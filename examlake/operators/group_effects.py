@@ -17,7 +17,8 @@ from examlake.sources.scratch import materialize
 from examlake.sources.summaries import collect_at_most
 
 MOST_DIRECT_LEVELS = 300
-_TOLERANCE = 1e-8
+# Relative to the largest cell mean, so that rounding error can never keep the fit from ending.
+_TOLERANCE = 1e-11
 
 
 def group_effects(
@@ -112,8 +113,9 @@ def _solve_by_backfitting(
     """The same for any number of levels: refit one factor at a time until nothing moves."""
     effect = {factor: f"_effect_{factor}" for factor in (*covariates, group)}
     cells = cells.withColumns(dict.fromkeys(effect.values(), F.lit(0.0)))
+    (largest,) = cells.agg(F.max(F.abs("total") / F.col("rows"))).collect()[0]
     movement = float("inf")
-    while movement > _TOLERANCE:
+    while movement > _TOLERANCE * largest:
         cells = cells.withColumn("_before", F.col(effect[group]))
         for factor, own in effect.items():
             others = add_all(F.col(name) for name in effect.values() if name != own)

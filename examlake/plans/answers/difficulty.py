@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.operators.cleaning import empty_to_null
-from examlake.plans.answers.marking import mark_sheets, questions
+from examlake.plans.answers.marking import count_responses
 from examlake.schema import CURRENT_YEAR, yearly_table
 from examlake.sources.dataset import read_source
 from examlake.sources.summaries import collect_bounded, summary_frame
@@ -34,7 +34,8 @@ def calibrate_questions(records: DataFrame, booklet_keys: DataFrame) -> DataFram
     """
     set_aside: list[int] = []
     while True:
-        counts = _count_responses(records, booklet_keys.where(~F.col("co_item").isin(set_aside)))
+        remaining = booklet_keys.where(~F.col("co_item").isin(set_aside))
+        counts = _counts_of_mixed_sheets(records, remaining)
         items = counts.groupby("co_item")[["responses", "right"]].sum()
         extreme = items.index[(items["right"] == 0) | (items["right"] == items["responses"])]
         if extreme.empty:
@@ -48,20 +49,9 @@ def calibrate_questions(records: DataFrame, booklet_keys: DataFrame) -> DataFram
     )
 
 
-def _count_responses(records: DataFrame, booklet_keys: DataFrame) -> pd.DataFrame:
-    """Responses and right ones per booklet, number right and position, of the mixed sheets."""
-    counts = (
-        mark_sheets(records, booklet_keys)
-        .select("*", F.posexplode("is_right").alias("pos", "was_right"))
-        .groupBy("co_prova_mt", "right_count", "pos")
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if("was_right").alias("right"),
-            F.every(F.col("right_count").between(1, F.col("question_count") - 1)).alias("is_mixed"),
-        )
-        .where("is_mixed")
-        .join(questions(booklet_keys), ["co_prova_mt", "pos"])
-    )
+def _counts_of_mixed_sheets(records: DataFrame, booklet_keys: DataFrame) -> pd.DataFrame:
+    is_mixed = F.col("right_count").between(1, F.col("question_count") - 1)
+    counts = count_responses(records, booklet_keys).where(is_mixed)
     return collect_bounded(counts, _MOST_COUNTS, "counts per booklet, number right and item")
 
 

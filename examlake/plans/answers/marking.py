@@ -76,6 +76,25 @@ def count_marks(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
     )
 
 
+def count_responses(records: DataFrame, booklet_keys: DataFrame, *by: str) -> DataFrame:
+    """The `responses` to each question of each booklet, and how many of them were `right`.
+
+    They are counted apart by the sheet's `right_count` and any columns `by`. A booklet gives about
+    2,000 such counts, however many sheets it has, and most item analysis needs nothing more.
+    """
+    return (
+        mark_sheets(records, booklet_keys, *by)
+        .select("*", F.posexplode("is_right").alias("pos", "was_right"))
+        .groupBy(*by, "co_prova_mt", "right_count", "pos")
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if("was_right").alias("right"),
+            F.max("question_count").alias("question_count"),
+        )
+        .join(questions(booklet_keys).drop("tx_gabarito"), ["co_prova_mt", "pos"])
+    )
+
+
 def describe_questions(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
     """For every item: how often it was right, the options chosen, and its discrimination.
 

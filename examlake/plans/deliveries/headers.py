@@ -12,10 +12,10 @@ from examlake.schema import CORE_COLUMNS
 from examlake.sources.dataset import read_source
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line, decoded: `file_name`, `header_line_no` and `header`.
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Of each file's lines, the one with the lowest number.
 
-    A scan of the line numbers alone first finds how far into a file any header lies. That bound
+    A scan of the line numbers alone first finds how far into a file any such line lies. That bound
     lets the scan of the lines' bytes skip nearly everything.
     """
     starts = lines.groupBy("file_name").agg(F.min("line_no").alias("start"))
@@ -23,13 +23,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("line_no") <= F.lit(latest_start))
         .groupBy("file_name")
-        .agg(
-            F.min("line_no").alias("header_line_no"),
-            decode_line(F.min_by("raw_line", "line_no")).alias("header"),
-        )
+        .agg(F.min("line_no").alias("line_no"), F.min_by("raw_line", "line_no").alias("raw_line"))
     )
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Each file's first line, decoded: `file_name`, `header_line_no` and `header`."""
+    header = decode_line(F.col("raw_line")).alias("header")
+    return first_lines(lines).select("file_name", F.col("line_no").alias("header_line_no"), header)
+
+
 def header_drift(lines: DataFrame, expected_columns: Sequence[str] = CORE_COLUMNS) -> DataFrame:
     """For each file: the columns that its header lacks, adds and repeats, and their order."""
     names, expected = F.col("names"), F.lit(list(expected_columns))

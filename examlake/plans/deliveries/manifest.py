@@ -7,16 +7,11 @@ from pyspark.sql import functions as F
 
 from examlake.functions.logic import first_that_holds
 from examlake.functions.text import is_ascii, is_utf8
-from examlake.operators.aggregates import count_by
-from examlake.operators.ordered import running_totals
-from examlake.operators.skew import lookup
+from examlake.plans.deliveries.fingerprints import fingerprint_files, lines_of_lookalikes
 from examlake.sources.dataset import read_source
 from examlake.sources.scratch import materialize
 
-_LINE_NUMBER_BITS_PER_SLICE = 16
 _OUTLINE = ("line_count", "byte_count", "checksum")
-# A SHA-256 digest is read as four numbers of fifteen hexadecimal digits, which fit a bigint.
-_DIGEST_WORDS, _DIGITS_PER_WORD = 4, 15
 
 
 def file_manifest(lines: DataFrame) -> DataFrame:
@@ -26,9 +21,7 @@ def file_manifest(lines: DataFrame) -> DataFrame:
     their lines are numbered and digested.
     """
     files = materialize(_outline_files(lines))
-    shared = count_by(files, _OUTLINE).where(F.col("count") > 1)
-    suspects = materialize(files.join(shared, list(_OUTLINE), "left_semi").select("file_name"))
-    contents = materialize(_fingerprint_files(lookup(lines, suspects, ["file_name"], "left_semi")))
+    contents = materialize(fingerprint_files(lines_of_lookalikes(lines, files, _OUTLINE)))
     originals = contents.groupBy("fingerprint").agg(F.min("file_name").alias("copy_of"))
     copies = contents.join(originals, "fingerprint").where(F.col("copy_of") < F.col("file_name"))
     return files.join(copies, "file_name", "left").drop("checksum", "fingerprint")
@@ -45,26 +38,6 @@ def _outline_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint_files(lines: DataFrame) -> DataFrame:
-    """A 240-bit digest of each file's sequence of lines, whatever gaps its numbering has.
-
-    Every line is digested together with its position, so the digests can be combined in any
-    order and no task has to hold a whole file.
-    """
-    digests = lines.select(
-        "file_name", "line_no", F.sha2("raw_line", 256).alias("digest"), F.lit(1).alias("lines")
-    )
-    slice_no = F.shiftright("line_no", _LINE_NUMBER_BITS_PER_SLICE)
-    numbered = running_totals(digests, ["file_name"], ["line_no"], ["lines"], slice_no)
-    placed = numbered.withColumn("digest", F.sha2(F.concat_ws(":", "lines_through", "digest"), 256))
-    words = (
-        F.conv(F.substring("digest", 1 + word * _DIGITS_PER_WORD, _DIGITS_PER_WORD), 16, 10)
-        for word in range(_DIGEST_WORDS)
-    )
-    fingerprint = F.array(*(F.bit_xor(word.cast("bigint")) for word in words))
-    return placed.groupBy("file_name").agg(fingerprint.alias("fingerprint"))
-
-
 def delivery_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered files with size and encoding, and flag those that were sent twice."""
     return file_manifest(read_source(spark, data_dir, "delivery_lines"))

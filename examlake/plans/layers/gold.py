@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from examlake.concurrency import map_concurrently
 from examlake.functions.parsing import parse_year
+from examlake.operators.aggregates import count_by
 from examlake.plans.layers.silver import silver_table
 from examlake.plans.records import with_essay
 from examlake.schema import CURRENT_YEAR, PREVIOUS_YEAR, SCORE_COLUMNS, YEARS
@@ -14,6 +15,7 @@ from examlake.sources.dataset import read_year
 from examlake.sources.lake import Lake, TableByYear
 
 GOLD_NAMES = {"nu_inscricao": "inscricao", "tp_faixa_etaria": "faixa_etaria"}
+CLUSTER_ORDER = ("year", "sg_uf_prova", "co_municipio_prova")
 
 
 def to_gold(silver: DataFrame) -> DataFrame:
@@ -37,6 +39,11 @@ def wrong_year_table(lake: Lake) -> TableByYear:
     return lake.table_by_year(lake.silver, "wrong_year_quarantine")
 
 
+def store_gold(lake: Lake, records: DataFrame) -> DataFrame:
+    """Replace all of gold by the gold rows of raw records."""
+    return gold_table(lake).publish(gold_rows(records))
+
+
 def promote_to_gold(lake: Lake, year: int = CURRENT_YEAR) -> DataFrame:
     """Replace all of gold by one stored silver table."""
     return gold_table(lake).publish(to_gold(silver_table(lake, year).read_files()))
@@ -61,6 +68,17 @@ def load_gold_year(lake: Lake, year: int, silver: DataFrame) -> None:
     map_concurrently(lake.spark, replace_year, rows_for)
 
 
+def cluster_gold(lake: Lake) -> None:
+    """Rewrite gold in evenly sized files ordered by place, so that a regional query skips most.
+
+    The table stays readable meanwhile. A city too large for one task is cut where its rows came
+    from different splits of the input.
+    """
+    gold = gold_table(lake)
+    ranged = gold.read_files().repartitionByRange(*CLUSTER_ORDER, F.spark_partition_id())
+    gold.revise_partitions(gold.partition_values(), ranged.sortWithinPartitions(*CLUSTER_ORDER))
+
+
 def gold_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the current year's silver table, promote it to gold, and return gold."""
     lake = lake or Lake.scratch(spark)
@@ -81,8 +99,9 @@ def gold_year_reload(
 
 def catalog_reregister(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Recover gold's catalog entry from its folder alone, and count what it then holds per year."""
-    gold = gold_table(lake or Lake.scratch(spark))
-    gold.publish(gold_rows(read_year(spark, data_dir)))
+    lake = lake or Lake.scratch(spark)
+    store_gold(lake, read_year(spark, data_dir))
+    gold = gold_table(lake)
     gold.drop()
     gold.register_anew()
     return (
@@ -90,3 +109,11 @@ def catalog_reregister(spark: SparkSession, data_dir: str, lake: Lake | None = N
         .groupBy("year")
         .agg(F.count("*").alias("row_count"), F.count_distinct("inscricao").alias("registrations"))
     )
+
+
+def gold_clustering(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store gold, rewrite it in order of state and city for faster scans, and count its places."""
+    lake = lake or Lake.scratch(spark)
+    store_gold(lake, read_year(spark, data_dir))
+    cluster_gold(lake)
+    return count_by(gold_table(lake).read(), CLUSTER_ORDER, "row_count")

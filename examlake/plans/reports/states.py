@@ -13,6 +13,7 @@ from examlake.functions.parsing import is_score
 from examlake.plans.records import (
     aggregate_by_subject,
     complete_records,
+    overall_score,
     with_numeric_scores,
     with_report_state,
 )
@@ -47,6 +48,41 @@ def compare_years(
     return aggregate_by_subject(complete, ["uf_prova"], both_years)
 
 
+def explain_change(
+    records: DataFrame, group: str, earlier: int = PREVIOUS_YEAR, later: int = CURRENT_YEAR
+) -> DataFrame:
+    """Per state with complete records in both years, the change in overall score and its parts.
+
+    `score_effect` is the change within the values of `group`, each weighted by its average share
+    of the two years. `mix_effect` is the rest, which comes from those shares having moved.
+    """
+    old, new = (F.when(F.col("file_year") == year, F.col("overall")) for year in (earlier, later))
+    cells = (
+        with_report_state(complete_records(records))
+        .withColumn("overall", overall_score())
+        .groupBy("uf_prova", group)
+        .agg(
+            F.count(old).alias("old_rows"),
+            F.count(new).alias("new_rows"),
+            F.avg(old).alias("old_mean"),
+            F.avg(new).alias("new_mean"),
+            F.zeroifnull(F.avg(new) - F.avg(old)).alias("rise"),
+        )
+    )
+
+    def weighted(value: str, weight: str) -> Column:
+        return F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(weight))
+
+    change = weighted("new_mean", "new_rows") - weighted("old_mean", "old_rows")
+    within = (weighted("rise", "old_rows") + weighted("rise", "new_rows")) / 2
+    parts = cells.groupBy("uf_prova").agg(
+        change.alias("mean_change"),
+        within.alias("score_effect"),
+        (change - within).alias("mix_effect"),
+    )
+    return parts.where(F.col("mean_change").isNotNull())
+
+
 def compare_school_types(records: DataFrame) -> DataFrame:
     """Per state and subject, the lead of private over public schools, with its standard error."""
     school_type = F.col("tp_escola")
@@ -134,6 +170,11 @@ def state_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_years(read_all_years(spark, data_dir))
 
 
+def state_change_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether a state's mean moved because people did better or because richer people came."""
+    return explain_change(read_all_years(spark, data_dir), group="q006")
+
+
 def school_type_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the score gap between private and public schools in each state and subject."""
     return compare_school_types(read_year(spark, data_dir))

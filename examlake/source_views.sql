@@ -84,15 +84,27 @@ data_lines AS (
     FROM split_lines AS line JOIN split_lines AS head USING (file_name)
     WHERE head.is_header AND NOT line.is_header
 ),
+-- The files whose lines are the beginning of a longer file, or the whole of an earlier one.
+whole_files AS (
+    SELECT file_name, list(raw_line ORDER BY line_no) AS lines FROM delivery_lines GROUP BY 1
+),
+redundant_files AS (
+    SELECT own.file_name, len(own.lines) AS line_count, other.file_name AS contained_in,
+           len(other.lines) - len(own.lines) AS lines_lacking
+    FROM whole_files AS own JOIN whole_files AS other ON own.lines[2] = other.lines[2]
+    WHERE own.lines = other.lines[:len(own.lines)]
+    QUALIFY contained_in <> own.file_name AND row_number() OVER (
+        PARTITION BY own.file_name ORDER BY lines_lacking DESC, contained_in) = 1
+),
 -- Answer sheets, and a row for each of their questions.
 sheets AS MATERIALIZED (
     SELECT row_number() OVER () AS sheet_no,
-           nu_inscricao, nu_ano, co_municipio_prova, co_prova_mt, tx_respostas_mt
+           nu_inscricao, tp_sexo, co_municipio_prova, co_prova_mt, tx_respostas_mt
     FROM records_2022
     WHERE length(tx_respostas_mt) = 45 AND co_prova_mt IN (SELECT co_prova FROM booklet_keys)
 ),
 responses AS (
-    SELECT sheet_no, co_item, substring(tx_respostas_mt, co_posicao, 1) AS mark,
+    SELECT sheet_no, co_posicao, co_item, substring(tx_respostas_mt, co_posicao, 1) AS mark,
            mark = tx_gabarito AS is_right
     FROM sheets JOIN booklet_keys ON co_prova = co_prova_mt
     WHERE tx_gabarito <> '' AND co_posicao BETWEEN 1 AND 45

@@ -23,6 +23,9 @@ class DeltaTable(Table):
     file_format: str = "delta"
     column: str | None = None
 
+    def partition_values(self) -> list[int | None]:
+        return [value for (value,) in self.read_files().select(self.column).distinct().collect()]
+
     def overwrite(self, rows: DataFrame) -> None:
         self._save(rows, overwriteSchema="true")
 

@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examlake.sources.files import qualified
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that the session names in `spark.checkpoint.dir`.
@@ -14,12 +16,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session, whose tasks all share one disk, falls back on a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
+    root = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="examlake-")
-    if not context.getCheckpointDir():
+    if not f"{in_use}/".startswith(f"{qualified(spark, root)}/"):
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

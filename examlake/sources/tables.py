@@ -151,6 +151,10 @@ class PartitionedTable(Table):
         in_files = self.spark.read.load(folders, self.file_format, mergeSchema=True).schema
         return StructType(list(in_files)).add(self.column, "integer")
 
+    def partition_values(self) -> list[int | None]:
+        """The values of the partition column that have a folder."""
+        return [self._value(name) for name in self._folders()]
+
     def overwrite(self, rows: DataFrame) -> None:
         if not self._write_partitions(rows, self.path):
             self._write_columns_only(rows, f"{self.path}/{self._folder_name(None)}")
@@ -226,10 +230,13 @@ class PartitionedTable(Table):
     def _folder_name(self, value: int | None) -> str:
         return f"{self.column}={_NULL_PARTITION if value is None else value}"
 
+    def _value(self, folder_name: str) -> int | None:
+        text = folder_name.removeprefix(f"{self.column}=")
+        return None if text == _NULL_PARTITION else int(text)
+
     def _partition(self, folder_name: str) -> str:
-        value = folder_name.removeprefix(f"{self.column}=")
-        literal = "NULL" if value == _NULL_PARTITION else int(value)
-        return f"PARTITION ({identifier(self.column)} = {literal})"
+        value = self._value(folder_name)
+        return f"PARTITION ({identifier(self.column)} = {'NULL' if value is None else value})"
 
     def _layout(self) -> str:
         return f"PARTITIONED BY ({identifier(self.column)})"
