@@ -1 +1 @@
-"""Column expressions. All of them are built from Spark functions and run in the JVM."""
+"""Column expressions. All but `positions` are built from Spark functions and run in the JVM."""

@@ -58,14 +58,3 @@ def fold(name: str) -> Column:
     bases = _base_letters()
     plain = F.translate(F.lower(name), "".join(bases), "".join(bases.values()))
     return F.trim(F.regexp_replace(F.regexp_replace(plain, r"\p{Mn}+", ""), " {2,}", " "))
-
-
-def characters(text: Column) -> Column:
-    """The characters of a text, as an array."""
-    return F.split(text, "")
-
-
-def hamming_distance(first: Column, second: Column) -> Column:
-    """The number of positions at which two texts of the same length differ."""
-    differs = F.zip_with(characters(first), characters(second), lambda a, b: a != b)
-    return F.size(F.array_remove(differs, False))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from examlake.functions.exact import quotient
 from examlake.functions.logic import all_of
-from examlake.functions.text import hamming_distance
+from examlake.functions.positions import matching_positions
 from examlake.operators.aggregates import count_by
 from examlake.operators.cleaning import union_all, with_computed
 from examlake.operators.skew import lookup, tiled_join, tiles_for
@@ -49,7 +49,7 @@ def near_pairs(
             break
         settled.append(sharing.where(~crowded))
         unsettled = sharing.where(crowded)
-    return _compare(union_all(settled), keys, text, max_distance)
+    return _compare(union_all(settled), keys, text, length, max_distance)
 
 
 def _interleaved(text: str, length: int) -> Column:
@@ -65,7 +65,7 @@ def _interleaved(text: str, length: int) -> Column:
 def _split_buckets(rows: DataFrame, blocks: int) -> DataFrame:
     """Put each row in a new bucket for every block of its `rest`, and cut that block out."""
     block, rest = F.col("block"), F.col("rest")
-    start, end = (quotient(F.length(rest) * edge, blocks).cast("int") for edge in (block, block + 1))
+    start, end = (quotient(F.length(rest) * at, blocks).cast("int") for at in (block, block + 1))
     return rows.withColumn("block", F.explode(F.lit(list(range(blocks))))).select(
         "row",
         F.xxhash64("bucket", block, F.substr(rest, start + 1, end - start)).alias("bucket"),
@@ -73,15 +73,18 @@ def _split_buckets(rows: DataFrame, blocks: int) -> DataFrame:
     )
 
 
-def _compare(buckets: DataFrame, keys: Sequence[str], text: str, max_distance: int) -> DataFrame:
+def _compare(
+    buckets: DataFrame, keys: Sequence[str], text: str, length: int, max_distance: int
+) -> DataFrame:
     tiles = tiles_for(F.col("size"), F.col("size")).alias("tiles")
     left, right = (buckets.select("bucket", tiles, F.col("row").alias(side)) for side in "ab")
     a, b = F.col("a"), F.col("b")
+    distance = length - F.bit_count(matching_positions(a[text], b[text], length))
     return (
         tiled_join(left, right, ["bucket"])
         .where((a[text] < b[text]) & all_of(a[key].eqNullSafe(b[key]) for key in keys))
         .select(a, b)
-        .transform(with_computed, "distance", hamming_distance(a[text], b[text]))
+        .transform(with_computed, "distance", distance)
         .where(F.col("distance") <= max_distance)
         .distinct()
     )

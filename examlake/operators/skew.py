@@ -17,6 +17,7 @@ _ROW_OVERHEAD_BYTES = 32
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MOST_HOT_KEYS = 2_000
 _COPIES_PER_CHUNK = 100_000
+_TILES_PER_TASK = 4
 
 
 def parallelism(rows: DataFrame) -> int:
@@ -103,17 +104,13 @@ def tiles_for(left_rows: Column, right_rows: Column) -> Column:
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join in which the matches of one key are made by many tasks.
 
-    Both sides carry the key's number of `tiles`. Each left row goes to one tile and each right
-    row to all. The partition count is fixed, as Spark would size it by input and not by output.
+    Both sides carry the key's number of `tiles`, of which a few per task are as good as any more.
+    Each left row goes to one tile and each right row to all. The partition count is fixed, as
+    Spark would size it by input and not by output.
     """
-    tiles, on = F.col("tiles"), [*keys, "_tile"]
+    tasks, on = parallelism(left), [*keys, "_tile"]
+    tiles = F.least("tiles", F.lit(tasks * _TILES_PER_TASK))
     left = left.withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
     right = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    left, right = (side.drop("tiles").repartition(parallelism(side), *on) for side in (left, right))
+    left, right = (side.drop("tiles").repartition(tasks, *on) for side in (left, right))
     return left.join(right.hint("merge"), on)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large scan is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

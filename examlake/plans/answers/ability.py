@@ -41,17 +41,12 @@ def _fit(records: DataFrame, booklet_keys: DataFrame) -> _FittedTest:
     layout[form_of, asked["pos"]] = item_of
 
     forms = {booklet: form for form, booklet in enumerate(booklets)}
-    right_bits = F.aggregate(
-        F.reverse("is_right"),
-        F.lit(0).cast("bigint"),
-        lambda bits, right: 2 * bits + F.when(right, 1).otherwise(0),
-    )
     sheets = materialize(
         mark_sheets(records, booklet_keys, "nu_inscricao").select(
             "nu_inscricao",
             "co_prova_mt",
             F.coalesce(value_for("co_prova_mt", forms, "int"), F.lit(len(forms))).alias("form"),
-            right_bits.alias("right_bits"),
+            "right_bits",
         )
     )
     return _FittedTest(sheets, items, layout, fit_curves(sheets, layout))

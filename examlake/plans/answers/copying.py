@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.operators.aggregates import count_by
 from examlake.operators.cleaning import drop_incomplete
 from examlake.operators.components import connected_components
 from examlake.operators.hamming import near_pairs
@@ -27,46 +28,18 @@ _ANSWERS = "tx_respostas_mt"
 _PATTERN = [*_SITTING, _ANSWERS]
 
 
-def _examined_sheets(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
-    placed = drop_incomplete(records, ["nu_inscricao", "co_municipio_prova"])
-    other_marks = F.regexp_count(_ANSWERS, F.lit(f"[^{OPTIONS}]"))
-    return materialize(
-        mark_sheets(placed, booklet_keys, "nu_inscricao", "co_municipio_prova")
-        .where((other_marks <= SHEET_LENGTH - FEWEST_MARKED) & (F.col("right_count") <= MOST_RIGHT))
-        .select(*_PATTERN, "nu_inscricao")
-        .distinct()
-    )
-
-
-def _patterns(sheets: DataFrame) -> DataFrame:
-    return materialize(
-        sheets.groupBy(*_PATTERN).agg(
-            F.count("*").alias("holders"), F.min("nu_inscricao").alias("first_holder")
-        )
-    )
-
-
-def _near_patterns(patterns: DataFrame) -> DataFrame:
-    return near_pairs(patterns, _SITTING, _ANSWERS, SHEET_LENGTH, MOST_DIFFERENCES)
-
-
 def find_alike_pairs(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
     """Every pair of registrations with alike sheets, and the fewest `differences` between them.
 
     The result itself is quadratic in the size of a ring of copiers; `find_alike_groups` is not.
     """
-    sheets = _examined_sheets(records, booklet_keys)
-    patterns = _patterns(sheets)
-    shared = patterns.where(F.col("holders") > 1).select(
-        F.struct("*").alias("a"), F.struct("*").alias("b"), F.lit(0).alias("distance")
-    )
-    alike = materialize(_near_patterns(patterns).unionByName(shared))
+    alike = _alike_patterns(records, booklet_keys)
+    holders = _holders(records, alike)
 
     def holders_of(side: str) -> DataFrame:
-        tiles = tiles_for(F.col("a.holders"), F.col("b.holders")).alias("tiles")
-        located = alike.select("*", tiles, *(f"{side}.{name}" for name in _PATTERN))
-        named = sheets.withColumnRenamed("nu_inscricao", f"holder_{side}")
-        return located.join(named, _PATTERN).drop(*_PATTERN)
+        tiles = tiles_for(F.col("a.rows"), F.col("b.rows")).alias("tiles")
+        named = holders.withColumnRenamed("nu_inscricao", f"holder_{side}")
+        return _with_pattern(alike.select("*", tiles), side).join(named, _PATTERN).drop(*_PATTERN)
 
     return (
         tiled_join(holders_of("a"), holders_of("b"), alike.columns)
@@ -85,15 +58,48 @@ def find_alike_groups(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
     The holders of a pattern are linked to its first holder, and only first holders to each other,
     so the links grow with the size of a ring and not with its square.
     """
-    sheets = _examined_sheets(records, booklet_keys)
-    patterns = _patterns(sheets)
-    sharing = lookup(sheets, patterns.where(F.col("holders") > 1), _PATTERN, "inner")
-    links = sharing.select("nu_inscricao", "first_holder").union(
-        _near_patterns(patterns).select("a.first_holder", "b.first_holder")
-    )
+    alike = _alike_patterns(records, booklet_keys)
+    holders = _holders(records, alike)
+    firsts = materialize(holders.groupBy(*_PATTERN).agg(F.min("nu_inscricao").alias("first")))
+
+    within = lookup(holders, firsts, _PATTERN).select("nu_inscricao", "first")
+    between = alike.where(F.col("distance") > 0)
+    for side in "ab":
+        named = firsts.withColumnRenamed("first", f"first_{side}")
+        between = _with_pattern(between, side).join(named, _PATTERN).drop(*_PATTERN)
+    links = within.union(between.select("first_a", "first_b"))
     return connected_components(links).toDF("nu_inscricao", "group_id", "group_size")
 
 
+def _sheets(records: DataFrame) -> DataFrame:
+    columns = [*_PATTERN, "nu_inscricao"]
+    return drop_incomplete(records, columns).select(*columns)
+
+
+def _alike_patterns(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
+    """Pairs `a` and `b` of examined patterns. One that several rows have is paired with itself."""
+    other_marks = F.regexp_count(_ANSWERS, F.lit(f"[^{OPTIONS}]"))
+    examined = mark_sheets(_sheets(records), booklet_keys, "co_municipio_prova").where(
+        (other_marks <= SHEET_LENGTH - FEWEST_MARKED) & (F.col("right_count") <= MOST_RIGHT)
+    )
+    patterns = materialize(count_by(examined, _PATTERN, "rows"))
+    near = near_pairs(patterns, _SITTING, _ANSWERS, SHEET_LENGTH, MOST_DIFFERENCES)
+    repeated = patterns.where(F.col("rows") > 1).select(
+        F.struct("*").alias("a"), F.struct("*").alias("b"), F.lit(0).alias("distance")
+    )
+    return materialize(near.unionByName(repeated))
+
+
+def _holders(records: DataFrame, alike: DataFrame) -> DataFrame:
+    """The registrations that have each pattern of any pair. No other record is shuffled."""
+    involved = alike.select(F.inline(F.array("a", "b"))).select(*_PATTERN).distinct()
+    return materialize(lookup(_sheets(records), involved, _PATTERN, "left_semi").distinct())
+
+
+def _with_pattern(alike: DataFrame, side: str) -> DataFrame:
+    return alike.select("*", *(f"{side}.{name}" for name in _PATTERN))
+
+
 def similar_answer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the candidates in one exam city whose answer sheets are nearly identical."""
     booklet_keys = read_source(spark, data_dir, "booklet_keys")

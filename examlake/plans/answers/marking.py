@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.exact import wide
-from examlake.functions.text import characters
-from examlake.operators.skew import lookup, spread
+from examlake.functions.positions import count_per_position, matching_positions, positions_of
+from examlake.operators.cleaning import with_computed
+from examlake.operators.skew import lookup
 from examlake.schema import SHEET_LENGTH
 from examlake.sources.dataset import read_source, read_year
 
@@ -29,49 +30,63 @@ def questions(booklet_keys: DataFrame) -> DataFrame:
     )
 
 
-def mark_sheets(records: DataFrame, booklet_keys: DataFrame, *keep: str) -> DataFrame:
-    """The records with a full-length sheet for a known booklet, marked where they lie.
+def answer_keys(booklet_keys: DataFrame) -> DataFrame:
+    """A row per booklet: its `key` as a text, and the positions of its questions as bits.
 
-    Besides the columns to keep, booklet and answers, each has `marks`, its characters; `is_right`,
-    which is null where the booklet has no question; `right_count` and `question_count`.
+    `letter_bits` leaves out of `question_bits` those whose answer no single mark can equal.
     """
+    has_letter = _is_question() & (F.length("tx_gabarito") == 1)
+    position = F.col("co_posicao") - 1
     # A booklet has one row per position, so at most SHEET_LENGTH entries are collected.
-    entries = F.collect_list(F.when(_is_question(), F.struct("co_posicao", "tx_gabarito")))
-    letters = F.col("letters")
-    keys = (
+    entries = F.collect_list(F.when(has_letter, F.struct("co_posicao", "tx_gabarito")))
+    in_order = F.transform(
+        F.sequence(F.lit(1), F.lit(SHEET_LENGTH)), lambda at: F.try_element_at("letters", at)
+    )
+    return (
         booklet_keys.groupBy(F.col("co_prova").alias("co_prova_mt"))
-        .agg(F.map_from_entries(entries).alias("letters"))
-        .select(
-            "co_prova_mt",
-            F.size(letters).alias("question_count"),
-            F.transform(
-                F.sequence(F.lit(1), F.lit(SHEET_LENGTH)), lambda at: F.try_element_at(letters, at)
-            ).alias("key"),
+        .agg(
+            F.map_from_entries(entries).alias("letters"),
+            positions_of(F.when(_is_question(), position)).alias("question_bits"),
+            positions_of(F.when(has_letter, position)).alias("letter_bits"),
         )
+        .withColumn("key", F.array_join(in_order, "", NO_MARK))
+        .drop("letters")
     )
+
+
+def right_positions() -> Column:
+    """The questions that a sheet has right, as bits, for a record joined to an answer key."""
+    agreeing = matching_positions(F.col("tx_respostas_mt"), F.col("key"), SHEET_LENGTH)
+    return agreeing.bitwiseAND(F.col("letter_bits"))
+
+
+def mark_sheets(records: DataFrame, booklet_keys: DataFrame, *keep: str) -> DataFrame:
+    """The records with a full-length sheet for a known booklet, marked where they lie.
+
+    Besides the columns to keep, booklet and answers, each has the positions of its questions and
+    of those it has right, `question_bits` and `right_bits`, and their numbers, `question_count`
+    and `right_count`.
+    """
     answers = F.col("tx_respostas_mt")
     sheets = records.where(F.length(answers) == SHEET_LENGTH).select(*keep, "co_prova_mt", answers)
-    return (
-        lookup(spread(sheets), keys, ["co_prova_mt"], "inner")
-        .withColumn("marks", characters(answers))
-        .withColumn("is_right", F.zip_with("marks", "key", lambda mark, letter: mark == letter))
-        .withColumn("right_count", _count_true(F.col("is_right")))
+    keyed = lookup(sheets, answer_keys(booklet_keys), ["co_prova_mt"], "inner")
+    return with_computed(keyed, "right_bits", right_positions()).select(
+        *sheets.columns,
+        "question_bits",
+        "right_bits",
+        F.bit_count("question_bits").alias("question_count"),
+        F.bit_count("right_bits").alias("right_count"),
     )
 
 
-def _count_true(flags: Column) -> Column:
-    return F.size(F.filter(flags, lambda flag: flag))
-
-
 def count_marks(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
     """For every sheet, its right, wrong and unmarked questions. Annulled ones count nowhere."""
-    is_unmarked = F.zip_with("marks", "is_right", lambda mark, right: (mark == NO_MARK) & ~right)
-    has_gaps = F.col("tx_respostas_mt").contains(NO_MARK)
-    wrong = F.col("question_count") - F.col("right_count") - F.col("unmarked_count")
+    gaps = matching_positions(F.col("tx_respostas_mt"), F.lit(NO_MARK * SHEET_LENGTH), SHEET_LENGTH)
+    not_right = F.col("question_bits").bitwiseXOR(F.col("right_bits"))
     return (
         mark_sheets(records, booklet_keys, "nu_inscricao")
-        .withColumn("unmarked_count", F.when(has_gaps, _count_true(is_unmarked)).otherwise(0))
-        .withColumn("wrong_count", wrong)
+        .withColumn("unmarked_count", F.bit_count(not_right.bitwiseAND(gaps)))
+        .withColumn("wrong_count", F.bit_count(not_right) - F.col("unmarked_count"))
         .select("nu_inscricao", "co_prova_mt", "right_count", "wrong_count", "unmarked_count")
     )
 
@@ -82,15 +97,15 @@ def count_responses(records: DataFrame, booklet_keys: DataFrame, *by: str) -> Da
     They are counted apart by the sheet's `right_count` and any columns `by`. A booklet gives about
     2,000 such counts, however many sheets it has, and most item analysis needs nothing more.
     """
+    groups = [*by, "co_prova_mt", "question_count", "right_count"]
     return (
         mark_sheets(records, booklet_keys, *by)
-        .select("*", F.posexplode("is_right").alias("pos", "was_right"))
-        .groupBy(*by, "co_prova_mt", "right_count", "pos")
+        .groupBy(*groups)
         .agg(
             F.count("*").alias("responses"),
-            F.count_if("was_right").alias("right"),
-            F.max("question_count").alias("question_count"),
+            count_per_position("right_bits", SHEET_LENGTH).alias("rights"),
         )
+        .select(*groups, "responses", F.posexplode("rights").alias("pos", "right"))
         .join(questions(booklet_keys).drop("tx_gabarito"), ["co_prova_mt", "pos"])
     )
 
@@ -101,10 +116,10 @@ def describe_questions(records: DataFrame, booklet_keys: DataFrame) -> DataFrame
     That is the correlation between getting it right and the sheet's other right answers. It is
     computed from whole-number sums per booklet, position and mark, which is all that is shuffled.
     """
-    score = F.col("right_count")
+    score, marks = F.col("right_count"), F.split("tx_respostas_mt", "")
     tallies = (
         mark_sheets(records, booklet_keys)
-        .select("co_prova_mt", score, F.posexplode("marks").alias("pos", "mark"))
+        .select("co_prova_mt", score, F.posexplode(marks).alias("pos", "mark"))
         .groupBy("co_prova_mt", "pos", "mark")
         .agg(
             F.count("*").alias("sheets"),
