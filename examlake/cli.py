@@ -6,6 +6,8 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from examlake.jobs import all_jobs
 from examlake.plans.corrections.merge import merge_corrections
 from examlake.plans.layers.gold import cluster_gold, gold_table, load_gold_year
@@ -40,10 +42,7 @@ def _run(options: argparse.Namespace) -> None:
     names_a_lake = options.lake or any(getattr(options, layer) for layer in _LAYERS)
     stores = names_a_lake and "lake" in inspect.signature(job).parameters
     result = job(build_session(), options.data, **({"lake": _lake(options)} if stores else {}))
-    if options.output:
-        result.write.save(options.output, options.format, "errorifexists")
-    else:
-        result.show(truncate=40)
+    _deliver(result, options)
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -76,6 +75,13 @@ def _cluster_gold(options: argparse.Namespace) -> None:
     cluster_gold(_lake(options))
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Register the lake's tables and run one SQL statement on them."""
+    lake = _lake(options)
+    lake.attach()
+    _deliver(lake.spark.sql(options.statement), options)
+
+
 def _stream_silver(options: argparse.Namespace) -> None:
     """Append the delimited files that have landed in a folder to silver, each once."""
     lake = _lake(options)
@@ -83,6 +89,13 @@ def _stream_silver(options: argparse.Namespace) -> None:
     start_silver_feed(arriving, lake, options.interval).awaitTermination()
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.save(options.output, options.format, "errorifexists")
+    else:
+        result.show(options.rows, truncate=40)
+
+
 def _lake(options: argparse.Namespace) -> Lake:
     folders = {layer: getattr(options, layer) for layer in _LAYERS}
     if not options.lake and not all(folders.values()):
@@ -119,6 +132,10 @@ def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the source tables")
 
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="new folder for the whole result")
+    result.add_argument("--rows", type=int, default=30, help="rows to show without --output")
+
     marts = argparse.ArgumentParser(add_help=False)
     marts.set_defaults(marts=STANDARD_MARTS)
     marts.add_argument("--all-marts", dest="marts", action="store_const", const=ALL_MARTS)
@@ -128,7 +145,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = {}
     for name, command, parents in (
         ("list", _list, []),
-        ("run", _run, [data, lake]),
+        ("run", _run, [data, lake, result]),
+        ("sql", _sql, [lake, result]),
         ("refresh", _refresh, [lake, files, marts]),
         ("load-year", _load_year, [lake, files]),
         ("merge", _merge, [data, lake]),
@@ -140,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].set_defaults(command=command)
 
     commands["run"].add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
-    commands["run"].add_argument("--output", help="new folder for the result; else show some rows")
+    commands["sql"].add_argument("statement", help="such as 'SELECT * FROM mart_age_sex'")
     commands["refresh"].add_argument("--years", type=int, nargs="+", default=YEARS)
     commands["refresh"].add_argument("--resume", action="store_true", help="continue the last one")
     commands["load-year"].add_argument("year", type=int)

@@ -13,7 +13,7 @@ from examlake.plans.corrections.feed import (
     is_applicable,
     is_update,
 )
-from examlake.plans.layers.gold import GOLD_NAMES, gold_table, store_gold, to_gold
+from examlake.plans.layers.gold import GOLD_NAMES, ensure_gold, gold_table, to_gold
 from examlake.plans.records import with_essay
 from examlake.schema import CORE_COLUMNS
 from examlake.sources.dataset import read_corrections, read_year
@@ -61,10 +61,10 @@ def merge_corrections(lake: Lake, corrections: DataFrame) -> None:
 def gold_corrections_merge(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
-    """Store gold, merge all corrections into it, and return the columns that corrections carry."""
+    """Merge all corrections into gold, and return the columns that corrections carry."""
     lake = lake or Lake.scratch(spark)
-    store_gold(lake, read_year(spark, data_dir))
+    gold = ensure_gold(lake, read_year(spark, data_dir))
     merge_corrections(lake, read_corrections(spark, data_dir))
     names = {**GOLD_NAMES, "nu_ano": "year"}
     carried = [names.get(name, name) for name in CORE_COLUMNS]
-    return gold_table(lake).read().select(*carried, "correction_id")
+    return gold.read().select(*carried, "correction_id")

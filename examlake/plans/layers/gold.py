@@ -39,9 +39,14 @@ def wrong_year_table(lake: Lake) -> TableByYear:
     return lake.table_by_year(lake.silver, "wrong_year_quarantine")
 
 
-def store_gold(lake: Lake, records: DataFrame) -> DataFrame:
-    """Replace all of gold by the gold rows of raw records."""
-    return gold_table(lake).publish(gold_rows(records))
+def ensure_gold(lake: Lake, records: DataFrame) -> TableByYear:
+    """The registered gold table. Only a lake that has none yet gets one, from the raw records."""
+    gold = gold_table(lake)
+    if gold.is_stored():
+        gold.register()
+    else:
+        gold.publish(gold_rows(records))
+    return gold
 
 
 def promote_to_gold(lake: Lake, year: int = CURRENT_YEAR) -> DataFrame:
@@ -100,8 +105,7 @@ def gold_year_reload(
 def catalog_reregister(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Recover gold's catalog entry from its folder alone, and count what it then holds per year."""
     lake = lake or Lake.scratch(spark)
-    store_gold(lake, read_year(spark, data_dir))
-    gold = gold_table(lake)
+    gold = ensure_gold(lake, read_year(spark, data_dir))
     gold.drop()
     gold.register_anew()
     return (
@@ -112,8 +116,8 @@ def catalog_reregister(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 
 def gold_clustering(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Store gold, rewrite it in order of state and city for faster scans, and count its places."""
+    """Rewrite gold in order of state and city for faster scans, and count its places."""
     lake = lake or Lake.scratch(spark)
-    store_gold(lake, read_year(spark, data_dir))
+    gold = ensure_gold(lake, read_year(spark, data_dir))
     cluster_gold(lake)
-    return count_by(gold_table(lake).read(), CLUSTER_ORDER, "row_count")
+    return count_by(gold.read(), CLUSTER_ORDER, "row_count")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examlake.plans.layers.gold import gold_table, store_gold
+from examlake.plans.layers.gold import ensure_gold, gold_table
 from examlake.plans.marts.counts import (
     count_by_age_and_sex,
     count_by_city_codes,
@@ -48,14 +48,14 @@ ALL_MARTS = (*STANDARD_MARTS, SCHOOL_CITY, CITY_CODES, COMPLETE_SCORES)
 
 
 def mart_age_sex(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Store gold, and publish from it the number of candidates by year, age band and sex."""
+    """Publish from gold the number of candidates by year, age band and sex."""
     lake = lake or Lake.scratch(spark)
-    store_gold(lake, read_year(spark, data_dir))
+    ensure_gold(lake, read_year(spark, data_dir))
     return AGE_SEX.publish(lake).select("year", "faixa_etaria", "tp_sexo", "count")
 
 
 def mart_state_scores(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Store gold, and publish from it each state's five mean scores."""
+    """Publish from gold each state's five mean scores."""
     lake = lake or Lake.scratch(spark)
-    store_gold(lake, read_year(spark, data_dir))
+    ensure_gold(lake, read_year(spark, data_dir))
     return STATE_SCORES.publish(lake)

@@ -15,6 +15,7 @@ from examlake.sources.dataset import read_all_years, read_source
 from examlake.sources.files import make_folder
 from examlake.sources.lake import Lake
 from examlake.sources.tables import Table
+from examlake.sources.writing import overwrite_partitions
 
 _NUMERIC_COLUMNS = (*SCORE_COLUMNS, *COMPETENCY_COLUMNS)
 
@@ -65,8 +66,7 @@ def store_checked_records(lake: Lake, checked: DataFrame) -> tuple[Table, Table]
     """
     folder = f"{lake.silver}/checked_records"
     verdict = F.when(F.col("broken_rules") == "", "validated").otherwise("quarantined")
-    writer = checked.withColumn("verdict", verdict).write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, "overwrite", partitionBy="verdict")
+    overwrite_partitions(checked.withColumn("verdict", verdict), folder, "parquet", "verdict")
 
     def register(name: str) -> Table:
         path = f"{folder}/verdict={name}"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from examlake.functions.quoting import identifier
+from examlake.sources.files import list_names
 from examlake.sources.tables import Table
 
 
@@ -23,6 +24,9 @@ class DeltaTable(Table):
     file_format: str = "delta"
     column: str | None = None
 
+    def is_stored(self) -> bool:
+        return "_delta_log" in list_names(self.spark, self.path)
+
     def partition_values(self) -> list[int | None]:
         return [value for (value,) in self.read_files().select(self.column).distinct().collect()]
 

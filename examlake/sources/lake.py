@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from examlake.sources.delta import DeltaTable
+from examlake.sources.files import list_names
 from examlake.sources.scratch import new_folder
 from examlake.sources.tables import Database, PartitionedTable, Table
 
@@ -52,3 +53,23 @@ class Lake:
         """The table `name` in a layer's folder, partitioned by its column `year`."""
         kind = DeltaTable if self.file_format == DeltaTable.file_format else PartitionedTable
         return kind(self.database, name, f"{layer}/{name}", self.file_format, "year")
+
+    def stored_tables(self) -> list[Table]:
+        """Every table that has a folder directly in one of the layers."""
+        possible = (
+            locate(layer, name)
+            for layer in (self.bronze, self.silver, self.gold)
+            for name in filter(str.isidentifier, list_names(self.spark, layer))
+            for locate in (self.table, self.table_by_year)
+        )
+        return list({table.path: table for table in possible if table.is_stored()}.values())
+
+    def attach(self) -> None:
+        """Register every stored table and make their database the current one.
+
+        This is all that a new session, or one with a lost catalog, needs to query the lake in SQL.
+        """
+        self.database.create()
+        for table in self.stored_tables():
+            table.register()
+        self.database.use()

@@ -7,14 +7,15 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from examlake.functions.quoting import identifier, string_literal
 from examlake.operators.cleaning import union_all
-from examlake.sources.files import list_names, qualified, reads_from
+from examlake.sources.files import list_names, qualified
 from examlake.sources.snapshots import Snapshots
+from examlake.sources.writing import overwrite_folder, overwrite_partitions
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -32,6 +33,10 @@ class Database:
         location = string_literal(qualified(self.spark, self.location))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(self.name)} LOCATION {location}")
 
+    def use(self) -> None:
+        """Make this the session's current database, so that SQL can name its tables alone."""
+        self.spark.sql(f"USE {identifier(self.name)}")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -59,13 +64,18 @@ class Table:
         """The rows, by path. The table need not be registered."""
         return self.spark.read.load(self.path, self.file_format)
 
+    def is_stored(self) -> bool:
+        """Whether the folder holds such a table, registered or not."""
+        names = list_names(self.spark, self.path)
+        return any(name.endswith(f".{self.file_format}") for name in names)
+
     def stored_schema(self) -> StructType:
         """The columns that the files have."""
         return self.read_files().schema
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the folder's rows and schema."""
-        self._overwriter(rows, self.path).save()
+        overwrite_folder(rows, self.path, self.file_format)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Overwrite the folder, register it anew, and return the rows through the catalog."""
@@ -110,11 +120,6 @@ class Table:
         location = {row.col_name: row.data_type for row in details}.get("Location")
         return set(self.read().dtypes) if location == qualified(self.spark, self.path) else set()
 
-    def _overwriter(self, rows: DataFrame, folder: str) -> DataFrameWriter:
-        if reads_from(rows, folder):
-            raise ValueError(f"cannot overwrite {folder} with rows that are read from it")
-        return rows.write.format(self.file_format).mode("overwrite").option("path", folder)
-
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.full_name} {change}")
 
@@ -127,11 +132,7 @@ class Table:
 
 @dataclass(frozen=True)
 class PartitionedTable(Table):
-    """An external table with a folder for each value of an integer column.
-
-    Rows are written by the tasks that hold them, without a shuffle on that column: nearly all
-    rows of a load share one value, so such a shuffle would send them to one task.
-    """
+    """An external table with a folder for each value of an integer column."""
 
     column: str = "year"
 
@@ -145,6 +146,9 @@ class PartitionedTable(Table):
             for parent, folders in by_parent.items()
         )
 
+    def is_stored(self) -> bool:
+        return bool(self._folders())
+
     def stored_schema(self) -> StructType:
         """The columns that the files of any partition have, and the partition column last."""
         folders = list(self._folders().values()) or [self.path]
@@ -166,8 +170,7 @@ class PartitionedTable(Table):
         if rows.isEmpty():
             self._write_columns_only(rows, f"{self.path}/{name}")
         else:
-            writer = rows.write.option("partitionOverwriteMode", "dynamic")
-            writer.save(self.path, self.file_format, "overwrite", partitionBy=self.column)
+            overwrite_partitions(rows, self.path, self.file_format, self.column, keep_others=True)
         revised = self._revised_folders()
         if revised.pop(name, None):
             self._revisions.commit({}, folders=revised)
@@ -219,13 +222,12 @@ class PartitionedTable(Table):
         return {name for name in list_names(self.spark, parent) if name.startswith(prefix)}
 
     def _write_partitions(self, rows: DataFrame, parent: str) -> set[str]:
-        writer = self._overwriter(rows, parent).option("partitionOverwriteMode", "static")
-        writer.partitionBy(self.column).save()
+        overwrite_partitions(rows, parent, self.file_format, self.column)
         return self._folder_names_in(parent)
 
     def _write_columns_only(self, rows: DataFrame, folder: str) -> None:
         """A partitioned write of no rows makes no file, so nothing would describe the table."""
-        self._overwriter(rows.drop(self.column).limit(0), folder).save()
+        overwrite_folder(rows.drop(self.column).limit(0), folder, self.file_format)
 
     def _folder_name(self, value: int | None) -> str:
         return f"{self.column}={_NULL_PARTITION if value is None else value}"

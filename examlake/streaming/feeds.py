@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from examlake.operators.cleaning import empty_to_null
 from examlake.schema import TABLE_SCHEMAS
+from examlake.session import session_defaults
 from examlake.sources.dataset import source_path
 
 # A backlog is worked off in batches of this many files, so a failure loses little work.
@@ -66,17 +64,5 @@ def start_query(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output_path}.progress").trigger(**trigger)
-    with _defaults(spark, _STATE_ON_DISK if growing_state else {}):
+    with session_defaults(spark, _STATE_ON_DISK if growing_state else {}):
         return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
