@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from examlake.functions.exact import quotient
+from examlake.functions.quoting import identifier
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS = 50_000
 PAIRS_PER_TILE = 250_000
 
+_CELL_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MOST_HOT_KEYS = 2_000
@@ -29,9 +32,16 @@ def parallelism(rows: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table, uncompressed, and tell whether it is within `BROADCAST_BYTES`."""
-    row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"
-    (size,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0]
-    return size <= BROADCAST_BYTES
+    cell_bytes = " + ".join(_bytes_of(field) for field in table.schema)
+    total = f"coalesce(sum({cell_bytes} + {_ROW_OVERHEAD_BYTES}), 0)"
+    return table.selectExpr(total).collect()[0][0] <= BROADCAST_BYTES
+
+
+def _bytes_of(field: StructField) -> str:
+    value = identifier(field.name)
+    if isinstance(field.dataType, NumericType):
+        return f"{_CELL_BYTES}"
+    return f"{_CELL_BYTES} + coalesce(octet_length(CAST({value} AS string)), 0L)"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:

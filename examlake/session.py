@@ -15,8 +15,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so Spark should not fuse operators into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Lets Spark remove its own checkpoint files once no DataFrame needs them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Capturing the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

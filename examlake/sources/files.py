@@ -8,21 +8,22 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path as that system names it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def reads_from(rows: DataFrame, folder: str) -> bool:
     """Whether computing the rows reads any file below the folder."""
     spark = rows.sparkSession
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     uri = system.makeQualified(location).toUri()
     prefix = f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{uri.getRawPath()}/"
     # One call for the whole list: `DataFrame.inputFiles` makes a call to the JVM for every file.
@@ -32,7 +33,7 @@ def reads_from(rows: DataFrame, folder: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's children; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -40,13 +41,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
 
 
 def content_stamp(spark: SparkSession, path: str) -> str:
     """A short text that changes when a file or a folder of files is delivered anew."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     summary = system.getContentSummary(location)
     modified = system.getFileStatus(location).getModificationTime()
     return f"{summary.getFileCount()} files, {summary.getLength()} bytes, modified {modified}"
@@ -54,7 +55,7 @@ def content_stamp(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Store a JSON object in a file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(json.dumps(note).encode())
@@ -64,7 +65,7 @@ def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The JSON object in a file, or None if the file is absent or its writer did not finish."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from examlake.sources.files import qualified
+from examlake.sources.files import locate
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -16,15 +16,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session, whose tasks all share one disk, falls back on a temporary folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir() or ""
-    root = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="examlake-")
-    if not f"{in_use}/".startswith(f"{qualified(spark, root)}/"):
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="examlake-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -33,6 +30,15 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared working space and cut their lineage."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once into a new folder, which lasts as long as the application.
+
+    Like `DataFrame.checkpoint`, this cuts the lineage and survives the loss of executors. Unlike
+    it, Spark then knows the true size. A checkpoint inherits an estimate that every join squares,
+    until after some dozen steps of a loop the planner hangs on the arithmetic.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark)
+    rows.write.parquet(folder, mode="errorifexists")
+    system, just_made = locate(spark, folder)
+    system.deleteOnExit(just_made)
+    return spark.read.schema(rows.schema).parquet(folder)
