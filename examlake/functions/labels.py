@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -37,10 +38,9 @@ SCHOOL_TYPE_LABELS = {"1": "Não Respondeu", "2": "Pública", "3": "Privada"}
 
 def value_for(name: str, values: Mapping[str, str | float], data_type: str = "string") -> Column:
     """What a small mapping holds for the column's whole value, or null if it holds nothing."""
-    if not values:
-        return F.lit(None).cast(data_type)
-    mapping = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return F.try_element_at(mapping, F.col(name).cast("string")).cast(data_type)
+    # One JSON constant, which Spark folds into a map, instead of a call to the JVM for each entry.
+    mapping = F.from_json(F.lit(json.dumps(dict(values))), f"map<string, {data_type}>")
+    return F.try_element_at(mapping, F.col(name).cast("string"))
 
 
 def recode(name: str, labels: Mapping[str, str]) -> Column:

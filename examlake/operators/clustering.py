@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SEEDING_POINTS = 8192
-_SEEDING_STARTS = 6
+_SEEDING_STARTS = 12
+_CANDIDATES_PER_CENTRE = 8
 _SEEDING_STEPS = 30
 _MOST_PASSES = 100
 
@@ -81,7 +82,7 @@ def _farthest_point(
 
 
 def _first_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """The best of a few k-means++ starts on the sample, each improved by Lloyd's steps."""
+    """The best of a few greedy k-means++ starts on the sample, each improved by Lloyd's steps."""
     generator = np.random.default_rng(seed)
     norms = (sample**2).sum(axis=1)
 
@@ -90,8 +91,13 @@ def _first_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
 
     def start() -> np.ndarray:
         centres = generator.choice(sample, 1)
-        while len(centres) < clusters and 0 < (gaps := distances(centres).min(axis=0)).sum() < np.inf:
-            centres = np.vstack([centres, generator.choice(sample, p=gaps / gaps.sum())])
+        gaps = distances(centres)[0]
+        while len(centres) < clusters and 0 < gaps.sum() < np.inf:
+            # Of several candidates the one that helps most is kept, and so rarely a lone outlier.
+            candidates = generator.choice(sample, _CANDIDATES_PER_CENTRE, p=gaps / gaps.sum())
+            gaps_with = np.minimum(gaps, distances(candidates))
+            best = gaps_with.sum(axis=1).argmin()
+            centres, gaps = np.vstack([centres, candidates[best]]), gaps_with[best]
         for _ in range(_SEEDING_STEPS):
             nearest = distances(centres).argmin(axis=0)
             members = nearest == np.unique(nearest)[:, None]

@@ -9,15 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.exact import add_all
 from examlake.functions.labels import value_for
-from examlake.operators.aggregates import count_by
 from examlake.sources.scratch import materialize
 
 # The size of a model. Rows with rarer values than these still train it, as if the value were null.
@@ -31,47 +29,56 @@ def fit_linear(
     training: DataFrame, features: Sequence[str], target: Column, without_data: float
 ) -> Column:
     """An expression that predicts the target, learned from the rows where it is finite."""
-    cells = materialize(
-        training.select(*features, target.alias("label"))
-        .where(F.abs("label") < float("inf"))
-        .groupBy(*features)
-        .agg(F.count("*").alias("weight"), F.avg("label").alias("label"))
-    )
+    cells = _merge_equal_rows(training, features, target)
     rows, spread = cells.agg(F.sum("weight"), F.stddev_pop("label")).collect()[0]
     if not rows:
         return F.lit(without_data)
     # MLlib averages the loss over the rows and divides the penalty by the label's spread.
     penalty = _LINEAR_PRIOR_ROWS * spread / rows
-    return _sum_of_effects(cells, features, LinearRegression(regParam=penalty, solver="normal"))
+    estimator = LinearRegression(regParam=penalty, solver="normal", standardization=False)
+    return _sum_of_effects(cells, features, estimator)
 
 
 def fit_logistic(training: DataFrame, features: Sequence[str], outcome: Column) -> Column:
-    """An expression for the chance that the outcome is true."""
-    cells = materialize(
-        count_by(training, [*features, outcome.cast("double").alias("label")], "weight")
-    )
+    """An expression for the chance that the outcome is true, fitted in a few Newton steps."""
+    cells = _merge_equal_rows(training, features, outcome.cast("double"))
     (rows,) = cells.agg(F.sum("weight")).collect()[0]
     if not rows:
         return F.lit(0.5)
-    # One row gives the log loss a curvature of at most a quarter.
-    penalty = _LOGISTIC_PRIOR_ROWS / 4 / rows
-    estimator = LogisticRegression(regParam=penalty, family="binomial", tol=1e-4)
+    penalty = _LOGISTIC_PRIOR_ROWS / rows
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
     return 1 / (1 + F.exp(-_sum_of_effects(cells, features, estimator)))
 
 
-def _sum_of_effects(
-    cells: DataFrame, features: Sequence[str], estimator: LinearRegression | LogisticRegression
-) -> Column:
+def _merge_equal_rows(training: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
+    """Per combination of features: its `terms`, their rows as `weight`, and the mean `label`."""
     terms = F.array(*(F.concat(F.lit(f"{name}="), name) for name in features))
-    described = cells.select("label", "weight", F.array_compact(terms).alias("terms"))
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MOST_EFFECTS)
-    encoding = encoder.fit(described)
-    model = estimator.setWeightCol("weight").setStandardization(False).fit(
-        encoding.transform(described)
+    return materialize(
+        training.select(*features, label.alias("label"))
+        .where(F.abs("label") < float("inf"))
+        .groupBy(*features)
+        .agg(F.count("*").alias("weight"), F.avg("label").alias("label"))
+        .select(F.array_compact(terms).alias("terms"), "weight", "label")
     )
 
+
+def _commonest_terms(cells: DataFrame) -> list[str]:
+    rows = cells.select(F.explode("terms").alias("term"), "weight").groupBy("term").sum("weight")
+    return [term for term, _ in rows.orderBy(F.desc("sum(weight)"), "term").take(_MOST_EFFECTS)]
+
+
+def _sum_of_effects(
+    cells: DataFrame,
+    features: Sequence[str],
+    estimator: LinearRegression | GeneralizedLinearRegression,
+) -> Column:
+    # MLlib needs at least one term, even if it never occurs.
+    terms = _commonest_terms(cells) or [f"{features[0]}="]
+    encoding = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
+    model = estimator.setWeightCol("weight").fit(encoding.transform(cells))
+
     effects = {name: {} for name in features}
-    for term, effect in zip(encoding.vocabulary, model.coefficients.toArray().tolist()):
+    for term, effect in zip(terms, model.coefficients.toArray().tolist()):
         name, _, value = term.partition("=")
         effects[name][value] = effect
     known = (F.zeroifnull(value_for(name, effects[name], "double")) for name in features)
