@@ -22,11 +22,12 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -54,6 +55,7 @@ def empty_dir(tmp_path_factory):
 def lake(spark, tmp_path):
     lake = Lake.under(spark, str(tmp_path / "exam lake"), "exam_under_test")
     yield lake
+    spark.catalog.setCurrentDatabase("default")
     spark.sql(f"DROP DATABASE IF EXISTS {lake.database_name} CASCADE")
 
 
@@ -66,3 +68,9 @@ def as_if_large(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=["small", "large"])
+def at_either_size(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -8,21 +8,42 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from examlake.schema import SCORE_COLUMNS, TABLE_SCHEMAS
+from examlake.operators.cleaning import empty_to_null
+from examlake.plans.layers.silver import YearlyFiles
+from examlake.schema import CORE_COLUMNS, SCORE_COLUMNS, TABLE_SCHEMAS
 from examlake.sources.dataset import source_path
+from examlake.sources.lake import Lake
 from examlake.sources.summaries import summary_frame
+from examlake.sql_definitions import with_source_views
 
 START = datetime(2023, 2, 1)
 
+# Candidates made up for the tests.
+_YEARLY_LINES = {
+    2021: ["NU_INSCRICAO;NU_ANO;TP_LINGUA;NU_NOTA_REDACAO", "9;2021;0;640", "8;2021;1;"],
+    2022: [
+        ";".join(CORE_COLUMNS).upper(),
+        '1;2022;1;F;2;2;1000001;"São; João";AA;400;500;600;600;1000',
+        '1;2022;1;F;2;2;1000001;"São; João";AA;400;500;600;600;1000',
+        "2; 2022;10;M;1;3;1000001;São João;AA;500; 500.1 ;0;0;0",
+        "3;2022;2;F;1;1;1000001;São João;AA;900;900;900;900;",
+        "4;2021;20;;1;1;1000002;Vila Nova;;1;2;3;4;0",
+        ";abc;21;F;1;9;1000002;Vila Nova;BB;900;900;900;900;900",
+        "6;2022;01;M;1;1;1000002;Vila Nova;BB;900;NaN;900;900; ",
+    ],
+}
+
 
 def source_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
-    """Rows in the schema of a source table. Columns that a row does not name are null."""
+    """Rows as the reader of a source table gives them. Columns that a row does not name are null."""
     names = StructType.fromDDL(TABLE_SCHEMAS[table]).names
     values = ([row.get(name) for name in names] for row in rows)
-    return summary_frame(spark, values, TABLE_SCHEMAS[table])
+    return empty_to_null(summary_frame(spark, values, TABLE_SCHEMAS[table]))
 
 
 def records_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
@@ -33,10 +54,11 @@ def records_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
 def record(registration: str | None, *scores: object, **fields: object) -> dict:
     """A record of 2022 with the given scores, in subject order; 500 in all if none is given."""
     texts = (None if score is None else str(score) for score in scores or [500] * 5)
-    return {"nu_inscricao": registration, "nu_ano": "2022", **dict(zip(SCORE_COLUMNS, texts)), **fields}
+    filed = {"nu_inscricao": registration, "nu_ano": "2022"}
+    return filed | dict(zip(SCORE_COLUMNS, texts)) | fields
 
 
-def correction(number: int, kind: str | None, day: float, fields: Mapping, delay: float = 0) -> dict:
+def correction(number: int, kind: str, day: float, fields: Mapping, delay: float = 0) -> dict:
     """A correction decided `day` days after the start and published `delay` days after that."""
     decided = START + timedelta(days=day)
     return {
@@ -48,6 +70,23 @@ def correction(number: int, kind: str | None, day: float, fields: Mapping, delay
     }
 
 
+def write_yearly_files(lake: Lake) -> None:
+    """Put a small file for each year into the lake's bronze folder."""
+    Path(lake.bronze).mkdir(parents=True, exist_ok=True)
+    for year, lines in _YEARLY_LINES.items():
+        Path(YearlyFiles().path(lake, year)).write_text("\n".join(lines), encoding="utf-8")
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, except that every task that computes one fails."""
+    return rows.where(F.assert_true(F.rand() < 0, "failed for the test").isNull())
+
+
+def data_files(folder: str) -> dict[Path, int]:
+    """The Parquet files below a folder, with the time at which each was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
     """Check that a frame has exactly the expected rows, in any order."""
     found, wanted = _in_order(actual.collect()), _in_order(expected)
@@ -75,6 +114,17 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def select_rows(selection: str, data_dir: str) -> list[tuple]:
+    """The rows of `SELECT <selection>`, which may use the shared views."""
+    return run_sql(with_source_views(f"SELECT {selection}"), data_dir)[1]
+
+
+def view_rows(view: str, data_dir: str) -> pd.DataFrame:
+    """One of the shared views, optionally with a WHERE clause, as a pandas table."""
+    names, rows = run_sql(with_source_views(f"SELECT * FROM {view}"), data_dir)
+    return pd.DataFrame(rows, columns=names)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a frame and return the text of its final physical plan."""
     rows.collect()
