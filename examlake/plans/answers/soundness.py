@@ -1,12 +1,15 @@
-"""Whether the test measures well: consistently in every booklet, and alike for women and men."""
+"""Whether the test measures well: in every booklet, for both sexes, and in the scores published."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.plans.answers.marking import count_responses
+from examlake.functions.parsing import is_score, parse_score
+from examlake.plans.answers.marking import count_responses, mark_sheets
+from examlake.plans.distributions.quantiles import far_outliers
 from examlake.sources.dataset import read_source, read_year
+from examlake.sources.scratch import materialize
 
 
 def measure_reliability(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
@@ -70,6 +73,14 @@ def compare_sexes(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
     )
 
 
+def find_mismatched_scores(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
+    """The mathematics scores that lie far from those of sheets with as many right answers."""
+    keys = ["co_prova_mt", "right_count"]
+    scored = records.where(is_score("nu_nota_mt")).withColumn("score", parse_score("nu_nota_mt"))
+    sheets = mark_sheets(scored, booklet_keys, "nu_inscricao", "score")
+    return far_outliers(materialize(sheets.select("nu_inscricao", *keys, "score")), keys)
+
+
 def booklet_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the booklets in mean and reliability, which exposes a misprinted booklet or key."""
     booklet_keys = read_source(spark, data_dir, "booklet_keys")
@@ -79,3 +90,9 @@ def booklet_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_fairness_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find questions that are harder for women than for men of the same standing, or easier."""
     return compare_sexes(read_year(spark, data_dir), read_source(spark, data_dir, "booklet_keys"))
+
+
+def math_score_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag published mathematics scores that the candidate's own answer sheet does not bear out."""
+    booklet_keys = read_source(spark, data_dir, "booklet_keys")
+    return find_mismatched_scores(read_year(spark, data_dir), booklet_keys)

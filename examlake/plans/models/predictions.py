@@ -23,7 +23,9 @@ REGISTRATION_FEATURES = (
 def predict_mathematics(training: DataFrame, records: DataFrame) -> DataFrame:
     """For every record, its mathematics score and the one that its background predicts."""
     score = parse_score("nu_nota_mt")
-    predicted = fit_linear(training, REGISTRATION_FEATURES, score, without_data=MAX_SCORE / 2)
+    # A score off the scale teaches as the nearest end of it, or one typing error would teach most.
+    on_scale = F.when(score < 0, 0).when(score > MAX_SCORE, MAX_SCORE).otherwise(score)
+    predicted = fit_linear(training, REGISTRATION_FEATURES, on_scale, without_data=MAX_SCORE / 2)
     return records.select(
         "nu_inscricao",
         *REGISTRATION_FEATURES,

@@ -1,13 +1,16 @@
-"""What a school adds to the scores that its pupils' backgrounds predict."""
+"""What a school adds to the scores that its pupils' backgrounds predict, and how it changes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from examlake.operators.cleaning import drop_incomplete
 from examlake.operators.group_effects import group_effects
+from examlake.plans.rankings.schools import FEWEST_RANKED_PUPILS
 from examlake.plans.records import complete_records, overall_score
-from examlake.sources.dataset import read_year
+from examlake.schema import CURRENT_YEAR, PREVIOUS_YEAR
+from examlake.sources.dataset import read_all_years, read_year
 
 # Household income and a parent's schooling.
 ADJUSTED_FOR = ("q006", "q002")
@@ -15,14 +18,45 @@ ADJUSTED_FOR = ("q006", "q002")
 SHRINKAGE_PUPILS = 10
 
 
+def _pupils(records: DataFrame) -> DataFrame:
+    pupils = complete_records(drop_incomplete(records, ["co_escola"]))
+    return pupils.withColumn("overall", overall_score())
+
+
 def adjust_school_means(records: DataFrame) -> DataFrame:
     """Each school's mean overall score as it is, and net of its pupils' background."""
-    pupils = complete_records(drop_incomplete(records, ["co_escola"]))
-    scores = pupils.withColumn("overall", overall_score())
-    effects = group_effects(scores, "co_escola", ADJUSTED_FOR, "overall", SHRINKAGE_PUPILS)
+    pupils = _pupils(records)
+    effects = group_effects(pupils, "co_escola", ADJUSTED_FOR, "overall", SHRINKAGE_PUPILS)
     return effects.withColumnRenamed("rows", "candidates")
 
 
+def compare_school_years(
+    records: DataFrame, earlier: int = PREVIOUS_YEAR, later: int = CURRENT_YEAR
+) -> DataFrame:
+    """Per school with enough pupils in both years, the change in its mean and its standard error."""
+    scores = {year: F.when(F.col("file_year") == year, F.col("overall")) for year in (earlier, later)}
+
+    def squared_error(year: int) -> Column:
+        return F.try_divide(F.var_samp(scores[year]), F.count(scores[year]))
+
+    return (
+        _pupils(records)
+        .groupBy("co_escola")
+        .agg(
+            *(F.count(scores[year]).alias(f"candidates_{year}") for year in scores),
+            *(F.avg(scores[year]).alias(f"mean_{year}") for year in scores),
+            (F.avg(scores[later]) - F.avg(scores[earlier])).alias("mean_change"),
+            F.sqrt(squared_error(earlier) + squared_error(later)).alias("change_error"),
+        )
+        .where(F.least(*(f"candidates_{year}" for year in scores)) >= FEWEST_RANKED_PUPILS)
+    )
+
+
 def school_adjusted_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate school means net of income and parental schooling, shrinking small schools."""
     return adjust_school_means(read_year(spark, data_dir))
+
+
+def school_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which schools' means moved between the years by more than chance would move them."""
+    return compare_school_years(read_all_years(spark, data_dir))

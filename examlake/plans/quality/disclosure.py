@@ -1,20 +1,31 @@
-"""How easily people could be recognised in the records if those were released without names."""
+"""How easily people could be recognised in released records, and a release that prevents it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.functions.logic import first_that_holds
 from examlake.operators.aggregates import count_by
+from examlake.operators.skew import lookup
 from examlake.plans.marts.counts import SMALLEST_PUBLISHED_CELL
-from examlake.plans.records import with_report_state
-from examlake.sources.dataset import read_all_years
+from examlake.plans.records import with_numeric_scores, with_report_state
+from examlake.schema import SCORE_COLUMNS
+from examlake.sources.dataset import read_all_years, read_year
+from examlake.sources.scratch import materialize
 
 # What a neighbour or classmate would know about a candidate.
 KNOWN_TRAITS = ("co_municipio_prova", "co_escola", "tp_faixa_etaria", "tp_sexo", "tp_cor_raca")
 
+# The traits that a released record shows at each level of detail, from the finest.
+SHOWN_AT_LEVEL = {
+    "school": ("sg_uf_prova", *KNOWN_TRAITS),
+    "city": ("sg_uf_prova", "co_municipio_prova", "tp_faixa_etaria", "tp_sexo"),
+    "state": ("sg_uf_prova", "tp_sexo"),
+}
+
 
 def measure_exposure(
     records: DataFrame,
@@ -39,6 +50,39 @@ def measure_exposure(
     )
 
 
+def hide_rare_traits(records: DataFrame, safe_size: int = SMALLEST_PUBLISHED_CELL) -> DataFrame:
+    """Every record's scores, with only such traits as `safe_size` released records have in common.
+
+    A record whose group is too small drops to the next `detail_level`, where it is grouped with
+    the others that dropped. Those left at the end, at level "nation", show no trait. The scores
+    stay exact, so this does not protect against someone who already knows a candidate's scores.
+    """
+    traits = SHOWN_AT_LEVEL["school"]
+    released = records.select(*traits, *SCORE_COLUMNS)
+    rare = records.withColumn("size", F.lit(1))
+    for level, shown in SHOWN_AT_LEVEL.items():
+        groups = rare.groupBy(*shown).agg(F.sum("size").alias("size"))
+        rare = materialize(groups.where(F.col("size") < safe_size))
+        released = lookup(released, rare.withColumnRenamed("size", f"rare_in_{level}"), shown)
+
+    is_safe = {level: F.col(f"rare_in_{level}").isNull() for level in SHOWN_AT_LEVEL}
+
+    def if_shown(trait: str) -> Column:
+        levels = [level for level, shown in SHOWN_AT_LEVEL.items() if trait in shown]
+        return F.when(F.col("detail_level").isin(levels), F.col(trait)).alias(trait)
+
+    return (
+        with_numeric_scores(released)
+        .withColumn("detail_level", first_that_holds(is_safe, "nation"))
+        .select("detail_level", *map(if_shown, traits), *SCORE_COLUMNS)
+    )
+
+
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, before a release, how many candidates their place and demographics give away."""
     return measure_exposure(read_all_years(spark, data_dir))
+
+
+def public_microdata_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare all records for release, hiding the traits that fewer than ten of them share."""
+    return hide_rare_traits(read_year(spark, data_dir))

@@ -99,9 +99,10 @@ redundant_files AS (
 -- Answer sheets, and a row for each of their questions.
 sheets AS MATERIALIZED (
     SELECT row_number() OVER () AS sheet_no,
-           nu_inscricao, tp_sexo, co_municipio_prova, co_prova_mt, tx_respostas_mt
-    FROM records_2022
-    WHERE length(tx_respostas_mt) = 45 AND co_prova_mt IN (SELECT co_prova FROM booklet_keys)
+           nu_inscricao, tp_sexo, co_municipio_prova, co_prova_mt, tx_respostas_mt, mt
+    FROM scored
+    WHERE file_year = 2022 AND length(tx_respostas_mt) = 45
+      AND co_prova_mt IN (SELECT co_prova FROM booklet_keys)
 ),
 responses AS (
     SELECT sheet_no, co_posicao, co_item, substring(tx_respostas_mt, co_posicao, 1) AS mark,

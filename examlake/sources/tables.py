@@ -197,9 +197,10 @@ class PartitionedTable(Table):
         wanted = {self._partition(name): folder for name, folder in self._folders().items()}
         listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
         known = {self._partition(name) for (name,) in listed}
-        for partition, folder in wanted.items():
-            change = f"{partition} SET" if partition in known else f"ADD {partition}"
-            self._alter(f"{change} {self._location(folder)}")
+        if new := sorted(wanted.keys() - known):
+            self._alter("ADD " + " ".join(f"{one} {self._location(wanted[one])}" for one in new))
+        for partition in known & wanted.keys():
+            self._alter(f"{partition} SET {self._location(wanted[partition])}")
         for partition in known - wanted.keys():
             self._alter(f"DROP {partition}")
 

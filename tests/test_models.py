@@ -87,6 +87,12 @@ def test_any_training_data_gives_everyone_a_prediction(spark, training):
     assert [0 <= row.risk <= 0.5 for row in predict_absence(training, records).collect()] == [True] * 2
 
 
+def test_an_absurd_score_does_not_spoil_the_model(spark):
+    training = records_of(spark, [record("1")] * 99 + [record("2", *["9" * 200] * 5)])
+    predicted = predict_mathematics(training, records_of(spark, [record("3")]))
+    assert_rows(predicted.select("predicted_score"), [(505.0,)])
+
+
 def test_a_full_model_keeps_the_values_with_most_rows(spark, monkeypatch):
     monkeypatch.setattr(regression, "_MOST_EFFECTS", 1)
     rows = [("common", 10.0)] * 5000 + [(f"rare {at % 9}", 0.0) for at in range(5000)]
