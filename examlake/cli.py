@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ _LAYERS = ("bronze", "silver", "gold")
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command that they name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("examlake").setLevel(logging.INFO)
     options.command(options)
 
 

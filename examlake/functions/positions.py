@@ -1,4 +1,4 @@
-"""Sets of positions in a short text, held as the bits of one number. Bit 0 is the first character."""
+"""Sets of positions in a short text, held as the bits of one number. Bit 0 is the first."""
 
 from __future__ import annotations
 

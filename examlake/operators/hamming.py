@@ -7,6 +7,7 @@ the texts within a bucket, so a crowded bucket is split again. No pair is ever m
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from examlake.sources.scratch import materialize
 
 CROWDED_BUCKET = 64
 _MOST_SPLITS = 3
+_INTERLEAVED_PIECES = 16
 _GOLDEN_RATIO = 0.6180339887
 
 
@@ -53,13 +55,13 @@ def near_pairs(
 
 
 def _interleaved(text: str, length: int) -> Column:
-    """The text reordered so that any run of it draws evenly on the whole original.
+    """Short pieces of the text, reordered so that any run of them draws evenly on the whole.
 
     Texts that merely begin or end alike then have no block in common.
     """
-    positions = sorted(range(1, length + 1), key=lambda position: position * _GOLDEN_RATIO % 1)
-    reordered = "".join(f"${position}" for position in positions)
-    return F.regexp_replace(text, "(?s)" + "(.)" * length, reordered)
+    width = math.ceil(length / _INTERLEAVED_PIECES)
+    pieces = sorted(range(math.ceil(length / width)), key=lambda piece: piece * _GOLDEN_RATIO % 1)
+    return F.concat(*(F.substring(text, 1 + piece * width, width) for piece in pieces))
 
 
 def _split_buckets(rows: DataFrame, blocks: int) -> DataFrame:

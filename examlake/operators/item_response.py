@@ -99,7 +99,8 @@ def _posteriors(
         items = layout[form, positions]
         answers = (right_bits.to_numpy()[rows, None] >> positions & 1).astype(float)
         log_right, log_wrong = np.log(chances[items]), np.log1p(-chances[items])
-        log_joint = answers @ (log_right - log_wrong) + (log_wrong.sum(axis=0) - ABILITY_GRID**2 / 2)
+        log_all_wrong = log_wrong.sum(axis=0) - ABILITY_GRID**2 / 2
+        log_joint = answers @ (log_right - log_wrong) + log_all_wrong
         joint = np.exp(log_joint - log_joint.max(axis=1, keepdims=True))
         yield rows, items, answers, joint / joint.sum(axis=1, keepdims=True)
 
@@ -144,6 +145,7 @@ def _refit(
         gradient = np.einsum("ipk,ik->ip", weighted, right - seen * chance)
         gradient -= _PRIOR_PRECISIONS * (parameters - _PRIOR_MEANS)
         information = np.einsum("ipk,iqk,ik->ipq", weighted, slopes, seen)
-        step = np.linalg.solve(information + np.diag(_PRIOR_PRECISIONS), gradient[..., None])[..., 0]
+        information += np.diag(_PRIOR_PRECISIONS)
+        step = np.linalg.solve(information, gradient[..., None])[..., 0]
         parameters = parameters + step / (1 + 2 * np.abs(step).max(axis=1, keepdims=True))
     return parameters

@@ -30,8 +30,11 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
     cells = rows.select(F.posexplode(values).alias("index", "value"))
     value, frequency = F.col("value"), F.col("frequency")
     commonest_first = F.struct((-frequency).alias("rarity"), value)
+    # Keeps the columns of a table that has no rows.
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1)
     return (
         count_by(cells, ["index", "value"], "frequency")
+        .union(every_column.selectExpr("int(id)", "string(NULL)", "0L"))
         .groupBy("index")
         .agg(
             F.get(F.lit(rows.columns), "index").alias("column_name"),

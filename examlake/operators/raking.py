@@ -46,7 +46,7 @@ def _scale_to(cells: DataFrame, margin: str) -> DataFrame:
 
 
 def _weights_after(table: pd.DataFrame, steps: Sequence[str]) -> np.ndarray:
-    values = {margin: pd.factorize(table[margin], use_na_sentinel=False)[0] for margin in set(steps)}
+    values = {name: pd.factorize(table[name], use_na_sentinel=False)[0] for name in set(steps)}
     weights = table["weight"].to_numpy()
     for margin in steps:
         wanted = np.bincount(values[margin], table["population"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql.types import NumericType, StructField
 from examlake.functions.exact import quotient
 from examlake.functions.quoting import identifier
 
+logger = logging.getLogger(__name__)
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS = 50_000
 PAIRS_PER_TILE = 250_000
@@ -75,6 +78,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how)
+    logger.info("the table for %s is too large to broadcast, so both sides are shuffled", keys)
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
         return _join(rows, table.hint("merge"), keys, how)

@@ -14,17 +14,17 @@ from examlake.plans.marts.counts import CITY_CODE_KEYS, count_by_city_codes
 from examlake.sources.dataset import read_corrections, read_year
 from examlake.sources.lake import Lake
 from examlake.sources.scratch import materialize
-from examlake.sources.snapshots import Snapshots
+from examlake.sources.versioned import VersionedTable
 
 
-def count_mart(lake: Lake) -> Snapshots:
-    """The mart's versions. Each holds `counts`, and in `applied` the changes that they include."""
-    return Snapshots(lake.spark, f"{lake.gold}/mart_corrected_counts")
+def count_mart(lake: Lake) -> VersionedTable:
+    """The counts. Beside each version lie, as `applied`, the changes that it includes."""
+    return lake.versioned_table(lake.gold, "mart_corrected_counts")
 
 
 def start_count_mart(lake: Lake, gold: DataFrame) -> None:
     """Count the gold rows in full, as a version to which no correction has been applied."""
-    count_mart(lake).commit({"counts": count_by_city_codes(gold)})
+    count_mart(lake).publish(count_by_city_codes(gold))
 
 
 def update_count_mart(lake: Lake, gold: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -36,10 +36,7 @@ def update_count_mart(lake: Lake, gold: DataFrame, corrections: DataFrame) -> Da
     restart a change is applied exactly once.
     """
     mart = count_mart(lake)
-    before = mart.latest()
-    if before is None:
-        raise FileNotFoundError(f"the count mart in {mart.path} has not been started")
-
+    counts, before = mart.read(), mart.latest()
     incoming = _latest_changes(corrections)
     applied = before.read("applied") if "applied" in before.schemas else incoming.limit(0)
     fresh = materialize(_newer_than_applied(incoming, applied))
@@ -48,7 +45,7 @@ def update_count_mart(lake: Lake, gold: DataFrame, corrections: DataFrame) -> Da
     filed = lookup(gold.select("inscricao", *CITY_CODE_KEYS), first_time, ["inscricao"], "inner")
     leaving = union_all([filed, fresh.select("previous.*").where("is_counted")])
     entries = [
-        before.read("counts"),
+        counts,
         leaving.select(*CITY_CODE_KEYS, F.lit(-1).alias("change")),
         fresh.where("is_counted").select(*CITY_CODE_KEYS, F.lit(1).alias("change")),
     ]
@@ -61,11 +58,9 @@ def update_count_mart(lake: Lake, gold: DataFrame, corrections: DataFrame) -> Da
 
     after = F.col("count_after")
     all_applied = applied.unionByName(fresh.drop("previous"))
-    mart.commit(
-        {
-            "counts": groups.where(after > 0).select(*CITY_CODE_KEYS, after.alias("count")),
-            "applied": greatest_by(all_applied, "inscricao", DECISION_ORDER),
-        }
+    mart.publish(
+        groups.where(after > 0).select(*CITY_CODE_KEYS, after.alias("count")),
+        beside={"applied": greatest_by(all_applied, "inscricao", DECISION_ORDER)},
     )
     return groups.where(F.col("count_before") != after)
 
@@ -94,6 +89,6 @@ def mart_counts_incremental(
     """Bring the stored count mart up to date with corrections and report the changed groups."""
     lake = lake or Lake.scratch(spark)
     gold = gold_rows(read_year(spark, data_dir))
-    if count_mart(lake).latest() is None:
+    if not count_mart(lake).is_stored():
         start_count_mart(lake, gold)
     return update_count_mart(lake, gold, read_corrections(spark, data_dir))

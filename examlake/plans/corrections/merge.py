@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from examlake.sources.scratch import materialize
 from examlake.sources.snapshots import Snapshots
 from examlake.sources.upserts import UpsertTable
 
+logger = logging.getLogger(__name__)
+
 
 def correction_quarantine(lake: Lake) -> UpsertTable:
     """The messages that no merge could apply, each once."""
@@ -52,6 +56,7 @@ def merge_corrections(lake: Lake, corrections: DataFrame) -> None:
     # A year has four digits, which bounds this list.
     touched = removed.select("year").union(added.select("year")).distinct()
     years = [row.year for row in touched.collect()]
+    logger.info("rewriting the years %s of gold", years)
 
     in_touched_year = F.col("year").isin(years) | (F.col("year").isNull() & F.lit(None in years))
     kept = lookup(stored.where(in_touched_year), corrected, ["inscricao"], "left_anti")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -20,6 +21,8 @@ from examlake.sources.lake import Lake
 from examlake.sources.summaries import summary_frame
 from examlake.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 _REPORT_SCHEMA = "table_name string, finished_in_run int, column_count int, row_count bigint"
 
 
@@ -58,8 +61,10 @@ class _Run:
         path = f"{table.path}/_finished.json"
         note = read_note(table.spark, path)
         if note and (note["refresh_id"], note["source"]) == (self.refresh_id, source):
+            logger.info("keeping %s from run %d", table.name, note["number"])
             table.register()
         else:
+            logger.info("building %s from %s", table.name, source)
             build()
             note = {**asdict(self), "source": source}
             write_note(table.spark, path, note)

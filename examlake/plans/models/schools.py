@@ -33,8 +33,9 @@ def adjust_school_means(records: DataFrame) -> DataFrame:
 def compare_school_years(
     records: DataFrame, earlier: int = PREVIOUS_YEAR, later: int = CURRENT_YEAR
 ) -> DataFrame:
-    """Per school with enough pupils in both years, the change in its mean and its standard error."""
-    scores = {year: F.when(F.col("file_year") == year, F.col("overall")) for year in (earlier, later)}
+    """Per school with enough pupils in both years, its change in mean, with standard error."""
+    overall = F.col("overall")
+    scores = {year: F.when(F.col("file_year") == year, overall) for year in (earlier, later)}
 
     def squared_error(year: int) -> Column:
         return F.try_divide(F.var_samp(scores[year]), F.count(scores[year]))

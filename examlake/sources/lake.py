@@ -11,6 +11,7 @@ from examlake.sources.delta import DeltaTable
 from examlake.sources.files import list_names
 from examlake.sources.scratch import new_folder
 from examlake.sources.tables import Database, PartitionedTable, Table
+from examlake.sources.versioned import VersionedTable
 
 TableByYear = PartitionedTable | DeltaTable
 
@@ -54,13 +55,17 @@ class Lake:
         kind = DeltaTable if self.file_format == DeltaTable.file_format else PartitionedTable
         return kind(self.database, name, f"{layer}/{name}", self.file_format, "year")
 
-    def stored_tables(self) -> list[Table]:
+    def versioned_table(self, layer: str, name: str) -> VersionedTable:
+        """The Parquet table `name` in a layer's folder, of which every update is a new version."""
+        return VersionedTable(self.database, name, f"{layer}/{name}")
+
+    def stored_tables(self) -> list[Table | VersionedTable]:
         """Every table that has a folder directly in one of the layers."""
         possible = (
             locate(layer, name)
             for layer in (self.bronze, self.silver, self.gold)
             for name in filter(str.isidentifier, list_names(self.spark, layer))
-            for locate in (self.table, self.table_by_year)
+            for locate in (self.table, self.table_by_year, self.versioned_table)
         )
         return list({table.path: table for table in possible if table.is_stored()}.values())
 

@@ -85,6 +85,8 @@ class Table:
 
     def drop(self) -> None:
         """Remove the table from the catalog, if it is there. Its files stay."""
+        if self._catalog_entry().get("Type", "EXTERNAL") != "EXTERNAL":
+            raise ValueError(f"{self.full_name} is not external: dropping it could delete data")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name}")
 
     def register_anew(self, schema: StructType | None = None) -> None:
@@ -100,10 +102,14 @@ class Table:
         fields = schema or self.stored_schema()
         columns = [(field.name, field.dataType.simpleString()) for field in fields]
         self.database.create()
-        known = self._registered_columns()
-        if known and known <= set(columns):
+        entry = self._catalog_entry()
+        same_kind = (entry.get("Type"), entry.get("Provider")) == ("EXTERNAL", self.file_format)
+        if same_kind and (known := set(self.read().dtypes)) <= set(columns):
+            # Changed in place, the table is never missing for its readers.
             if added := [column for column in columns if column not in known]:
                 self._alter(f"ADD COLUMNS ({_column_list(added)})")
+            if entry["Location"] != qualified(self.spark, self.path):
+                self._alter(f"SET {self._location(self.path)}")
             self.spark.catalog.refreshTable(self.full_name)
         else:
             self.drop()
@@ -112,13 +118,12 @@ class Table:
                 f"USING {identifier(self.file_format)} {self._layout()} {self._location(self.path)}"
             )
 
-    def _registered_columns(self) -> set[tuple[str, str]]:
-        """The columns of the catalog's entry; none if there is no entry for this folder."""
+    def _catalog_entry(self) -> dict[str, str]:
+        """What the catalog says of the table, such as its "Location"; nothing if it is absent."""
         if not self.spark.catalog.tableExists(self.full_name):
-            return set()
+            return {}
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}").collect()
-        location = {row.col_name: row.data_type for row in details}.get("Location")
-        return set(self.read().dtypes) if location == qualified(self.spark, self.path) else set()
+        return {row.col_name: row.data_type for row in details}
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.full_name} {change}")

@@ -21,8 +21,9 @@ from examlake.sources.dataset import read_year
 from examlake.sources.lake import Lake
 from examlake.sources.scratch import materialize
 from examlake.sources.upserts import UpsertTable
+from examlake.sources.versioned import VersionedTable
 from examlake.streaming.feeds import first_arrivals, start_query, stream_source
-from examlake.streaming.totals import StoredTotals
+from examlake.streaming.totals import add_to_totals
 
 LATE_AFTER_HOURS = 24
 ALERT_POINTS = 100
@@ -50,8 +51,8 @@ def read_corrected_records(lake: Lake) -> DataFrame:
     return standing.select(registration, "correction_id", "changed_at", *fields)
 
 
-def _daily_counts(lake: Lake) -> StoredTotals:
-    return StoredTotals(lake.spark, f"{lake.gold}/live_correction_counts")
+def _daily_counts(lake: Lake) -> VersionedTable:
+    return lake.versioned_table(lake.gold, "live_correction_counts")
 
 
 def start_daily_counts(
@@ -74,7 +75,7 @@ def start_daily_counts(
             F.count_if("is_withdrawal").alias("withdrawals"),
             F.count_if("is_late").alias("late_count"),
         )
-        totals.add(counts, batch_id, keys)
+        add_to_totals(totals, counts, batch_id, keys)
 
     writer = first_arrivals(messages).writeStream.outputMode("update").foreachBatch(add)
     return start_query(lake.spark, writer, totals.path, interval, growing_state=True)

@@ -12,12 +12,13 @@ from examlake.plans.marts.counts import count_by_age_and_sex
 from examlake.plans.records import complete_records, with_report_state
 from examlake.schema import CURRENT_YEAR, REPORT_MEAN_NAMES, SCORE_COLUMNS, YEARS, yearly_table
 from examlake.sources.lake import Lake
+from examlake.sources.versioned import VersionedTable
 from examlake.streaming.feeds import first_arrivals, start_query, stream_source
-from examlake.streaming.totals import StoredTotals
+from examlake.streaming.totals import add_to_totals
 
 
-def _age_sex_counts(lake: Lake) -> StoredTotals:
-    return StoredTotals(lake.spark, f"{lake.gold}/live_age_sex")
+def _age_sex_counts(lake: Lake) -> VersionedTable:
+    return lake.versioned_table(lake.gold, "live_age_sex")
 
 
 def start_age_sex_mart(
@@ -26,7 +27,9 @@ def start_age_sex_mart(
     """Keep the counts by year, age band and sex. The state is one number per group."""
     mart = _age_sex_counts(lake)
     counts = count_by_age_and_sex(gold_rows(records))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(mart.replace)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(
+        lambda totals, batch_id: mart.publish(totals, batch_id=batch_id)
+    )
     return start_query(lake.spark, writer, mart.path, interval)
 
 
@@ -35,8 +38,8 @@ def read_age_sex_mart(lake: Lake) -> DataFrame:
     return _age_sex_counts(lake).read()
 
 
-def _state_score_sums(lake: Lake) -> StoredTotals:
-    return StoredTotals(lake.spark, f"{lake.gold}/live_state_scores")
+def _state_score_sums(lake: Lake) -> VersionedTable:
+    return lake.versioned_table(lake.gold, "live_state_score_sums")
 
 
 def start_state_score_mart(
@@ -51,7 +54,7 @@ def start_state_score_mart(
         sums = batch.groupBy("uf_prova").agg(
             F.count("*").alias("candidates"), *(F.sum(name).alias(name) for name in SCORE_COLUMNS)
         )
-        mart.add(sums, batch_id, ["uf_prova"])
+        add_to_totals(mart, sums, batch_id, ["uf_prova"])
 
     writer = unseen.writeStream.outputMode("update").foreachBatch(add)
     return start_query(lake.spark, writer, mart.path, interval, growing_state=True)

@@ -1,48 +1,30 @@
-"""A stored aggregate that takes in every batch of a stream exactly once."""
+"""Stored totals that take in every batch of a stream exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.sources.snapshots import Snapshots
-
-
-@dataclass(frozen=True)
-class StoredTotals:
-    """Totals per group. Each batch makes a new version, so readers never see half of one."""
-
-    spark: SparkSession
-    path: str
-
-    def read(self) -> DataFrame:
-        """The totals after the last finished batch."""
-        latest = self._versions.latest()
-        if latest is None:
-            raise FileNotFoundError(f"no batch has reached {self.path} yet")
-        return latest.read("totals")
-
-    def replace(self, totals: DataFrame, batch_id: int) -> None:
-        """Store the output of a query in complete mode."""
-        self._versions.commit({"totals": totals}, batch_id=batch_id)
-
-    def add(self, sums: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
-        """Add one batch's sums: every column besides the keys."""
-        latest = self._versions.latest()
-        if latest is None:
-            self.replace(sums, batch_id)
-        elif latest.note["batch_id"] < batch_id:
-            amounts = (F.sum(name).alias(name) for name in sums.columns if name not in keys)
-            totals = sums.unionByName(latest.read("totals")).groupBy(*keys).agg(*amounts)
-            self.replace(totals, batch_id)
-        else:
-            # A batch replayed after a restart is already in the totals, but it must still be
-            # computed for the query to rebuild its state.
-            sums.write.format("noop").mode("overwrite").save()
-
-    @property
-    def _versions(self) -> Snapshots:
-        return Snapshots(self.spark, self.path)
+from examlake.sources.versioned import VersionedTable
+
+
+def add_to_totals(
+    totals: VersionedTable, sums: DataFrame, batch_id: int, keys: Sequence[str]
+) -> None:
+    """Add one batch's sums, which are all its columns besides the keys, to the stored totals."""
+    latest = totals.latest()
+    if latest is None:
+        totals.publish(sums, batch_id=batch_id)
+    elif latest.note["batch_id"] < batch_id:
+        amounts = (F.sum(name).alias(name) for name in sums.columns if name not in keys)
+        added = sums.unionByName(totals.read()).groupBy(*keys).agg(*amounts)
+        totals.publish(added, batch_id=batch_id)
+    elif latest.note["batch_id"] == batch_id:
+        # A batch replayed after a restart is already in the totals, but it must still be
+        # computed for the query to rebuild its state.
+        sums.write.format("noop").mode("overwrite").save()
+        totals.register()
+    else:
+        raise ValueError(f"{totals.path} is ahead of its stream, whose progress has been lost")

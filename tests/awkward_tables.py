@@ -75,7 +75,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     place_columns = ("co_municipio", "no_municipio", "sg_uf", "no_regiao", "latitude", "longitude")
     labels = [
         *[("tp_sexo", "F", "M"), ("tp_sexo", "M", "male"), ("tp_sexo", "", "nothing")],
-        *[("q002", "A", "same"), ("q002", "B", "same"), ("q006", "A", "it's low"), ("q006", " ", "")],
+        *[("q002", "A", "same"), ("q002", "B", "same")],
+        *[("q006", "A", "it's low"), ("q006", " ", "")],
         *[("tp_cor_raca", "1", "first"), ("unknown_field", "A", "never used")],
     ]
     return {
@@ -103,7 +104,9 @@ def _record(dice: random.Random, year: int) -> dict:
     return {
         "nu_inscricao": mostly(f"{year}{dice.randrange(1500):08d}", "2.2E+11", "2.2E+11", "￿"),
         "nu_ano": mostly(year, f" {year} ", "22", "abc", "2020", "0999", f"{year}\n", "+202"),
-        "tp_faixa_etaria": mostly(dice.randint(1, 3), "20", "21", "01", " 1", "3.0", "+2", "17 anos"),
+        "tp_faixa_etaria": mostly(
+            dice.randint(1, 3), "20", "21", "01", " 1", "3.0", "+2", "17 anos"
+        ),
         "tp_sexo": mostly(dice.choice("FM"), "f", "M "),
         "tp_cor_raca": mostly(dice.randrange(3)),
         "tp_st_conclusao": mostly(1, "-3", "0000000002", "999999999"),
@@ -164,7 +167,8 @@ def _delivery_lines() -> list[dict]:
     header = ";".join(CORE_COLUMNS).upper().encode()
     line = "1;2023;3;F;1;1;1000001;São João;AA;1;2;3;4;5"
     mark = b"\xef\xbb\xbf"
-    short = [b"NU_ANO;x;nu_inscricao;Nu_Ano", b"2023;;7;1999", b' ;"";"a;b";', b"2023", b"1;2;3;4;5"]
+    short = [b"NU_ANO;x;nu_inscricao;Nu_Ano", b"2023;;7;1999", b' ;"";"a;b";']
+    short += [b"2023", b"1;2;3;4;5"]
     faults = [b"", mark, short[0], b'a"b;;;', b'"a""b";;;', b'"a" ;;;', b'";;;', b'";";";";";";";"']
     files = {
         "plain": [header, line.encode(), line.encode(), line.encode("latin-1"), header.lower()],
@@ -189,7 +193,8 @@ def _delivery_lines() -> list[dict]:
 def _booklet_keys() -> list[dict]:
     letters = {
         "1": dict(enumerate(_KEY, 1)),
-        "2": dict(enumerate(_KEY[:40], 1)) | {0: "A", 2: None, 3: "", 4: ".", 5: "e", 6: "AB", 46: "A"},
+        "2": dict(enumerate(_KEY[:40], 1))
+        | {0: "A", 2: None, 3: "", 4: ".", 5: "e", 6: "AB", 46: "A"},
         "3": {1: None},
     }
     return [

@@ -6,12 +6,10 @@ import os
 
 import pytest
 
-from examlake.operators import skew
 from examlake.session import build_session
 from examlake.sources.lake import Lake
 from tests.awkward_tables import awkward_tables, write_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import thresholds_lowered
 
 
 @pytest.fixture(scope="session")
@@ -60,14 +58,9 @@ def lake(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Lower every size threshold, so that small inputs take the paths meant for large ones."""
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(skew, "PAIRS_PER_TILE", 20)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with thresholds_lowered(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -13,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from examlake.operators import skew
 from examlake.operators.cleaning import empty_to_null
 from examlake.plans.layers.silver import YearlyFiles
+from examlake.plans.quality import dictionary
 from examlake.schema import CORE_COLUMNS, SCORE_COLUMNS, TABLE_SCHEMAS
+from examlake.session import session_defaults
 from examlake.sources.dataset import source_path
 from examlake.sources.lake import Lake
 from examlake.sources.summaries import summary_frame
@@ -40,7 +45,7 @@ _YEARLY_LINES = {
 
 
 def source_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
-    """Rows as the reader of a source table gives them. Columns that a row does not name are null."""
+    """Rows as the reader of a source table gives them. Columns not named are null."""
     names = StructType.fromDDL(TABLE_SCHEMAS[table]).names
     values = ([row.get(name) for name in names] for row in rows)
     return empty_to_null(summary_frame(spark, values, TABLE_SCHEMAS[table]))
@@ -77,6 +82,17 @@ def write_yearly_files(lake: Lake) -> None:
         Path(YearlyFiles().path(lake, year)).write_text("\n".join(lines), encoding="utf-8")
 
 
+@contextmanager
+def thresholds_lowered(spark: SparkSession) -> Iterator[None]:
+    """Lower the size thresholds, so that small inputs take the paths meant for large ones."""
+    with (
+        patch.multiple(skew, BROADCAST_BYTES=0, HOT_KEY_ROWS=5, PAIRS_PER_TILE=20),
+        patch.object(dictionary, "MOST_INLINE_LABELS", 0),
+        session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The rows, except that every task that computes one fails."""
     return rows.where(F.assert_true(F.rand() < 0, "failed for the test").isNull())
@@ -99,7 +115,7 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence], tolerance: floa
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Check a frame's column names and rows against a DuckDB statement over the source tables."""
     names, rows = run_sql(sql, data_dir)
-    assert sorted(actual.columns) == sorted(names)
+    assert sorted(actual.columns) == sorted(names), f"{actual.columns} != {names}"
     assert_rows(actual.select(*names), rows)
 
 

@@ -96,7 +96,7 @@ def test_batches_in_any_order_end_as_one_batch_does(spark, lake, awkward_dir):
         merge(lake, batch)
         update_count_mart(lake, gold_rows(records), source_frame(spark, "corrections", batch))
         recounted = count_by_city_codes(gold.read()).collect()
-        assert_rows(count_mart(lake).latest().read("counts"), recounted)
+        assert_rows(count_mart(lake).read(), recounted)
 
     names, rows = run_sql(sql_definition(gold_corrections_merge), awkward_dir)
     assert_rows(gold.read().select(*names), rows)
@@ -106,5 +106,5 @@ def test_batches_in_any_order_end_as_one_batch_does(spark, lake, awkward_dir):
 
 def test_a_count_mart_must_be_started_first(spark, lake):
     gold, messages = gold_rows(records_of(spark, FILED)), source_frame(spark, "corrections", [])
-    with pytest.raises(FileNotFoundError, match="not been started"):
+    with pytest.raises(FileNotFoundError, match="nothing has been published"):
         update_count_mart(lake, gold, messages)

@@ -27,7 +27,8 @@ def assert_maps(spark, expression, expected, data_type="string"):
 
 def test_only_plain_decimal_text_is_a_score(spark):
     scores = {"512.3": 512.3, " 7 ": 7.0, "-1": -1.0, "0": 0.0, "1200": 1200.0, "007.50": 7.5}
-    others = [None, "", " ", "NaN", "Infinity", "512,3", "1e3", "5d", "+5", ".5", "5.", "5\n", "\t5"]
+    others = [None, "", " ", "NaN", "Infinity", "512,3", "1e3", "5d", "+5", ".5", "5."]
+    others += ["5\n", "\t5"]
     assert_maps(spark, parse_score("value"), scores | dict.fromkeys(others))
 
 

@@ -34,7 +34,8 @@ COMPLETE = "complete WHERE file_year = 2022"
 
 def area_under_curve(chances, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (chances.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
+    pairs_in_order = chances.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 def assert_decided_by(predictions, column, features):
@@ -84,7 +85,7 @@ def test_any_training_data_gives_everyone_a_prediction(spark, training):
     training = records_of(spark, training)
     records = records_of(spark, [record(None), record("3", tp_sexo="unseen")])
     assert_rows(predict_mathematics(training, records).select("predicted_score"), [(500.0,)] * 2)
-    assert [0 <= row.risk <= 0.5 for row in predict_absence(training, records).collect()] == [True] * 2
+    assert predict_absence(training, records).where("risk BETWEEN 0 AND 0.5").count() == 2
 
 
 def test_an_absurd_score_does_not_spoil_the_model(spark):

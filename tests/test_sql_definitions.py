@@ -1,10 +1,12 @@
 """Every job against its SQL statement, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from examlake.jobs import all_jobs
 from examlake.sql_definitions import sql_definition
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, thresholds_lowered
 
 JOBS = all_jobs()
 STATED = sorted(name for name, job in JOBS.items() if sql_definition(job))
@@ -15,36 +17,55 @@ WITH_A_PATH_FOR_LARGE_INPUT = [
     "correction_history",
     "delivery_file_manifest",
     "delivery_file_read",
+    "delivery_redundant_files",
+    "dictionary_recode",
     "gold_corrections_merge",
     "mart_counts_incremental",
+    "public_microdata_release",
+    "record_validation",
+    "similar_answer_groups",
     "similar_answer_pairs",
     "state_essay_means_as_of",
     "stream_score_change_alerts",
 ]
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir), sql_definition(JOBS[name]), data_dir)
+@pytest.fixture(scope="class")
+def comparisons(spark, request):
+    """A class's selected comparisons, run side by side because small jobs leave most cores idle."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(JOBS[name](spark, data_dir), sql_definition(JOBS[name]), data_dir)
 
+    cases = (test.callspec.params for test in request.session.items if test.cls is request.cls)
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+        for name, tables in ((case["name"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_usual_tables(spark, medium_dir, name):
-    check(spark, name, medium_dir)
 
+class TestAsConfigured:
+    @pytest.mark.parametrize("name", STATED)
+    @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
+    def test_a_job_matches_its_sql(self, comparisons, name, tables):
+        comparisons[name, tables].result()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
 
+class TestWithoutBroadcastsAndWithHotKeysSplit:
+    @pytest.fixture(scope="class", autouse=True)
+    @staticmethod
+    def as_if_large(spark):
+        with thresholds_lowered(spark):
+            yield
 
-@pytest.mark.parametrize("name", WITH_A_PATH_FOR_LARGE_INPUT)
-def test_without_broadcasts_and_with_hot_keys_split(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+    @pytest.mark.parametrize("name", WITH_A_PATH_FOR_LARGE_INPUT)
+    @pytest.mark.parametrize("tables", ["awkward_dir"])
+    def test_a_job_matches_its_sql(self, comparisons, name, tables):
+        comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATED))
+def test_a_job_without_sql_makes_no_rows_from_none(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []

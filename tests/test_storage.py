@@ -110,11 +110,33 @@ def test_a_lake_is_attached_after_its_catalog_was_lost(spark, lake):
     lake.table(lake.silver, "plain").publish(yearly(spark))
     lake.table_by_year(lake.gold, "by_year").publish(yearly(spark))
     Snapshots(spark, f"{lake.gold}/versions").commit({"rows": yearly(spark)})
+    lake.versioned_table(lake.gold, "live").publish(yearly(spark))
     spark.sql(f"DROP DATABASE {lake.database_name} CASCADE")
 
     lake.attach()
-    assert [table.name for table in spark.catalog.listTables()] == ["by_year", "plain"]
-    assert_rows(spark.sql("SELECT * FROM plain UNION ALL SELECT * FROM by_year"), BY_YEAR * 2)
+    names = [table.name for table in spark.catalog.listTables()]
+    assert names == ["by_year", "live", "plain"]
+    for name in names:
+        assert_rows(spark.sql(f"SELECT * FROM {name}"), BY_YEAR)
+
+
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, lake):
+    table = lake.table(lake.gold, "taken")
+    lake.database.create()
+    spark.range(3).write.saveAsTable(table.full_name)
+    with pytest.raises(ValueError, match="not external"):
+        table.publish(yearly(spark))
+    assert table.read().count() == 3
+
+
+def test_the_catalog_follows_the_newest_version(spark, lake):
+    table = lake.versioned_table(lake.gold, "live")
+    table.publish(yearly(spark))
+    first = table.read()
+    assert_rows(spark.table(f"{lake.database_name}.live"), BY_YEAR)
+    table.publish(first.where("year = 2021"))
+    assert_rows(spark.table(f"{lake.database_name}.live"), BY_YEAR[:1])
+    assert_rows(first, BY_YEAR)
 
 
 def test_revised_partitions_may_come_from_the_table_itself(spark, lake):

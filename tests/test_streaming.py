@@ -14,6 +14,7 @@ from examlake.streaming.corrections import (
 )
 from examlake.streaming.marts import stream_mart_age_sex, stream_mart_state_scores
 from examlake.streaming.silver import read_live_silver, start_silver_feed, stream_delimited
+from examlake.streaming.totals import add_to_totals
 from tests.awkward_tables import awkward_tables, write_rows
 from tests.support import assert_matches_sql, assert_rows
 
@@ -50,6 +51,16 @@ def test_parts_restarts_and_replays_do_not_matter(spark, lake, tmp_path, job):
             forget_last_commit(lake)
 
 
+def test_totals_refuse_a_stream_that_starts_over(spark, lake):
+    totals = lake.versioned_table(lake.gold, "totals")
+    sums = spark.sql("SELECT 'key' AS key, 1L AS amount")
+    for batch_id in (0, 1, 1):
+        add_to_totals(totals, sums, batch_id, ["key"])
+    with pytest.raises(ValueError, match="ahead of its stream"):
+        add_to_totals(totals, sums, 0, ["key"])
+    assert_rows(totals.read(), [("key", 2)])
+
+
 def test_landed_files_reach_silver_exactly_once(spark, lake):
     landing = Path(lake.bronze)
     landing.mkdir(parents=True)
