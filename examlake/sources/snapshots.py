@@ -2,8 +2,7 @@
 
 A version is written to a folder of its own and counts only once its commit note is there. Readers
 therefore never see half an update, and a job that stops midway leaves the last version as it was.
-There must be one writer at a time. Superseded versions stay for the storage's retention rules to
-expire, since a reader may still be using them.
+There must be one writer at a time. Superseded versions stay, since a reader may still use them.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql.types import StructType
 from examlake.sources.files import list_names, read_note, write_note
 
 _COMMIT_NOTE = "_commit.json"
+_RECENT_NOTE = "_recent.json"
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,10 @@ class Snapshots:
 
     def latest(self) -> Snapshot | None:
         """The newest committed version, or None before the first."""
-        numbers = [int(name) for name in list_names(self.spark, self.path) if name.isdigit()]
-        return next(filter(None, map(self.get, sorted(numbers, reverse=True))), None)
+        latest = self._recent()
+        while latest and (following := self.get(latest.number + 1)):
+            latest = following
+        return latest
 
     def next_folder(self) -> str:
         """The folder that the next commit will seal."""
@@ -66,8 +68,16 @@ class Snapshots:
             rows.write.parquet(f"{folder}/{part}", mode="overwrite")
         schemas = {part: rows.schema.jsonValue() for part, rows in parts.items()}
         write_note(self.spark, f"{folder}/{_COMMIT_NOTE}", {"schemas": schemas, "note": note})
+        write_note(self.spark, f"{self.path}/{_RECENT_NOTE}", {"number": number})
         return Snapshot(self.spark, number, folder, schemas, note)
 
+    def _recent(self) -> Snapshot | None:
+        """A late version. A stream makes too many to list, so listing is only the last resort."""
+        if noted := read_note(self.spark, f"{self.path}/{_RECENT_NOTE}"):
+            return self.get(noted["number"])
+        numbers = [int(name) for name in list_names(self.spark, self.path) if name.isdigit()]
+        return next(filter(None, map(self.get, sorted(numbers, reverse=True))), None)
+
     def _next_number(self) -> int:
         latest = self.latest()
         return latest.number + 1 if latest else 1

@@ -17,22 +17,23 @@ class UpsertTable:
     """Keeps, for each key, the row that is greatest in `order` among all rows ever upserted.
 
     That rule makes upserts commute and repeat without harm. A batch is stored beside the earlier
-    ones and merged with them when read; every `compact_after` batches they are rewritten as one.
+    ones and merged with them when read. Parts that hold equally many batches are rewritten as one,
+    so both the number of parts and the rewrites of a row grow with the logarithm of the batches.
     """
 
     snapshots: Snapshots
     key: str
     order: tuple[str, ...]
-    compact_after: int = 16
 
     def upsert(self, rows: DataFrame) -> None:
         """Add a batch, wholly or not at all."""
-        live = self._live()
-        if len(live) >= self.compact_after:
-            self.snapshots.commit({"rows": self._reduce([*_rows_of(live), rows])}, beside=[])
-        else:
-            numbers = [snapshot.number for snapshot in live]
-            self.snapshots.commit({"rows": self._reduce([rows])}, beside=numbers)
+        kept, absorbed, batches = self._live(), [], 1
+        while kept and kept[-1].note["batches"] == batches:
+            absorbed.append(kept.pop())
+            batches *= 2
+        merged = self._reduce([*_rows_of(absorbed), rows])
+        beside = [part.number for part in kept]
+        self.snapshots.commit({"rows": merged}, batches=batches, beside=beside)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from examlake.session import session_defaults
 from examlake.sources.delimited import Dialect, read_delimited, write_delimited
+from examlake.sources.files import write_note
 from examlake.sources.lake import Lake
 from examlake.sources.scratch import checkpoint_root, materialize, new_folder
 from examlake.sources.snapshots import Snapshots
@@ -186,12 +187,22 @@ def test_a_version_counts_only_when_all_its_parts_are_written(spark, tmp_path):
     assert versions.get(1).read("one").count() == 1
 
 
+@pytest.mark.parametrize("pointer", [{"number": 1}, {}], ids=["stale", "empty"])
+def test_the_newest_version_is_found_without_a_current_pointer(spark, tmp_path, pointer):
+    versions = Snapshots(spark, str(tmp_path))
+    for batch in range(3):
+        versions.commit({}, batch=batch)
+    write_note(spark, f"{tmp_path}/_recent.json", pointer)
+    assert versions.latest().note == {"batch": 2}
+
+
 def test_upserts_commute_and_repeat_across_compactions(spark, tmp_path):
-    table = UpsertTable(Snapshots(spark, str(tmp_path)), "name", ("year",), compact_after=2)
+    table = UpsertTable(Snapshots(spark, str(tmp_path)), "name", ("year",))
     batches = [[("a", 3), ("b", 1)], [("a", 1)], [("b", 2), ("c", None)], [("a", 3)], [("b", 1)]]
     for batch in batches:
         table.upsert(yearly(spark, batch))
     assert_rows(table.read(), [("a", 3), ("b", 2), ("c", None)])
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
 def test_working_space_lies_in_the_folder_that_the_session_names(spark):
