@@ -15,10 +15,11 @@ from examlake.plans.layers.gold import cluster_gold, gold_table, load_gold_year
 from examlake.plans.layers.refresh import refresh
 from examlake.plans.layers.silver import YearlyFiles, load_silver
 from examlake.plans.marts.published import ALL_MARTS, STANDARD_MARTS
-from examlake.schema import YEARS
+from examlake.schema import TABLE_SCHEMAS, YEARS
 from examlake.session import build_session
 from examlake.sources.dataset import read_corrections
 from examlake.sources.delimited import Dialect
+from examlake.sources.importing import import_table
 from examlake.sources.lake import Lake
 from examlake.streaming.silver import start_silver_feed, stream_delimited
 
@@ -39,6 +40,12 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:33} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _import(options: argparse.Namespace) -> None:
+    """Make a source table from delimited files, or delivery_lines from files of any form."""
+    spark, dialect = build_session(), _dialect(options)
+    import_table(spark, options.path, options.data, options.table, dialect, options.append)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one job on a folder of source tables."""
     job = all_jobs()[options.job]
@@ -148,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = {}
     for name, command, parents in (
         ("list", _list, []),
+        ("import", _import, [data, dialect]),
         ("run", _run, [data, lake, result]),
         ("sql", _sql, [lake, result]),
         ("refresh", _refresh, [lake, files, marts]),
@@ -160,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
         commands[name] = subparsers.add_parser(name, parents=parents, help=command.__doc__)
         commands[name].set_defaults(command=command)
 
+    commands["import"].add_argument("table", choices=sorted(TABLE_SCHEMAS))
+    commands["import"].add_argument("path", help="a file or a folder of files")
+    commands["import"].add_argument("--append", action="store_true", help="add to the table")
     commands["run"].add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     commands["sql"].add_argument("statement", help="such as 'SELECT * FROM mart_age_sex'")
     commands["refresh"].add_argument("--years", type=int, nargs="+", default=YEARS)
