@@ -92,6 +92,12 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(lake.spark.sql(options.statement), options)
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    """Name the lake's folders that hold no current row. Nothing is removed."""
+    for folder in _lake(options).superseded_folders():
+        print(folder)
+
+
 def _stream_silver(options: argparse.Namespace) -> None:
     """Append the delimited files that have landed in a folder to silver, each once."""
     lake = _lake(options)
@@ -163,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         ("merge", _merge, [data, lake]),
         ("publish-marts", _publish_marts, [lake, marts]),
         ("cluster-gold", _cluster_gold, [lake]),
+        ("superseded", _superseded, [lake]),
         ("stream-silver", _stream_silver, [lake, dialect]),
     ):
         commands[name] = subparsers.add_parser(name, parents=parents, help=command.__doc__)

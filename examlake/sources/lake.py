@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from examlake.sources.delta import DeltaTable
 from examlake.sources.files import list_names
 from examlake.sources.scratch import new_folder
+from examlake.sources.snapshots import Snapshots
 from examlake.sources.tables import Database, PartitionedTable, Table
 from examlake.sources.versioned import VersionedTable
 
@@ -61,12 +62,8 @@ class Lake:
 
     def stored_tables(self) -> list[Table | VersionedTable]:
         """Every table that has a folder directly in one of the layers."""
-        possible = (
-            locate(layer, name)
-            for layer in (self.bronze, self.silver, self.gold)
-            for name in filter(str.isidentifier, list_names(self.spark, layer))
-            for locate in (self.table, self.table_by_year, self.versioned_table)
-        )
+        kinds = (self.table, self.table_by_year, self.versioned_table)
+        possible = (kind(layer, name) for layer, name in self._folders() for kind in kinds)
         return list({table.path: table for table in possible if table.is_stored()}.values())
 
     def attach(self) -> None:
@@ -78,3 +75,23 @@ class Lake:
         for table in self.stored_tables():
             table.register()
         self.database.use()
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that hold no current row, and may be removed once no reader is using them."""
+        keepers = (
+            keeper
+            for layer, name in self._folders()
+            for keeper in (
+                Snapshots(self.spark, f"{layer}/{name}"),
+                PartitionedTable(self.database, name, f"{layer}/{name}"),
+            )
+        )
+        return [folder for keeper in keepers for folder in keeper.superseded_folders()]
+
+    def _folders(self) -> list[tuple[str, str]]:
+        return [
+            (layer, name)
+            for layer in (self.bronze, self.silver, self.gold)
+            for name in list_names(self.spark, layer)
+            if name.isidentifier()
+        ]

@@ -71,12 +71,22 @@ class Snapshots:
         write_note(self.spark, f"{self.path}/{_RECENT_NOTE}", {"number": number})
         return Snapshot(self.spark, number, folder, schemas, note)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions, except those that the latest notes as `beside` it."""
+        latest = self.latest()
+        if latest is None:
+            return []
+        earlier = (number for number in self._stored_numbers() if number < latest.number)
+        return [self._folder(old) for old in earlier if old not in latest.note.get("beside", [])]
+
+    def _stored_numbers(self) -> list[int]:
+        return sorted(int(name) for name in list_names(self.spark, self.path) if name.isdigit())
+
     def _recent(self) -> Snapshot | None:
         """A late version. A stream makes too many to list, so listing is only the last resort."""
         if noted := read_note(self.spark, f"{self.path}/{_RECENT_NOTE}"):
             return self.get(noted["number"])
-        numbers = [int(name) for name in list_names(self.spark, self.path) if name.isdigit()]
-        return next(filter(None, map(self.get, sorted(numbers, reverse=True))), None)
+        return next(filter(None, map(self.get, reversed(self._stored_numbers()))), None)
 
     def _next_number(self) -> int:
         latest = self.latest()

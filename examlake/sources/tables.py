@@ -209,6 +209,16 @@ class PartitionedTable(Table):
         for partition in known - wanted.keys():
             self._alter(f"DROP {partition}")
 
+    def superseded_folders(self) -> list[str]:
+        """The partition folders that a revision or a later load has replaced."""
+        latest = self._revisions.latest()
+        if latest is None:
+            return []
+        revisions = [*self._revisions.superseded_folders(), latest.folder]
+        parents = [self.path, *(f"{revision}/rows" for revision in revisions)]
+        stored = {f"{at}/{name}" for at in parents for name in self._folder_names_in(at)}
+        return sorted(stored - set(self._folders().values()))
+
     @property
     def _revisions(self) -> Snapshots:
         return Snapshots(self.spark, f"{self.path}/_revisions")

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -205,6 +206,24 @@ def test_upserts_commute_and_repeat_across_compactions(spark, tmp_path):
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
 
 
+def test_superseded_folders_are_all_that_is_no_longer_needed(spark, lake):
+    by_year, live = lake.table_by_year(lake.gold, "years"), lake.versioned_table(lake.gold, "live")
+    upserts = UpsertTable(Snapshots(spark, f"{lake.silver}/upserts"), "name", ("year",))
+    by_year.publish(yearly(spark))
+    for name, year in [("x", 2021), ("y", 2022), ("z", 2022)]:
+        rows = yearly(spark, [(name, year)])
+        by_year.revise_partitions([year], rows)
+        live.publish(rows)
+        upserts.upsert(rows)
+
+    superseded = lake.superseded_folders()
+    stored = data_files(lake.gold) | data_files(lake.silver)
+    kept = {f"file://{path}" for path in stored if not any(map(path.is_relative_to, superseded))}
+    tables = (by_year, live, upserts)
+    assert kept == {unquote(name) for table in tables for name in table.read().inputFiles()}
+    assert len(superseded) == 6
+
+
 def test_working_space_lies_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     rows = materialize(spark.range(3))
