@@ -20,8 +20,8 @@ ESTIMATED_PERCENTS = (10, 50, 90)
 PROFILE_KEYS = ("co_municipio_prova", "tp_faixa_etaria", "tp_sexo", "tp_st_conclusao", "tp_escola")
 FREQUENT_SHARE = 0.002
 
-# An estimated quantile is off by about 1/500 of the positions at most.
-_QUANTILE_ACCURACY = 500
+# A KLL sketch of this size is exact up to as many scores, and beyond off by about 0.3% of them.
+_QUANTILE_SKETCH_SIZE = 1000
 # 2^14 registers give distinct counts a standard error of 0.8% in at most 16 kB.
 _SKETCH_BITS = 14
 _COUNTED_DISTINCT = {"registrations": "nu_inscricao", "schools": "co_escola"}
@@ -30,16 +30,17 @@ _COUNTED_DISTINCT = {"registrations": "nu_inscricao", "schools": "co_escola"}
 def estimate_city_quantiles(records: DataFrame) -> DataFrame:
     """Per file year, exam city and subject: the number of scores and estimated quantiles."""
     shares = [percent / 100 for percent in ESTIMATED_PERCENTS]
-    estimates = aggregate_by_subject(
+    sketches = aggregate_by_subject(
         with_numeric_scores(records),
         ["file_year", "co_municipio_prova"],
         lambda score: [
             F.count(score).alias("score_count"),
-            F.percentile_approx(score, shares, _QUANTILE_ACCURACY).alias("quantiles"),
+            F.kll_sketch_agg_double(score, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         ],
     )
-    named = {f"p{percent}": F.col("quantiles")[at] for at, percent in enumerate(ESTIMATED_PERCENTS)}
-    return estimates.where(F.col("score_count") > 0).withColumns(named).drop("quantiles")
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit(shares))
+    named = {f"p{percent}": quantiles[at] for at, percent in enumerate(ESTIMATED_PERCENTS)}
+    return sketches.where(F.col("score_count") > 0).withColumns(named).drop("sketch")
 
 
 def sketch_states(records: DataFrame) -> DataFrame:
