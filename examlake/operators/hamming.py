@@ -2,7 +2,9 @@
 
 If two texts differ in at most d positions and are cut into d + 1 blocks, some block is the same in
 both. So only texts that share a block, a bucket, need comparing. The same holds for the rest of
-the texts within a bucket, so a crowded bucket is split again. No pair is ever missed.
+the texts within a bucket, so a crowded bucket is split again. A bucket of a few texts is then
+joined to itself; a larger one is compared in tiles of bounded size, from which only matches come
+out. No pair is ever missed.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,40 +22,54 @@ from examlake.functions.logic import all_of
 from examlake.functions.positions import matching_positions
 from examlake.operators.aggregates import count_by
 from examlake.operators.cleaning import union_all, with_computed
-from examlake.operators.skew import lookup, tiled_join, tiles_for
+from examlake.operators.skew import lookup, parallelism
 from examlake.sources.scratch import materialize
 
-CROWDED_BUCKET = 64
+SMALL_BUCKET = 32
+CROWDED_BUCKET = 1000
 _MOST_SPLITS = 3
 _INTERLEAVED_PIECES = 16
 _GOLDEN_RATIO = 0.6180339887
 
 
 def near_pairs(
-    rows: DataFrame, keys: Sequence[str], text: str, length: int, max_distance: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    text: str,
+    length: int,
+    max_distance: int,
+    spanning: bool = False,
 ) -> DataFrame:
     """Pairs of rows with equal keys whose texts differ in 1 to `max_distance` positions.
 
     All texts have `length` characters, and no two rows may have the same keys and text. Returns
     each pair once: the rows as structs `a` and `b`, and `distance`. The rows are read twice.
+
+    With `spanning`, a pair may be left out if a chain of returned pairs connects its rows. A dense
+    cluster then does not yield the square of its size.
     """
     unsettled = rows.select(
         F.struct("*").alias("row"),
         F.xxhash64(*keys).alias("bucket"),
         _interleaved(text, length).alias("rest"),
     )
-    settled = []
-    crowded = F.col("size") > CROWDED_BUCKET
+    found, size = [], F.col("size")
     for splits in range(1, _MOST_SPLITS + 1):
         placed = _split_buckets(unsettled, max_distance + 1)
-        sizes = materialize(count_by(placed, ["bucket"], "size").where(F.col("size") > 1))
+        sizes = materialize(count_by(placed, ["bucket"], "size").where(size > 1))
+        (largest,) = sizes.agg(F.zeroifnull(F.max(size))).collect()[0]
         sharing = materialize(lookup(placed, sizes, ["bucket"], "inner"))
-        if splits == _MOST_SPLITS or sizes.where(crowded).isEmpty():
-            settled.append(sharing)
+
+        settled_up_to = largest if splits == _MOST_SPLITS else CROWDED_BUCKET
+        small = sharing.where(size <= SMALL_BUCKET)
+        found.append(_compare_by_join(small, keys, text, length, max_distance))
+        if largest > SMALL_BUCKET:
+            larger = sharing.where(size.between(SMALL_BUCKET + 1, settled_up_to))
+            found.append(_compare_in_tiles(larger, keys, text, length, max_distance, spanning))
+        if largest <= settled_up_to:
             break
-        settled.append(sharing.where(~crowded))
-        unsettled = sharing.where(crowded)
-    return _compare(union_all(settled), keys, text, length, max_distance)
+        unsettled = sharing.where(size > settled_up_to)
+    return union_all(found).distinct()
 
 
 def _interleaved(text: str, length: int) -> Column:
@@ -75,18 +93,66 @@ def _split_buckets(rows: DataFrame, blocks: int) -> DataFrame:
     )
 
 
-def _compare(
+def _compare_by_join(
     buckets: DataFrame, keys: Sequence[str], text: str, length: int, max_distance: int
 ) -> DataFrame:
-    tiles = tiles_for(F.col("size"), F.col("size")).alias("tiles")
-    left, right = (buckets.select("bucket", tiles, F.col("row").alias(side)) for side in "ab")
+    left, right = (buckets.select("bucket", F.col("row").alias(side)) for side in "ab")
     a, b = F.col("a"), F.col("b")
     distance = length - F.bit_count(matching_positions(a[text], b[text], length))
     return (
-        tiled_join(left, right, ["bucket"])
+        left.join(right.hint("merge"), "bucket")
         .where((a[text] < b[text]) & all_of(a[key].eqNullSafe(b[key]) for key in keys))
         .select(a, b)
         .transform(with_computed, "distance", distance)
         .where(F.col("distance") <= max_distance)
-        .distinct()
+    )
+
+
+def _compare_in_tiles(
+    buckets: DataFrame,
+    keys: Sequence[str],
+    text: str,
+    length: int,
+    max_distance: int,
+    spanning: bool,
+) -> DataFrame:
+    """Deal each bucket into parts of about `CROWDED_BUCKET` rows, and compare them two by two."""
+
+    # Tasks get nested functions by value, so executors need not have the library installed.
+    def spanning_forest(is_near: np.ndarray) -> np.ndarray:
+        kept, unreached = np.zeros_like(is_near), np.ones(len(is_near), dtype=bool)
+        while unreached.any():
+            reached = [unreached.argmax()]
+            unreached[reached] = False
+            for row in reached:
+                new = np.flatnonzero(is_near[row] & unreached)
+                kept[row, new] = kept[new, row] = True
+                unreached[new] = False
+                reached.extend(new)
+        return kept
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("text")
+        points = np.array(tile["text"].to_pylist(), f"U{length}").view(np.uint32)
+        distances = np.zeros((len(tile), len(tile)), dtype=np.uint8)
+        for position in points.reshape(-1, length).T.copy():
+            if position.min() < position.max():
+                distances += position[:, None] != position
+        part, other = tile["part"].to_numpy(), tile["other"].to_numpy()
+        is_near = (distances <= max_distance) & (part[:, None] == other)
+        a, b = np.nonzero(np.triu(spanning_forest(is_near) if spanning else is_near, 1))
+        distance = distances[a, b].astype(np.int32)
+        return pa.table({"a": tile["row"].take(a), "b": tile["row"].take(b), "distance": distance})
+
+    parts = F.ceil(F.col("size") / CROWDED_BUCKET)
+    same_keys = (F.col("row")[key].alias(key) for key in keys)
+    tile = F.struct("bucket", *same_keys, F.least("part", "other"), F.greatest("part", "other"))
+    row_type = buckets.schema["row"].dataType.simpleString()
+    return (
+        buckets.withColumn("part", F.pmod(F.xxhash64("row"), parts))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select(tile.alias("tile"), "part", "other", "row", F.col("row")[text].alias("text"))
+        .repartition(parallelism(buckets), "tile")
+        .groupBy("tile")
+        .applyInArrow(compare, f"a {row_type}, b {row_type}, distance int")
     )

@@ -33,7 +33,7 @@ def find_alike_pairs(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
 
     The result itself is quadratic in the size of a ring of copiers; `find_alike_groups` is not.
     """
-    alike = _alike_patterns(records, booklet_keys)
+    alike = _alike_patterns(records, booklet_keys, spanning=False)
     holders = _holders(records, alike)
 
     def holders_of(side: str) -> DataFrame:
@@ -55,10 +55,10 @@ def find_alike_pairs(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
 def find_alike_groups(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
     """Every registration that is chained to others by alike sheets, with its group.
 
-    The holders of a pattern are linked to its first holder, and only first holders to each other,
-    so the links grow with the size of a ring and not with its square.
+    The holders of a pattern are linked to its first holder, and first holders only as far as is
+    needed to connect them, so a ring of copiers never yields all its pairs.
     """
-    alike = _alike_patterns(records, booklet_keys)
+    alike = _alike_patterns(records, booklet_keys, spanning=True)
     holders = _holders(records, alike)
     firsts = materialize(holders.groupBy(*_PATTERN).agg(F.min("nu_inscricao").alias("first")))
 
@@ -76,14 +76,14 @@ def _sheets(records: DataFrame) -> DataFrame:
     return drop_incomplete(records, columns).select(*columns)
 
 
-def _alike_patterns(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
+def _alike_patterns(records: DataFrame, booklet_keys: DataFrame, spanning: bool) -> DataFrame:
     """Pairs `a` and `b` of examined patterns. One that several rows have is paired with itself."""
     other_marks = F.regexp_count(_ANSWERS, F.lit(f"[^{OPTIONS}]"))
     examined = mark_sheets(_sheets(records), booklet_keys, "co_municipio_prova").where(
         (other_marks <= SHEET_LENGTH - FEWEST_MARKED) & (F.col("right_count") <= MOST_RIGHT)
     )
     patterns = materialize(count_by(examined, _PATTERN, "rows"))
-    near = near_pairs(patterns, _SITTING, _ANSWERS, SHEET_LENGTH, MOST_DIFFERENCES)
+    near = near_pairs(patterns, _SITTING, _ANSWERS, SHEET_LENGTH, MOST_DIFFERENCES, spanning)
     repeated = patterns.where(F.col("rows") > 1).select(
         F.struct("*").alias("a"), F.struct("*").alias("b"), F.lit(0).alias("distance")
     )

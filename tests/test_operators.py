@@ -153,20 +153,50 @@ def test_components_follow_long_chains_and_large_stars(spark):
     )
 
 
-@pytest.mark.parametrize("crowded_bucket", [2, 1000])
-def test_no_near_pair_is_missed_however_buckets_split(spark, monkeypatch, crowded_bucket):
-    monkeypatch.setattr(hamming, "CROWDED_BUCKET", crowded_bucket)
+def alike_texts():
+    """Rows of keys and texts, and by brute force the pairs that differ in at most 3 positions."""
     dice = random.Random(6)
-    rows = {(key, "".join(dice.choices("AAB😀", k=11))) for key in lopsided_keys(400)}
-    expected = [
+    rows = {(key, "".join(dice.choices("AAAB😀", k=11))) for key in lopsided_keys(400)}
+    return rows, [
         (a[0], *sorted([a[1], b[1]]), distance)
         for a, b in combinations(rows, 2)
         if a[0] == b[0] and (distance := sum(x != y for x, y in zip(a[1], b[1]))) <= 3
     ]
+
+
+def find_near_pairs(spark, rows, spanning):
     frame = summary_frame(spark, rows, "key string, text string")
-    pairs = hamming.near_pairs(frame, ["key"], "text", 11, 3)
+    pairs = hamming.near_pairs(frame, ["key"], "text", 11, 3, spanning)
+    return pairs.select("a.key", "a.text", "b.text", "distance")
+
+
+def groups_of(pairs):
+    groups = {}
+    for key, *texts, _ in pairs:
+        merged = frozenset().union(*(groups.get((key, text), {(key, text)}) for text in texts))
+        groups.update(dict.fromkeys(merged, merged))
+    return set(groups.values())
+
+
+@pytest.mark.parametrize(
+    "small, crowded", [(1000, 1000), (1, 1000), (3, 8)], ids=["joined", "one tile", "split, tiled"]
+)
+def test_no_near_pair_is_missed_however_buckets_split(spark, monkeypatch, small, crowded):
+    monkeypatch.setattr(hamming, "SMALL_BUCKET", small)
+    monkeypatch.setattr(hamming, "CROWDED_BUCKET", crowded)
+    rows, expected = alike_texts()
     assert len(expected) > 100
-    assert_rows(pairs.select("a.key", "a.text", "b.text", "distance"), expected)
+    assert_rows(find_near_pairs(spark, rows, spanning=False), expected)
+
+
+@pytest.mark.parametrize("crowded", [1000, 8], ids=["one tile", "split, tiled"])
+def test_spanning_pairs_are_fewer_and_connect_the_same_rows(spark, monkeypatch, crowded):
+    monkeypatch.setattr(hamming, "SMALL_BUCKET", 1)
+    monkeypatch.setattr(hamming, "CROWDED_BUCKET", crowded)
+    rows, every_pair = alike_texts()
+    spanning = set(map(tuple, find_near_pairs(spark, rows, spanning=True).collect()))
+    assert spanning < set(every_pair)
+    assert groups_of(spanning) == groups_of(every_pair)
 
 
 def test_frequent_keys_are_found_among_many_rare_ones(spark):
