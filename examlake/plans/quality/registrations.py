@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.logic import how_many
-from examlake.operators.aggregates import greatest_by
+from examlake.operators.aggregates import count_by, greatest_by
 from examlake.operators.cleaning import drop_incomplete
+from examlake.operators.skew import lookup
 from examlake.plans.records import with_numeric_scores
 from examlake.schema import SCORE_COLUMNS, TESTS
-from examlake.sources.dataset import read_all_years
+from examlake.sources.dataset import read_all_years, read_year
+from examlake.sources.scratch import materialize
 
 _PRECEDENCE = ("file_year", "scores", "nu_nota_redacao", *(f"nu_nota_{test}" for test in TESTS))
 
@@ -30,6 +32,33 @@ def best_record_per_registration(records: DataFrame) -> DataFrame:
     return greatest_by(versions, "nu_inscricao", _PRECEDENCE, source_rows).drop("scores")
 
 
+def conflicting_versions(records: DataFrame) -> DataFrame:
+    """The registrations whose rows disagree, with the `differing_columns` joined by ','.
+
+    The numbers alone are counted first, so that only the few repeated records are shuffled whole.
+    """
+
+    def if_differing(name: str) -> Column:
+        text = F.coalesce(name, F.lit(""))
+        return F.when(F.min(text) != F.max(text), name)
+
+    key = ["nu_inscricao"]
+    named = drop_incomplete(records, key)
+    repeated = materialize(count_by(named, key).where(F.col("count") > 1).select(*key))
+    differing = F.concat_ws(",", *map(if_differing, sorted(records.columns)))
+    return (
+        lookup(named, repeated, key, "left_semi")
+        .groupBy(*key)
+        .agg(F.count("*").alias("source_rows"), differing.alias("differing_columns"))
+        .where(F.col("differing_columns") != "")
+    )
+
+
 def registration_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one record per registration across all yearly files."""
     return best_record_per_registration(read_all_years(spark, data_dir))
+
+
+def registration_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the registrations filed in versions that disagree, to take up with the file's source."""
+    return conflicting_versions(read_year(spark, data_dir))

@@ -14,6 +14,7 @@ from examlake.plans.marts.counts import (
 )
 from examlake.plans.marts.scores import extract_complete_scores
 from examlake.plans.quality.accounting import reconcile_layers
+from examlake.plans.quality.disclosure import hide_rare_traits
 from examlake.schema import CORE_COLUMNS
 from tests.support import records_of
 
@@ -53,3 +54,12 @@ def test_the_extract_has_the_rows_that_reconciliation_calls_complete(spark, reco
     assert all(row.bronze_rows == sum(row[3:]) for row in accounts)
     complete = Counter({row.uf_prova: row.complete_rows for row in accounts})
     assert Counter(row.uf_prova for row in extract) == complete
+
+
+@settings(few_examples, max_examples=4)
+@given(records)
+def test_a_release_keeps_everyone_and_shows_no_rare_traits(spark, records):
+    released = hide_rare_traits(records_of(spark, records), safe_size=4).collect()
+    assert len(released) == len(records)
+    shown = Counter(row[:7] for row in released)
+    assert all(size >= 4 or not any(traits) for (_, *traits), size in shown.items())
