@@ -68,7 +68,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has at most one row per key. A null key matches a null key.
+    """Join rows to a table that has one or few rows per key. A null key matches a null key.
 
     A table that measures small is broadcast, and the rows do not move. Otherwise both sides are
     shuffled, with the rows of hot keys salted over many tasks. Measuring reads the table and
@@ -79,7 +79,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how)
     logger.info("the table for %s is too large to broadcast, so both sides are shuffled", keys)
-    is_hot = find_hot_keys(rows, keys)
+    return salted_join(rows, table, keys, find_hot_keys(rows, keys), how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str = "left"
+) -> DataFrame:
+    """Shuffle both sides. The rows of keys that are `is_hot` meet a copy of theirs in every task."""
     if is_hot is None:
         return _join(rows, table.hint("merge"), keys, how)
     salts = parallelism(rows)
