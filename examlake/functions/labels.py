@@ -36,13 +36,9 @@ AGE_BAND_LABELS = {
 SCHOOL_TYPE_LABELS = {"1": "Não Respondeu", "2": "Pública", "3": "Privada"}
 
 
-def value_for(name: str, values: Mapping[str, str | float], data_type: str = "string") -> Column:
-    """What a small mapping holds for the column's whole value, or null if it holds nothing."""
-    # One JSON constant, which Spark folds into a map, instead of a call to the JVM for each entry.
-    mapping = F.from_json(F.lit(json.dumps(dict(values))), f"map<string, {data_type}>")
-    return F.try_element_at(mapping, F.col(name).cast("string"))
-
-
 def recode(name: str, labels: Mapping[str, str]) -> Column:
     """The label of a code, as text. Only whole values match; others and null stay as they are."""
-    return F.coalesce(value_for(name, labels), F.col(name).cast("string"))
+    # One JSON constant, which Spark folds into a map, instead of a call to the JVM for each entry.
+    mapping = F.from_json(F.lit(json.dumps(dict(labels))), "map<string, string>")
+    code = F.col(name).cast("string")
+    return F.coalesce(F.try_element_at(mapping, code), code)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -11,7 +13,7 @@ _LONGEST_TEXT = 63
 
 
 def matching_positions(first: Column, second: Column, length: int) -> Column:
-    """The positions at which two texts, both of `length` characters, agree.
+    """The positions at which two equally long texts agree, once padded to `length` characters.
 
     Spark would interpret a `zip_with` character by character. Comparing whole Arrow batches in
     NumPy is several times faster.
@@ -29,6 +31,17 @@ def matching_positions(first: Column, second: Column, length: int) -> Column:
     return agreement(first, second)
 
 
+def positions_holding(text: Column, character: str) -> Column:
+    """The positions at which a text has a certain character, which must not be a digit."""
+    zeros = F.regexp_replace(F.reverse(text), f"[^{re.escape(character)}]", "0")
+    return F.conv(F.translate(zeros, character, "1"), 2, 10).cast("bigint")
+
+
+def first_positions(count: Column) -> Column:
+    """The set of the first `count` positions."""
+    return F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("bigint"), count.cast("int")))
+
+
 def positions_of(position: Column) -> Column:
     """Aggregate: the set of the positions, counted from 0, that occur. Null adds none."""
     return F.zeroifnull(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), position)))

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SEEDING_POINTS = 8192
+from examlake.operators.fitting import steps
+
+_SUMMARY_POINTS_PER_CLUSTER = 20
+_LARGEST_SQUARABLE = 1e150
 _SEEDING_STARTS = 12
 _CANDIDATES_PER_CENTRE = 8
-_SEEDING_STEPS = 30
-_MOST_PASSES = 100
 
 
 def k_means(
@@ -22,17 +25,18 @@ def k_means(
 
     Clusters are numbered from 1 by the rising sum of their mean's coordinates. Lloyd's passes run
     over all points until at most a share `tolerance` is nearer to another cluster's mean than to
-    its own. Their first centres come from a sample, which saves most passes. A cluster without
-    points restarts at the point farthest from any centre. The points are read once per pass.
+    its own. Their first centres are the best for a k-means|| summary of all points, which saves
+    most passes. A cluster without points restarts at the point farthest from any centre. The
+    points are read once per pass.
     """
     total = points.count()
     if total == 0:
         return F.lit(1)
-    sample = points.select(*columns).sample(min(1.0, _SEEDING_POINTS / total), seed)
-    centres = _first_centres(sample.toArrow().to_pandas().to_numpy(), clusters, seed)
+    summary = _summarise(points, columns, clusters * _SUMMARY_POINTS_PER_CLUSTER, seed)
+    centres = _first_centres(*summary, clusters, seed)
 
     previous = F.lit(-1)
-    for _ in range(_MOST_PASSES):
+    for _ in steps("k-means"):
         current = _nearest(columns, centres)["cluster"]
         means, moved = _cluster_means(points, columns, current, previous)
         if moved <= tolerance * total:
@@ -40,8 +44,6 @@ def k_means(
         outlier = _farthest_point(points, columns, means) if len(means) < clusters else None
         centres = means if outlier is None else np.vstack([means, outlier])
         previous = current if outlier is None else F.lit(-1)
-    else:
-        previous = _nearest(columns, centres)["cluster"]
     numbers = np.argsort(np.argsort(centres.sum(axis=1), kind="stable")) + 1
     return F.get(F.lit(numbers.tolist()), previous)
 
@@ -81,28 +83,44 @@ def _farthest_point(
     return point if distance > 0 else None
 
 
-def _first_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """The best of a few greedy k-means++ starts on the sample, each improved by Lloyd's steps."""
+def _summarise(
+    points: DataFrame, columns: Sequence[str], size: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The means and sizes of up to `size` small clusters, seeded from all points by k-means||."""
+    limit = F.lit(_LARGEST_SQUARABLE)
+    held = {name: F.least(F.greatest(name, -limit), limit) for name in columns}
+    vectors = points.withColumns(held).withColumn("_vector", array_to_vector(F.array(*columns)))
+    seeding = KMeans(featuresCol="_vector", predictionCol="_seed", k=size, maxIter=0, seed=seed)
+    seeded = seeding.fit(vectors).transform(vectors)
+    summary = seeded.groupBy("_seed").agg(F.array(*map(F.avg, columns)), F.count("*"))
+    _, means, sizes = zip(*sorted(summary.collect()))
+    return np.array(means), np.array(sizes)
+
+
+def _first_centres(means: np.ndarray, sizes: np.ndarray, clusters: int, seed: int) -> np.ndarray:
+    """The best of a few greedy k-means++ starts on the summary, each improved by Lloyd's steps."""
     generator = np.random.default_rng(seed)
-    norms = (sample**2).sum(axis=1)
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.maximum(norms - 2 * centres @ sample.T + (centres**2).sum(axis=1)[:, None], 0)
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return ((centres[:, None] - means) ** 2).sum(axis=2) * sizes
 
     def start() -> np.ndarray:
-        centres = generator.choice(sample, 1)
-        gaps = distances(centres)[0]
+        centres = generator.choice(means, 1, p=sizes / sizes.sum())
+        gaps = costs(centres)[0]
         while len(centres) < clusters and 0 < gaps.sum() < np.inf:
             # Of several candidates the one that helps most is kept, and so rarely a lone outlier.
-            candidates = generator.choice(sample, _CANDIDATES_PER_CENTRE, p=gaps / gaps.sum())
-            gaps_with = np.minimum(gaps, distances(candidates))
+            candidates = generator.choice(means, _CANDIDATES_PER_CENTRE, p=gaps / gaps.sum())
+            gaps_with = np.minimum(gaps, costs(candidates))
             best = gaps_with.sum(axis=1).argmin()
             centres, gaps = np.vstack([centres, candidates[best]]), gaps_with[best]
-        for _ in range(_SEEDING_STEPS):
-            nearest = distances(centres).argmin(axis=0)
-            members = nearest == np.unique(nearest)[:, None]
-            centres = members @ sample / members.sum(axis=1, keepdims=True)
+        before = np.inf
+        while (cost := total_cost(centres)) < before:
+            nearest = costs(centres).argmin(axis=0)
+            members = (nearest == np.unique(nearest)[:, None]) * sizes
+            centres, before = members @ means / members.sum(axis=1, keepdims=True), cost
         return centres
 
-    starts = (start() for _ in range(_SEEDING_STARTS))
-    return min(starts, key=lambda centres: distances(centres).min(axis=0).sum())
+    def total_cost(centres: np.ndarray) -> float:
+        return costs(centres).min(axis=0).sum()
+
+    return min((start() for _ in range(_SEEDING_STARTS)), key=total_cost)

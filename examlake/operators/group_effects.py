@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.functions.exact import add_all
-from examlake.functions.labels import value_for
+from examlake.operators.fitting import constant_vector, minimise, number_values, sum_by_number
 from examlake.operators.skew import lookup
 from examlake.sources.scratch import materialize
-from examlake.sources.summaries import collect_at_most
 
-MOST_DIRECT_LEVELS = 300
 # Relative to the largest cell mean, so that rounding error can never keep the fit from ending.
-_TOLERANCE = 1e-11
+_TOLERANCE = 1e-12
 
 
 def group_effects(
@@ -29,104 +25,48 @@ def group_effects(
     The value is modelled as the sum of an effect for the row's group and one for its level of each
     covariate. They minimise the squared errors plus `penalty` times the squared group effects.
     Null is a level like any other.
-    """
-    levels = [F.concat_ws("=", F.lit(name), name).alias(name) for name in covariates]
-    cells = materialize(
-        rows.groupBy(group, *levels).agg(F.count("*").alias("rows"), F.sum(value).alias("total"))
-    )
-    (overall_mean,) = cells.agg(F.sum("total") / F.sum("rows")).collect()[0]
-    explained = _solve_directly(cells, group, covariates, penalty)
-    if explained is None:
-        explained = _solve_by_backfitting(cells, group, covariates, penalty)
-
-    residual = F.sum(F.col("total") - F.col("rows") * F.col("explained"))
-    return explained.groupBy(group).agg(
-        F.sum("rows").alias("rows"),
-        (F.sum("total") / F.sum("rows")).alias("raw_mean"),
-        (residual / (F.sum("rows") + penalty) + F.lit(overall_mean)).alias("adjusted_mean"),
-    )
-
-
-def _summed(cells: DataFrame, *keys: str) -> DataFrame:
-    return cells.groupBy(*keys).agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
-
 
-def _solve_directly(
-    cells: DataFrame, group: str, covariates: Sequence[str], penalty: float
-) -> DataFrame | None:
-    """The cells with the covariates' effects as `explained`; None if there are too many levels.
-
-    The group effects, however many, are eliminated from the normal equations in Spark. That leaves
-    one equation per level.
+    Given the levels' effects, each group's follows from its own cells. Only the former are
+    therefore searched for, and the groups, however many, never leave Spark.
     """
-    joint = collect_at_most(_summed(cells, *covariates), MOST_DIRECT_LEVELS**2)
-    levels = None if joint is None else pd.Index(np.unique(joint[list(covariates)]))
-    if levels is None or len(levels) > MOST_DIRECT_LEVELS:
-        return None
-
-    at = levels.get_indexer
-    matrix, totals = np.zeros((len(levels), len(levels))), np.zeros(len(levels))
-    for first, second in product(covariates, repeat=2):
-        np.add.at(matrix, (at(joint[first]), at(joint[second])), joint["rows"].to_numpy())
-    for name in covariates:
-        np.add.at(totals, at(joint[name]), joint["total"].to_numpy())
-    scale = 1 / np.sqrt(np.diag(matrix))
+    cells, levels = _cells(rows, group, covariates, value)
+    means = (F.sum("total") / F.sum("rows"), F.max(F.abs("total") / F.col("rows")))
+    overall_mean, largest = cells.agg(*map(F.zeroifnull, means)).first()
 
-    absorbed = _absorbed_by_groups(cells, group, covariates, penalty).toArrow().to_pandas()
-    matrix[at(absorbed["first"]), at(absorbed["second"])] -= absorbed["rows"].to_numpy()
-    diagonal = absorbed[absorbed["first"] == absorbed["second"]]
-    totals[at(diagonal["first"])] -= diagonal["total"].to_numpy()
+    def unexplained(effects: np.ndarray) -> Column:
+        own = (constant_vector(effects)[F.col("levels")[at]] for at in range(len(covariates)))
+        return F.col("total") - F.col("rows") * (overall_mean + add_all(own))
 
-    # The covariates can trade a constant among them; every solution explains the same.
-    solution = np.linalg.lstsq(matrix * np.outer(scale, scale), totals * scale, rcond=1e-12)[0]
-    effects = dict(zip(levels, (solution * scale).tolist()))
-    explained = add_all(value_for(name, effects, "double") for name in covariates)
-    return cells.withColumn("explained", explained)
+    def by_level(amount: Column) -> np.ndarray:
+        entries = cells.withColumn("amount", amount).withColumn("level", F.explode("levels"))
+        return sum_by_number(entries, "level", "amount", levels)
 
+    def gradient(effects: np.ndarray) -> np.ndarray:
+        left, own_cells = unexplained(effects), Window.partitionBy(group)
+        effect = F.sum(left).over(own_cells) / (F.sum("rows").over(own_cells) + penalty)
+        return by_level(F.col("rows") * effect - left)
 
-def _absorbed_by_groups(
-    cells: DataFrame, group: str, covariates: Sequence[str], penalty: float
-) -> DataFrame:
-    """What eliminating the group effects takes from each entry of the levels' equations."""
-    by_level = _summed(cells.withColumn("level", F.explode(F.array(*covariates))), group, "level")
-    # A group's list has an entry per level, and the caller has checked their number.
-    groups = by_level.groupBy(group).agg(
-        F.collect_list(F.struct("level", "rows")).alias("levels"),
-        (F.sum("rows") / len(covariates) + penalty).alias("weight"),
-        (F.sum("total") / len(covariates)).alias("total"),
-    )
-    share = F.col("a.rows") / F.col("weight")
-    return (
-        groups.withColumn("a", F.explode("levels"))
-        .withColumn("b", F.explode("levels"))
-        .groupBy(F.col("a.level").alias("first"), F.col("b.level").alias("second"))
-        .agg(
-            F.sum(share * F.col("b.rows")).alias("rows"),
-            F.sum(share * F.col("total")).alias("total"),
-        )
+    fitted = minimise(gradient, by_level(F.col("rows")), _TOLERANCE * largest, "the level effects")
+    return cells.groupBy(group).agg(
+        F.sum("rows").alias("rows"),
+        (F.sum("total") / F.sum("rows")).alias("raw_mean"),
+        (F.sum(unexplained(fitted)) / (F.sum("rows") + penalty) + overall_mean).alias(
+            "adjusted_mean"
+        ),
     )
 
 
-def _solve_by_backfitting(
-    cells: DataFrame, group: str, covariates: Sequence[str], penalty: float
-) -> DataFrame:
-    """The same for any number of levels: refit one factor at a time until nothing moves."""
-    effect = {factor: f"_effect_{factor}" for factor in (*covariates, group)}
-    cells = cells.withColumns(dict.fromkeys(effect.values(), F.lit(0.0)))
-    (largest,) = cells.agg(F.max(F.abs("total") / F.col("rows"))).collect()[0]
-    movement = float("inf")
-    while movement > _TOLERANCE * largest:
-        cells = cells.withColumn("_before", F.col(effect[group]))
-        for factor, own in effect.items():
-            others = add_all(F.col(name) for name in effect.values() if name != own)
-            weight = F.sum("rows") + (penalty if factor == group else 0)
-            best = F.sum(F.col("total") - F.col("rows") * others) / weight
-            refitted = materialize(cells.groupBy(factor).agg(best.alias(own)))
-            if factor == group:
-                # The solution's group effects sum to zero; imposing that speeds up the approach.
-                (mean,) = refitted.agg(F.avg(own)).collect()[0]
-                refitted = refitted.withColumn(own, F.col(own) - mean)
-            cells = lookup(cells.drop(own), refitted, [factor])
-        cells = materialize(cells)
-        (movement,) = cells.agg(F.max(F.abs(F.col(effect[group]) - F.col("_before")))).collect()[0]
-    return cells.withColumn("explained", add_all(F.col(effect[name]) for name in covariates))
+def _cells(
+    rows: DataFrame, group: str, covariates: Sequence[str], value: str
+) -> tuple[DataFrame, int]:
+    """The `rows` and `total` by group and list of numbered `levels`, and the count of levels."""
+    sums = (F.count("*").alias("rows"), F.sum(value).alias("total"))
+    numbered = summed = materialize(rows.groupBy(group, *covariates).agg(*sums))
+    levels, count = [], 0
+    for name in covariates:
+        numbers, more = number_values(summed, name, f"_{name}")
+        numbered = lookup(numbered, numbers, [name])
+        levels.append(F.col(f"_{name}") + count)
+        count += more
+    cells = numbered.select(group, "rows", "total", F.array(*levels).alias("levels"))
+    return materialize(cells), count

@@ -4,8 +4,8 @@ See Bock and Aitkin, "Marginal maximum likelihood estimation of item parameters"
 1981. In every pass, tasks reduce their sheets to expected counts per item and ability level, Spark
 adds those up, and the items' curves are refitted to the sums.
 
-A sheet is a `form`, which is a row of the layout, and `right_bits`, whose bit p tells whether the
-item at position p was right. The layout gives each form's item at each position, or -1 for none.
+A sheet has a `form` and `right_bits`, whose bit p tells whether the item at position p was right.
+A form's `layout` lists the `pos` and the number, `item`, of each of its items.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examlake.operators.fitting import steps
+
 # The tasks get this module's functions by value, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -27,7 +29,7 @@ ABILITY_GRID = np.linspace(-4.5, 4.5, 46)
 # Normal priors on log discrimination, difficulty and the log odds of guessing one option in five.
 _PRIOR_MEANS = np.array([0.0, 0.0, -1.4])
 _PRIOR_PRECISIONS = np.array([2.0, 0.25, 4.0])
-_MOST_PASSES = 40
+_PACK_SIZE_BITS = 13
 _SCORING_STEPS = 25
 _TOLERANCE = 1e-3
 
@@ -50,12 +52,19 @@ class ItemCurves(NamedTuple):
         return np.minimum(guess + (1 - guess) * _logistic(slope * (abilities - level)), 1 - 1e-9)
 
 
-def fit_curves(sheets: DataFrame, layout: np.ndarray) -> ItemCurves:
-    """The curves of the layout's items. The sheets are read once per pass."""
-    parameters = np.tile(_PRIOR_MEANS, (layout.max(initial=-1) + 1, 1))
-    for _ in range(_MOST_PASSES):
+def pack_sheets(sheets: DataFrame) -> DataFrame:
+    """Rows of a `form` and the bits of some thousand of its `sheets`, which are quick to reread."""
+    pack = F.shiftright(F.monotonically_increasing_id(), _PACK_SIZE_BITS)
+    packs = sheets.withColumn("pack", pack).groupBy("form", "pack")
+    return packs.agg(F.collect_list("right_bits").alias("sheets")).drop("pack")
+
+
+def fit_curves(packs: DataFrame, items: int) -> ItemCurves:
+    """The curves of so many items. The packs, each with its layout, are read once per pass."""
+    parameters = np.tile(_PRIOR_MEANS, (items, 1))
+    for _ in steps("the item curves"):
         before = ItemCurves.from_unbounded(parameters).chances(ABILITY_GRID)
-        seen, right = _expected_counts(sheets, layout, before)
+        seen, right = _expected_counts(packs, before)
         if not seen.any():
             break
         # Restandardising the scale removes the drift on which plain EM spends most of its passes.
@@ -68,20 +77,21 @@ def fit_curves(sheets: DataFrame, layout: np.ndarray) -> ItemCurves:
     return ItemCurves.from_unbounded(parameters)
 
 
-def estimate_abilities(sheets: DataFrame, layout: np.ndarray, curves: ItemCurves) -> DataFrame:
-    """The sheets with the posterior mean `ability` and its standard deviation `ability_error`."""
+def estimate_abilities(sheets: DataFrame, curves: ItemCurves) -> DataFrame:
+    """Add to sheets with their layout the posterior mean `ability` and its `ability_error`."""
     chances = curves.chances(ABILITY_GRID)
 
-    @F.pandas_udf("ability double, ability_error double")
-    def estimate(form: pd.Series, right_bits: pd.Series) -> pd.DataFrame:
-        posterior = np.zeros((len(form), len(ABILITY_GRID)))
-        for rows, _, _, part in _posteriors(form, right_bits, layout, chances):
-            posterior[rows] = part
+    @F.arrow_udf("ability double, ability_error double")
+    def estimate(forms: pa.Array, layouts: pa.Array, right_bits: pa.Array) -> pa.Array:
+        numbers, bits = forms.dictionary_encode().indices.to_numpy(), right_bits.to_numpy()
+        posterior = np.zeros((len(bits), len(ABILITY_GRID)))
+        for rows in (np.flatnonzero(numbers == number) for number in np.unique(numbers)):
+            *_, posterior[rows] = _posteriors(layouts[rows[0]].as_py() or [], bits[rows], chances)
         mean = posterior @ ABILITY_GRID
-        variance = np.maximum(posterior @ ABILITY_GRID**2 - mean**2, 0)
-        return pd.DataFrame({"ability": mean, "ability_error": np.sqrt(variance)})
+        error = np.sqrt(np.maximum(posterior @ ABILITY_GRID**2 - mean**2, 0))
+        return pa.StructArray.from_arrays([mean, error], ["ability", "ability_error"])
 
-    estimated = sheets.withColumn("estimate", estimate("form", "right_bits"))
+    estimated = sheets.withColumn("estimate", estimate("form", "layout", "right_bits"))
     return estimated.select(*sheets.columns, "estimate.*")
 
 
@@ -90,37 +100,33 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _posteriors(
-    forms: pd.Series, right_bits: pd.Series, layout: np.ndarray, chances: np.ndarray
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per form of a batch: its rows, its items, the answers, and each row's ability posterior."""
-    for form in forms.unique():
-        rows = np.flatnonzero(forms == form)
-        positions = np.flatnonzero(layout[form] >= 0)
-        items = layout[form, positions]
-        answers = (right_bits.to_numpy()[rows, None] >> positions & 1).astype(float)
-        log_right, log_wrong = np.log(chances[items]), np.log1p(-chances[items])
-        log_all_wrong = log_wrong.sum(axis=0) - ABILITY_GRID**2 / 2
-        log_joint = answers @ (log_right - log_wrong) + log_all_wrong
-        joint = np.exp(log_joint - log_joint.max(axis=1, keepdims=True))
-        yield rows, items, answers, joint / joint.sum(axis=1, keepdims=True)
-
-
-def _expected_counts(sheets: DataFrame, layout: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    layout: list[dict], right_bits: np.ndarray, chances: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For sheets of one form: its items, the answers, and each sheet's ability posterior."""
+    positions, items = (np.array([entry[key] for entry in layout], int) for key in ("pos", "item"))
+    answers = (right_bits[:, None] >> positions & 1).astype(float)
+    log_right, log_wrong = np.log(chances[items]), np.log1p(-chances[items])
+    log_joint = answers @ (log_right - log_wrong) + log_wrong.sum(axis=0) - ABILITY_GRID**2 / 2
+    joint = np.exp(log_joint - log_joint.max(axis=1, keepdims=True))
+    return items, answers, joint / joint.sum(axis=1, keepdims=True)
+
+
+def _expected_counts(packs: DataFrame, chances: np.ndarray) -> np.ndarray:
     """The expected numbers of responses and of right ones, by item and ability."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, right = np.zeros((2, *chances.shape))
         for batch in batches:
-            parts = _posteriors(batch["form"], batch["right_bits"], layout, chances)
-            for _, items, answers, posterior in parts:
+            for layout, sheets in zip(batch["layout"].to_pylist(), batch["sheets"]):
+                items, answers, posterior = _posteriors(layout, sheets.values.to_numpy(), chances)
                 np.add.at(seen, items, posterior.sum(axis=0))
                 np.add.at(right, items, answers.T @ posterior)
         cells = np.flatnonzero(seen)
-        yield pd.DataFrame({"cell": cells, "seen": seen.flat[cells], "right": right.flat[cells]})
+        yield pa.record_batch({"cell": cells, "seen": seen.flat[cells], "right": right.flat[cells]})
 
     sums = (
-        sheets.select("form", "right_bits")
-        .mapInPandas(count, "cell bigint, seen double, right double")
+        packs.select("layout", "sheets")
+        .mapInArrow(count, "cell bigint, seen double, right double")
         .groupBy("cell")
         .agg(F.sum("seen").alias("seen"), F.sum("right").alias("right"))
         .toArrow()
@@ -134,7 +140,7 @@ def _expected_counts(sheets: DataFrame, layout: np.ndarray, chances: np.ndarray)
 def _refit(
     parameters: np.ndarray, abilities: np.ndarray, seen: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
-    """Every item's most probable parameters given the expected counts, by Fisher scoring."""
+    """Move the items towards their most probable parameters for the counts, by Fisher scoring."""
     for _ in range(_SCORING_STEPS):
         curves = ItemCurves.from_unbounded(parameters)
         chance = curves.chances(abilities)

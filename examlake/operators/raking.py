@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examlake.operators.fitting import constant_vector, number_values, sum_by_number
 from examlake.operators.skew import lookup
 from examlake.sources.scratch import materialize
-from examlake.sources.summaries import collect_at_most
-
-MOST_LOCAL_CELLS = 200_000
 
 
 def rake(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
@@ -23,34 +20,24 @@ def rake(cells: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
     `cells` has a row for each combination of the margin columns. A sweep scales the weights to
     the population of every value of each margin in turn. Cells without observed rows are left out.
 
-    The number of cells depends on the categories and not on the rows counted. While it is small,
-    the sweeps take milliseconds in NumPy; beyond that each step is a Spark job.
+    A weight is a product of one factor for each of the cell's values. So the cells are stored once
+    and never change: a step is one aggregation over them, which renews the factors of one margin.
     """
-    cells = materialize(cells.withColumn("weight", F.lit(1.0)))
-    steps = list(margins) * sweeps
-    table = collect_at_most(cells, MOST_LOCAL_CELLS)
-    if table is None:
-        for margin in steps:
-            cells = materialize(_scale_to(cells, margin))
-    else:
-        raked = pa.Table.from_pandas(table.assign(weight=_weights_after(table, steps)))
-        cells = cells.sparkSession.createDataFrame(raked, cells.schema)
-    return cells.where(F.col("observed") > 0)
-
-
-def _scale_to(cells: DataFrame, margin: str) -> DataFrame:
-    factor = F.try_divide(F.sum("population"), F.sum(F.col("weight") * F.col("observed")))
-    factors = materialize(cells.groupBy(margin).agg(factor.alias("factor")))
-    scaled = F.col("weight") * F.coalesce("factor", F.lit(1.0))
-    return lookup(cells, factors, [margin]).withColumn("weight", scaled).drop("factor")
-
-
-def _weights_after(table: pd.DataFrame, steps: Sequence[str]) -> np.ndarray:
-    values = {name: pd.factorize(table[name], use_na_sentinel=False)[0] for name in set(steps)}
-    weights = table["weight"].to_numpy()
-    for margin in steps:
-        wanted = np.bincount(values[margin], table["population"])
-        reached = np.bincount(values[margin], weights * table["observed"])
-        factors = np.divide(wanted, reached, out=np.ones(len(wanted)), where=reached > 0)
-        weights = weights * factors[values[margin]]
-    return weights
+    numbered = stored = materialize(cells)
+    factors = {}
+    for margin in margins:
+        numbers, count = number_values(stored, margin, f"_{margin}")
+        numbered, factors[f"_{margin}"] = lookup(numbered, numbers, [margin]), np.ones(count)
+    numbered = materialize(numbered)
+
+    def weight() -> Column:
+        return math.prod(constant_vector(own)[F.col(number)] for number, own in factors.items())
+
+    def totals(number: str, amount: Column) -> np.ndarray:
+        return sum_by_number(numbered, number, amount, len(factors[number]))
+
+    wanted = {number: totals(number, F.col("population")) for number in factors}
+    for number in list(factors) * sweeps:
+        reached = totals(number, weight() * F.col("observed"))
+        factors[number][reached > 0] *= wanted[number][reached > 0] / reached[reached > 0]
+    return numbered.where(F.col("observed") > 0).withColumn("weight", weight()).drop(*factors)

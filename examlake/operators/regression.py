@@ -1,85 +1,94 @@
-"""Ridge regressions on categorical features, returned as plain column expressions.
+"""Ridge regressions on categorical features, with an effect for every value seen in training.
 
 Rows with equal features are merged into one weighted row before MLlib sees them, so fitting costs
-one pass over the data however many iterations it takes. Applying a model needs no join and no UDF.
-Null and unseen values have no effect, so every row gets a prediction.
+one pass over the data however many iterations it takes. Null and unseen values have no effect, so
+every row gets a prediction.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examlake.functions.exact import add_all
-from examlake.functions.labels import value_for
+from examlake.operators import fitting
 from examlake.sources.scratch import materialize
 
-# The size of a model. Rows with rarer values than these still train it, as if the value were null.
-_MOST_EFFECTS = 1000
 # The ridge penalties, as the number of rows that a value needs to earn half of its effect.
 _LINEAR_PRIOR_ROWS = 20
 _LOGISTIC_PRIOR_ROWS = 8
+_TOLERANCE = 1e-4
+_EVERY_VALUE = 2**31 - 1
+
+# Adds its prediction to rows, under the name given.
+Predictor = Callable[[DataFrame, str], DataFrame]
 
 
 def fit_linear(
     training: DataFrame, features: Sequence[str], target: Column, without_data: float
-) -> Column:
-    """An expression that predicts the target, learned from the rows where it is finite."""
-    cells = _merge_equal_rows(training, features, target)
-    rows, spread = cells.agg(F.sum("weight"), F.stddev_pop("label")).collect()[0]
+) -> Predictor:
+    """A predictor of the target, learned from the rows where it is finite."""
+    cells = materialize(
+        training.where(F.abs(target) < float("inf"))
+        .groupBy(*features)
+        .agg(F.count("*").alias("_weight"), F.avg(target).alias("_label"))
+    )
+    rows, spread = cells.agg(F.sum("_weight"), F.stddev_pop("_label")).first()
     if not rows:
-        return F.lit(without_data)
+        return lambda records, name: records.withColumn(name, F.lit(without_data))
     # MLlib averages the loss over the rows and divides the penalty by the label's spread.
-    penalty = _LINEAR_PRIOR_ROWS * spread / rows
-    estimator = LinearRegression(regParam=penalty, solver="normal", standardization=False)
-    return _sum_of_effects(cells, features, estimator)
+    estimator = LinearRegression(regParam=_LINEAR_PRIOR_ROWS * spread / rows, solver="l-bfgs")
+    return _fit(cells, features, estimator.setPredictionCol("_output"), F.col("_output"))
 
 
-def fit_logistic(training: DataFrame, features: Sequence[str], outcome: Column) -> Column:
-    """An expression for the chance that the outcome is true, fitted in a few Newton steps."""
-    cells = _merge_equal_rows(training, features, outcome.cast("double"))
-    (rows,) = cells.agg(F.sum("weight")).collect()[0]
+def fit_logistic(training: DataFrame, features: Sequence[str], outcome: Column) -> Predictor:
+    """A predictor of the chance that the outcome is true, learned where it is not null."""
+    labelled = training.withColumn("_label", outcome.cast("double")).where("_label IS NOT NULL")
+    cells = materialize(labelled.groupBy(*features, "_label").agg(F.count("*").alias("_weight")))
+    (rows,) = cells.agg(F.sum("_weight")).first()
     if not rows:
-        return F.lit(0.5)
-    penalty = _LOGISTIC_PRIOR_ROWS / rows
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
-    return 1 / (1 + F.exp(-_sum_of_effects(cells, features, estimator)))
-
-
-def _merge_equal_rows(training: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
-    """Per combination of features: its `terms`, their rows as `weight`, and the mean `label`."""
-    terms = F.array(*(F.concat(F.lit(f"{name}="), name) for name in features))
-    return materialize(
-        training.select(*features, label.alias("label"))
-        .where(F.abs("label") < float("inf"))
-        .groupBy(*features)
-        .agg(F.count("*").alias("weight"), F.avg("label").alias("label"))
-        .select(F.array_compact(terms).alias("terms"), "weight", "label")
+        return lambda records, name: records.withColumn(name, F.lit(0.5))
+    estimator = LogisticRegression(
+        family="binomial",
+        regParam=_LOGISTIC_PRIOR_ROWS / rows,
+        probabilityCol="_output",
+        predictionCol="",
+        rawPredictionCol="",
     )
+    return _fit(cells, features, estimator, vector_to_array(F.col("_output"))[1])
 
 
-def _commonest_terms(cells: DataFrame) -> list[str]:
-    rows = cells.select(F.explode("terms").alias("term"), "weight").groupBy("term").sum("weight")
-    return [term for term, _ in rows.orderBy(F.desc("sum(weight)"), "term").take(_MOST_EFFECTS)]
-
-
-def _sum_of_effects(
+def _fit(
     cells: DataFrame,
     features: Sequence[str],
-    estimator: LinearRegression | GeneralizedLinearRegression,
-) -> Column:
-    # MLlib needs at least one term, even if it never occurs.
-    terms = _commonest_terms(cells) or [f"{features[0]}="]
-    encoding = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
-    model = estimator.setWeightCol("weight").fit(encoding.transform(cells))
-
-    effects = {name: {} for name in features}
-    for term, effect in zip(terms, model.coefficients.toArray().tolist()):
-        name, _, value = term.partition("=")
-        effects[name][value] = effect
-    known = (F.zeroifnull(value_for(name, effects[name], "double")) for name in features)
-    return add_all(known) + model.intercept
+    estimator: LinearRegression | LogisticRegression,
+    output: Column,
+) -> Predictor:
+    # MLlib needs at least one term, so every row has the empty one.
+    named = (F.concat(F.lit(f"{name}="), name) for name in features)
+    terms = F.array_compact(F.array(F.lit(""), *named))
+    cells = cells.withColumn("_terms", terms)
+    encoder = CountVectorizer(inputCol="_terms", outputCol="_vector", vocabSize=_EVERY_VALUE)
+    encoding = encoder.fit(cells)
+    model = estimator.setParams(
+        featuresCol="_vector",
+        labelCol="_label",
+        weightCol="_weight",
+        standardization=False,
+        tol=_TOLERANCE,
+        maxIter=fitting.MOST_STEPS,
+    ).fit(encoding.transform(cells))
+    if model.summary.totalIterations >= fitting.MOST_STEPS:
+        raise fitting.NotConverged(f"the regression did not converge in {fitting.MOST_STEPS} steps")
+
+    def predict(records: DataFrame, name: str) -> DataFrame:
+        scored = PipelineModel([encoding, model]).transform(records.withColumn("_terms", terms))
+        return scored.select(*records.columns, output.alias(name))
+
+    return predict

@@ -6,86 +6,111 @@ answer to a hard question then counts for little on a sheet that misses the easy
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.functions.labels import value_for
-from examlake.operators.item_response import ItemCurves, estimate_abilities, fit_curves
+from examlake.operators.fitting import constant_vector, number_values
+from examlake.operators.item_response import (
+    ItemCurves,
+    estimate_abilities,
+    fit_curves,
+    pack_sheets,
+)
+from examlake.operators.skew import lookup
 from examlake.plans.answers.difficulty import SCALE_CENTRE, SCALE_UNIT
 from examlake.plans.answers.marking import mark_sheets, questions
-from examlake.schema import SHEET_LENGTH
 from examlake.sources.dataset import read_source, read_year
+from examlake.sources.lake import Lake
 from examlake.sources.scratch import materialize
-from examlake.sources.summaries import collect_bounded, summary_frame
-
-_MOST_QUESTIONS = 100_000
-
-
-class _FittedTest(NamedTuple):
-    sheets: DataFrame
-    items: pd.Index
-    layout: np.ndarray
-    curves: ItemCurves
-
+from examlake.sources.tables import Table
 
-def _fit(records: DataFrame, booklet_keys: DataFrame) -> _FittedTest:
-    asked = collect_bounded(questions(booklet_keys), _MOST_QUESTIONS, "questions in all booklets")
-    form_of, booklets = pd.factorize(asked["co_prova_mt"], sort=True)
-    item_of, items = pd.factorize(asked["co_item"], sort=True)
-    # The last form stands for the booklets in which every question was annulled.
-    layout = np.full((len(booklets) + 1, SHEET_LENGTH), -1)
-    layout[form_of, asked["pos"]] = item_of
 
-    forms = {booklet: form for form, booklet in enumerate(booklets)}
-    sheets = materialize(
-        mark_sheets(records, booklet_keys, "nu_inscricao").select(
-            "nu_inscricao",
-            "co_prova_mt",
-            F.coalesce(value_for("co_prova_mt", forms, "int"), F.lit(len(forms))).alias("form"),
-            "right_bits",
+def fit_response_curves(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
+    """The curve of every item that was answered, with its difficulty on the exam's scale."""
+    packs = materialize(pack_sheets(_sheets(records, booklet_keys)))
+    used = packs.groupBy("form").agg(F.sum(F.size("sheets")).alias("responses"))
+    asked = materialize(_asked(booklet_keys).join(used, "form"))
+    numbers, size = number_values(asked, "co_item", "item")
+    laid_out = lookup(packs, _layouts(asked, numbers), ["form"], "inner")
+    curves = fit_curves(materialize(laid_out), size)
+    discrimination, level, guessing = (constant_vector(own)[F.col("item")] for own in curves)
+    return (
+        asked.groupBy("co_item")
+        .agg(F.sum("responses").alias("responses"))
+        .join(numbers, "co_item")
+        .select(
+            "co_item",
+            "responses",
+            (SCALE_CENTRE + SCALE_UNIT * level).alias("difficulty"),
+            discrimination.alias("discrimination"),
+            guessing.alias("guessing"),
         )
     )
-    return _FittedTest(sheets, items, layout, fit_curves(sheets, layout))
 
 
-def score_sheets(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
-    """Every sheet's `ability_score` on the exam's scale, with its `standard_error`."""
-    test = _fit(records, booklet_keys)
-    return estimate_abilities(test.sheets, test.layout, test.curves).select(
+def score_sheets(
+    records: DataFrame, booklet_keys: DataFrame, curves: DataFrame | None = None
+) -> DataFrame:
+    """Every sheet's `ability_score` on the exam's scale, with its `standard_error`.
+
+    Given the `curves` of an earlier fit, this is one pass. Items without a curve do not count.
+    """
+    fitted = (fit_response_curves(records, booklet_keys) if curves is None else curves).toPandas()
+    level = (fitted["difficulty"].to_numpy(float) - SCALE_CENTRE) / SCALE_UNIT
+    model = ItemCurves(fitted["discrimination"].to_numpy(), level, fitted["guessing"].to_numpy())
+    numbers = records.sparkSession.createDataFrame(
+        fitted[["co_item"]].reset_index(), "item int, co_item bigint"
+    )
+    layouts = _layouts(_asked(booklet_keys), numbers)
+    sheets = lookup(_sheets(records, booklet_keys, "nu_inscricao"), layouts, ["form"])
+    return estimate_abilities(sheets, model).select(
         "nu_inscricao",
-        "co_prova_mt",
+        F.col("form").alias("co_prova_mt"),
         F.bit_count("right_bits").alias("right_count"),
         (SCALE_CENTRE + SCALE_UNIT * F.col("ability")).alias("ability_score"),
         (SCALE_UNIT * F.col("ability_error")).alias("standard_error"),
     )
 
 
-def fit_response_curves(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
-    """The curve of every item that was answered, with its difficulty on the exam's scale."""
-    test = _fit(records, booklet_keys)
-    responses = np.zeros(len(test.items), dtype=int)
-    for form, sheets in test.sheets.groupBy("form").count().collect():
-        np.add.at(responses, test.layout[form][test.layout[form] >= 0], sheets)
-    difficulty = SCALE_CENTRE + SCALE_UNIT * test.curves.difficulty
-    rows = zip(test.items, responses, difficulty, test.curves.discrimination, test.curves.guessing)
-    return summary_frame(
-        records.sparkSession,
-        (row for row, count in zip(rows, responses) if count),
-        "co_item bigint, responses bigint, "
-        "difficulty double, discrimination double, guessing double",
-    )
+def _sheets(records: DataFrame, booklet_keys: DataFrame, *keep: str) -> DataFrame:
+    marked = mark_sheets(records, booklet_keys, *keep)
+    return marked.select(*keep, F.col("co_prova_mt").alias("form"), "right_bits")
+
+
+def _asked(booklet_keys: DataFrame) -> DataFrame:
+    return questions(booklet_keys).select(F.col("co_prova_mt").alias("form"), "pos", "co_item")
+
 
+def _layouts(asked: DataFrame, numbers: DataFrame) -> DataFrame:
+    """A booklet has one question per position, which bounds each list."""
+    layout = F.collect_list(F.struct("pos", "item")).alias("layout")
+    return asked.join(numbers, "co_item").groupBy("form").agg(layout)
+
+
+def curves_table(lake: Lake) -> Table:
+    """The stored result of `question_response_curves`."""
+    return lake.table(lake.gold, "question_curves")
+
+
+def question_response_curves(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Fit each question's difficulty, discrimination and guessing, and store them in any lake."""
+    booklet_keys = read_source(spark, data_dir, "booklet_keys")
+    curves = fit_response_curves(read_year(spark, data_dir), booklet_keys)
+    return curves_table(lake).publish(curves) if lake else curves
 
-def candidate_ability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-estimate every candidate's mathematics ability from the answer sheet."""
-    return score_sheets(read_year(spark, data_dir), read_source(spark, data_dir, "booklet_keys"))
 
+def candidate_ability_scores(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Re-estimate every candidate's mathematics ability from the answer sheet.
 
-def question_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the difficulty, discrimination and guessing behind the ability scores, for audit."""
+    The curves are fitted only if the lake does not hold them already.
+    """
+    if lake and curves_table(lake).is_stored():
+        curves = curves_table(lake).read_files()
+    else:
+        curves = question_response_curves(spark, data_dir, lake)
     booklet_keys = read_source(spark, data_dir, "booklet_keys")
-    return fit_response_curves(read_year(spark, data_dir), booklet_keys)
+    return score_sheets(read_year(spark, data_dir), booklet_keys, curves)

@@ -1,29 +1,31 @@
 """Placing the questions on one difficulty scale with the Rasch model.
 
 Under that model, sheets of one booklet with the same number right have the same ability. So Spark
-reduces all sheets to counts per booklet, number right and item, and the fit needs nothing more.
+reduces all sheets to one row per booklet and number right, and the fit reads nothing more.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.operators.cleaning import empty_to_null
-from examlake.plans.answers.marking import count_responses
+from examlake.functions.positions import positions_of
+from examlake.operators.cleaning import empty_to_null, with_computed
+from examlake.operators.fitting import constant_vector, minimise, number_values, sum_by_number
+from examlake.operators.skew import lookup
+from examlake.plans.answers.marking import mark_sheets, questions, tally_responses
 from examlake.schema import CURRENT_YEAR, yearly_table
 from examlake.sources.dataset import read_source
-from examlake.sources.summaries import collect_bounded, summary_frame
+from examlake.sources.scratch import materialize
 
 # The exam's reporting scale.
 SCALE_CENTRE, SCALE_UNIT = 500, 100
 
-# A booklet gives fewer than 2,000 counts, however many sheets it has.
-_MOST_COUNTS = 5_000_000
-_MOST_STEPS = 5_000
-_TOLERANCE = 1e-11
+_TOLERANCE = 1e-10
+# A mixed sheet's ability lies within this margin of its items' levels, and is found by bisection.
+_ABILITY_MARGIN = 5
+_BISECTIONS = 55
 
 
 def calibrate_questions(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
@@ -32,47 +34,80 @@ def calibrate_questions(records: DataFrame, booklet_keys: DataFrame) -> DataFram
     Sheets and items that are all right or all wrong have no finite estimate. They are set aside,
     repeatedly, since setting one aside can make another so.
     """
-    set_aside: list[int] = []
+    sheets = materialize(mark_sheets(records, booklet_keys).select("co_prova_mt", "right_bits"))
+    asked = questions(booklet_keys)
     while True:
-        remaining = booklet_keys.where(~F.col("co_item").isin(set_aside))
-        counts = _counts_of_mixed_sheets(records, remaining)
-        items = counts.groupby("co_item")[["responses", "right"]].sum()
-        extreme = items.index[(items["right"] == 0) | (items["right"] == items["responses"])]
-        if extreme.empty:
+        counts = materialize(_counts_of_mixed_sheets(sheets, asked))
+        items = counts.groupBy("co_item").agg(*(F.sum(n).alias(n) for n in ("responses", "right")))
+        is_mixed = F.col("right").between(1, F.col("responses") - 1)
+        if items.where(~is_mixed).isEmpty():
             break
-        set_aside += extreme.tolist()
+        asked = materialize(asked.join(items.where(is_mixed), "co_item", "left_semi"))
 
-    difficulties = SCALE_CENTRE + SCALE_UNIT * _item_levels(counts) if len(counts) else []
-    rows = zip(items.index, items["responses"], difficulties)
-    return summary_frame(
-        records.sparkSession, rows, "co_item bigint, responses bigint, difficulty double"
+    numbers, size = number_values(counts, "co_item", "item")
+    levels = _item_levels(lookup(counts, numbers, ["co_item"]), size)
+    difficulty = SCALE_CENTRE + SCALE_UNIT * constant_vector(levels)[F.col("item")]
+    return items.join(numbers, "co_item").select(
+        "co_item", "responses", difficulty.alias("difficulty")
     )
 
 
-def _counts_of_mixed_sheets(records: DataFrame, booklet_keys: DataFrame) -> pd.DataFrame:
+def _counts_of_mixed_sheets(sheets: DataFrame, asked: DataFrame) -> DataFrame:
+    """Tally the marked sheets as if only the `asked` questions had been on them."""
+    masks = asked.groupBy("co_prova_mt").agg(positions_of(F.col("pos")).alias("asked"))
+    right = F.col("right_bits").bitwiseAND(F.col("asked"))
+    masked = lookup(sheets, masks, ["co_prova_mt"], "inner").select(
+        "co_prova_mt",
+        right.alias("right_bits"),
+        F.bit_count(right).alias("right_count"),
+        F.bit_count("asked").alias("question_count"),
+    )
     is_mixed = F.col("right_count").between(1, F.col("question_count") - 1)
-    counts = count_responses(records, booklet_keys).where(is_mixed)
-    return collect_bounded(counts, _MOST_COUNTS, "counts per booklet, number right and item")
-
-
-def _item_levels(counts: pd.DataFrame) -> np.ndarray:
-    """The items' levels in the order of their numbers, by alternating Newton steps."""
-    group = counts.groupby(["co_prova_mt", "right_count"]).ngroup().to_numpy()
-    item = counts.groupby("co_item").ngroup().to_numpy()
-    responses, right = counts["responses"].to_numpy(), counts["right"].to_numpy()
-    abilities, levels = np.zeros(group.max() + 1), np.zeros(item.max() + 1)
-
-    def surplus(owner: np.ndarray) -> np.ndarray:
-        chance = 1 / (1 + np.exp(np.clip(levels[item] - abilities[group], -30, 30)))
-        unexpected = np.bincount(owner, right - responses * chance)
-        return np.clip(unexpected / np.bincount(owner, responses * chance * (1 - chance)), -1, 1)
-
-    for _ in range(_MOST_STEPS):
-        abilities += (ability_step := surplus(group))
-        levels -= (level_step := surplus(item))
-        if max(np.abs(ability_step).max(), np.abs(level_step).max()) < _TOLERANCE:
-            break
-    return levels - levels.mean()
+    return tally_responses(masked.where(is_mixed), asked)
+
+
+def _item_levels(counts: DataFrame, size: int) -> np.ndarray:
+    """The levels at which every item is expected to be right as often as it was. They average 0."""
+    # A booklet has one item per position, which bounds each list.
+    groups = materialize(
+        counts.groupBy("co_prova_mt", "right_count", "responses").agg(
+            F.collect_list("item").alias("items")
+        )
+    )
+    observed = sum_by_number(counts, "item", "right", size)
+
+    def surplus(levels: np.ndarray) -> np.ndarray:
+        vector = constant_vector(levels)
+        expected = (
+            with_computed(groups, "levels", F.transform("items", lambda item: vector[item]))
+            .transform(with_computed, "ability", _ability())
+            .withColumn("item", F.explode("items"))
+        )
+        chance = _chance(F.col("ability"), vector[F.col("item")])
+        return observed - sum_by_number(expected, "item", F.col("responses") * chance, size)
+
+    responses = sum_by_number(counts, "item", "responses", size)
+    spread = observed * (1 - observed / responses)
+    levels = minimise(surplus, spread, _TOLERANCE, "the item difficulties")
+    return levels - levels.sum() / max(size, 1)
+
+
+def _chance(ability: Column, level: Column) -> Column:
+    return 1 / (1 + F.exp(level - ability))
+
+
+def _ability() -> Column:
+    """The ability at which items of these `levels` are expected to give `right_count`."""
+
+    def halve(bounds: Column, step: Column) -> Column:
+        middle = (bounds[0] + bounds[1]) / 2
+        right = F.aggregate("levels", F.lit(0.0), lambda n, level: n + _chance(middle, level))
+        is_higher = right < F.col("right_count")
+        return F.when(is_higher, F.array(middle, bounds[1])).otherwise(F.array(bounds[0], middle))
+
+    easiest, hardest = F.array_min("levels"), F.array_max("levels")
+    widest = F.array(easiest - _ABILITY_MARGIN, hardest + _ABILITY_MARGIN)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), widest, halve)[0]
 
 
 def question_difficulty_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

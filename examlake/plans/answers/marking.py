@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.exact import wide
-from examlake.functions.positions import count_per_position, matching_positions, positions_of
+from examlake.functions.positions import (
+    count_per_position,
+    matching_positions,
+    positions_holding,
+    positions_of,
+)
 from examlake.operators.cleaning import with_computed
 from examlake.operators.skew import lookup
 from examlake.schema import SHEET_LENGTH
@@ -81,7 +86,7 @@ def mark_sheets(records: DataFrame, booklet_keys: DataFrame, *keep: str) -> Data
 
 def count_marks(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
     """For every sheet, its right, wrong and unmarked questions. Annulled ones count nowhere."""
-    gaps = matching_positions(F.col("tx_respostas_mt"), F.lit(NO_MARK * SHEET_LENGTH), SHEET_LENGTH)
+    gaps = positions_holding(F.col("tx_respostas_mt"), NO_MARK)
     not_right = F.col("question_bits").bitwiseXOR(F.col("right_bits"))
     return (
         mark_sheets(records, booklet_keys, "nu_inscricao")
@@ -97,16 +102,20 @@ def count_responses(records: DataFrame, booklet_keys: DataFrame, *by: str) -> Da
     They are counted apart by the sheet's `right_count` and any columns `by`. A booklet gives about
     2,000 such counts, however many sheets it has, and most item analysis needs nothing more.
     """
+    return tally_responses(mark_sheets(records, booklet_keys, *by), questions(booklet_keys), *by)
+
+
+def tally_responses(marked: DataFrame, asked: DataFrame, *by: str) -> DataFrame:
+    """Like `count_responses`, for sheets that are marked already and some of their `questions`."""
     groups = [*by, "co_prova_mt", "question_count", "right_count"]
     return (
-        mark_sheets(records, booklet_keys, *by)
-        .groupBy(*groups)
+        marked.groupBy(*groups)
         .agg(
             F.count("*").alias("responses"),
             count_per_position("right_bits", SHEET_LENGTH).alias("rights"),
         )
         .select(*groups, "responses", F.posexplode("rights").alias("pos", "right"))
-        .join(questions(booklet_keys).drop("tx_gabarito"), ["co_prova_mt", "pos"])
+        .join(asked.drop("tx_gabarito"), ["co_prova_mt", "pos"])
     )
 
 

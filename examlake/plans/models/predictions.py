@@ -25,32 +25,26 @@ def predict_mathematics(training: DataFrame, records: DataFrame) -> DataFrame:
     score = parse_score("nu_nota_mt")
     # A score off the scale teaches as the nearest end of it, or one typing error would teach most.
     on_scale = F.when(score < 0, 0).when(score > MAX_SCORE, MAX_SCORE).otherwise(score)
-    predicted = fit_linear(training, REGISTRATION_FEATURES, on_scale, without_data=MAX_SCORE / 2)
-    return records.select(
-        "nu_inscricao",
-        *REGISTRATION_FEATURES,
-        score.alias("nu_nota_mt"),
-        predicted.alias("predicted_score"),
-    )
+    predict = fit_linear(training, REGISTRATION_FEATURES, on_scale, without_data=MAX_SCORE / 2)
+    known = records.select("nu_inscricao", *REGISTRATION_FEATURES, score.alias("nu_nota_mt"))
+    return predict(known, "predicted_score")
 
 
 def predict_absence(training: DataFrame, records: DataFrame) -> DataFrame:
     """For every record, whether it lacks an essay score, and the risk of that seen beforehand."""
     absent = F.col("nu_nota_redacao").isNull()
-    risk = fit_logistic(training, REGISTRATION_FEATURES, absent)
-    return records.select(
-        "nu_inscricao", *REGISTRATION_FEATURES, absent.alias("absent"), risk.alias("risk")
-    )
+    predict = fit_logistic(training, REGISTRATION_FEATURES, absent)
+    known = records.select("nu_inscricao", *REGISTRATION_FEATURES, absent.alias("absent"))
+    return predict(known, "risk")
 
 
 def predict_private_school(training: DataFrame, records: DataFrame) -> DataFrame:
     """For every record, the chance of a private school, learned from those who answered."""
     school_type = F.col("tp_escola")
     answered = training.where(school_type.isin(PUBLIC_SCHOOL, PRIVATE_SCHOOL))
-    chance = fit_logistic(answered, HOUSEHOLD_FEATURES, school_type == PRIVATE_SCHOOL)
-    return records.select(
-        "nu_inscricao", school_type, *HOUSEHOLD_FEATURES, chance.alias("private_chance")
-    )
+    predict = fit_logistic(answered, HOUSEHOLD_FEATURES, school_type == PRIVATE_SCHOOL)
+    known = records.select("nu_inscricao", school_type, *HOUSEHOLD_FEATURES)
+    return predict(known, "private_chance")
 
 
 def _last_and_this_year(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.functions.labels import value_for
 from examlake.functions.logic import how_many
 from examlake.operators.skew import lookup
 from examlake.plans.layers.gold import gold_rows
 from examlake.sources.dataset import read_source, read_year
-from examlake.sources.summaries import collect_at_most
 
 DICTIONARY_FIELDS = (
     "tp_sexo",
@@ -23,7 +21,6 @@ DICTIONARY_FIELDS = (
     "q006",
     "q025",
 )
-MOST_INLINE_LABELS = 300
 
 
 def label_fields(rows: DataFrame, code_labels: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -35,23 +32,17 @@ def label_fields(rows: DataFrame, code_labels: DataFrame, fields: Sequence[str])
     unlabelled = how_many(F.col(field).isNotNull() & labels[field].isNull() for field in fields)
     replaced = {field: F.coalesce(label, field) for field, label in labels.items()}
     return (
-        _attach_labels(rows, code_labels.where(F.col("field_name").isin(*fields)), fields)
+        _attach_labels(rows, code_labels, fields)
         .withColumns({**replaced, "unlabelled": unlabelled})
         .select(*rows.columns, "unlabelled")
     )
 
 
 def _attach_labels(rows: DataFrame, code_labels: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add `_label_<field>`: from constants while the dictionary is small, else by joins."""
-    entries = collect_at_most(code_labels, MOST_INLINE_LABELS)
+    """Add `_label_<field>` for each field."""
     for field in fields:
-        if entries is None:
-            own = code_labels.where(F.col("field_name") == field).select("code", "code_label")
-            rows = lookup(rows, own.toDF(field, f"_label_{field}"), [field])
-        else:
-            own = entries[entries["field_name"] == field]
-            labels = dict(zip(own["code"], own["code_label"]))
-            rows = rows.withColumn(f"_label_{field}", value_for(field, labels))
+        own = code_labels.where(F.col("field_name") == field).select("code", "code_label")
+        rows = lookup(rows, own.toDF(field, f"_label_{field}"), [field])
     return rows
 
 

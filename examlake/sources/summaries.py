@@ -1,30 +1,15 @@
-"""Moving small summaries, never records, between Spark and Python."""
+"""Handing small computed results to Spark."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def collect_at_most(summary: DataFrame, limit: int) -> pd.DataFrame | None:
-    """All rows of a summary if there are at most `limit`, else None."""
-    table = summary.limit(limit + 1).toArrow()
-    return table.to_pandas() if table.num_rows <= limit else None
-
-
-def collect_bounded(summary: DataFrame, limit: int, what: str) -> pd.DataFrame:
-    """All rows of a summary whose size follows from a model's size and not from the data's."""
-    table = collect_at_most(summary, limit)
-    if table is None:
-        raise ValueError(f"more than {limit} {what}")
-    return table
-
-
 def summary_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few computed rows. Going through Arrow spares it any Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from examlake.operators import skew
 from examlake.operators.cleaning import empty_to_null
 from examlake.plans.layers.silver import YearlyFiles
-from examlake.plans.quality import dictionary
 from examlake.schema import CORE_COLUMNS, SCORE_COLUMNS, TABLE_SCHEMAS
 from examlake.session import session_defaults
 from examlake.sources.dataset import source_path
@@ -75,6 +74,15 @@ def correction(number: int, kind: str, day: float, fields: Mapping, delay: float
     }
 
 
+def delivered(files: Mapping[str, bytes]) -> list[dict]:
+    """The rows of `delivery_lines` for files with these contents."""
+    return [
+        {"file_name": name, "line_no": number, "raw_line": line}
+        for name, content in files.items()
+        for number, line in enumerate(content.splitlines(), 1)
+    ]
+
+
 def write_yearly_files(lake: Lake) -> None:
     """Put a small file for each year into the lake's bronze folder."""
     Path(lake.bronze).mkdir(parents=True, exist_ok=True)
@@ -87,7 +95,6 @@ def thresholds_lowered(spark: SparkSession) -> Iterator[None]:
     """Lower the size thresholds, so that small inputs take the paths meant for large ones."""
     with (
         patch.multiple(skew, BROADCAST_BYTES=0, HOT_KEY_ROWS=5, PAIRS_PER_TILE=20),
-        patch.object(dictionary, "MOST_INLINE_LABELS", 0),
         session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
     ):
         yield
@@ -141,6 +148,12 @@ def view_rows(view: str, data_dir: str) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=names)
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task makes."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a frame and return the text of its final physical plan."""
     rows.collect()

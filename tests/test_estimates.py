@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from examlake.operators import raking
 from examlake.operators.sampling import stratified_sample
 from examlake.plans.estimates.inference import (
     RAKING_MARGINS,
@@ -100,17 +99,15 @@ def test_intervals_span_about_two_standard_errors_each_way(spark, data_dir):
     assert_rows(again, [[row[name] for name in bounds] for row in intervals.values()], tolerance=0)
 
 
-@pytest.mark.parametrize("local_cells, sweeps", [(1000, 20), (0, 2)], ids=["few cells", "many"])
-def test_raking_cells_equals_raking_records(spark, awkward_dir, monkeypatch, local_cells, sweeps):
-    monkeypatch.setattr(raking, "MOST_LOCAL_CELLS", local_cells)
+def test_raking_cells_equals_raking_records(spark, awkward_dir):
     margins = list(RAKING_MARGINS)
     everyone = view_rows("records_2022", awkward_dir)[margins].fillna("none")
     weighted = view_rows("complete WHERE file_year = 2022", awkward_dir)[margins].fillna("none")
     weighted["weight"] = 1.0
-    for margin in margins * sweeps:
+    for margin in margins * 20:
         wanted = weighted[margin].map(everyone[margin].value_counts())
         weighted["weight"] *= wanted / weighted.groupby(margin)["weight"].transform("sum")
     assert_rows(
-        weigh_for_absence(read_year(spark, awkward_dir), sweeps).fillna("none"),
+        weigh_for_absence(read_year(spark, awkward_dir)).fillna("none"),
         [(*cell, len(own), own.mean()) for cell, own in weighted.groupby(margins)["weight"]],
     )

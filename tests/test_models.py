@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from examlake.operators import group_effects, regression
+from examlake.operators import fitting, regression
+from examlake.operators.group_effects import group_effects
 from examlake.operators.skew import repeat_rows
 from examlake.plans.models.predictions import (
     HOUSEHOLD_FEATURES,
@@ -26,7 +27,6 @@ from examlake.plans.models.score_structure import (
     score_profile_clusters,
 )
 from examlake.schema import SCORE_COLUMNS, SUBJECTS
-from examlake.sources.summaries import summary_frame
 from tests.support import assert_rows, record, records_of, view_rows
 
 COMPLETE = "complete WHERE file_year = 2022"
@@ -94,19 +94,31 @@ def test_an_absurd_score_does_not_spoil_the_model(spark):
     assert_rows(predicted.select("predicted_score"), [(505.0,)])
 
 
-def test_a_full_model_keeps_the_values_with_most_rows(spark, monkeypatch):
-    monkeypatch.setattr(regression, "_MOST_EFFECTS", 1)
-    rows = [("common", 10.0)] * 5000 + [(f"rare {at % 9}", 0.0) for at in range(5000)]
-    frame = summary_frame(spark, rows, "kind string, value double")
-    predicted = regression.fit_linear(frame, ["kind"], F.col("value"), 0.0)
-    assert frame.where(F.abs(predicted - F.col("value")) > 0.1).isEmpty()
+def test_each_of_thousands_of_values_gets_its_effect(spark):
+    kind = F.col("id") % 6000
+    frame = spark.range(6000 * 180).select(kind.cast("string").alias("kind"), (kind % 2 * 400.0))
+    predict = regression.fit_linear(frame.toDF("kind", "value"), ["kind"], F.col("value"), 0.0)
+    predicted = predict(frame.toDF("kind", "value").distinct(), "predicted")
+    # With 180 rows, a value earns nine tenths of its distance from the mean of 200.
+    shrunk = 200 + 0.9 * (F.col("value") - 200)
+    assert predicted.where(F.abs(F.col("predicted") - shrunk) < 0.5).count() == 6000
 
 
-@pytest.mark.parametrize("direct_levels", [300, 0], ids=["directly", "by backfitting"])
-def test_school_effects_solve_the_penalised_least_squares(
-    spark, awkward_dir, monkeypatch, direct_levels
-):
-    monkeypatch.setattr(group_effects, "MOST_DIRECT_LEVELS", direct_levels)
+def test_a_fit_that_does_not_converge_says_so(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(fitting, "MOST_STEPS", 1)
+    for job in (absence_risk_model, school_adjusted_means, score_profile_clusters):
+        with pytest.raises(fitting.NotConverged):
+            job(spark, awkward_dir)
+
+
+def test_group_effects_with_a_thousand_levels(spark):
+    level, group = F.col("id") % 1000, F.floor(F.col("id") / 1000) % 2
+    rows = spark.range(4000).select(level, group, level + 10.0 * group).toDF("a", "group", "value")
+    effects = group_effects(rows, "group", ["a"], "value", 2000).select("group", "adjusted_mean")
+    assert_rows(effects, [(0, 504.5 - 2.5), (1, 504.5 + 2.5)])
+
+
+def test_school_effects_solve_the_penalised_least_squares(spark, awkward_dir):
     pupils = view_rows(f"{COMPLETE} AND co_escola IS NOT NULL", awkward_dir)
     schools = pd.get_dummies(pupils["co_escola"], dtype=float)
     background = pd.get_dummies(pupils[["q006", "q002"]], dummy_na=True, dtype=float)
