@@ -15,6 +15,28 @@ def count_by(rows: DataFrame, keys: Sequence[str | Column], name: str = "count")
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def pool_rare_cells(
+    rows: DataFrame,
+    keys: Sequence[str],
+    hidden_at_level: Mapping[str, Sequence[str]],
+    smallest: int,
+    level: str,
+) -> DataFrame:
+    """The `total` rows by the keys, with cells under `smallest` pooled into coarser ones.
+
+    Cells start at the first level. Each further level takes those that are still too small, and
+    hides more of their keys. Only the first step touches the rows; the others regroup its counts.
+    """
+    finest, *coarser = hidden_at_level
+    cells = count_by(rows, [F.lit(finest).alias(level), *keys], "total")
+    large_enough = F.col("total") >= smallest
+    for name in coarser:
+        pooled = {key: F.when(large_enough, F.col(key)) for key in hidden_at_level[name]}
+        pooled[level] = F.when(large_enough, F.col(level)).otherwise(name)
+        cells = cells.withColumns(pooled).groupBy(level, *keys).agg(F.sum("total").alias("total"))
+    return cells
+
+
 def mean_by(rows: DataFrame, keys: Sequence[str], means: Mapping[str, str]) -> DataFrame:
     """Means to two places for each combination of the keys; `means` maps columns to result names.
 

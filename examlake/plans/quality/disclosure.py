@@ -7,23 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.functions.logic import first_that_holds
-from examlake.operators.aggregates import count_by
-from examlake.operators.skew import lookup
+from examlake.operators.aggregates import count_by, pool_rare_cells
+from examlake.operators.skew import repeat_rows
 from examlake.plans.marts.counts import SMALLEST_PUBLISHED_CELL
-from examlake.plans.records import with_numeric_scores, with_report_state
-from examlake.schema import SCORE_COLUMNS
+from examlake.plans.records import overall_score, with_numeric_scores, with_report_state
+from examlake.schema import MAX_SCORE, SCORE_COLUMNS, SUBJECTS
 from examlake.sources.dataset import read_all_years, read_year
-from examlake.sources.scratch import materialize
 
 # What a neighbour or classmate would know about a candidate.
 KNOWN_TRAITS = ("co_municipio_prova", "co_escola", "tp_faixa_etaria", "tp_sexo", "tp_cor_raca")
 
-# The traits that a released record shows at each level of detail, from the finest.
-SHOWN_AT_LEVEL = {
-    "school": ("sg_uf_prova", *KNOWN_TRAITS),
-    "city": ("sg_uf_prova", "co_municipio_prova", "tp_faixa_etaria", "tp_sexo"),
-    "state": ("sg_uf_prova", "tp_sexo"),
+BAND_POINTS = 100
+
+_RELEASED_TRAITS = ("sg_uf_prova", *(trait for trait in KNOWN_TRAITS if trait != "co_escola"))
+_SUBJECT_BANDS = tuple(f"band_{subject}" for subject in SUBJECTS)
+# What a released record stops showing at each level of detail, from the finest.
+_HIDDEN_AT_LEVEL = {
+    "city": (),
+    "subjects": ("co_municipio_prova", "tp_faixa_etaria", "tp_cor_raca"),
+    "state": _SUBJECT_BANDS,
+    "nation": ("sg_uf_prova", "tp_sexo"),
+    "none": ("band_overall",),
 }
 
 
@@ -50,32 +54,26 @@ def measure_exposure(
     )
 
 
-def hide_rare_traits(records: DataFrame, safe_size: int = SMALLEST_PUBLISHED_CELL) -> DataFrame:
-    """Every record's scores, with only such traits as `safe_size` released records have in common.
+def anonymise(records: DataFrame, safe_size: int = SMALLEST_PUBLISHED_CELL) -> DataFrame:
+    """A row for every record, which is one of at least `safe_size` that are equal in all columns.
 
-    A record whose group is too small drops to the next `detail_level`, where it is grouped with
-    the others that dropped. Those left at the end, at level "nation", show no trait. The scores
-    stay exact, so this does not protect against someone who already knows a candidate's scores.
+    Scores identify people as surely as traits do. They are therefore shown as the lower ends of
+    bands, and hidden like traits where they are rare. A record whose group is too small drops to
+    the next `detail_level`; those left at the end show nothing. The rows are made anew from the
+    groups' counts and sorted, so their order says nothing about the source's.
     """
-    traits = SHOWN_AT_LEVEL["school"]
-    released = records.select(*traits, *SCORE_COLUMNS)
-    rare = records.withColumn("size", F.lit(1))
-    for level, shown in SHOWN_AT_LEVEL.items():
-        groups = rare.groupBy(*shown).agg(F.sum("size").alias("size"))
-        rare = materialize(groups.where(F.col("size") < safe_size))
-        released = lookup(released, rare.withColumnRenamed("size", f"rare_in_{level}"), shown)
-
-    is_safe = {level: F.col(f"rare_in_{level}").isNull() for level in SHOWN_AT_LEVEL}
+    scores = dict(zip(_SUBJECT_BANDS, map(F.col, SCORE_COLUMNS)), band_overall=overall_score())
+    banded = with_numeric_scores(records).select(
+        *_RELEASED_TRAITS, *(_band(score).alias(name) for name, score in scores.items())
+    )
+    groups = pool_rare_cells(banded, banded.columns, _HIDDEN_AT_LEVEL, safe_size, "detail_level")
+    return repeat_rows(groups, "total").sortWithinPartitions("detail_level", *banded.columns)
 
-    def if_shown(trait: str) -> Column:
-        levels = [level for level, shown in SHOWN_AT_LEVEL.items() if trait in shown]
-        return F.when(F.col("detail_level").isin(levels), F.col(trait)).alias(trait)
 
-    return (
-        with_numeric_scores(released)
-        .withColumn("detail_level", first_that_holds(is_safe, "nation"))
-        .select("detail_level", *map(if_shown, traits), *SCORE_COLUMNS)
-    )
+def _band(score: Column) -> Column:
+    highest = MAX_SCORE - BAND_POINTS
+    on_scale = F.when(score < 0, 0).when(score > highest, highest).otherwise(score)
+    return (F.floor(on_scale / BAND_POINTS) * BAND_POINTS).cast("int")
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +82,5 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def public_microdata_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare all records for release, hiding the traits that fewer than ten of them share."""
-    return hide_rare_traits(read_year(spark, data_dir))
+    """Prepare all records for release, showing only what at least ten of them have in common."""
+    return anonymise(read_year(spark, data_dir))
