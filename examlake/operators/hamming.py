@@ -2,9 +2,12 @@
 
 If two texts differ in at most d positions and are cut into d + 1 blocks, some block is the same in
 both. So only texts that share a block, a bucket, need comparing. The same holds for the rest of
-the texts within a bucket, so a crowded bucket is split again. A bucket of a few texts is then
-joined to itself; a larger one is compared in tiles of bounded size, from which only matches come
-out. No pair is ever missed.
+the texts within a bucket, so a crowded bucket is split again for as long as that shrinks it. A
+bucket of a few texts is then joined to itself; a larger one is compared in tiles of bounded size,
+from which only matches come out. No pair is ever missed.
+
+A row in a bucket carries only its id and the `rest` of its text. A pair belongs to the first block
+that it shares, so the `earlier` blocks, as sets of positions in the rest, must each differ.
 """
 
 from __future__ import annotations
@@ -18,8 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.exact import quotient
-from examlake.functions.logic import all_of
-from examlake.functions.positions import matching_positions
+from examlake.functions.positions import first_positions, matching_positions
 from examlake.operators.aggregates import count_by
 from examlake.operators.cleaning import union_all, with_computed
 from examlake.operators.skew import lookup, parallelism
@@ -27,7 +29,10 @@ from examlake.sources.scratch import materialize
 
 SMALL_BUCKET = 32
 CROWDED_BUCKET = 1000
-_MOST_SPLITS = 3
+
+# A split makes several buckets, so it saves comparisons only if it halves their size. Splitting
+# ends after this many in a row that did not: such texts are so alike that many of them match.
+_FRUITLESS_SPLITS = 2
 _INTERLEAVED_PIECES = 16
 _GOLDEN_RATIO = 0.6180339887
 
@@ -40,36 +45,39 @@ def near_pairs(
     max_distance: int,
     spanning: bool = False,
 ) -> DataFrame:
-    """Pairs of rows with equal keys whose texts differ in 1 to `max_distance` positions.
+    """Pairs of rows with equal keys whose texts differ in at most `max_distance` positions.
 
-    All texts have `length` characters, and no two rows may have the same keys and text. Returns
-    each pair once: the rows as structs `a` and `b`, and `distance`. The rows are read twice.
+    Every row has a unique bigint `id`, and all texts have `length` characters. Returns each pair
+    once: the smaller id `a`, the larger `b`, and `distance`. The rows are read twice.
 
     With `spanning`, a pair may be left out if a chain of returned pairs connects its rows. A dense
     cluster then does not yield the square of its size.
     """
     unsettled = rows.select(
-        F.struct("*").alias("row"),
-        F.xxhash64(*keys).alias("bucket"),
+        "id",
+        F.xxhash64(F.to_json(F.struct(*keys))).alias("bucket"),
         _interleaved(text, length).alias("rest"),
+        F.array().cast("array<bigint>").alias("earlier"),
+        F.lit(None).cast("bigint").alias("size"),
+        F.lit(0).alias("fruitless"),
     )
-    found, size = [], F.col("size")
-    for splits in range(1, _MOST_SPLITS + 1):
-        placed = _split_buckets(unsettled, max_distance + 1)
+    size = F.col("size")
+    fruitless = F.when(2 * size > F.col("before"), F.col("fruitless") + 1).otherwise(0)
+    is_small = size <= SMALL_BUCKET
+    is_settled = is_small | (size <= CROWDED_BUCKET) | (F.col("fruitless") >= _FRUITLESS_SPLITS)
+    found, any_unsettled = [], True
+    while any_unsettled:
+        placed = _split_buckets(unsettled, max_distance + 1).withColumnRenamed("size", "before")
         sizes = materialize(count_by(placed, ["bucket"], "size").where(size > 1))
-        (largest,) = sizes.agg(F.zeroifnull(F.max(size))).collect()[0]
-        sharing = materialize(lookup(placed, sizes, ["bucket"], "inner"))
-
-        settled_up_to = largest if splits == _MOST_SPLITS else CROWDED_BUCKET
-        small = sharing.where(size <= SMALL_BUCKET)
-        found.append(_compare_by_join(small, keys, text, length, max_distance))
-        if largest > SMALL_BUCKET:
-            larger = sharing.where(size.between(SMALL_BUCKET + 1, settled_up_to))
-            found.append(_compare_in_tiles(larger, keys, text, length, max_distance, spanning))
-        if largest <= settled_up_to:
-            break
-        unsettled = sharing.where(size > settled_up_to)
-    return union_all(found).distinct()
+        sharing = lookup(placed, sizes, ["bucket"], "inner").withColumn("fruitless", fruitless)
+        sharing = materialize(sharing.drop("before"))
+        any_large, any_unsettled = sharing.agg(F.bool_or(~is_small), F.bool_or(~is_settled)).first()
+        found.append(_compare_by_join(sharing.where(is_small), length, max_distance))
+        if any_large:
+            larger = sharing.where(is_settled & ~is_small)
+            found.append(_compare_in_tiles(larger, length, max_distance, spanning))
+        unsettled = sharing.where(~is_settled)
+    return union_all(found)
 
 
 def _interleaved(text: str, length: int) -> Column:
@@ -83,44 +91,57 @@ def _interleaved(text: str, length: int) -> Column:
 
 
 def _split_buckets(rows: DataFrame, blocks: int) -> DataFrame:
-    """Put each row in a new bucket for every block of its `rest`, and cut that block out."""
-    block, rest = F.col("block"), F.col("rest")
-    start, end = (quotient(F.length(rest) * at, blocks).cast("int") for at in (block, block + 1))
-    return rows.withColumn("block", F.explode(F.lit(list(range(blocks))))).select(
-        "row",
-        F.xxhash64("bucket", block, F.substr(rest, start + 1, end - start)).alias("bucket"),
-        F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
+    """Put each row in a new bucket for every block of its `rest`, and cut that block out.
+
+    A bucket in which an earlier block has no position left to differ in can hold no pair.
+    """
+    block, rest, edges = F.col("block"), F.col("rest"), F.col("edges")
+    start, end = edges[block], edges[block + 1]
+
+    def without_block(positions: Column) -> Column:
+        beyond = F.call_function("shiftleft", F.call_function("shiftright", positions, end), start)
+        return positions.bitwiseAND(first_positions(start)) + beyond
+
+    each = (first_positions(edges[at + 1]) - first_positions(edges[at]) for at in range(blocks))
+    skipped = F.slice(F.array(*each), 1, block)
+    cut = {
+        "bucket": F.xxhash64("bucket", block, F.substr(rest, start + 1, end - start)),
+        "rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
+        "earlier": F.concat(F.transform("earlier", without_block), skipped),
+    }
+    evenly = (quotient(F.length(rest) * at, blocks).cast("int") for at in range(blocks + 1))
+    return (
+        rows.withColumn("edges", F.array(*evenly))
+        .withColumn("block", F.explode(F.lit(list(range(blocks)))))
+        .where(F.forall("earlier", lambda positions: without_block(positions) != 0))
+        .withColumns(cut)
+        .drop("edges", "block")
     )
 
 
-def _compare_by_join(
-    buckets: DataFrame, keys: Sequence[str], text: str, length: int, max_distance: int
-) -> DataFrame:
-    left, right = (buckets.select("bucket", F.col("row").alias(side)) for side in "ab")
-    a, b = F.col("a"), F.col("b")
-    distance = length - F.bit_count(matching_positions(a[text], b[text], length))
+def _compare_by_join(buckets: DataFrame, length: int, max_distance: int) -> DataFrame:
+    left = buckets.select("bucket", F.col("id").alias("a"), "rest", "earlier")
+    right = buckets.select("bucket", F.col("id").alias("b"), F.col("rest").alias("other"))
+    agreeing = matching_positions(F.col("rest"), F.col("other"), length)
+    differing = F.col("differing")
     return (
         left.join(right.hint("merge"), "bucket")
-        .where((a[text] < b[text]) & all_of(a[key].eqNullSafe(b[key]) for key in keys))
-        .select(a, b)
-        .transform(with_computed, "distance", distance)
+        .where(F.col("a") < F.col("b"))
+        .transform(with_computed, "differing", first_positions(F.lit(length)) - agreeing)
+        .where(F.forall("earlier", lambda positions: positions.bitwiseAND(differing) != 0))
+        .select("a", "b", F.bit_count(differing).alias("distance"))
         .where(F.col("distance") <= max_distance)
     )
 
 
 def _compare_in_tiles(
-    buckets: DataFrame,
-    keys: Sequence[str],
-    text: str,
-    length: int,
-    max_distance: int,
-    spanning: bool,
+    buckets: DataFrame, length: int, max_distance: int, spanning: bool
 ) -> DataFrame:
     """Deal each bucket into parts of about `CROWDED_BUCKET` rows, and compare them two by two."""
 
     # Tasks get nested functions by value, so executors need not have the library installed.
     def spanning_forest(is_near: np.ndarray) -> np.ndarray:
-        kept, unreached = np.zeros_like(is_near), np.ones(len(is_near), dtype=bool)
+        kept, unreached = np.zeros_like(is_near), is_near.any(axis=1)
         while unreached.any():
             reached = [unreached.argmax()]
             unreached[reached] = False
@@ -132,27 +153,36 @@ def _compare_in_tiles(
         return kept
 
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("text")
-        points = np.array(tile["text"].to_pylist(), f"U{length}").view(np.uint32)
-        distances = np.zeros((len(tile), len(tile)), dtype=np.uint8)
-        for position in points.reshape(-1, length).T.copy():
-            if position.min() < position.max():
-                distances += position[:, None] != position
-        part, other = tile["part"].to_numpy(), tile["other"].to_numpy()
-        is_near = (distances <= max_distance) & (part[:, None] == other)
-        a, b = np.nonzero(np.triu(spanning_forest(is_near) if spanning else is_near, 1))
-        distance = distances[a, b].astype(np.int32)
-        return pa.table({"a": tile["row"].take(a), "b": tile["row"].take(b), "distance": distance})
+        ids, part, other = (tile[name].to_numpy() for name in ("id", "part", "other"))
+        rests = np.array(tile["rest"].to_pylist(), f"U{length}")
+        by_position = rests.view(np.uint32).reshape(-1, length).T
+        rows, columns = np.flatnonzero(part <= other), np.flatnonzero(part >= other)
+        earlier = {positions: False for positions in tile["earlier"][0].as_py()}
+        distances = np.zeros((len(rows), len(columns)), np.uint8)
+        for at in np.flatnonzero(np.ptp(by_position, axis=1)).tolist():
+            differs = by_position[at, rows, None] != by_position[at, columns]
+            distances += differs
+            earlier |= {block: seen | differs for block, seen in earlier.items() if block >> at & 1}
+        is_near = distances <= max_distance
+        for seen in earlier.values():
+            is_near &= seen
+
+        links = np.zeros((len(tile), len(tile)), bool)
+        near_rows, near_columns = np.nonzero(is_near)
+        a, b = rows[near_rows], columns[near_columns]
+        links[a, b] = links[b, a] = True
+        a, b = np.nonzero(spanning_forest(links) if spanning else links)
+        a, b = a[ids[a] < ids[b]], b[ids[a] < ids[b]]
+        distance = sum(marks[a] != marks[b] for marks in by_position).astype(np.int32)
+        return pa.table({"a": ids[a], "b": ids[b], "distance": distance})
 
     parts = F.ceil(F.col("size") / CROWDED_BUCKET)
-    same_keys = (F.col("row")[key].alias(key) for key in keys)
-    tile = F.struct("bucket", *same_keys, F.least("part", "other"), F.greatest("part", "other"))
-    row_type = buckets.schema["row"].dataType.simpleString()
+    tile = F.struct("bucket", F.least("part", "other"), F.greatest("part", "other"))
     return (
-        buckets.withColumn("part", F.pmod(F.xxhash64("row"), parts))
+        buckets.withColumn("part", F.pmod(F.xxhash64("id"), parts))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select(tile.alias("tile"), "part", "other", "row", F.col("row")[text].alias("text"))
+        .select(tile.alias("tile"), "part", "other", "id", "rest", "earlier")
         .repartition(parallelism(buckets), "tile")
         .groupBy("tile")
-        .applyInArrow(compare, f"a {row_type}, b {row_type}, distance int")
+        .applyInArrow(compare, "a bigint, b bigint, distance int")
     )

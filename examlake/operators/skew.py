@@ -24,6 +24,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MOST_HOT_KEYS = 2_000
 _COPIES_PER_CHUNK = 100_000
 _TILES_PER_TASK = 4
+_BITMAP_WORDS = 1 << 22
 
 
 def parallelism(rows: DataFrame) -> int:
@@ -85,7 +86,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str = "left"
 ) -> DataFrame:
-    """Shuffle both sides. The rows of keys that are `is_hot` meet a copy of theirs in every task."""
+    """Shuffle both sides, spreading the rows of keys that are `is_hot` over all tasks."""
     if is_hot is None:
         return _join(rows, table.hint("merge"), keys, how)
     salts = parallelism(rows)
@@ -97,6 +98,26 @@ def salted_join(
     return _join(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that equal no row of `unwanted` in its columns, for wide rows of which few do.
+
+    If the keys are too many to broadcast, a bitmap of their hashes of at most 32 MB is. Only the
+    rows that it cannot clear are shuffled.
+    """
+    keys = unwanted.columns
+    if fits_broadcast(unwanted):
+        return _join(rows, F.broadcast(unwanted), keys, "left_anti")
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(_BITMAP_WORDS))
+    place = F.shiftrightunsigned(digest, 58).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmap = F.broadcast(unwanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_marked = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+    cleared, doubtful = (rows.join(bitmap, is_marked, how) for how in ("left_anti", "left_semi"))
+    is_hot = find_hot_keys(rows, keys)
+    return cleared.union(salted_join(doubtful, unwanted, keys, is_hot, "left_anti"))
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     theirs = {key: f"_lookup_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]

@@ -12,7 +12,7 @@ from examlake.operators.aggregates import count_by
 from examlake.operators.cleaning import drop_incomplete
 from examlake.operators.components import connected_components
 from examlake.operators.hamming import near_pairs
-from examlake.operators.skew import lookup, tiled_join, tiles_for
+from examlake.operators.skew import lookup, parallelism
 from examlake.plans.answers.marking import OPTIONS, mark_sheets
 from examlake.schema import SHEET_LENGTH
 from examlake.sources.dataset import read_source, read_year
@@ -23,6 +23,9 @@ FEWEST_MARKED = 40
 MOST_RIGHT = 30
 MOST_DIFFERENCES = 3
 
+# The holders of a pattern are paired in lists of about this many.
+HOLDERS_PER_LIST = 500
+
 _SITTING = ["co_municipio_prova", "co_prova_mt"]
 _ANSWERS = "tx_respostas_mt"
 _PATTERN = [*_SITTING, _ANSWERS]
@@ -33,16 +36,10 @@ def find_alike_pairs(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
 
     The result itself is quadratic in the size of a ring of copiers; `find_alike_groups` is not.
     """
-    alike = _alike_patterns(records, booklet_keys, spanning=False)
-    holders = _holders(records, alike)
-
-    def holders_of(side: str) -> DataFrame:
-        tiles = tiles_for(F.col("a.rows"), F.col("b.rows")).alias("tiles")
-        named = holders.withColumnRenamed("nu_inscricao", f"holder_{side}")
-        return _with_pattern(alike.select("*", tiles), side).join(named, _PATTERN).drop(*_PATTERN)
-
+    patterns = _patterns(records, booklet_keys)
+    alike = _alike_patterns(patterns, spanning=False)
     return (
-        tiled_join(holders_of("a"), holders_of("b"), alike.columns)
+        _pair_holders(alike, _holders(records, patterns, alike))
         .where(F.col("holder_a") != F.col("holder_b"))
         .groupBy(
             F.least("holder_a", "holder_b").alias("inscricao_a"),
@@ -58,15 +55,15 @@ def find_alike_groups(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
     The holders of a pattern are linked to its first holder, and first holders only as far as is
     needed to connect them, so a ring of copiers never yields all its pairs.
     """
-    alike = _alike_patterns(records, booklet_keys, spanning=True)
-    holders = _holders(records, alike)
-    firsts = materialize(holders.groupBy(*_PATTERN).agg(F.min("nu_inscricao").alias("first")))
+    patterns = _patterns(records, booklet_keys)
+    alike = _alike_patterns(patterns, spanning=True)
+    holders = _holders(records, patterns, alike)
+    firsts = materialize(holders.groupBy("id").agg(F.min("nu_inscricao").alias("first")))
 
-    within = lookup(holders, firsts, _PATTERN).select("nu_inscricao", "first")
+    within = lookup(holders, firsts, ["id"]).select("nu_inscricao", "first")
     between = alike.where(F.col("distance") > 0)
     for side in "ab":
-        named = firsts.withColumnRenamed("first", f"first_{side}")
-        between = _with_pattern(between, side).join(named, _PATTERN).drop(*_PATTERN)
+        between = lookup(between, firsts.toDF(side, f"first_{side}"), [side])
     links = within.union(between.select("first_a", "first_b"))
     return connected_components(links).toDF("nu_inscricao", "group_id", "group_size")
 
@@ -76,28 +73,53 @@ def _sheets(records: DataFrame) -> DataFrame:
     return drop_incomplete(records, columns).select(*columns)
 
 
-def _alike_patterns(records: DataFrame, booklet_keys: DataFrame, spanning: bool) -> DataFrame:
-    """Pairs `a` and `b` of examined patterns. One that several rows have is paired with itself."""
+def _patterns(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
+    """The distinct examined sheets of each sitting, with an `id` and their number of `rows`."""
     other_marks = F.regexp_count(_ANSWERS, F.lit(f"[^{OPTIONS}]"))
     examined = mark_sheets(_sheets(records), booklet_keys, "co_municipio_prova").where(
         (other_marks <= SHEET_LENGTH - FEWEST_MARKED) & (F.col("right_count") <= MOST_RIGHT)
     )
-    patterns = materialize(count_by(examined, _PATTERN, "rows"))
+    counted = count_by(examined, _PATTERN, "rows")
+    return materialize(counted.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _alike_patterns(patterns: DataFrame, spanning: bool) -> DataFrame:
+    """Pairs `a` and `b` of pattern ids. One that several rows have is paired with itself."""
     near = near_pairs(patterns, _SITTING, _ANSWERS, SHEET_LENGTH, MOST_DIFFERENCES, spanning)
-    repeated = patterns.where(F.col("rows") > 1).select(
-        F.struct("*").alias("a"), F.struct("*").alias("b"), F.lit(0).alias("distance")
-    )
-    return materialize(near.unionByName(repeated))
+    return materialize(near.union(patterns.where(F.col("rows") > 1).select("id", "id", F.lit(0))))
 
 
-def _holders(records: DataFrame, alike: DataFrame) -> DataFrame:
-    """The registrations that have each pattern of any pair. No other record is shuffled."""
-    involved = alike.select(F.inline(F.array("a", "b"))).select(*_PATTERN).distinct()
-    return materialize(lookup(_sheets(records), involved, _PATTERN, "left_semi").distinct())
+def _holders(records: DataFrame, patterns: DataFrame, alike: DataFrame) -> DataFrame:
+    """The registrations that have each pattern of any pair, with its `id` and `rows`."""
+    paired = alike.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    involved = materialize(patterns.join(paired, "id", "left_semi"))
+    held = lookup(_sheets(records), involved, _PATTERN, "inner")
+    return materialize(held.select("id", "rows", "nu_inscricao").distinct())
 
 
-def _with_pattern(alike: DataFrame, side: str) -> DataFrame:
-    return alike.select("*", *(f"{side}.{name}" for name in _PATTERN))
+def _pair_holders(alike: DataFrame, holders: DataFrame) -> DataFrame:
+    """Every `holder_a` of pattern `a` with every `holder_b` of pattern `b`.
+
+    Pairs of lists are dealt to all tasks before they are unfolded, so that neither a much copied
+    sheet nor its many near copies weigh on one task.
+    """
+    number = F.pmod(F.xxhash64("nu_inscricao"), F.col("lists")).alias("list")
+    lists = materialize(
+        holders.withColumn("lists", F.ceil(F.col("rows") / HOLDERS_PER_LIST))
+        .groupBy("id", "lists", number)
+        .agg(F.collect_list("nu_inscricao").alias("holders"))
+    )
+    pairs, counts = alike, lists.select("id", "lists").distinct()
+    for side in "ab":
+        key = [side, f"list_{side}"]
+        every_list = F.explode(F.sequence(F.lit(0), F.col("lists") - 1)).alias(key[1])
+        pairs = lookup(pairs, counts.toDF(side, "lists"), [side]).select(*pairs.columns, every_list)
+        dealt_by = pairs.drop("holders_a").columns
+        pairs = lookup(pairs, lists.drop("lists").toDF(*key, f"holders_{side}"), key, "inner")
+        pairs = pairs.repartition(parallelism(pairs), *dealt_by)
+    return pairs.withColumn("holder_a", F.explode("holders_a")).select(
+        "holder_a", F.explode("holders_b").alias("holder_b"), "distance"
+    )
 
 
 def similar_answer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from examlake.operators.cleaning import drop_incomplete, empty_to_null
 from examlake.operators.components import connected_components
 from examlake.operators.frequent import frequent_keys
 from examlake.operators.ordered import number_in_order, rank_from_top, running_totals
-from examlake.operators.skew import lookup, repeat_rows, tiled_join, tiles_for
+from examlake.operators.skew import lookup, repeat_rows, tiled_join, tiles_for, without_keys
 from examlake.sources.summaries import summary_frame
-from tests.support import assert_rows, executed_plan
+from tests.support import assert_rows, executed_plan, largest_task_share
 
 
 def lopsided_keys(count):
@@ -24,11 +24,6 @@ def lopsided_keys(count):
     return [dice.choice(["hot"] * 5 + [None, *"abc", f"rare {at}"]) for at in range(count)]
 
 
-def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.fixture
 def without_coalescing(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -76,6 +71,15 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark, as_if_large, w
     assert largest_task_share(joined) < 0.4
 
 
+def test_unwanted_keys_go_however_full_their_bitmap_is(spark, at_either_size, monkeypatch):
+    monkeypatch.setattr(skew, "_BITMAP_WORDS", 1)
+    rows = list(enumerate(lopsided_keys(400)))
+    unwanted = {key for _, key in rows[:200]} - {"a"}
+    keys = summary_frame(spark, [(key,) for key in unwanted], "key string")
+    kept = without_keys(summary_frame(spark, rows, "row int, key string"), keys)
+    assert_rows(kept, [row for row in rows if row[1] not in unwanted])
+
+
 def test_a_tiled_join_makes_each_match_once_in_many_tasks(spark, as_if_large):
     def side(name, size):
         rows = summary_frame(spark, [("one", at) for at in range(size)], f"key string, {name} int")
@@ -165,9 +169,11 @@ def alike_texts():
 
 
 def find_near_pairs(spark, rows, spanning):
-    frame = summary_frame(spark, rows, "key string, text string")
-    pairs = hamming.near_pairs(frame, ["key"], "text", 11, 3, spanning)
-    return pairs.select("a.key", "a.text", "b.text", "distance")
+    rows = sorted(rows, key=lambda row: row[1])
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    frame = summary_frame(spark, numbered, "id bigint, key string, text string")
+    pairs = hamming.near_pairs(frame, ["key"], "text", 11, 3, spanning).collect()
+    return [(*rows[a], rows[b][1], distance) for a, b, distance in pairs]
 
 
 def groups_of(pairs):
@@ -186,7 +192,7 @@ def test_no_near_pair_is_missed_however_buckets_split(spark, monkeypatch, small,
     monkeypatch.setattr(hamming, "CROWDED_BUCKET", crowded)
     rows, expected = alike_texts()
     assert len(expected) > 100
-    assert_rows(find_near_pairs(spark, rows, spanning=False), expected)
+    assert Counter(find_near_pairs(spark, rows, spanning=False)) == Counter(expected)
 
 
 @pytest.mark.parametrize("crowded", [1000, 8], ids=["one tile", "split, tiled"])
@@ -194,7 +200,7 @@ def test_spanning_pairs_are_fewer_and_connect_the_same_rows(spark, monkeypatch,
     monkeypatch.setattr(hamming, "SMALL_BUCKET", 1)
     monkeypatch.setattr(hamming, "CROWDED_BUCKET", crowded)
     rows, every_pair = alike_texts()
-    spanning = set(map(tuple, find_near_pairs(spark, rows, spanning=True).collect()))
+    spanning = set(find_near_pairs(spark, rows, spanning=True))
     assert spanning < set(every_pair)
     assert groups_of(spanning) == groups_of(every_pair)
 
