@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.logic import how_many
 from examlake.operators.cleaning import drop_incomplete
-from examlake.plans.records import subject_scores
+from examlake.operators.skew import lookup
+from examlake.plans.records import aggregate_by_subject, with_numeric_scores
 from examlake.sources.dataset import read_year
+from examlake.sources.scratch import materialize
 
 _NESTING = {"state": "sg_uf_prova", "city": "co_municipio_prova", "school": "co_escola"}
 
@@ -16,27 +20,51 @@ _NESTING = {"state": "sg_uf_prova", "city": "co_municipio_prova", "school": "co_
 def split_variance(records: DataFrame) -> DataFrame:
     """Per subject, the shares of pupils' variance between states, cities, schools, and within them.
 
-    A level's share is the amount by which grouping at that level shrinks the squared deviations
-    from the group means. All levels are aggregated in one pass.
+    A level's share is the amount by which grouping at that level spreads the group means further.
+    The pupils are reduced to one row per school first, and only those rows are rolled up.
     """
     columns = list(_NESTING.values())
-    scores = subject_scores(drop_incomplete(records, ["co_escola"]), *columns)
-    levels = [["subject", *columns[:depth]] for depth in range(len(columns) + 1)]
-    groups = scores.groupingSets(levels, "subject", *columns).agg(
-        how_many(F.grouping(name) == 0 for name in columns).alias("depth"),
-        F.count("*").alias("scores"),
-        F.when(F.min("score") < F.max("score"), F.var_pop("score") * F.count("*")).alias("squares"),
+    schools = aggregate_by_subject(
+        with_numeric_scores(drop_incomplete(records, ["co_escola"])),
+        columns,
+        lambda score: [
+            F.count(score).alias("scores"),
+            F.avg(score).alias("mean"),
+            F.when(F.min(score) < F.max(score), F.var_pop(score) * F.count(score)).alias("within"),
+            F.min(score).alias("lowest"),
+            F.max(score).alias("highest"),
+        ],
+    ).where(F.col("scores") > 0)
+    schools = materialize(schools)
+    weighted = F.col("scores") * F.col("mean")
+    overall = schools.groupBy("subject").agg(
+        (F.sum(weighted) / F.sum("scores")).alias("centre"),
+        (F.min("lowest") < F.max("highest")).alias("varies"),
+    )
+    deviation = F.when(F.col("varies"), weighted - F.col("scores") * F.col("centre"))
+    levels = [["subject", *columns[:depth]] for depth in range(1, len(columns) + 1)]
+    groups = (
+        lookup(schools, overall, ["subject"])
+        .groupingSets(levels, "subject", *columns)
+        .agg(
+            how_many(F.grouping(name) == 0 for name in columns).alias("depth"),
+            F.sum("scores").alias("scores"),
+            (F.sum(deviation) ** 2 / F.sum("scores")).alias("between"),
+            F.sum("within").alias("within"),
+        )
     )
 
-    def total_at(depth: int, name: str = "squares") -> Column:
+    def total_at(depth: int, name: str) -> Column:
         return F.zeroifnull(F.sum(F.when(F.col("depth") == depth, F.col(name))))
 
+    explained = [total_at(depth, "between") for depth in range(len(columns) + 1)]
+    explained.append(explained[-1] + total_at(1, "within"))
+    gains = (F.greatest(finer - coarser, F.lit(0)) for coarser, finer in pairwise(explained))
     return groups.groupBy("subject").agg(
-        total_at(0, "scores").alias("score_count"),
+        total_at(1, "scores").alias("score_count"),
         *(
-            F.try_divide(F.greatest(total_at(depth) - total_at(depth + 1), F.lit(0)), total_at(0))
-            .alias(f"{level}_share")
-            for depth, level in enumerate([*_NESTING, "within"])
+            F.try_divide(gain, explained[-1]).alias(f"{level}_share")
+            for level, gain in zip([*_NESTING, "within"], gains)
         ),
     )
 
