@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from examlake.operators.aggregates import count_by
 from examlake.operators.ordered import running_totals
-from examlake.operators.skew import lookup
 from examlake.sources.scratch import materialize
 
 _LINE_NUMBER_BITS_PER_SLICE = 16
@@ -22,11 +21,10 @@ _WORDS = ("word_1", "word_2", "word_3")
 _DIGITS_PER_WORD = 15
 
 
-def lines_of_lookalikes(lines: DataFrame, files: DataFrame, traits: Sequence[str]) -> DataFrame:
-    """The lines of the files that agree with another file in all traits, columns of `files`."""
+def lookalikes(files: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """The names of the files that agree with another file in all traits, columns of `files`."""
     shared = count_by(files, traits).where(F.col("count") > 1)
-    lookalikes = files.join(shared, list(traits), "left_semi").select("file_name")
-    return lookup(lines, materialize(lookalikes), ["file_name"], "left_semi")
+    return files.join(shared, list(traits), "left_semi").select("file_name")
 
 
 def fingerprint_files(lines: DataFrame) -> DataFrame:
@@ -36,11 +34,11 @@ def fingerprint_files(lines: DataFrame) -> DataFrame:
 
 
 def fingerprint_beginnings(lines: DataFrame) -> DataFrame:
-    """For each line: its `position`, its file's `line_count`, and the `fingerprint` up to there."""
+    """Each line's `file_name` and `line_no`, and a fingerprint of the lines `before` it."""
     summable = {word: F.col(word).cast("decimal(19,0)") for word in _WORDS}
     summed = _run_up(materialize(_placed_digests(lines)).withColumns(summable), _WORDS)
-    fingerprint = F.concat_ws(":", *(f"{word}_through" for word in _WORDS)).alias("fingerprint")
-    return summed.select("file_name", "position", "line_count", fingerprint)
+    before = F.concat_ws(":", *(F.col(f"{word}_through") - F.col(word) for word in _WORDS))
+    return summed.select("file_name", "line_no", before.alias("before"))
 
 
 def _placed_digests(lines: DataFrame) -> DataFrame:
@@ -57,8 +55,6 @@ def _placed_digests(lines: DataFrame) -> DataFrame:
     return placed.select(
         "file_name",
         "line_no",
-        F.col("lines_through").alias("position"),
-        F.col("lines_total").alias("line_count"),
         *(F.conv(digits[word], 16, 10).cast("bigint").alias(word) for word in _WORDS),
     )
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from examlake.functions.logic import first_that_holds
 from examlake.functions.text import is_ascii, is_utf8
-from examlake.plans.deliveries.fingerprints import fingerprint_files, lines_of_lookalikes
+from examlake.operators.skew import lookup
+from examlake.plans.deliveries.fingerprints import fingerprint_files, lookalikes
 from examlake.sources.dataset import read_source
 from examlake.sources.scratch import materialize
 
@@ -21,7 +22,8 @@ def file_manifest(lines: DataFrame) -> DataFrame:
     their lines are numbered and digested.
     """
     files = materialize(_outline_files(lines))
-    contents = materialize(fingerprint_files(lines_of_lookalikes(lines, files, _OUTLINE)))
+    suspects = materialize(lookalikes(files, _OUTLINE))
+    contents = materialize(fingerprint_files(lookup(lines, suspects, ["file_name"], "left_semi")))
     originals = contents.groupBy("fingerprint").agg(F.min("file_name").alias("copy_of"))
     copies = contents.join(originals, "fingerprint").where(F.col("copy_of") < F.col("file_name"))
     return files.join(copies, "file_name", "left").drop("checksum", "fingerprint")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.logic import first_that_holds
@@ -22,20 +22,9 @@ from examlake.sources.lake import Lake
 from examlake.sources.scratch import materialize
 
 
-def _data_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The lines after each header, decoded and split, with what their header says.
-
-    `positions` holds the index of each wanted column among the fields, or -1 if it is absent.
-    """
-    names = split_fields(F.lower("header"))
-    headers = file_headers(lines).withColumns(
-        {
-            "header_width": F.array_size(names),
-            "positions": F.transform(
-                F.lit(list(columns)), lambda name: (F.array_position(names, name) - 1).cast("int")
-            ),
-        }
-    )
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """The lines after each header, decoded and split into `fields`, with that header's `names`."""
+    headers = file_headers(lines).withColumn("names", split_fields(F.lower("header")))
     return (
         lookup(lines, materialize(headers), ["file_name"], "inner")
         .where(F.col("line_no") > F.col("header_line_no"))
@@ -44,29 +33,31 @@ def _data_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def named_fields(lines: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """Split lines as text columns, each from the first field under its name; empty ones as null."""
+
+    def field(name: str) -> Column:
+        return F.get("fields", (F.array_position("names", name) - 1).cast("int")).alias(name)
+
+    return empty_to_null(lines.select(*keep, *map(field, columns)), columns)
+
+
 def parse_lines(lines: DataFrame, columns: Sequence[str] = CORE_COLUMNS) -> DataFrame:
     """A row of text columns for every readable data line, with its file and line number.
 
     Empty lines, repeated headers and lines with a stray quote give no row. A column is null where
     the header lacks it, the line is too short or the field is empty. Surplus fields are dropped.
     """
-    text, fields = F.col("line_text"), F.col("fields")
-    readable = _data_lines(lines, columns).where(
-        (text != "")
-        & (text != F.col("header"))
-        & F.col("header_width").isNotNull()
-        & fields.isNotNull()
+    text = F.col("line_text")
+    readable = _data_lines(lines).where(
+        (text != "") & (text != F.col("header")) & F.isnotnull("names") & F.isnotnull("fields")
     )
-    values = [
-        F.get(fields, F.col("positions")[index]).alias(name) for index, name in enumerate(columns)
-    ]
-    return empty_to_null(readable.select("file_name", "line_no", *values), columns)
+    return named_fields(readable, columns, "file_name", "line_no")
 
 
-def broken_lines(lines: DataFrame) -> DataFrame:
-    """The data lines with a structural fault: place, first reason, text and original bytes."""
-    text, width, header_width = F.col("line_text"), F.col("width"), F.col("header_width")
-    reason = first_that_holds(
+def _fault() -> Column:
+    text, width, header_width = F.col("line_text"), F.array_size("fields"), F.array_size("names")
+    return first_that_holds(
         {
             "empty_line": text == "",
             "repeated_header": text == F.col("header"),
@@ -75,14 +66,28 @@ def broken_lines(lines: DataFrame) -> DataFrame:
             "too_many_fields": width > header_width,
         }
     )
+
+
+def broken_lines(lines: DataFrame) -> DataFrame:
+    """The data lines with a structural fault: place, first reason, text and original bytes."""
     return (
-        _data_lines(lines, CORE_COLUMNS)
-        .withColumn("width", F.array_size("fields"))
-        .select("file_name", "line_no", reason.alias("reason"), text, "raw_line")
+        _data_lines(lines)
+        .select("file_name", "line_no", _fault().alias("reason"), "line_text", "raw_line")
         .where(F.col("reason").isNotNull())
     )
 
 
+def sound_lines(lines: DataFrame) -> DataFrame:
+    """All other data lines: their place, their header's `names` and their `fields`."""
+    sound = _data_lines(lines).where(_fault().isNull())
+    return sound.select("file_name", "line_no", "names", "fields")
+
+
+def quarantine_lines(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Store and register the broken lines, and return them through the catalog."""
+    return lake.table(lake.bronze, "line_quarantine").publish(broken_lines(lines))
+
+
 def delivery_file_read(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Read delivered files of mixed encodings, quoting and column orders into a bronze table."""
     lake = lake or Lake.scratch(spark)
@@ -94,6 +99,5 @@ def delivery_line_quarantine(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Store the broken lines of delivered files with their bytes, and list them with the reason."""
-    lake = lake or Lake.scratch(spark)
-    broken = broken_lines(read_source(spark, data_dir, "delivery_lines"))
-    return lake.table(lake.bronze, "line_quarantine").publish(broken).drop("raw_line")
+    lines = read_source(spark, data_dir, "delivery_lines")
+    return quarantine_lines(lake or Lake.scratch(spark), lines).drop("raw_line")

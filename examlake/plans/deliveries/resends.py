@@ -6,35 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.operators.skew import lookup
-from examlake.plans.deliveries.fingerprints import fingerprint_beginnings, lines_of_lookalikes
+from examlake.plans.deliveries.fingerprints import fingerprint_beginnings, lookalikes
 from examlake.plans.deliveries.headers import first_lines
-from examlake.plans.deliveries.parsing import parse_lines
+from examlake.plans.deliveries.parsing import named_fields, quarantine_lines, sound_lines
 from examlake.plans.layers.silver import store_silver
+from examlake.schema import CORE_COLUMNS
 from examlake.sources.dataset import read_source
 from examlake.sources.lake import Lake
 from examlake.sources.scratch import materialize
 
+_LINE = ["file_name", "line_no"]
+
 
 def redundant_files(lines: DataFrame) -> DataFrame:
-    """The files with data whose lines are all, or the first, of another file's, byte for byte.
+    """The files that are all, or the beginning, of another file, byte for byte.
 
-    `contained_in` names the longest such file, the first by name among equals; that one is never
-    listed itself. Only files that begin with the same data line are compared.
+    A transfer may stop anywhere, so all lines but the last must equal the other file's, and the
+    last need only begin the other's next. `contained_in` names the longest such file, the first by
+    name among equals; that one is never listed itself.
     """
-    headers = materialize(first_lines(lines).drop("raw_line"))
-    openings = first_lines(lookup(lines, headers, ["file_name", "line_no"], "left_anti"))
-    suspects = lines_of_lookalikes(lines, materialize(openings), ["raw_line"])
-
-    beginnings = materialize(fingerprint_beginnings(suspects))
-    files = materialize(beginnings.where(F.col("position") == F.col("line_count")))
-    longest_first = F.struct((-F.col("line_count")).alias("shortness"), "file_name")
+    rivals = materialize(_lines_where_a_file_ends(lines))
+    endings = rivals.where(F.col("line_no") == F.col("last_line_no"))
+    # There are no more of these lengths than the longest line has bytes.
+    lengths = endings.groupBy("before").agg(F.collect_set(F.length("raw_line")).alias("lengths"))
+    beginning = F.substring("raw_line", 1, F.col("length"))
+    longest_first = F.struct(
+        (-F.col("line_count")).alias("shortness"), -F.col("byte_count"), "file_name"
+    )
     containers = (
-        lookup(beginnings, files.select("fingerprint").distinct(), ["fingerprint"], "left_semi")
-        .groupBy("fingerprint")
+        lookup(rivals, materialize(lengths), ["before"], "inner")
+        .withColumn("length", F.explode("lengths"))
+        .where(F.col("length") <= F.length("raw_line"))
+        .groupBy("before", F.sha2(beginning, 256).alias("ending"))
         .agg(F.min(longest_first).alias("container"))
     )
     return (
-        files.join(containers, "fingerprint")
+        lookup(
+            endings.withColumn("ending", F.sha2("raw_line", 256)),
+            materialize(containers),
+            ["before", "ending"],
+        )
         .where(F.col("file_name") != F.col("container.file_name"))
         .select(
             "file_name",
@@ -45,10 +56,35 @@ def redundant_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_each_file_once(lines: DataFrame) -> DataFrame:
-    """The records of the delivered files, leaving out the files that add nothing to another."""
+def _lines_where_a_file_ends(lines: DataFrame) -> DataFrame:
+    """The lines that have the same lines `before` them as some last line, with their file's size.
+
+    Beyond its first data line, a file is only followed if another has the same one.
+    """
+    files = materialize(
+        lines.groupBy("file_name").agg(
+            F.min("line_no").alias("line_no"),
+            F.max("line_no").alias("last_line_no"),
+            F.count("*").alias("line_count"),
+            F.sum(F.length("raw_line")).alias("byte_count"),
+        )
+    )
+    openings = materialize(first_lines(lookup(lines, files.select(_LINE), _LINE, "left_anti")))
+    unique = openings.join(lookalikes(openings, ["raw_line"]), "file_name", "left_anti")
+    limits = materialize(unique.select("file_name", F.col("line_no").alias("limit")))
+    followed = lookup(lines, limits, ["file_name"]).where("limit IS NULL OR line_no <= limit")
+
+    places = lookup(fingerprint_beginnings(followed), files.drop("line_no"), ["file_name"])
+    places = materialize(places)
+    ends = places.where(F.col("line_no") == F.col("last_line_no")).select("before").distinct()
+    wanted = materialize(lookup(places, materialize(ends), ["before"], "left_semi"))
+    return lookup(lines, wanted, _LINE, "inner")
+
+
+def loadable_lines(lines: DataFrame) -> DataFrame:
+    """The sound lines of the delivered files, leaving out the files that add nothing to another."""
     redundant = materialize(redundant_files(lines).select("file_name"))
-    return parse_lines(lookup(lines, redundant, ["file_name"], "left_anti"))
+    return sound_lines(lookup(lines, redundant, ["file_name"], "left_anti"))
 
 
 def delivery_redundant_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +93,12 @@ def delivery_redundant_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_silver_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Load the delivered candidates who have an essay score into silver, each file only once."""
+    """Load the delivered candidates who have an essay score into silver, each file only once.
+
+    Broken lines go to the line quarantine instead.
+    """
     lake = lake or Lake.scratch(spark)
-    records = parse_each_file_once(read_source(spark, data_dir, "delivery_lines"))
+    lines = read_source(spark, data_dir, "delivery_lines")
+    quarantine_lines(lake, lines)
+    records = named_fields(loadable_lines(lines), CORE_COLUMNS, *_LINE)
     return store_silver(lake.table(lake.silver, "silver_delivered"), records).read()

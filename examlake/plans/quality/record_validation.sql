@@ -1,18 +1 @@
-SELECT file_year, nu_inscricao,
-       concat_ws(',',
-           if(regexp_full_match(nu_inscricao, '[0-9]{12}'), NULL, 'id'),
-           if(nu_ano = CAST(file_year AS VARCHAR), NULL, 'year'),
-           if(regexp_full_match(tp_faixa_etaria, '[1-9]|1[0-9]|20'), NULL, 'age'),
-           if(tp_sexo IN ('F', 'M'), NULL, 'sex'),
-           if(tp_escola IN ('1', '2', '3'), NULL, 'school'),
-           if(co_municipio IS NULL, 'city', NULL),
-           if(list_count([nu_nota_cn, nu_nota_ch, nu_nota_lc, nu_nota_mt, nu_nota_redacao])
-              > len([x FOR x IN [cn, ch, lc, mt, redacao] IF x BETWEEN 0 AND 1000]), 'score', NULL),
-           if([x IS NOT DISTINCT FROM '1'
-               FOR x IN [tp_presenca_cn, tp_presenca_ch, tp_presenca_lc, tp_presenca_mt]]
-              <> [x IS NOT NULL FOR x IN [nu_nota_cn, nu_nota_ch, nu_nota_lc, nu_nota_mt]],
-              'presence', NULL),
-           if(abs(comp1 + comp2 + comp3 + comp4 + comp5 - redacao) > 1e-11, 'essay_sum', NULL)
-       ) AS broken_rules
-FROM scored LEFT JOIN municipalities ON co_municipio = co_municipio_prova AND sg_uf = sg_uf_prova
-WHERE broken_rules <> ''
+SELECT file_year, nu_inscricao, broken_rules FROM checked_records WHERE broken_rules <> ''

@@ -59,6 +59,50 @@ corrected_gold AS (
     UNION ALL BY NAME
     SELECT * FROM latest_changes WHERE change_type = 'U' AND nu_nota_redacao IS NOT NULL
 ),
+-- What the validation and two of the streams store.
+checked_records AS (
+    SELECT file_year, nu_inscricao, redacao,
+           concat_ws(',',
+               if(regexp_full_match(nu_inscricao, '[0-9]{12}'), NULL, 'id'),
+               if(nu_ano = CAST(file_year AS VARCHAR), NULL, 'year'),
+               if(regexp_full_match(tp_faixa_etaria, '[1-9]|1[0-9]|20'), NULL, 'age'),
+               if(tp_sexo IN ('F', 'M'), NULL, 'sex'),
+               if(tp_escola IN ('1', '2', '3'), NULL, 'school'),
+               if(co_municipio IS NULL, 'city', NULL),
+               if(list_count([nu_nota_cn, nu_nota_ch, nu_nota_lc, nu_nota_mt, nu_nota_redacao])
+                  > len([x FOR x IN [cn, ch, lc, mt, redacao] IF x BETWEEN 0 AND 1000]), 'score', NULL),
+               if([x IS NOT DISTINCT FROM '1'
+                   FOR x IN [tp_presenca_cn, tp_presenca_ch, tp_presenca_lc, tp_presenca_mt]]
+                  <> [x IS NOT NULL FOR x IN [nu_nota_cn, nu_nota_ch, nu_nota_lc, nu_nota_mt]],
+                  'presence', NULL),
+               if(abs(comp1 + comp2 + comp3 + comp4 + comp5 - redacao) > 1e-11, 'essay_sum', NULL)
+           ) AS broken_rules
+    FROM scored LEFT JOIN municipalities ON co_municipio = co_municipio_prova AND sg_uf = sg_uf_prova
+),
+score_alerts AS (
+    WITH filed AS (
+        SELECT nu_inscricao, subject, max(score) AS filed_score
+        FROM scores
+        WHERE file_year = 2022
+        GROUP BY ALL
+    )
+    SELECT correction_id, subject, nu_inscricao, filed_score, new_score
+    FROM (SELECT * FROM changes UNPIVOT (new_score FOR subject IN (cn, ch, lc, mt, redacao)))
+    JOIN filed USING (nu_inscricao, subject)
+    WHERE change_type = 'U' AND round(abs(new_score - filed_score), 10) >= 100
+),
+live_state_scores AS (
+    SELECT sg_uf_prova AS uf_prova, count(*) AS candidates,
+           avg(cn) AS media_ciencia_natureza, avg(ch) AS media_ciencia_humanas,
+           avg(lc) AS media_linguagem_codigos, avg(mt) AS media_matematica,
+           avg(redacao) AS media_redacao
+    FROM (
+        SELECT DISTINCT nu_inscricao, sg_uf_prova, cn, ch, lc, mt, redacao
+        FROM complete
+        WHERE file_year = 2022
+    )
+    GROUP BY ALL
+),
 -- Delivered lines as text, and as fields unless they have a stray quote.
 decoded_lines AS (
     SELECT file_name, line_no,
@@ -84,17 +128,23 @@ data_lines AS (
     FROM split_lines AS line JOIN split_lines AS head USING (file_name)
     WHERE head.is_header AND NOT line.is_header
 ),
--- The files whose lines are the beginning of a longer file, or the whole of an earlier one.
+-- The files whose bytes are the beginning of a longer file, or the whole of an earlier one.
 whole_files AS (
-    SELECT file_name, list(raw_line ORDER BY line_no) AS lines FROM delivery_lines GROUP BY 1
+    SELECT file_name, count(*) AS line_count,
+           string_agg(hex(raw_line), ' ' ORDER BY line_no) AS content
+    FROM delivery_lines GROUP BY 1
 ),
 redundant_files AS (
-    SELECT own.file_name, len(own.lines) AS line_count, other.file_name AS contained_in,
-           len(other.lines) - len(own.lines) AS lines_lacking
-    FROM whole_files AS own JOIN whole_files AS other ON own.lines[2] = other.lines[2]
-    WHERE own.lines = other.lines[:len(own.lines)]
+    SELECT own.file_name, own.line_count, other.file_name AS contained_in,
+           other.line_count - own.line_count AS lines_lacking
+    FROM whole_files AS own JOIN whole_files AS other ON starts_with(other.content, own.content)
     QUALIFY contained_in <> own.file_name AND row_number() OVER (
-        PARTITION BY own.file_name ORDER BY lines_lacking DESC, contained_in) = 1
+        PARTITION BY own.file_name
+        ORDER BY lines_lacking DESC, length(other.content) DESC, contained_in) = 1
+),
+loadable_lines AS (
+    SELECT * FROM data_lines ANTI JOIN redundant_files USING (file_name)
+    WHERE line_text NOT IN ('', header_text) AND len(fields) = len(names)
 ),
 -- Answer sheets, and a row for each of their questions.
 sheets AS MATERIALIZED (

@@ -1,10 +1 @@
-SELECT sg_uf_prova AS uf_prova, count(*) AS candidates,
-       avg(cn) AS media_ciencia_natureza, avg(ch) AS media_ciencia_humanas,
-       avg(lc) AS media_linguagem_codigos, avg(mt) AS media_matematica,
-       avg(redacao) AS media_redacao
-FROM (
-    SELECT DISTINCT nu_inscricao, sg_uf_prova, cn, ch, lc, mt, redacao
-    FROM complete
-    WHERE file_year = 2022
-)
-GROUP BY ALL
+SELECT * FROM live_state_scores

@@ -1,10 +1 @@
-WITH filed AS (
-    SELECT nu_inscricao, subject, max(score) AS filed_score
-    FROM scores
-    WHERE file_year = 2022
-    GROUP BY ALL
-)
-SELECT correction_id, subject, nu_inscricao, filed_score, new_score
-FROM (SELECT * FROM changes UNPIVOT (new_score FOR subject IN (cn, ch, lc, mt, redacao)))
-JOIN filed USING (nu_inscricao, subject)
-WHERE change_type = 'U' AND round(abs(new_score - filed_score), 10) >= 100
+SELECT * FROM score_alerts

@@ -63,7 +63,7 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
 def write_rows(path: str | Path, table: str, rows: Sequence[Mapping]) -> None:
     """Store rows in one Parquet file with the schema of a source table."""
     columns = (column.split() for column in TABLE_SCHEMAS[table].split(", "))
-    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
+    schema = pa.schema((name.strip("`"), _ARROW_TYPES[kind]) for name, kind in columns)
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
@@ -178,6 +178,9 @@ def _delivery_lines() -> list[dict]:
         "Short, renumbered": short + faults,
         "short reordered": short + faults[::-1],
         "short cut off": short,
+        "short cut inside a line": [*short[:2], short[2][:4]],
+        "new columns": [b"Q099;NU_ANO;year;9x;NU_NOTA_REDACAO;q099", b"A; 2023;1;2;600;B"],
+        "wrong year": [b"NU_ANO;NU_NOTA_REDACAO;NEVER_LOADED", b"2022;600;x", b"2023;;y"],
         "stray header": [b'NU_ANO;"TP_SEXO;;', b"2023;F", b""],
         "empty header": [b"", b"x", b"", b"x;y"],
         "latin header": ["AÇÃO;nu_ano; tp_sexo".encode("latin-1"), b"\xed\xa0\x80;\xc0\xaf;\x80"],
