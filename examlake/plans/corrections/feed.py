@@ -6,12 +6,13 @@ take effect in the order in which they were decided, whatever order they arrive
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examlake.operators.aggregates import greatest_by
 from examlake.schema import CORE_COLUMNS
-from examlake.sources.snapshots import Snapshots
-from examlake.sources.upserts import UpsertTable
+from examlake.sources.lake import Lake
+from examlake.sources.tables import Table
 
 DECISION_ORDER = ("changed_at", "correction_id")
 
@@ -32,13 +33,18 @@ def is_applicable() -> Column:
 
 
 def applicable_changes(corrections: DataFrame) -> DataFrame:
-    """The messages that can be applied, without the columns that only describe their delivery."""
-    return corrections.where(is_applicable()).select("change_type", *DECISION_ORDER, *CORE_COLUMNS)
+    """The messages that can be applied. A withdrawal keeps nothing of the record but its number."""
+    registration, *fields = CORE_COLUMNS
+    updated = (F.when(is_update(), F.col(name)).alias(name) for name in fields)
+    applicable = corrections.where(is_applicable())
+    return applicable.select("change_type", *DECISION_ORDER, registration, *updated)
 
 
-def change_ledger(spark: SparkSession, path: str) -> UpsertTable:
-    """A stored table of each registration's latest change.
+def latest_changes(corrections: DataFrame) -> DataFrame:
+    """The applicable change that was decided last for each registration. Works on a stream too."""
+    return greatest_by(applicable_changes(corrections), "nu_inscricao", DECISION_ORDER)
 
-    Withdrawals stay in it, so that an older update that arrives later cannot undo them.
-    """
-    return UpsertTable(Snapshots(spark, path), "nu_inscricao", DECISION_ORDER)
+
+def merged_corrections(lake: Lake) -> Table:
+    """Every change that has been merged into gold, so that no later load or batch can undo it."""
+    return lake.table(lake.silver, "merged_corrections")

@@ -5,90 +5,130 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.operators.aggregates import greatest_by
+from examlake.concurrency import map_concurrently
+from examlake.operators.aggregates import count_by, greatest_by
 from examlake.operators.cleaning import union_all
 from examlake.operators.skew import lookup
-from examlake.plans.corrections.feed import DECISION_ORDER, applicable_changes, is_update
+from examlake.plans.corrections.feed import DECISION_ORDER, is_update, latest_changes
 from examlake.plans.layers.gold import gold_rows, to_gold
-from examlake.plans.marts.counts import CITY_CODE_KEYS, count_by_city_codes
+from examlake.plans.marts.counts import CITY_CODE_KEYS
 from examlake.sources.dataset import read_corrections, read_year
-from examlake.sources.lake import Lake
-from examlake.sources.scratch import materialize
+from examlake.sources.lake import AnyPartitionedTable, Lake
+from examlake.sources.scratch import cached
+from examlake.sources.slots import in_slot_order, in_slots_of
+from examlake.sources.tables import Table
 from examlake.sources.versioned import VersionedTable
 
 
 def count_mart(lake: Lake) -> VersionedTable:
-    """The counts. Beside each version lie, as `applied`, the changes that it includes."""
+    """The counts, of which every batch of corrections makes a new version."""
     return lake.versioned_table(lake.gold, "mart_corrected_counts")
 
 
+def _counted_at_first(lake: Lake) -> Table:
+    """The groups in which the first version counted each registration."""
+    return lake.table(lake.gold, "mart_corrected_counts_members")
+
+
+def _log(lake: Lake, of: str) -> AnyPartitionedTable:
+    """A partition for each version of the mart: the changes "applied", or the groups "changed"."""
+    return lake.partitioned_table(lake.gold, f"mart_corrected_counts_{of}", "version")
+
+
 def start_count_mart(lake: Lake, gold: DataFrame) -> None:
     """Count the gold rows in full, as a version to which no correction has been applied."""
-    count_mart(lake).publish(count_by_city_codes(gold))
+    if count_mart(lake).is_stored():
+        raise FileExistsError(f"{count_mart(lake).path} has been started already")
+    by_registration = count_by(gold, ["inscricao", *CITY_CODE_KEYS])
+    members = _counted_at_first(lake).publish(in_slot_order(by_registration, "inscricao"))
+    count_mart(lake).publish(_sum_counts([members]))
 
 
-def update_count_mart(lake: Lake, gold: DataFrame, corrections: DataFrame) -> DataFrame:
+def update_count_mart(lake: Lake, corrections: DataFrame) -> DataFrame:
     """Apply corrections to the mart. Returns the changed groups with their counts before and after.
 
-    `gold` must be the rows with which the mart was started. A change moves one registration: out
-    of the groups of its gold rows the first time, later out of the group of its previous change.
-    The counts and the changes that they include are committed together, so that after any
-    restart a change is applied exactly once.
+    A change moves one registration: out of its first groups, or later out of the group of its
+    previous change. Changes are logged under the version that will include them, and count as
+    applied only once that is published. So after any restart a change is applied exactly once.
     """
     mart = count_mart(lake)
-    counts, before = mart.read(), mart.latest()
-    incoming = _latest_changes(corrections)
-    applied = before.read("applied") if "applied" in before.schemas else incoming.limit(0)
-    fresh = materialize(_newer_than_applied(incoming, applied))
-
-    first_time = fresh.where(F.col("previous").isNull()).select("inscricao")
-    filed = lookup(gold.select("inscricao", *CITY_CODE_KEYS), first_time, ["inscricao"], "inner")
-    leaving = union_all([filed, fresh.select("previous.*").where("is_counted")])
-    entries = [
-        counts,
-        leaving.select(*CITY_CODE_KEYS, F.lit(-1).alias("change")),
-        fresh.where("is_counted").select(*CITY_CODE_KEYS, F.lit(1).alias("change")),
-    ]
-    count, change = F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum("change"))
-    groups = materialize(
-        union_all(entries)
-        .groupBy(*CITY_CODE_KEYS)
-        .agg(count.alias("count_before"), (count + change).alias("count_after"))
-    )
-
-    after = F.col("count_after")
-    all_applied = applied.unionByName(fresh.drop("previous"))
-    mart.publish(
-        groups.where(after > 0).select(*CITY_CODE_KEYS, after.alias("count")),
-        beside={"applied": greatest_by(all_applied, "inscricao", DECISION_ORDER)},
-    )
-    return groups.where(F.col("count_before") != after)
-
-
-def _latest_changes(corrections: DataFrame) -> DataFrame:
+    counts, version = mart.read(), mart.latest().number + 1
+    with (
+        cached(_moves(corrections)) as incoming,
+        cached(_not_yet_applied(incoming, _log(lake, "applied"), version)) as fresh,
+        cached(_differences(fresh, _counted_at_first(lake).read_files())) as differences,
+    ):
+        logs = {
+            _log(lake, "applied"): in_slot_order(fresh.drop("previous"), "inscricao"),
+            _log(lake, "changed"): _before_and_after(counts, differences),
+        }
+
+        def add_version(log: AnyPartitionedTable) -> DataFrame:
+            log.overwrite_partition(version, logs[log])
+            log.register()
+            return log.read().where(F.col("version") == version).drop("version")
+
+        _, changed = map_concurrently(lake.spark, add_version, logs)
+
+    untouched = lookup(counts, changed.select(*CITY_CODE_KEYS), CITY_CODE_KEYS, "left_anti")
+    mart.publish(untouched.union(changed.drop("count_before").where("count_after > 0")))
+    return changed
+
+
+def _moves(corrections: DataFrame) -> DataFrame:
     """Each registration's latest change, with its group and whether it is counted there."""
     is_counted = is_update() & F.col("nu_nota_redacao").isNotNull()
-    changes = to_gold(applicable_changes(corrections)).select(
-        "inscricao", *DECISION_ORDER, is_counted.alias("is_counted"), *CITY_CODE_KEYS
+    return to_gold(latest_changes(corrections)).select(
+        "inscricao", *DECISION_ORDER, "change_type", is_counted.alias("is_counted"), *CITY_CODE_KEYS
     )
-    return greatest_by(changes, "inscricao", DECISION_ORDER)
 
 
-def _newer_than_applied(incoming: DataFrame, applied: DataFrame) -> DataFrame:
+def _not_yet_applied(incoming: DataFrame, log: AnyPartitionedTable, version: int) -> DataFrame:
     """The changes that still matter, each with the change that it supersedes as `previous`."""
-    previous = applied.select("inscricao", F.struct("*").alias("previous"))
+    applied = incoming.limit(0)
+    if log.is_stored():
+        published = log.read_files().where(F.col("version") < version).drop("version")
+        applied = in_slots_of(published, incoming, "inscricao")
+    previous = greatest_by(applied, "inscricao", DECISION_ORDER)
     previous_order = F.struct(*(f"previous.{name}" for name in DECISION_ORDER))
-    return incoming.join(previous, "inscricao", "left").where(
-        F.col("previous").isNull() | (F.struct(*DECISION_ORDER) > previous_order)
+    return incoming.join(
+        previous.select("inscricao", F.struct("*").alias("previous")), "inscricao", "left"
+    ).where(F.col("previous").isNull() | (F.struct(*DECISION_ORDER) > previous_order))
+
+
+def _differences(fresh: DataFrame, members: DataFrame) -> DataFrame:
+    """The `count` that each group gains, or loses."""
+    first_time = fresh.where(F.col("previous").isNull()).select("inscricao")
+    nearby = in_slots_of(members, first_time, "inscricao")
+    filed = lookup(nearby, first_time, ["inscricao"], "inner")
+    moves = [
+        filed.withColumn("count", -F.col("count")),
+        fresh.select("previous.*").where("is_counted").withColumn("count", F.lit(-1)),
+        fresh.where("is_counted").withColumn("count", F.lit(1)),
+    ]
+    return _sum_counts(moves).where("count != 0")
+
+
+def _before_and_after(counts: DataFrame, differences: DataFrame) -> DataFrame:
+    touched = lookup(counts, differences.drop("count"), CITY_CODE_KEYS, "left_semi")
+    before = F.zeroifnull(F.sum("before")).alias("count_before")
+    return (
+        union_all([touched.withColumn("before", F.col("count")), differences])
+        .groupBy(*CITY_CODE_KEYS)
+        .agg(before, F.sum("count").alias("count_after"))
     )
 
 
+def _sum_counts(frames: list[DataFrame]) -> DataFrame:
+    entries = union_all(frame.select(*CITY_CODE_KEYS, "count") for frame in frames)
+    return entries.groupBy(*CITY_CODE_KEYS).agg(F.sum("count").alias("count"))
+
+
 def mart_counts_incremental(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:
     """Bring the stored count mart up to date with corrections and report the changed groups."""
     lake = lake or Lake.scratch(spark)
-    gold = gold_rows(read_year(spark, data_dir))
     if not count_mart(lake).is_stored():
-        start_count_mart(lake, gold)
-    return update_count_mart(lake, gold, read_corrections(spark, data_dir))
+        start_count_mart(lake, gold_rows(read_year(spark, data_dir)))
+    return update_count_mart(lake, read_corrections(spark, data_dir))

@@ -5,32 +5,34 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from examlake.operators.cleaning import union_all
+from examlake.concurrency import map_concurrently
 from examlake.operators.skew import lookup
 from examlake.plans.corrections.feed import (
     applicable_changes,
-    change_ledger,
     is_applicable,
-    is_update,
+    latest_changes,
+    merged_corrections,
+)
+from examlake.plans.layers.gold import (
+    GOLD_NAMES,
+    apply_changes,
+    ensure_gold,
+    gold_table,
+    rows_added_by,
 )
-from examlake.plans.layers.gold import GOLD_NAMES, ensure_gold, gold_table, to_gold
-from examlake.plans.records import with_essay
 from examlake.schema import CORE_COLUMNS
 from examlake.sources.dataset import read_corrections, read_year
 from examlake.sources.lake import Lake
-from examlake.sources.scratch import materialize
-from examlake.sources.snapshots import Snapshots
-from examlake.sources.upserts import UpsertTable
+from examlake.sources.scratch import cached
+from examlake.sources.tables import Table, is_among
 
 logger = logging.getLogger(__name__)
 
 
-def correction_quarantine(lake: Lake) -> UpsertTable:
+def correction_quarantine(lake: Lake) -> Table:
     """The messages that no merge could apply, each once."""
-    snapshots = Snapshots(lake.spark, f"{lake.silver}/correction_quarantine")
-    return UpsertTable(snapshots, "correction_id", ("published_at",))
+    return lake.table(lake.silver, "quarantined_corrections")
 
 
 def merge_corrections(lake: Lake, corrections: DataFrame) -> None:
@@ -38,29 +40,34 @@ def merge_corrections(lake: Lake, corrections: DataFrame) -> None:
 
     Each registration named here gets the latest change that any merge has seen for it. So batches
     may come in any order or twice, and a merge that stopped is simply run again. Only the years
-    that gain or lose a row are rewritten, and into new folders.
+    that gain or lose a row are rewritten.
     """
-    correction_quarantine(lake).upsert(corrections.where(~is_applicable()))
-
-    changes = applicable_changes(corrections)
-    ledger = change_ledger(lake.spark, f"{lake.silver}/merged_corrections")
-    ledger.upsert(changes)
-    named = changes.select("nu_inscricao").distinct()
-    latest = materialize(to_gold(ledger.read().join(named, "nu_inscricao", "left_semi")))
+    changes, ledger = applicable_changes(corrections), merged_corrections(lake)
+    logs = {ledger: changes, correction_quarantine(lake): corrections.where(~is_applicable())}
+    map_concurrently(lake.spark, lambda table: _append_unseen(table, logs[table]), logs)
 
     gold = gold_table(lake)
     stored = gold.read_files()
-    corrected = latest.select("inscricao")
-    added = with_essay(latest.where(is_update())).drop("change_type", "changed_at")
-    removed = lookup(stored.select("inscricao", "year"), corrected, ["inscricao"], "left_semi")
-    # A year has four digits, which bounds this list.
-    touched = removed.select("year").union(added.select("year")).distinct()
-    years = [row.year for row in touched.collect()]
-    logger.info("rewriting the years %s of gold", years)
+    with (
+        cached(changes.select("nu_inscricao").distinct()) as named,
+        cached(latest_changes(lookup(ledger.read(), named, named.columns, "left_semi"))) as latest,
+    ):
+        filed = stored.select("inscricao", "year")
+        removed = lookup(filed, named.toDF("inscricao"), ["inscricao"], "left_semi")
+        # A year has four digits, which bounds this list.
+        touched = removed.select("year").union(rows_added_by(latest).select("year")).distinct()
+        years = [row.year for row in touched.collect()]
+        logger.info("rewriting the years %s of gold", years)
+        merged = apply_changes(stored.where(is_among("year", years)), latest)
+        gold.replace_partitions(years, merged)
+    gold.register(merged.schema)
+
 
-    in_touched_year = F.col("year").isin(years) | (F.col("year").isNull() & F.lit(None in years))
-    kept = lookup(stored.where(in_touched_year), corrected, ["inscricao"], "left_anti")
-    gold.revise_partitions(years, union_all([kept, added]))
+def _append_unseen(log: Table, messages: DataFrame) -> None:
+    unseen = messages.distinct()
+    if log.is_stored():
+        unseen = unseen.join(log.read_files(), "correction_id", "left_anti")
+    log.append(unseen.select(messages.columns))
 
 
 def gold_corrections_merge(

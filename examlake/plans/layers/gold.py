@@ -2,26 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.concurrency import map_concurrently
 from examlake.functions.parsing import parse_year
 from examlake.operators.aggregates import count_by
+from examlake.operators.cleaning import union_all
+from examlake.operators.skew import without_keys
+from examlake.plans.corrections.feed import is_update, latest_changes, merged_corrections
 from examlake.plans.layers.silver import silver_table
 from examlake.plans.records import with_essay
 from examlake.schema import CURRENT_YEAR, PREVIOUS_YEAR, SCORE_COLUMNS, YEARS
-from examlake.sources.dataset import read_year
-from examlake.sources.lake import Lake, TableByYear
+from examlake.sources.dataset import read_whole_year, read_year
+from examlake.sources.lake import AnyPartitionedTable, Lake
+from examlake.sources.scratch import materialize
 
 GOLD_NAMES = {"nu_inscricao": "inscricao", "tp_faixa_etaria": "faixa_etaria"}
 CLUSTER_ORDER = ("year", "sg_uf_prova", "co_municipio_prova")
 
 
-def to_gold(silver: DataFrame) -> DataFrame:
-    """Silver rows in gold's shape. An unreadable year becomes null and its row stays."""
-    year = parse_year("nu_ano")
-    return silver.withColumnsRenamed(GOLD_NAMES).withColumns({"nu_ano": year, "year": year})
+def to_gold(silver: DataFrame, year_as_written: bool = False) -> DataFrame:
+    """Silver rows in gold's shape. An unreadable year becomes null and its row stays.
+
+    `nu_ano` becomes that number too, unless it is to stay as written.
+    """
+    numeric = ["year"] if year_as_written else ["nu_ano", "year"]
+    renamed = silver.withColumnsRenamed(GOLD_NAMES)
+    return renamed.withColumns(dict.fromkeys(numeric, parse_year("nu_ano")))
+
+
+def states_year(year: int) -> Column:
+    """Whether a raw record says that it is of this year. Never null."""
+    return parse_year("nu_ano").eqNullSafe(year)
 
 
 def gold_rows(records: DataFrame) -> DataFrame:
@@ -29,44 +44,85 @@ def gold_rows(records: DataFrame) -> DataFrame:
     return to_gold(with_essay(records))
 
 
-def gold_table(lake: Lake) -> TableByYear:
+def rows_added_by(latest: DataFrame, year_as_written: bool = False) -> DataFrame:
+    """The gold rows, with their `correction_id`, that the latest changes of registrations bring."""
+    updated = with_essay(latest.where(is_update())).drop("change_type", "changed_at")
+    return to_gold(updated, year_as_written)
+
+
+def apply_changes(gold: DataFrame, latest: DataFrame) -> DataFrame:
+    """Gold rows in which the latest change of each registration replaces all of its rows."""
+    added = rows_added_by(latest, _has_year_as_written(gold))
+    with_all_columns = union_all([gold, added.limit(0)])
+    changed = latest.select(F.col("nu_inscricao").alias("inscricao"))
+    return union_all([without_keys(with_all_columns, changed), added])
+
+
+def _with_merged_corrections(lake: Lake, gold: DataFrame) -> DataFrame:
+    ledger = merged_corrections(lake)
+    if not ledger.is_stored():
+        return gold
+    return apply_changes(gold, materialize(latest_changes(ledger.read_files())))
+
+
+def _has_year_as_written(gold: DataFrame) -> bool:
+    return dict(gold.dtypes).get("nu_ano") == "string"
+
+
+def gold_table(lake: Lake) -> AnyPartitionedTable:
     """The gold table."""
     return lake.table_by_year(lake.gold, "gold")
 
 
-def wrong_year_table(lake: Lake) -> TableByYear:
+def wrong_year_table(lake: Lake) -> AnyPartitionedTable:
     """The rows that yearly loads set aside, partitioned by the year that was being loaded."""
     return lake.table_by_year(lake.silver, "wrong_year_quarantine")
 
 
-def ensure_gold(lake: Lake, records: DataFrame) -> TableByYear:
+def ensure_gold(lake: Lake, records: DataFrame) -> AnyPartitionedTable:
     """The registered gold table. Only a lake that has none yet gets one, from the raw records."""
     gold = gold_table(lake)
     if gold.is_stored():
         gold.register()
     else:
-        gold.publish(gold_rows(records))
+        gold.publish(_with_merged_corrections(lake, gold_rows(records)))
     return gold
 
 
-def promote_to_gold(lake: Lake, year: int = CURRENT_YEAR) -> DataFrame:
-    """Replace all of gold by one stored silver table."""
-    return gold_table(lake).publish(to_gold(silver_table(lake, year).read_files()))
+def current_gold(records: DataFrame, lake: Lake | None) -> DataFrame:
+    """A lake's gold, with its corrections, or without a lake the gold rows of the raw records."""
+    return ensure_gold(lake, records).read() if lake else gold_rows(records)
 
 
-def load_gold_year(lake: Lake, year: int, silver: DataFrame) -> None:
+def promote_to_gold(lake: Lake, year: int = CURRENT_YEAR) -> DataFrame:
+    """Replace all of gold by one stored silver table and the corrections merged so far."""
+    filed = to_gold(silver_table(lake, year).read_files())
+    return gold_table(lake).publish(_with_merged_corrections(lake, filed))
+
+
+def load_gold_year(
+    lake: Lake,
+    year: int,
+    silver: DataFrame,
+    columns: Sequence[str] | None = None,
+    year_as_written: bool = False,
+) -> None:
     """Replace one year of gold by a file's silver rows and leave the other years as they are.
 
     Rows that state another year, or none, are set aside: written to gold, a few late rows would
-    replace their whole year. Gold has the columns of all its years.
+    replace their whole year. Corrections merged so far stay in force. Gold has the `columns`, by
+    default all, of all its years; whether `nu_ano` stays as written is settled by its first load.
     """
-    belongs = parse_year("nu_ano").eqNullSafe(year)
+    gold = gold_table(lake)
+    if gold.is_stored():
+        year_as_written = _has_year_as_written(gold.read_files())
+    filed = to_gold(silver.where(states_year(year)).select(*columns or "*"), year_as_written)
     rows_for = {
-        gold_table(lake): to_gold(silver.where(belongs)),
-        wrong_year_table(lake): silver.where(~belongs),
+        gold: _with_merged_corrections(lake, filed).where(F.col("year") == year),
+        wrong_year_table(lake): silver.where(~states_year(year)),
     }
 
-    def replace_year(table: TableByYear) -> None:
+    def replace_year(table: AnyPartitionedTable) -> None:
         table.overwrite_partition(year, rows_for[table])
         table.register()
 
@@ -79,15 +135,18 @@ def cluster_gold(lake: Lake) -> None:
     The table stays readable meanwhile. A city too large for one task is cut where its rows came
     from different splits of the input.
     """
-    gold = gold_table(lake)
-    ranged = gold.read_files().repartitionByRange(*CLUSTER_ORDER, F.spark_partition_id())
-    gold.revise_partitions(gold.partition_values(), ranged.sortWithinPartitions(*CLUSTER_ORDER))
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        ranged = rows.repartitionByRange(*CLUSTER_ORDER, F.spark_partition_id())
+        return ranged.sortWithinPartitions(*CLUSTER_ORDER)
+
+    gold_table(lake).rewrite(in_order)
 
 
 def gold_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the current year's silver table, promote it to gold, and return gold."""
     lake = lake or Lake.scratch(spark)
-    silver_table(lake, CURRENT_YEAR).overwrite(with_essay(read_year(spark, data_dir)))
+    silver_table(lake, CURRENT_YEAR).overwrite(with_essay(read_whole_year(spark, data_dir)))
     return promote_to_gold(lake)
 
 
@@ -97,7 +156,7 @@ def gold_year_reload(
     """Let all years accumulate in gold, load one of them again, and return gold's main columns."""
     lake = lake or Lake.scratch(spark)
     for year in (*YEARS, reloaded):
-        load_gold_year(lake, year, with_essay(read_year(spark, data_dir, year)))
+        load_gold_year(lake, year, with_essay(read_whole_year(spark, data_dir, year)))
     candidate = ("inscricao", "faixa_etaria", "tp_sexo", "co_municipio_prova", "sg_uf_prova")
     return gold_table(lake).read().select("year", *candidate, *SCORE_COLUMNS, "tp_lingua", "q025")
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.concurrency import map_concurrently
@@ -16,10 +17,18 @@ from examlake.operators.profiling import count_filled
 from examlake.plans.records import with_essay
 from examlake.schema import SCORE_COLUMNS, YEARS
 from examlake.sources.dataset import read_all_years, read_year
-from examlake.sources.delimited import Dialect, read_delimited
+from examlake.sources.delimited import (
+    MALFORMED,
+    Dialect,
+    malformed,
+    read_with_malformed,
+    well_formed,
+)
 from examlake.sources.lake import Lake
 from examlake.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 TYPED_SCHEMA = {
     "file_year": "int",
     "nu_inscricao": "string",
@@ -55,9 +64,15 @@ class YearlyFiles:
         return f"{lake.bronze}/{self.name_pattern.format(year=year)}"
 
     def read(self, lake: Lake, year: int) -> DataFrame:
-        """A year's raw records, every column as text."""
-        records = read_delimited(lake.spark, self.path(lake, year), self.dialect)
-        return empty_to_null(records, blanks=True) if self.blank_is_null else records
+        """A year's lines, every column as text, with the malformed ones marked."""
+        lines = read_with_malformed(lake.spark, self.path(lake, year), self.dialect)
+        fields = lines.drop(MALFORMED).columns
+        return empty_to_null(lines, fields, blanks=True) if self.blank_is_null else lines
+
+
+def malformed_lines_table(lake: Lake, year: int) -> Table:
+    """The lines of a yearly file that had the wrong number of fields, if there ever were any."""
+    return lake.table(lake.bronze, f"malformed_lines_{year}")
 
 
 def silver_table(lake: Lake, year: int) -> Table:
@@ -74,8 +89,18 @@ def store_silver(table: Table, records: DataFrame) -> Table:
 
 
 def load_silver(lake: Lake, year: int, files: YearlyFiles = YearlyFiles()) -> Table:
-    """Load one year's file from bronze into its silver table."""
-    return store_silver(silver_table(lake, year), files.read(lake, year))
+    """Load one year's file from bronze into its silver table, and quarantine malformed lines.
+
+    They are counted while silver is written, so a sound file is read only once.
+    """
+    lines, seen = files.read(lake, year), Observation()
+    counted = lines.observe(seen, F.count(MALFORMED).alias("malformed"))
+    silver = store_silver(silver_table(lake, year), well_formed(counted))
+    quarantine = malformed_lines_table(lake, year)
+    if seen.get["malformed"] or quarantine.is_stored():
+        logger.warning("%d lines go to %s", seen.get["malformed"], quarantine.name)
+        quarantine.publish(malformed(lines))
+    return silver
 
 
 def load_silver_years(

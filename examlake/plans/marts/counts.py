@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.labels import AGE_BAND_LABELS, SCHOOL_TYPE_LABELS, recode
-from examlake.operators.aggregates import count_by
-from examlake.plans.layers.gold import gold_rows
+from examlake.operators.aggregates import count_by, pool_rare_cells
+from examlake.plans.layers.gold import current_gold
 from examlake.plans.records import with_essay
 from examlake.sources.dataset import read_year
 from examlake.sources.lake import Lake
@@ -36,6 +36,7 @@ SCHOOL_CITY_NAMES = {
 SMALLEST_PUBLISHED_CELL = 10
 _CELL_KEYS = ("sg_uf_prova", "co_municipio_prova", "tp_faixa_etaria", "tp_sexo")
 _HIDDEN_AT_LEVEL = {
+    "cell": (),
     "city": ("tp_faixa_etaria", "tp_sexo"),
     "state": ("co_municipio_prova",),
     "nation": ("sg_uf_prova",),
@@ -60,33 +61,26 @@ def count_by_school_and_city(gold: DataFrame) -> DataFrame:
 
 def count_by_city_codes(gold: DataFrame) -> DataFrame:
     """Candidates by year, demographic codes, city code and state."""
-    return count_by(gold, CITY_CODE_KEYS)
+    return count_by(gold.withColumn("nu_ano", F.col("year")), CITY_CODE_KEYS)
 
 
 def pool_small_cells(records: DataFrame, smallest: int = SMALLEST_PUBLISHED_CELL) -> DataFrame:
     """Counts by city, age band and sex in which no small group can be singled out.
 
     Cells under `smallest` are pooled by city, what is still too small by state, and the rest
-    nationally. Only the first step touches records; the others regroup its counts.
+    nationally.
     """
-    cells = count_by(records, [F.lit("cell").alias("pool_level"), *_CELL_KEYS], "total")
-    large_enough = F.col("total") >= smallest
-    for level, hidden in _HIDDEN_AT_LEVEL.items():
-        pooled = {name: F.when(large_enough, F.col(name)) for name in hidden}
-        pooled["pool_level"] = F.when(large_enough, F.col("pool_level")).otherwise(level)
-        regrouped = cells.withColumns(pooled).groupBy("pool_level", *_CELL_KEYS)
-        cells = regrouped.agg(F.sum("total").alias("total"))
-    return cells
+    return pool_rare_cells(records, _CELL_KEYS, _HIDDEN_AT_LEVEL, smallest, "pool_level")
 
 
-def mart_school_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_school_city(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Count candidates by demographics, labelled school type and exam city name."""
-    return count_by_school_and_city(gold_rows(read_year(spark, data_dir)))
+    return count_by_school_and_city(current_gold(read_year(spark, data_dir), lake))
 
 
-def mart_city_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_city_codes(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Count candidates by demographic codes and exam city code."""
-    return count_by_city_codes(gold_rows(read_year(spark, data_dir)))
+    return count_by_city_codes(current_gold(read_year(spark, data_dir), lake))
 
 
 def mart_small_cell_pooling(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examlake.concurrency import map_concurrently
 from examlake.plans.layers.gold import ensure_gold, gold_table
 from examlake.plans.marts.counts import (
     count_by_age_and_sex,
@@ -36,6 +37,10 @@ class Mart:
         """Compute the mart from the registered gold table, store it and register it."""
         return self.table(lake).publish(self.compute(gold_table(lake).read()))
 
+    def republish(self, lake: Lake) -> None:
+        """Like `publish` for a mart that is stored already, which stays readable meanwhile."""
+        self.table(lake).rewrite(lambda outdated: self.compute(gold_table(lake).read()))
+
 
 AGE_SEX = Mart("mart_age_sex", count_by_age_and_sex, by_year=True)
 STATE_SCORES = Mart("mart_state_scores", mean_scores_by_state)
@@ -47,6 +52,12 @@ STANDARD_MARTS = (AGE_SEX, STATE_SCORES)
 ALL_MARTS = (*STANDARD_MARTS, SCHOOL_CITY, CITY_CODES, COMPLETE_SCORES)
 
 
+def publish_marts(lake: Lake, marts: Sequence[Mart] = STANDARD_MARTS) -> None:
+    """Compute marts side by side from the stored gold table, as after a merge or a yearly load."""
+    gold_table(lake).register()
+    map_concurrently(lake.spark, lambda mart: mart.publish(lake), marts)
+
+
 def mart_age_sex(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish from gold the number of candidates by year, age band and sex."""
     lake = lake or Lake.scratch(spark)

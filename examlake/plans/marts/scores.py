@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from examlake.functions.labels import AGE_BAND_LABELS, recode
 from examlake.operators.aggregates import mean_by
-from examlake.plans.layers.gold import gold_rows
+from examlake.plans.layers.gold import current_gold
 from examlake.plans.records import complete_records
 from examlake.schema import REPORT_MEAN_NAMES, REPORT_SCORE_NAMES, SCORE_COLUMNS
 from examlake.sources.dataset import read_year
+from examlake.sources.lake import Lake
 
 
 def extract_complete_scores(gold: DataFrame) -> DataFrame:
@@ -29,6 +30,8 @@ def mean_scores_by_state(gold: DataFrame) -> DataFrame:
     return mean_by(extract_complete_scores(gold), ["uf_prova"], means)
 
 
-def complete_scores_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_scores_extract(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """List every candidate who has all five scores, as numbers, with a labelled age band."""
-    return extract_complete_scores(gold_rows(read_year(spark, data_dir)))
+    return extract_complete_scores(current_gold(read_year(spark, data_dir), lake))

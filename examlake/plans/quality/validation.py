@@ -12,8 +12,7 @@ from examlake.functions.parsing import parse_score
 from examlake.operators.skew import lookup
 from examlake.schema import COMPETENCY_COLUMNS, MAX_SCORE, PRESENT, SCORE_COLUMNS, TESTS
 from examlake.sources.dataset import read_all_years, read_source
-from examlake.sources.files import make_folder
-from examlake.sources.lake import Lake
+from examlake.sources.lake import TABLE_COLUMN, Lake
 from examlake.sources.tables import Table
 from examlake.sources.writing import overwrite_partitions
 
@@ -64,18 +63,18 @@ def store_checked_records(lake: Lake, checked: DataFrame) -> tuple[Table, Table]
     The two tables are the two partitions of one Parquet write, so the input is read once and every
     record lands in exactly one of them.
     """
-    folder = f"{lake.silver}/checked_records"
-    verdict = F.when(F.col("broken_rules") == "", "validated").otherwise("quarantined")
-    overwrite_partitions(checked.withColumn("verdict", verdict), folder, "parquet", "verdict")
+    folder, names = f"{lake.silver}/checked_records", ("validated_records", "quarantined_records")
+    verdict = F.when(F.col("broken_rules") == "", names[0]).otherwise(names[1])
+    overwrite_partitions(checked.withColumn(TABLE_COLUMN, verdict), folder, "parquet", TABLE_COLUMN)
 
     def register(name: str) -> Table:
-        path = f"{folder}/verdict={name}"
-        make_folder(lake.spark, path)
-        table = Table(lake.database, f"{name}_records", path)
+        table = Table(lake.database, name, f"{folder}/{TABLE_COLUMN}={name}")
+        if not table.is_stored():
+            table.overwrite(checked.limit(0))
         table.register(checked.schema)
         return table
 
-    return register("validated"), register("quarantined")
+    return tuple(map(register, names))
 
 
 def record_validation(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
+from examlake.functions.quoting import identifier
+
+# The years that jobs work on unless they are given others.
 PREVIOUS_YEAR = 2021
 CURRENT_YEAR = 2022
+DELIVERED_YEAR = 2023
 YEARS = (PREVIOUS_YEAR, CURRENT_YEAR)
 
 # Natural sciences, humanities, languages and mathematics are the multiple-choice tests.
@@ -86,7 +91,7 @@ YEARLY_COLUMNS = {
 
 def text_schema(columns: Iterable[str]) -> str:
     """A DDL schema in which every column is text."""
-    return ", ".join(f"{name} string" for name in columns)
+    return ", ".join(f"{identifier(name)} string" for name in columns)
 
 
 def yearly_table(year: int) -> str:
@@ -94,6 +99,13 @@ def yearly_table(year: int) -> str:
     return f"microdata_{year}"
 
 
+def declared_schema(table: str) -> str:
+    """The columns that a source table must have. A year of unknown layout needs the core ones."""
+    if table not in TABLE_SCHEMAS and not re.fullmatch("microdata_[0-9]{4}", table):
+        raise ValueError(f"{table} is not a source table")
+    return TABLE_SCHEMAS.get(table, text_schema(CORE_COLUMNS))
+
+
 TABLE_SCHEMAS = {
     **{yearly_table(year): text_schema(YEARLY_COLUMNS[year]) for year in YEARS},
     "corrections": (

@@ -14,8 +14,8 @@ def source_path(data_dir: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table as stored, under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(source_path(data_dir, name))
+    """A source table as stored, under its declared schema or else under that of its files."""
+    return spark.read.load(source_path(data_dir, name), "parquet", TABLE_SCHEMAS.get(name))
 
 
 def read_year(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
@@ -23,6 +23,11 @@ def read_year(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> D
     return empty_to_null(read_source(spark, data_dir, yearly_table(year)))
 
 
+def read_whole_year(spark: SparkSession, data_dir: str, year: int = CURRENT_YEAR) -> DataFrame:
+    """Like `read_year`, with every column that the files have, declared or not."""
+    return empty_to_null(spark.read.parquet(source_path(data_dir, yearly_table(year))))
+
+
 def read_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of every year, with `file_year`. A column that a year lacks is null."""
     return stack({year: read_year(spark, data_dir, year) for year in YEARS}, "file_year")

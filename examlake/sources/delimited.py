@@ -5,8 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from examlake.schema import text_schema
+
+# Holds the text of a line that has more or fewer fields than the header, and is null otherwise.
+MALFORMED = "_malformed"
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -32,9 +38,17 @@ class Dialect:
             "ignoreTrailingWhiteSpace": False,
             # Fail on a file whose header differs instead of reading its fields by position.
             "enforceSchema": False,
+            # Spark notices a wrong number of fields only if it splits the whole line.
+            "columnPruning": False,
+            "columnNameOfCorruptRecord": MALFORMED,
         }
 
 
+def header_columns(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> list[str]:
+    """The names, in lower case, in the header of a file or of one file in a folder."""
+    return [name.lower() for name in spark.read.options(**dialect.options()).csv(path).columns]
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -44,12 +58,33 @@ def read_delimited(
     """A file or a folder of files, with column names in lower case and empty fields as null.
 
     Without a schema, the header gives the names and every column is text. Types are never
-    guessed: that would read the input twice and strip the leading zeros of codes.
+    guessed: that would read the input twice and strip the leading zeros of codes. A malformed line
+    fails the read.
     """
-    rows = spark.read.options(**dialect.options()).csv(path, schema=schema)
+    rows = spark.read.options(**dialect.options()).csv(path, schema=schema, mode="FAILFAST")
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
+def read_with_malformed(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """Like `read_delimited`, but malformed lines are rows too, marked by the column `MALFORMED`."""
+    schema = text_schema([*header_columns(spark, path, dialect), MALFORMED])
+    return spark.read.options(**dialect.options()).csv(path, schema=schema)
+
+
+def well_formed(lines: DataFrame) -> DataFrame:
+    """The records among rows that may be marked as malformed."""
+    if MALFORMED not in lines.columns:
+        return lines
+    return lines.where(F.isnull(MALFORMED)).drop(MALFORMED)
+
+
+def malformed(lines: DataFrame) -> DataFrame:
+    """The `line_text` of the rows marked as malformed, and their `first_field`."""
+    return lines.where(F.isnotnull(MALFORMED)).select(
+        lines[0].alias("first_field"), F.col(MALFORMED).alias("line_text")
+    )
+
+
 def write_delimited(rows: DataFrame, folder: str, dialect: Dialect = Dialect()) -> None:
     """Add the rows to a folder as delimited files, each with its own header line."""
     rows.write.options(**dialect.options()).csv(folder, mode="append")

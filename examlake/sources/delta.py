@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from examlake.functions.quoting import identifier
 from examlake.sources.files import list_names
-from examlake.sources.tables import Table
+from examlake.sources.tables import Change, Table
 
 
 @dataclass(frozen=True)
@@ -34,13 +34,15 @@ class DeltaTable(Table):
         self._save(rows, overwriteSchema="true")
 
     def overwrite_partition(self, value: int, rows: DataFrame) -> None:
-        self.revise_partitions([value], rows.withColumn(self.column, F.lit(value)))
+        self.replace_partitions([value], rows.withColumn(self.column, F.lit(value)))
 
-    def revise_partitions(self, values: Iterable[int | None], rows: DataFrame) -> None:
+    def replace_partitions(self, values: Iterable[int | None], rows: DataFrame) -> None:
         literals = ("NULL" if value is None else value for value in values)
         replaced = " OR ".join(f"{identifier(self.column)} <=> {literal}" for literal in literals)
         self._save(rows, replaceWhere=replaced or "false", mergeSchema="true")
-        self.register()
+
+    def rewrite(self, change: Change) -> None:
+        self.overwrite(change(self.read_files()))
 
     def register(self, schema: StructType | None = None) -> None:
         self.database.create()

@@ -39,12 +39,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder if it does not exist."""
-    system, location = locate(spark, folder)
-    system.mkdirs(location)
-
-
 def content_stamp(spark: SparkSession, path: str) -> str:
     """A short text that changes when a file or a folder of files is delivered anew."""
     system, location = locate(spark, path)

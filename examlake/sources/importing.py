@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from examlake.operators.skew import lookup
-from examlake.schema import TABLE_SCHEMAS
+from examlake.schema import declared_schema
 from examlake.sources.dataset import source_path
 from examlake.sources.delimited import Dialect, read_delimited
 from examlake.sources.scratch import materialize
@@ -27,16 +27,16 @@ def import_table(
     if name == RAW_LINES_TABLE:
         rows = read_raw_lines(spark, path)
     else:
-        rows = conform(read_delimited(spark, path, dialect), TABLE_SCHEMAS[name])
+        rows = conform(read_delimited(spark, path, dialect), declared_schema(name))
     rows.write.parquet(source_path(data_dir, name), "append" if append else "errorifexists")
 
 
 def conform(rows: DataFrame, ddl: str) -> DataFrame:
-    """The declared columns of text rows, found by name and cast to their types."""
+    """Text rows with the declared columns cast to their types. Any others stay as text."""
     schema = StructType.fromDDL(ddl)
     if missing := [name for name in schema.names if name not in rows.columns]:
         raise ValueError(f"the header lacks {', '.join(missing)}")
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in schema})
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from examlake.concurrency import map_concurrently
 from examlake.sources.delta import DeltaTable
 from examlake.sources.files import list_names
 from examlake.sources.scratch import new_folder
-from examlake.sources.snapshots import Snapshots
 from examlake.sources.tables import Database, PartitionedTable, Table
 from examlake.sources.versioned import VersionedTable
 
-TableByYear = PartitionedTable | DeltaTable
+AnyPartitionedTable = PartitionedTable | DeltaTable
+
+# One write that is partitioned by this column fills several tables, each named by its value.
+TABLE_COLUMN = "table"
 
 
 @dataclass(frozen=True)
@@ -51,47 +55,56 @@ class Lake:
         kind = DeltaTable if self.file_format == DeltaTable.file_format else Table
         return kind(self.database, name, f"{layer}/{name}", self.file_format)
 
-    def table_by_year(self, layer: str, name: str) -> TableByYear:
-        """The table `name` in a layer's folder, partitioned by its column `year`."""
+    def partitioned_table(self, layer: str, name: str, column: str) -> AnyPartitionedTable:
+        """The table `name` in a layer's folder, partitioned by an integer column."""
         kind = DeltaTable if self.file_format == DeltaTable.file_format else PartitionedTable
-        return kind(self.database, name, f"{layer}/{name}", self.file_format, "year")
+        return kind(self.database, name, f"{layer}/{name}", self.file_format, column)
+
+    def table_by_year(self, layer: str, name: str) -> AnyPartitionedTable:
+        """The table `name` in a layer's folder, partitioned by its column `year`."""
+        return self.partitioned_table(layer, name, "year")
 
     def versioned_table(self, layer: str, name: str) -> VersionedTable:
         """The Parquet table `name` in a layer's folder, of which every update is a new version."""
         return VersionedTable(self.database, name, f"{layer}/{name}")
 
-    def stored_tables(self) -> list[Table | VersionedTable]:
-        """Every table that has a folder directly in one of the layers."""
-        kinds = (self.table, self.table_by_year, self.versioned_table)
-        possible = (kind(layer, name) for layer, name in self._folders() for kind in kinds)
-        return list({table.path: table for table in possible if table.is_stored()}.values())
+    def stored_tables(self, layers: Sequence[str] = ()) -> list[Table | VersionedTable]:
+        """Every finished table in some layers, by default in all, as its folders alone show it."""
+        return [
+            table
+            for layer in layers or (self.bronze, self.silver, self.gold)
+            for name in filter(str.isidentifier, list_names(self.spark, layer))
+            for table in self._tables_in(layer, name)
+            if table.is_stored()
+        ]
+
+    def register_all(self) -> None:
+        """Create the database if it is absent, and register every stored table. No file changes."""
+        self.database.create()
+        map_concurrently(self.spark, lambda table: table.register(), self.stored_tables())
 
     def attach(self) -> None:
         """Register every stored table and make their database the current one.
 
         This is all that a new session, or one with a lost catalog, needs to query the lake in SQL.
         """
-        self.database.create()
-        for table in self.stored_tables():
-            table.register()
+        self.register_all()
         self.database.use()
 
     def superseded_folders(self) -> list[str]:
-        """The folders that hold no current row, and may be removed once no reader is using them."""
-        keepers = (
-            keeper
-            for layer, name in self._folders()
-            for keeper in (
-                Snapshots(self.spark, f"{layer}/{name}"),
-                PartitionedTable(self.database, name, f"{layer}/{name}"),
-            )
-        )
-        return [folder for keeper in keepers for folder in keeper.superseded_folders()]
-
-    def _folders(self) -> list[tuple[str, str]]:
-        return [
-            (layer, name)
-            for layer in (self.bronze, self.silver, self.gold)
-            for name in list_names(self.spark, layer)
-            if name.isidentifier()
-        ]
+        """The old versions that earlier runs left, which may go once no reader is using them."""
+        versioned = (table for table in self.stored_tables() if isinstance(table, VersionedTable))
+        return [folder for table in versioned for folder in table.superseded_folders()]
+
+    def _tables_in(self, layer: str, name: str) -> Iterator[Table | VersionedTable]:
+        children = list_names(self.spark, f"{layer}/{name}")
+        partitions = [child.split("=", 1) for child in children if "=" in child]
+        if any(map(str.isdigit, children)):
+            yield self.versioned_table(layer, name)
+        elif not partitions:
+            yield self.table(layer, name)
+        elif partitions[0][0] != TABLE_COLUMN:
+            yield self.partitioned_table(layer, name, partitions[0][0])
+        else:
+            for column, value in partitions:
+                yield Table(self.database, value, f"{layer}/{name}/{column}={value}")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +27,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """The path of a folder in the shared working space that nothing else uses."""
-    return f"{checkpoint_root(spark)}/examlake-{uuid.uuid4().hex}"
+    """Make a folder in the shared working space, which is removed when the application ends."""
+    folder = f"{checkpoint_root(spark)}/examlake-{uuid.uuid4().hex}"
+    system, just_made = locate(spark, folder)
+    system.mkdirs(just_made)
+    system.deleteOnExit(just_made)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,7 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
-    rows.write.parquet(folder, mode="errorifexists")
-    system, just_made = locate(spark, folder)
-    system.deleteOnExit(just_made)
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of the block, and leave nothing behind.
+
+    This suits work that recurs, such as a stream's batches. Lost parts are computed again.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,23 +1,26 @@
-"""External tables: folders of files that the catalog knows by name but does not own."""
+"""External tables: folders of files that the catalog knows by name but does not own.
+
+Every change is an ordinary Spark write or catalog command, so a plain read of the folder and a
+read through the catalog give the same rows, and no superseded copy stays behind.
+"""
 
 from __future__ import annotations
 
-import posixpath
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from examlake.functions.quoting import identifier, string_literal
-from examlake.operators.cleaning import union_all
-from examlake.sources.files import list_names, qualified
-from examlake.sources.snapshots import Snapshots
+from examlake.sources.files import list_names, locate, qualified, read_note, write_note
 from examlake.sources.writing import overwrite_folder, overwrite_partitions
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_STANDING_IN = "_standing_in.json"
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -62,11 +65,11 @@ class Table:
 
     def read_files(self) -> DataFrame:
         """The rows, by path. The table need not be registered."""
-        return self.spark.read.load(self.path, self.file_format)
+        return self.spark.read.load(self._current_folder(), self.file_format)
 
     def is_stored(self) -> bool:
         """Whether the folder holds such a table, registered or not."""
-        names = list_names(self.spark, self.path)
+        names = list_names(self.spark, self._current_folder())
         return any(name.endswith(f".{self.file_format}") for name in names)
 
     def stored_schema(self) -> StructType:
@@ -76,6 +79,13 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the folder's rows and schema."""
         overwrite_folder(rows, self.path, self.file_format)
+        if self.is_half_rewritten():
+            overwrite_folder(self.spark.range(0), self._stand_in, self.file_format)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, starting the table if there is none, and register it."""
+        rows.write.save(self._current_folder(), self.file_format, "append", self._partitioning)
+        self.register(rows.schema)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Overwrite the folder, register it anew, and return the rows through the catalog."""
@@ -83,6 +93,25 @@ class Table:
         self.register_anew(rows.schema)
         return self.read()
 
+    def rewrite(self, change: Change) -> None:
+        """Replace the rows by what `change` makes of them. The table is readable throughout.
+
+        The new rows go to a folder beside the table's own, which stands in for it until they have
+        been copied home.
+        """
+        if self.is_half_rewritten():
+            self._copy_home()
+        rows = change(self.read_files())
+        overwrite_folder(rows, self._stand_in, self.file_format)
+        write_note(self.spark, f"{self._stand_in}/{_STANDING_IN}", {"for": self.name})
+        self._copy_home()
+        system, written_above = locate(self.spark, self._stand_in)
+        system.delete(written_above, True)
+
+    def is_half_rewritten(self) -> bool:
+        """Whether a rewrite stopped while another folder was standing in for the table's own."""
+        return bool(read_note(self.spark, f"{self._stand_in}/{_STANDING_IN}"))
+
     def drop(self) -> None:
         """Remove the table from the catalog, if it is there. Its files stay."""
         if self._catalog_entry().get("Type", "EXTERNAL") != "EXTERNAL":
@@ -101,22 +130,56 @@ class Table:
         """
         fields = schema or self.stored_schema()
         columns = [(field.name, field.dataType.simpleString()) for field in fields]
-        self.database.create()
+        folder = qualified(self.spark, self._current_folder())
         entry = self._catalog_entry()
-        same_kind = (entry.get("Type"), entry.get("Provider")) == ("EXTERNAL", self.file_format)
-        if same_kind and (known := set(self.read().dtypes)) <= set(columns):
-            # Changed in place, the table is never missing for its readers.
-            if added := [column for column in columns if column not in known]:
-                self._alter(f"ADD COLUMNS ({_column_list(added)})")
-            if entry["Location"] != qualified(self.spark, self.path):
-                self._alter(f"SET {self._location(self.path)}")
-            self.spark.catalog.refreshTable(self.full_name)
-        else:
+        if entry and self._update_entry(entry, columns, folder):
+            return
+        if entry:
             self.drop()
-            self.spark.sql(
-                f"CREATE TABLE {self.full_name} ({_column_list(columns)}) "
-                f"USING {identifier(self.file_format)} {self._layout()} {self._location(self.path)}"
-            )
+        self.database.create()
+        layout = f"PARTITIONED BY ({identifier(self._partitioning)})" if self._partitioning else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.full_name} ({_column_list(columns)}) "
+            f"USING {identifier(self.file_format)} {layout} LOCATION {string_literal(folder)}"
+        )
+
+    def _update_entry(
+        self, entry: dict[str, str], columns: list[tuple[str, str]], folder: str
+    ) -> bool:
+        """Change the entry in place if that is possible, so that readers never miss the table."""
+        if (entry.get("Type"), entry.get("Provider")) != ("EXTERNAL", self.file_format):
+            return False
+        known, wanted = (
+            [column for column in listed if column[0] != self._partitioning]
+            for listed in (self.read().dtypes, columns)
+        )
+        has_moved = entry["Location"] != folder
+        if wanted[: len(known)] != known or (has_moved and self._partitioning):
+            return False
+        if added := wanted[len(known) :]:
+            self._alter(f"ADD COLUMNS ({_column_list(added)})")
+        if has_moved:
+            self._alter(f"SET LOCATION {string_literal(folder)}")
+        self.spark.catalog.refreshTable(self.full_name)
+        return True
+
+    @property
+    def _partitioning(self) -> str | None:
+        return None
+
+    @property
+    def _stand_in(self) -> str:
+        return f"{self.path}.rewritten"
+
+    def _current_folder(self) -> str:
+        return self._stand_in if self.is_half_rewritten() else self.path
+
+    def _copy_home(self) -> None:
+        rows = self.read_files()
+        self.register(rows.schema)
+        overwrite_folder(rows, self.path, self.file_format)
+        write_note(self.spark, f"{self._stand_in}/{_STANDING_IN}", {})
+        self.register(rows.schema)
 
     def _catalog_entry(self) -> dict[str, str]:
         """What the catalog says of the table, such as its "Location"; nothing if it is absent."""
@@ -128,12 +191,6 @@ class Table:
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.full_name} {change}")
 
-    def _layout(self) -> str:
-        return ""
-
-    def _location(self, folder: str) -> str:
-        return f"LOCATION {string_literal(qualified(self.spark, folder))}"
-
 
 @dataclass(frozen=True)
 class PartitionedTable(Table):
@@ -142,122 +199,69 @@ class PartitionedTable(Table):
     column: str = "year"
 
     def read_files(self) -> DataFrame:
-        schema = self.stored_schema()
-        by_parent = defaultdict(list)
-        for folder in self._folders().values():
-            by_parent[posixpath.dirname(folder)].append(folder)
-        return union_all(
-            self.spark.read.load(folders, self.file_format, schema, basePath=parent)
-            for parent, folders in by_parent.items()
-        )
+        return self.spark.read.load(self.path, self.file_format, self.stored_schema())
 
     def is_stored(self) -> bool:
-        return bool(self._folders())
+        return bool(self.partition_values())
 
     def stored_schema(self) -> StructType:
         """The columns that the files of any partition have, and the partition column last."""
-        folders = list(self._folders().values()) or [self.path]
-        in_files = self.spark.read.load(folders, self.file_format, mergeSchema=True).schema
-        return StructType(list(in_files)).add(self.column, "integer")
+        found = self.spark.read.load(self.path, self.file_format, mergeSchema=True)
+        return StructType(list(found.drop(self.column).schema)).add(self.column, "integer")
 
     def partition_values(self) -> list[int | None]:
         """The values of the partition column that have a folder."""
-        return [self._value(name) for name in self._folders()]
+        names = (name.partition("=") for name in list_names(self.spark, self.path))
+        texts = (text for column, _, text in names if column == self.column)
+        return [None if text == _NULL_PARTITION else int(text) for text in texts]
 
     def overwrite(self, rows: DataFrame) -> None:
-        if not self._write_partitions(rows, self.path):
-            self._write_columns_only(rows, f"{self.path}/{self._folder_name(None)}")
+        overwrite_partitions(rows, self.path, self.file_format, self.column)
+        if not self.is_stored():
+            self._write_columns_only(rows, None)
 
     def overwrite_partition(self, value: int, rows: DataFrame) -> None:
         """Make the rows the whole of one partition. The files of the others stay as they are."""
-        name = self._folder_name(value)
-        rows = rows.withColumn(self.column, F.lit(value))
-        if rows.isEmpty():
-            self._write_columns_only(rows, f"{self.path}/{name}")
-        else:
-            overwrite_partitions(rows, self.path, self.file_format, self.column, keep_others=True)
-        revised = self._revised_folders()
-        if revised.pop(name, None):
-            self._revisions.commit({}, folders=revised)
-
-    def revise_partitions(self, values: Iterable[int | None], rows: DataFrame) -> None:
+        self.replace_partitions([value], rows.withColumn(self.column, F.lit(value)))
+
+    def replace_partitions(self, values: Iterable[int | None], rows: DataFrame) -> None:
         """Replace the partitions of `values` by the rows, which may be computed from this table.
 
-        The rows go to new folders and no stored file changes, so the table stays readable
-        wherever the job stops. One commit then switches readers by path to the new folders, and
-        the catalog follows. A later `overwrite` discards all revisions.
+        Spark stages the new files and swaps them in only when all tasks have succeeded, so a job
+        that fails leaves the table as it was.
         """
-        revision = f"{self._revisions.next_folder()}/rows"
-        written = self._write_partitions(rows, revision)
-        emptied = {self._folder_name(value) for value in values} - written
-        for name in emptied:
-            self._write_columns_only(rows, f"{revision}/{name}")
-        relative = revision.removeprefix(f"{self.path}/")
-        new_folders = {name: f"{relative}/{name}" for name in written | emptied}
-        self._revisions.commit({}, folders=self._revised_folders() | new_folders)
+        before = {value: list_names(self.spark, self._folder(value)) for value in values}
+        overwrite_partitions(rows, self.path, self.file_format, self.column, keep_others=True)
+        for value, files in before.items():
+            if list_names(self.spark, self._folder(value)) == files:
+                self._write_columns_only(rows, value)
+
+    def rewrite(self, change: Change) -> None:
+        rows = change(self.read_files())
+        self.replace_partitions(self.partition_values(), rows)
         self.register(rows.schema)
 
     def register(self, schema: StructType | None = None) -> None:
         super().register(schema)
-        wanted = {self._partition(name): folder for name, folder in self._folders().items()}
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
-        known = {self._partition(name) for (name,) in listed}
-        if new := sorted(wanted.keys() - known):
-            self._alter("ADD " + " ".join(f"{one} {self._location(wanted[one])}" for one in new))
-        for partition in known & wanted.keys():
-            self._alter(f"{partition} SET {self._location(wanted[partition])}")
-        for partition in known - wanted.keys():
-            self._alter(f"DROP {partition}")
-
-    def superseded_folders(self) -> list[str]:
-        """The partition folders that a revision or a later load has replaced."""
-        latest = self._revisions.latest()
-        if latest is None:
-            return []
-        revisions = [*self._revisions.superseded_folders(), latest.folder]
-        parents = [self.path, *(f"{revision}/rows" for revision in revisions)]
-        stored = {f"{at}/{name}" for at in parents for name in self._folder_names_in(at)}
-        return sorted(stored - set(self._folders().values()))
+        self.spark.sql(f"REPAIR TABLE {self.full_name} SYNC PARTITIONS")
 
     @property
-    def _revisions(self) -> Snapshots:
-        return Snapshots(self.spark, f"{self.path}/_revisions")
-
-    def _revised_folders(self) -> dict[str, str]:
-        latest = self._revisions.latest()
-        return latest.note["folders"] if latest else {}
-
-    def _folders(self) -> dict[str, str]:
-        """The folder that currently holds each partition, by the partition's folder name."""
-        loaded = {name: name for name in self._folder_names_in(self.path)}
-        current = loaded | self._revised_folders()
-        return {name: f"{self.path}/{current[name]}" for name in sorted(current)}
-
-    def _folder_names_in(self, parent: str) -> set[str]:
-        prefix = f"{self.column}="
-        return {name for name in list_names(self.spark, parent) if name.startswith(prefix)}
-
-    def _write_partitions(self, rows: DataFrame, parent: str) -> set[str]:
-        overwrite_partitions(rows, parent, self.file_format, self.column)
-        return self._folder_names_in(parent)
-
-    def _write_columns_only(self, rows: DataFrame, folder: str) -> None:
-        """A partitioned write of no rows makes no file, so nothing would describe the table."""
-        overwrite_folder(rows.drop(self.column).limit(0), folder, self.file_format)
+    def _partitioning(self) -> str:
+        return self.column
 
-    def _folder_name(self, value: int | None) -> str:
-        return f"{self.column}={_NULL_PARTITION if value is None else value}"
+    def _folder(self, value: int | None) -> str:
+        return f"{self.path}/{self.column}={_NULL_PARTITION if value is None else value}"
 
-    def _value(self, folder_name: str) -> int | None:
-        text = folder_name.removeprefix(f"{self.column}=")
-        return None if text == _NULL_PARTITION else int(text)
+    def _write_columns_only(self, rows: DataFrame, value: int | None) -> None:
+        """A partitioned write neither makes nor clears the folder of a value without rows."""
+        overwrite_folder(rows.drop(self.column).limit(0), self._folder(value), self.file_format)
 
-    def _partition(self, folder_name: str) -> str:
-        value = self._value(folder_name)
-        return f"PARTITION ({identifier(self.column)} = {'NULL' if value is None else value})"
 
-    def _layout(self) -> str:
-        return f"PARTITIONED BY ({identifier(self.column)})"
+def is_among(column: str, values: list[int | None]) -> Column:
+    """Whether an integer column has one of the values, null included, in a form that scans use."""
+    numbers = ", ".join(str(value) for value in values if value is not None)
+    listed = F.expr(f"{identifier(column)} IN ({numbers})") if numbers else F.lit(False)
+    return listed | F.col(column).isNull() if None in values else listed
 
 
 def _column_list(columns: Iterable[tuple[str, str]]) -> str:

@@ -2,55 +2,85 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, field
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from examlake.sources.snapshots import Snapshot, Snapshots
+from examlake.sources.files import list_names, locate, read_note, write_note
 from examlake.sources.tables import Database, Table
 
-_PUBLISHED_PART = "published"
+# A reader may take as long as this many updates before its version is removed.
+VERSIONS_KEPT = 5
+
+_FINISH_MARKER = "_finished.json"
+
+
+class Version(NamedTuple):
+    """A finished version, and what its writer noted about it."""
+
+    number: int
+    note: dict[str, Any]
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Every update is written whole as a new version, and the catalog is then pointed at it."""
+    """Every update goes to a new folder, gets a finish marker, and becomes the catalog's location.
+
+    An object removes the old versions that it wrote itself, and no others.
+    """
 
     database: Database
     name: str
     path: str
+    _written: list[str] = field(default_factory=list, init=False, compare=False)
 
-    def latest(self) -> Snapshot | None:
-        """The newest version, or None before the first."""
-        return self._versions.latest()
+    def latest(self) -> Version | None:
+        """The newest finished version, or None before the first."""
+        for number in sorted(self._numbers(), reverse=True):
+            note = read_note(self.database.spark, f"{self._table(number).path}/{_FINISH_MARKER}")
+            if note is not None:
+                return Version(number, note)
+        return None
 
     def is_stored(self) -> bool:
         """Whether the folder holds such a table, registered or not."""
-        latest = self.latest()
-        return latest is not None and _PUBLISHED_PART in latest.schemas
+        return self.latest() is not None
 
     def read(self) -> DataFrame:
-        """The rows of the newest version. Later updates leave the frame as it is."""
-        latest = self.latest()
-        if latest is None:
-            raise FileNotFoundError(f"nothing has been published in {self.path} yet")
-        return latest.read(_PUBLISHED_PART)
+        """The rows of the newest version. The next updates leave the frame as it is."""
+        return self._newest_table().read_files()
 
-    def publish(
-        self, rows: DataFrame, beside: Mapping[str, DataFrame] | None = None, **note: Any
-    ) -> None:
-        """Store the rows as the next version, in one commit with any other parts and a note."""
-        self._versions.commit({_PUBLISHED_PART: rows, **(beside or {})}, **note)
-        self.register()
+    def publish(self, rows: DataFrame, **note: Any) -> None:
+        """Store the rows as the next version, replacing the remains of a failed attempt."""
+        latest = self.latest()
+        table = self._table(latest.number + 1 if latest else 1)
+        table.overwrite(rows)
+        write_note(table.spark, f"{table.path}/{_FINISH_MARKER}", note)
+        table.register(rows.schema)
+        self._written.append(table.path)
+        if len(self._written) > VERSIONS_KEPT:
+            system, oldest = locate(table.spark, self._written.pop(0))
+            system.delete(oldest, True)
 
     def register(self) -> None:
         """Point the catalog at the newest version."""
-        schema = self.read().schema
-        folder = f"{self.latest().folder}/{_PUBLISHED_PART}"
-        Table(self.database, self.name, folder).register(schema)
+        self._newest_table().register()
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of the versions before the newest."""
+        latest = self.latest()
+        earlier = (number for number in self._numbers() if latest and number < latest.number)
+        return [self._table(number).path for number in earlier]
+
+    def _newest_table(self) -> Table:
+        latest = self.latest()
+        if latest is None:
+            raise FileNotFoundError(f"nothing has been published in {self.path} yet")
+        return self._table(latest.number)
+
+    def _numbers(self) -> list[int]:
+        return [int(name) for name in list_names(self.database.spark, self.path) if name.isdigit()]
 
-    @property
-    def _versions(self) -> Snapshots:
-        return Snapshots(self.database.spark, self.path)
+    def _table(self, number: int) -> Table:
+        return Table(self.database, self.name, f"{self.path}/{number:08d}")

@@ -7,20 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examlake.functions.exact import exact_sum
-from examlake.operators.skew import lookup
-from examlake.plans.corrections.feed import (
-    applicable_changes,
-    change_ledger,
-    is_applicable,
-    is_update,
-    is_withdrawal,
-)
-from examlake.plans.records import aggregate_by_subject, subject_scores, with_numeric_scores
-from examlake.schema import CORE_COLUMNS, SCORE_COLUMNS
+from examlake.operators.skew import lookup, without_keys
+from examlake.plans.corrections.feed import is_applicable, is_update, is_withdrawal, latest_changes
+from examlake.plans.records import subject_scores, with_numeric_scores
+from examlake.schema import CORE_COLUMNS, SCORE_COLUMNS, SUBJECTS
 from examlake.sources.dataset import read_year
-from examlake.sources.lake import Lake
-from examlake.sources.scratch import materialize
-from examlake.sources.upserts import UpsertTable
+from examlake.sources.lake import AnyPartitionedTable, Lake
+from examlake.sources.scratch import cached
+from examlake.sources.slots import in_slot_order, in_slots_of, slot_of, slots_in
+from examlake.sources.tables import is_among
 from examlake.sources.versioned import VersionedTable
 from examlake.streaming.feeds import first_arrivals, start_query, stream_source
 from examlake.streaming.totals import add_to_totals
@@ -28,27 +23,42 @@ from examlake.streaming.totals import add_to_totals
 LATE_AFTER_HOURS = 24
 ALERT_POINTS = 100
 
+_BUCKETS = 32
 
-def _current_changes(lake: Lake) -> UpsertTable:
-    return change_ledger(lake.spark, f"{lake.silver}/live_corrections")
+
+def _corrected_records(lake: Lake) -> AnyPartitionedTable:
+    return lake.partitioned_table(lake.silver, "live_corrections", "bucket")
 
 
 def start_correction_upserts(
     corrections: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each registration's latest change. The stored table is the only state."""
-    ledger = _current_changes(lake)
-    writer = applicable_changes(corrections).writeStream.foreachBatch(
-        lambda batch, batch_id: ledger.upsert(batch)
-    )
-    return start_query(lake.spark, writer, ledger.snapshots.path, interval)
+    """Keep a table with the current record of every corrected registration that is not withdrawn.
+
+    The query's state holds each registration's latest change, withdrawals included. The table is
+    partitioned by a hash of the registration, and a batch rewrites only the buckets that it names.
+    """
+    table, (key, *fields) = _corrected_records(lake), CORE_COLUMNS
+    columns = [key, "correction_id", "changed_at", *fields, slot_of(key, _BUCKETS).alias("bucket")]
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as latest:
+            buckets = slots_in(latest, key, _BUCKETS)
+            updated = latest.where(is_update()).select(columns)
+            if not table.is_stored():
+                table.overwrite(updated.limit(0))
+            stored = batch.sparkSession.read.load(table.path, table.file_format, updated.schema)
+            others = without_keys(stored.where(is_among("bucket", buckets)), latest.select(key))
+            table.replace_partitions(buckets, updated.union(others).hint("rebalance", "bucket"))
+        table.register(updated.schema)
+
+    writer = latest_changes(corrections).writeStream.outputMode("update").foreachBatch(upsert)
+    return start_query(lake.spark, writer, table.path, interval, growing_state=True)
 
 
 def read_corrected_records(lake: Lake) -> DataFrame:
-    """The current record of every corrected registration that is not withdrawn."""
-    registration, *fields = CORE_COLUMNS
-    standing = _current_changes(lake).read().where(is_update())
-    return standing.select(registration, "correction_id", "changed_at", *fields)
+    """The current records after the last finished batch."""
+    return _corrected_records(lake).read_files().drop("bucket")
 
 
 def _daily_counts(lake: Lake) -> VersionedTable:
@@ -86,35 +96,27 @@ def read_daily_counts(lake: Lake) -> DataFrame:
     return _daily_counts(lake).read()
 
 
-def large_score_changes(updates: DataFrame, records: DataFrame) -> DataFrame:
-    """The scores in updates that lie far from the highest on file for their registration.
+def highest_filed_scores(records: DataFrame) -> DataFrame:
+    """Each registration's highest score in every subject, laid out for lookups by small batches."""
+    highest = (F.max(name).alias(subject) for name, subject in zip(SCORE_COLUMNS, SUBJECTS))
+    by_registration = with_numeric_scores(records).groupBy("nu_inscricao").agg(*highest)
+    return in_slot_order(by_registration, "nu_inscricao")
 
-    The records are first narrowed to the registrations named, so that for a small batch of
-    updates they are scanned but not shuffled.
-    """
-    updates = materialize(updates)
-    named = lookup(
-        records.select("nu_inscricao", *SCORE_COLUMNS),
-        updates.select("nu_inscricao").distinct(),
-        ["nu_inscricao"],
-        "left_semi",
-    )
-    on_file = aggregate_by_subject(
-        with_numeric_scores(named),
-        ["nu_inscricao"],
-        lambda score: [F.max(score).alias("filed_score")],
-    )
+
+def large_score_changes(updates: DataFrame, on_file: DataFrame) -> DataFrame:
+    """The scores in updates that lie far from those on file, which has a row per registration."""
+    filed = F.coalesce(*(F.when(F.col("subject") == name, F.col(name)) for name in SUBJECTS))
     arriving = subject_scores(updates, "correction_id", "nu_inscricao")
     return (
-        lookup(arriving, materialize(on_file), ["nu_inscricao", "subject"], "inner")
-        .where(F.abs(exact_sum([F.col("score"), -F.col("filed_score")])) >= ALERT_POINTS)
-        .withColumnRenamed("score", "new_score")
+        lookup(arriving, on_file, ["nu_inscricao"], "inner")
+        .withColumns({"filed_score": filed, "new_score": F.col("score")})
+        .where(F.abs(exact_sum([F.col("new_score"), -F.col("filed_score")])) >= ALERT_POINTS)
         .select("correction_id", "subject", "nu_inscricao", "filed_score", "new_score")
     )
 
 
-def _alerts_path(lake: Lake) -> str:
-    return f"{lake.gold}/live_score_alerts"
+def _alerts(lake: Lake) -> AnyPartitionedTable:
+    return lake.partitioned_table(lake.gold, "live_score_alerts", "batch_id")
 
 
 def start_score_alerts(
@@ -122,22 +124,33 @@ def start_score_alerts(
 ) -> StreamingQuery:
     """Append an alert for every score that an update moves far from the one in `records`.
 
-    Each batch overwrites a partition of its own, so a replayed batch adds nothing twice.
+    The records are reduced to a table of filed scores once, when the lake has none, and a batch
+    reads only its own slots of that. Each batch overwrites a partition of its own in the alerts,
+    so a replayed batch adds nothing twice.
     """
-    updates = corrections.where(is_applicable() & is_update())
-    unseen = first_arrivals(updates.select("correction_id", "nu_inscricao", *SCORE_COLUMNS))
+    alerts, filed = _alerts(lake), lake.table(lake.silver, "filed_scores")
+    if not filed.is_stored():
+        filed.publish(highest_filed_scores(records))
+    filed_scores, key = filed.read_files(), "nu_inscricao"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        partition = f"{_alerts_path(lake)}/batch_id={batch_id}"
-        large_score_changes(batch, records).write.parquet(partition, mode="overwrite")
+        with cached(batch) as updates:
+            nearby = in_slots_of(filed_scores, updates, key)
+            named = lookup(nearby, updates.select(key).distinct(), [key], "left_semi")
+            with cached(named):
+                raised = large_score_changes(updates, named).withColumn("batch_id", F.lit(batch_id))
+                alerts.overwrite_partition(batch_id, raised)
+        alerts.register(raised.schema)
 
+    updates = corrections.where(is_applicable() & is_update())
+    unseen = first_arrivals(updates.select("correction_id", key, *SCORE_COLUMNS))
     writer = unseen.writeStream.outputMode("update").foreachBatch(append)
-    return start_query(lake.spark, writer, _alerts_path(lake), interval, growing_state=True)
+    return start_query(lake.spark, writer, alerts.path, interval, growing_state=True)
 
 
 def read_score_alerts(lake: Lake) -> DataFrame:
     """All alerts raised so far."""
-    return lake.spark.read.parquet(_alerts_path(lake)).drop("batch_id")
+    return _alerts(lake).read_files().drop("batch_id")
 
 
 def stream_corrections_upsert(

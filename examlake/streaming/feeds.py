@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,6 +24,8 @@ _STATE_ON_DISK = {
     # Counting the state's rows for the progress report would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A query copies the session's settings as it starts, so queries must start one at a time.
+_STARTING = threading.Lock()
 
 
 def stream_source(
@@ -64,5 +68,5 @@ def start_query(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output_path}.progress").trigger(**trigger)
-    with session_defaults(spark, _STATE_ON_DISK if growing_state else {}):
+    with _STARTING, session_defaults(spark, _STATE_ON_DISK if growing_state else {}):
         return writer.start()

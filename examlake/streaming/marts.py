@@ -10,7 +10,14 @@ from examlake.operators.cleaning import union_all
 from examlake.plans.layers.gold import gold_rows
 from examlake.plans.marts.counts import count_by_age_and_sex
 from examlake.plans.records import complete_records, with_report_state
-from examlake.schema import CURRENT_YEAR, REPORT_MEAN_NAMES, SCORE_COLUMNS, YEARS, yearly_table
+from examlake.schema import (
+    CURRENT_YEAR,
+    REPORT_MEAN_NAMES,
+    SCORE_COLUMNS,
+    SUBJECTS,
+    YEARS,
+    yearly_table,
+)
 from examlake.sources.lake import Lake
 from examlake.sources.versioned import VersionedTable
 from examlake.streaming.feeds import first_arrivals, start_query, stream_source
@@ -38,23 +45,29 @@ def read_age_sex_mart(lake: Lake) -> DataFrame:
     return _age_sex_counts(lake).read()
 
 
-def _state_score_sums(lake: Lake) -> VersionedTable:
-    return lake.versioned_table(lake.gold, "live_state_score_sums")
+def _state_scores(lake: Lake) -> VersionedTable:
+    return lake.versioned_table(lake.gold, "live_state_scores")
 
 
 def start_state_score_mart(
     records: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each state's score sums, counting a complete record once however often it arrives."""
-    mart = _state_score_sums(lake)
+    """Keep each state's mean scores, counting a complete record once however often it arrives.
+
+    The table holds `candidates` and the five means, and beside them the sums behind those.
+    """
+    mart = _state_scores(lake)
     complete = with_report_state(complete_records(records))
     unseen = first_arrivals(complete.select("nu_inscricao", "uf_prova", *SCORE_COLUMNS))
+    sums = [F.sum(name).alias(f"sum_{subject}") for name, subject in zip(SCORE_COLUMNS, SUBJECTS)]
+    means = {
+        mean: F.col(f"sum_{subject}") / F.col("candidates")
+        for mean, subject in zip(REPORT_MEAN_NAMES, SUBJECTS)
+    }
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("uf_prova").agg(
-            F.count("*").alias("candidates"), *(F.sum(name).alias(name) for name in SCORE_COLUMNS)
-        )
-        add_to_totals(mart, sums, batch_id, ["uf_prova"])
+        by_state = batch.groupBy("uf_prova").agg(F.count("*").alias("candidates"), *sums)
+        add_to_totals(mart, by_state, batch_id, ["uf_prova"], means)
 
     writer = unseen.writeStream.outputMode("update").foreachBatch(add)
     return start_query(lake.spark, writer, mart.path, interval, growing_state=True)
@@ -62,11 +75,7 @@ def start_state_score_mart(
 
 def read_state_score_mart(lake: Lake) -> DataFrame:
     """Each state's candidates and five mean scores after the last finished batch."""
-    means = (
-        (F.col(total) / F.col("candidates")).alias(mean)
-        for total, mean in zip(SCORE_COLUMNS, REPORT_MEAN_NAMES)
-    )
-    return _state_score_sums(lake).read().select("uf_prova", "candidates", *means)
+    return _state_scores(lake).read().select("uf_prova", "candidates", *REPORT_MEAN_NAMES)
 
 
 def stream_mart_age_sex(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

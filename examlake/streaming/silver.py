@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from examlake.plans.records import with_essay
-from examlake.schema import CURRENT_YEAR, YEARLY_COLUMNS, text_schema
-from examlake.sources.delimited import Dialect
+from examlake.schema import text_schema
+from examlake.sources.delimited import MALFORMED, Dialect, header_columns, malformed, well_formed
 from examlake.sources.lake import Lake
 from examlake.sources.tables import Table
 from examlake.streaming.feeds import FILES_PER_BATCH, start_query
@@ -18,13 +18,17 @@ from examlake.streaming.feeds import FILES_PER_BATCH, start_query
 def stream_delimited(
     spark: SparkSession,
     folder: str,
-    columns: Sequence[str] = YEARLY_COLUMNS[CURRENT_YEAR],
+    columns: Sequence[str] | None = None,
     dialect: Dialect = Dialect(),
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The records of the files that land in a folder, under the declared text columns."""
+    """The lines of the files that land in a folder, as text columns, the malformed ones marked.
+
+    Unless they are given, the columns are those in the header of a file that has landed already.
+    """
+    columns = columns or header_columns(spark, folder, dialect)
     reader = spark.readStream.options(**dialect.options(), maxFilesPerTrigger=files_per_batch)
-    return reader.schema(text_schema(columns)).csv(folder)
+    return reader.schema(text_schema([*columns, MALFORMED])).csv(folder)
 
 
 def live_silver_table(lake: Lake) -> Table:
@@ -40,10 +44,21 @@ def start_silver_feed(
     Spark's file sink logs the files of every finished batch and readers follow that log, so each
     row shows exactly once.
     """
-    table = live_silver_table(lake)
-    table.register(records.schema)
-    writer = with_essay(records).writeStream.format(table.file_format).option("path", table.path)
-    return start_query(lake.spark, writer, table.path, interval)
+    return _start_appending(with_essay(well_formed(records)), live_silver_table(lake), interval)
+
+
+def start_malformed_feed(
+    lines: DataFrame, lake: Lake, interval: str | None = None
+) -> StreamingQuery:
+    """Append the lines that the silver feed leaves out as malformed to a quarantine in bronze."""
+    table = Table(lake.database, "malformed_lines_live", f"{lake.bronze}/malformed_lines_live")
+    return _start_appending(malformed(lines), table, interval)
+
+
+def _start_appending(rows: DataFrame, table: Table, interval: str | None) -> StreamingQuery:
+    table.register(rows.schema)
+    writer = rows.writeStream.format(table.file_format).option("path", table.path)
+    return start_query(table.spark, writer, table.path, interval)
 
 
 def read_live_silver(lake: Lake) -> DataFrame:

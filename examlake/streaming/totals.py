@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.sources.versioned import VersionedTable
 
 
 def add_to_totals(
-    totals: VersionedTable, sums: DataFrame, batch_id: int, keys: Sequence[str]
+    totals: VersionedTable,
+    sums: DataFrame,
+    batch_id: int,
+    keys: Sequence[str],
+    derived: Mapping[str, Column] | None = None,
 ) -> None:
-    """Add one batch's sums, which are all its columns besides the keys, to the stored totals."""
+    """Add one batch's sums, which are all its columns besides the keys, to the stored totals.
+
+    The `derived` columns, such as means, are computed from the new totals and stored with them.
+    """
     latest = totals.latest()
-    if latest is None:
-        totals.publish(sums, batch_id=batch_id)
-    elif latest.note["batch_id"] < batch_id:
-        amounts = (F.sum(name).alias(name) for name in sums.columns if name not in keys)
-        added = sums.unionByName(totals.read()).groupBy(*keys).agg(*amounts)
-        totals.publish(added, batch_id=batch_id)
+    if latest is None or latest.note["batch_id"] < batch_id:
+        if latest:
+            amounts = [F.sum(name).alias(name) for name in sums.columns if name not in keys]
+            sums = sums.union(totals.read().select(sums.columns)).groupBy(*keys).agg(*amounts)
+        totals.publish(sums.withColumns(dict(derived or {})), batch_id=batch_id)
     elif latest.note["batch_id"] == batch_id:
         # A batch replayed after a restart is already in the totals, but it must still be
         # computed for the query to rebuild its state.

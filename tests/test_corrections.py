@@ -5,21 +5,25 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from examlake.plans.corrections.feed import merged_corrections
 from examlake.plans.corrections.incremental import count_mart, start_count_mart, update_count_mart
 from examlake.plans.corrections.merge import (
     correction_quarantine,
     gold_corrections_merge,
     merge_corrections,
 )
-from examlake.plans.layers.gold import ensure_gold, gold_rows, gold_table
-from examlake.plans.marts.counts import count_by_city_codes
+from examlake.plans.layers.gold import ensure_gold, gold_rows, gold_table, load_gold_year
+from examlake.plans.marts.counts import count_by_city_codes, mart_city_codes, mart_school_city
+from examlake.plans.marts.scores import complete_scores_extract
 from examlake.sources.dataset import read_year
 from examlake.sources.tables import PartitionedTable
+from examlake.sources.versioned import VersionedTable
 from examlake.sql_definitions import sql_definition
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     assert_rows,
     correction,
+    data_files,
     failing,
     record,
     records_of,
@@ -52,6 +56,30 @@ def test_merging_again_changes_nothing(spark, lake):
         merge(lake, MESSAGES)
         assert_rows(essays(lake), MERGED)
         assert_rows(correction_quarantine(lake).read().select("correction_id"), [(4,), (5,)])
+        assert merged_corrections(lake).read().count() == 3
+        by_path = spark.read.option("mergeSchema", True).parquet(gold_table(lake).path)
+        assert_rows(by_path.select(essays(lake).columns), MERGED)
+
+
+def test_a_reload_between_merges_revives_and_doubles_nobody(spark, lake):
+    filed = records_of(spark, [record("kept"), record("gone"), record("moves")])
+    load_gold_year(lake, 2022, filed)
+    moved = record("moves", nu_ano="2021")
+    merge(lake, [correction(1, "D", 1, record("gone")), correction(2, "U", 1, moved)])
+    load_gold_year(lake, 2022, filed)
+    load_gold_year(lake, 2021, records_of(spark, [record("old", nu_ano="2021")]))
+    merge(lake, [correction(3, "U", 1, record("new"))])
+    expected = [("kept", 2022), ("moves", 2021), ("old", 2021), ("new", 2022)]
+    assert_rows(gold_table(lake).read().select("inscricao", "year"), expected)
+
+
+def test_marts_on_a_lake_show_its_corrections(spark, lake, empty_dir):
+    ensure_gold(lake, records_of(spark, FILED))
+    merge(lake, MESSAGES)
+    assert_rows(mart_school_city(spark, empty_dir, lake).select("total"), [(4,)])
+    assert_rows(mart_city_codes(spark, empty_dir, lake).select("count"), [(4,)])
+    extract = complete_scores_extract(spark, empty_dir, lake).select("inscricao", "nota_redacao")
+    assert_rows(extract, [("kept", 500.0), ("twice", 900.0), ("added", 20.0)])
 
 
 def test_an_older_update_revives_no_withdrawn_registration(spark, lake):
@@ -71,12 +99,12 @@ def test_only_the_years_that_change_are_rewritten(spark, lake):
 
 def test_gold_stays_readable_when_a_merge_stops(spark, lake, monkeypatch):
     gold = ensure_gold(lake, records_of(spark, FILED))
-    revise = PartitionedTable.revise_partitions
+    replace = PartitionedTable.replace_partitions
     with monkeypatch.context() as patched, pytest.raises(PySparkException):
         patched.setattr(
             PartitionedTable,
-            "revise_partitions",
-            lambda table, years, rows: revise(table, years, failing(rows)),
+            "replace_partitions",
+            lambda table, years, rows: replace(table, years, failing(rows)),
         )
         merge(lake, MESSAGES)
     assert_rows(gold.read().select("inscricao"), [(row["nu_inscricao"],) for row in FILED])
@@ -94,17 +122,29 @@ def test_batches_in_any_order_end_as_one_batch_does(spark, lake, awkward_dir):
 
     for batch in (messages[:120], messages[100:200], messages[200:]):
         merge(lake, batch)
-        update_count_mart(lake, gold_rows(records), source_frame(spark, "corrections", batch))
+        update_count_mart(lake, source_frame(spark, "corrections", batch))
         recounted = count_by_city_codes(gold.read()).collect()
         assert_rows(count_mart(lake).read(), recounted)
 
     names, rows = run_sql(sql_definition(gold_corrections_merge), awkward_dir)
     assert_rows(gold.read().select(*names), rows)
     everything_again = source_frame(spark, "corrections", messages)
-    assert update_count_mart(lake, gold_rows(records), everything_again).isEmpty()
+    assert update_count_mart(lake, everything_again).isEmpty()
+
+
+def test_a_count_update_that_stopped_applies_its_changes_once(spark, lake, monkeypatch):
+    start_count_mart(lake, gold_rows(records_of(spark, FILED)))
+    update_count_mart(lake, source_frame(spark, "corrections", MESSAGES[:1]))
+    logged = data_files(f"{count_mart(lake).path}_applied")
+    withdrawal = source_frame(spark, "corrections", MESSAGES[1:2])
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(VersionedTable, "publish", None)
+        update_count_mart(lake, withdrawal)
+
+    assert_rows(update_count_mart(lake, withdrawal).select("count_before", "count_after"), [(4, 3)])
+    assert logged.items() < data_files(f"{count_mart(lake).path}_applied").items()
 
 
 def test_a_count_mart_must_be_started_first(spark, lake):
-    gold, messages = gold_rows(records_of(spark, FILED)), source_frame(spark, "corrections", [])
     with pytest.raises(FileNotFoundError, match="nothing has been published"):
-        update_count_mart(lake, gold, messages)
+        update_count_mart(lake, source_frame(spark, "corrections", []))

@@ -8,7 +8,7 @@ import pytest
 from examlake.cli import main
 from examlake.schema import CORE_COLUMNS
 from examlake.session import session_defaults
-from examlake.sources.dataset import read_source
+from examlake.sources.dataset import read_source, read_year
 from examlake.sources.importing import import_table
 from tests.support import assert_rows
 
@@ -57,3 +57,14 @@ def test_a_missing_column_is_named(spark, tmp_path):
     path.write_text("FIELD_NAME;CODE\ntp_sexo;F\n")
     with pytest.raises(ValueError, match="lacks code_label"):
         import_table(spark, str(path), str(tmp_path), "code_labels")
+
+
+def test_a_new_year_keeps_a_column_that_was_never_declared(spark, tmp_path):
+    path = tmp_path / "year.csv"
+    path.write_text(f"Q099;{';'.join(CORE_COLUMNS)}\nnew;{';'.join(['007'] * 14)}\n")
+    main(["import", "microdata_2023", str(path), "--data", str(tmp_path)])
+    stored = read_year(spark, str(tmp_path), 2023)
+    assert stored.columns == ["q099", *CORE_COLUMNS]
+    assert_rows(stored, [("new", *["007"] * 14)])
+    with pytest.raises(ValueError, match="not a source table"):
+        import_table(spark, str(path), str(tmp_path), "microdata")

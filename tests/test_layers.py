@@ -1,14 +1,29 @@
 """From yearly files to silver, gold and the marts, with reruns and interruptions."""
 
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from examlake.plans.layers.gold import ensure_gold, gold_table, load_gold_year, wrong_year_table
+from examlake.plans.layers.gold import (
+    cluster_gold,
+    ensure_gold,
+    gold_table,
+    load_gold_year,
+    wrong_year_table,
+)
 from examlake.plans.layers.refresh import refresh
-from examlake.plans.layers.silver import YearlyFiles, load_silver, load_silver_years, silver_table
+from examlake.plans.layers.silver import (
+    YearlyFiles,
+    load_silver,
+    load_silver_years,
+    malformed_lines_table,
+    silver_table,
+)
 from examlake.plans.marts.published import AGE_SEX, ALL_MARTS, SCHOOL_CITY, STATE_SCORES, Mart
+from examlake.session import session_defaults
 from tests.support import assert_rows, data_files, failing, record, records_of, write_yearly_files
 
 ROW_COUNTS = {
@@ -55,6 +70,21 @@ def test_a_blank_essay_score_can_count_as_missing(lake):
     assert load_silver(lake, 2022, YearlyFiles(blank_is_null=True)).read().count() == 5
 
 
+def test_malformed_lines_are_quarantined_and_never_loaded(lake):
+    write_yearly_files(lake)
+    # A quoted line break and a surplus field, made up for the test.
+    text = 'NU_INSCRICAO;CITY;NU_NOTA_REDACAO\n1;"two\nlines";500\n2;a;b;600\n3;a;700\n'
+    Path(YearlyFiles().path(lake, 2022)).write_text(text)
+    assert_rows(load_silver(lake, 2022).read(), [("3", "a", "700")])
+    quarantine = malformed_lines_table(lake, 2022)
+    lines = [row.line_text for row in quarantine.read().collect()]
+    assert lines == ['1;"two', 'lines";500', "2;a;b;600"]
+
+    write_yearly_files(lake)
+    load_silver(lake, 2022)
+    assert quarantine.read().isEmpty()
+
+
 def test_a_second_refresh_accumulates_nothing(lake):
     write_yearly_files(lake)
     for _ in range(2):
@@ -126,3 +156,18 @@ def test_a_stored_gold_table_is_not_rebuilt_for_a_mart(spark, lake):
     ensure_gold(lake, records_of(spark, [record("stored")])).drop()
     gold = ensure_gold(lake, records_of(spark, [record("raw")]))
     assert_rows(gold.read().select("inscricao"), [("stored",)])
+
+
+def test_clustering_leaves_even_files_whose_places_do_not_overlap(spark, lake):
+    places = ("string(id % 5) AS sg_uf_prova", "string(id % 97) AS co_municipio_prova")
+    gold = gold_table(lake)
+    gold.publish(spark.range(20_000).selectExpr("id", *places, "2022 AS year"))
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cluster_gold(lake)
+
+    tables = (pq.ParquetFile(path).read().to_pydict() for path in data_files(gold.path))
+    files = sorted(list(zip(table["sg_uf_prova"], table["co_municipio_prova"])) for table in tables)
+    assert len(files) == 8 and all(2000 < len(keys) < 3000 for keys in files)
+    assert all(keys == sorted(keys) for keys in files)
+    assert all(earlier[-1] <= later[0] for earlier, later in pairwise(files))
+    assert gold.read().select("id").distinct().count() == gold.read().count() == 20_000

@@ -2,7 +2,6 @@
 
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 
 from examlake.session import session_defaults
 from examlake.sources.delimited import Dialect, read_delimited, write_delimited
-from examlake.sources.files import write_note
 from examlake.sources.lake import Lake
 from examlake.sources.scratch import checkpoint_root, materialize, new_folder
-from examlake.sources.snapshots import Snapshots
-from examlake.sources.summaries import collect_at_most, collect_bounded, summary_frame
-from examlake.sources.upserts import UpsertTable
+from examlake.sources.slots import in_slot_order, in_slots_of
+from examlake.sources.summaries import summary_frame
+from examlake.sources.versioned import VERSIONS_KEPT
+from examlake.sources.writing import overwrite_folder
 from tests.support import assert_rows, data_files, executed_plan, failing
 
 BY_YEAR = [("a", 2021), ("b", 2022), ("b", 2022), ("c", None)]
@@ -48,6 +47,12 @@ def test_every_character_survives_a_round_trip_through_text(spark, tmp_path):
     assert_rows(read_delimited(spark, folder, dialect), rows)
 
 
+def test_a_malformed_line_is_never_read_as_a_record(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("A;B\n1;2\n2;a;b\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_delimited(spark, str(tmp_path)).select("a").collect()
+
+
 def test_parts_with_another_column_order_are_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text("A;B\n1;2\n")
     (tmp_path / "two.csv").write_text("B;A\n2;1\n")
@@ -66,6 +71,14 @@ def test_publishing_replaces_rows_and_columns(spark, lake, file_format):
             assert_rows(rows, [(1.5, 2030)])
 
 
+def test_registering_shows_the_columns_in_their_new_order(spark, lake):
+    table = lake.table(lake.silver, "reordered")
+    for names in ("a b c", "c b a", "d c b a", "d c b a e"):
+        table.overwrite(spark.range(1).select(*(F.lit(n).alias(n) for n in names.split())))
+        table.register()
+        assert table.read().columns == list(table.read().first()) == names.split()
+
+
 def test_a_session_in_dynamic_mode_still_overwrites_every_year(spark, lake):
     table = lake.table_by_year(lake.gold, "by_year")
     with session_defaults(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
@@ -111,7 +124,8 @@ def test_a_query_on_one_year_reads_only_its_folder(spark, lake):
 def test_a_lake_is_attached_after_its_catalog_was_lost(spark, lake):
     lake.table(lake.silver, "plain").publish(yearly(spark))
     lake.table_by_year(lake.gold, "by_year").publish(yearly(spark))
-    Snapshots(spark, f"{lake.gold}/versions").commit({"rows": yearly(spark)})
+    with pytest.raises(PySparkException):
+        lake.table(lake.gold, "unfinished").publish(failing(yearly(spark).repartition(1)))
     lake.versioned_table(lake.gold, "live").publish(yearly(spark))
     spark.sql(f"DROP DATABASE {lake.database_name} CASCADE")
 
@@ -141,87 +155,79 @@ def test_the_catalog_follows_the_newest_version(spark, lake):
     assert_rows(first, BY_YEAR)
 
 
-def test_revised_partitions_may_come_from_the_table_itself(spark, lake):
+def test_replaced_partitions_may_come_from_the_table_itself(spark, lake):
     table = lake.table_by_year(lake.gold, "by_year")
     table.publish(yearly(spark))
-    before = data_files(table.path)
+    untouched = data_files(f"{table.path}/year=2021")
     moved = table.read_files().where("year = 2022").withColumn("year", F.lit(2023))
-    table.revise_partitions([2022, 2023, None], moved)
-    for rows in (table.read(), table.read_files()):
+    table.replace_partitions([2022, 2023, None], moved)
+    table.register()
+    for rows in (table.read(), spark.read.parquet(table.path)):
         assert_rows(rows, [("a", 2021), ("b", 2023), ("b", 2023)])
-    assert before.items() <= data_files(table.path).items()
+    assert data_files(f"{table.path}/year=2021") == untouched
 
 
-def test_a_failed_revision_leaves_the_table_as_it_was(spark, lake):
-    table = lake.table_by_year(lake.gold, "by_year")
-    table.publish(yearly(spark))
-    with pytest.raises(PySparkException):
-        table.revise_partitions([2022], failing(yearly(spark, [("lost", 2022)])))
-    for rows in (table.read(), table.read_files()):
-        assert_rows(rows, BY_YEAR)
-    table.revise_partitions([2022], yearly(spark, [("new", 2022)]))
-    assert_rows(table.read(), [("a", 2021), ("new", 2022), ("c", None)])
+def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, lake):
+    for table in (lake.table(lake.gold, "plain"), lake.table_by_year(lake.gold, "by_year")):
+        table.publish(yearly(spark))
+        with pytest.raises(PySparkException):
+            table.rewrite(failing)
+        for rows in (table.read(), spark.read.parquet(table.path)):
+            assert_rows(rows, BY_YEAR)
+        table.rewrite(lambda rows: rows.where("name != 'b'"))
+        for rows in (table.read(), spark.read.parquet(table.path)):
+            assert_rows(rows, [("a", 2021), ("c", None)])
 
 
-def test_loading_a_year_supersedes_its_revision(spark, lake):
-    table = lake.table_by_year(lake.gold, "by_year")
+def test_a_rewrite_that_stops_while_copying_home_stays_readable(spark, lake, monkeypatch):
+    table = lake.table(lake.gold, "plain")
     table.publish(yearly(spark))
-    table.revise_partitions([2021, 2022], yearly(spark, [("revised", 2021), ("revised", 2022)]))
-    table.overwrite_partition(2022, yearly(spark, [("loaded", 2022)]))
-    table.register()
-    for rows in (table.read(), table.read_files()):
-        assert_rows(rows, [("revised", 2021), ("loaded", 2022), ("c", None)])
 
+    def fail_at_home(rows, folder, file_format):
+        overwrite_folder(failing(rows) if folder == table.path else rows, folder, file_format)
 
-def test_a_version_counts_only_when_all_its_parts_are_written(spark, tmp_path):
-    versions = Snapshots(spark, str(tmp_path))
-    assert versions.latest() is None
-    versions.commit({"one": spark.range(1), "two": spark.range(2)}, batch=1)
+    with monkeypatch.context() as patched, pytest.raises(PySparkException):
+        patched.setattr("examlake.sources.tables.overwrite_folder", fail_at_home)
+        table.rewrite(lambda rows: rows.where("name != 'a'"))
+    assert_rows(table.read(), BY_YEAR[1:])
+    table.drop()
+    lake.attach()
+    assert_rows(table.read(), BY_YEAR[1:])
+
+    table.rewrite(lambda rows: rows.where("name != 'c'"))
+    for rows in (table.read(), spark.read.parquet(table.path)):
+        assert_rows(rows, BY_YEAR[1:3])
+    assert data_files(lake.gold) == data_files(table.path)
+
+
+def test_a_version_counts_only_when_it_is_finished(spark, lake):
+    table = lake.versioned_table(lake.gold, "live")
+    assert table.latest() is None
+    table.publish(spark.range(1), batch=1)
     with pytest.raises(PySparkException):
-        versions.commit({"one": spark.range(5), "two": failing(spark.range(5))}, batch=2)
-    # A commit note cut off in the middle, made up for the test.
-    Path(versions.next_folder(), "_commit.json").write_text('{"schemas": {"on')
-    assert versions.latest().note == {"batch": 1}
-
-    versions.commit({"one": spark.range(3)}, batch=2)
-    assert versions.latest().read("one").count() == 3
-    assert versions.get(1).read("one").count() == 1
-
-
-@pytest.mark.parametrize("pointer", [{"number": 1}, {}], ids=["stale", "empty"])
-def test_the_newest_version_is_found_without_a_current_pointer(spark, tmp_path, pointer):
-    versions = Snapshots(spark, str(tmp_path))
-    for batch in range(3):
-        versions.commit({}, batch=batch)
-    write_note(spark, f"{tmp_path}/_recent.json", pointer)
-    assert versions.latest().note == {"batch": 2}
-
-
-def test_upserts_commute_and_repeat_across_compactions(spark, tmp_path):
-    table = UpsertTable(Snapshots(spark, str(tmp_path)), "name", ("year",))
-    batches = [[("a", 3), ("b", 1)], [("a", 1)], [("b", 2), ("c", None)], [("a", 3)], [("b", 1)]]
-    for batch in batches:
-        table.upsert(yearly(spark, batch))
-    assert_rows(table.read(), [("a", 3), ("b", 2), ("c", None)])
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
-
-
-def test_superseded_folders_are_all_that_is_no_longer_needed(spark, lake):
-    by_year, live = lake.table_by_year(lake.gold, "years"), lake.versioned_table(lake.gold, "live")
-    upserts = UpsertTable(Snapshots(spark, f"{lake.silver}/upserts"), "name", ("year",))
-    by_year.publish(yearly(spark))
-    for name, year in [("x", 2021), ("y", 2022), ("z", 2022)]:
-        rows = yearly(spark, [(name, year)])
-        by_year.revise_partitions([year], rows)
-        live.publish(rows)
-        upserts.upsert(rows)
-
-    superseded = lake.superseded_folders()
-    stored = data_files(lake.gold) | data_files(lake.silver)
-    kept = {f"file://{path}" for path in stored if not any(map(path.is_relative_to, superseded))}
-    tables = (by_year, live, upserts)
-    assert kept == {unquote(name) for table in tables for name in table.read().inputFiles()}
-    assert len(superseded) == 6
+        table.publish(failing(spark.range(5)), batch=2)
+    # A finish marker cut off in the middle, made up for the test.
+    Path(table.path, "00000002", "_finished.json").write_text('{"bat')
+    assert table.latest().note == {"batch": 1}
+
+    table.publish(spark.range(3), batch=2)
+    assert table.read().count() == 3
+
+
+def test_a_writer_removes_its_own_old_versions_and_no_others(spark, lake):
+    lake.versioned_table(lake.gold, "live").publish(spark.range(1))
+    table = lake.versioned_table(lake.gold, "live")
+    for _ in range(VERSIONS_KEPT + 2):
+        table.publish(spark.range(1))
+    left = [int(Path(folder).name) for folder in lake.superseded_folders()]
+    assert left == [1, *range(4, VERSIONS_KEPT + 3)]
+
+
+def test_a_small_batch_reads_only_its_slots(spark, lake):
+    stored = lake.table(lake.silver, "slotted").publish(in_slot_order(spark.range(100_000), "id"))
+    nearby = in_slots_of(stored, spark.range(7, 9), "id")
+    assert {7, 8} <= {row.id for row in nearby.collect()} and nearby.count() < 100
+    assert "PushedFilters: [In(slot" in executed_plan(nearby)
 
 
 def test_working_space_lies_in_the_folder_that_the_session_names(spark):
@@ -247,13 +253,6 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         checkpoint_root(cluster)
 
 
-def test_only_a_summary_within_its_bound_is_collected(spark):
-    assert len(collect_at_most(spark.range(3), 3)) == 3
-    assert collect_at_most(spark.range(4), 3) is None
-    with pytest.raises(ValueError, match="more than 3 cells"):
-        collect_bounded(spark.range(4), 3, "cells")
-
-
 def test_defaults_respect_and_restore_the_session(spark):
     chosen, open_choice = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with session_defaults(spark, {chosen: "99", open_choice: "5"}):

@@ -8,15 +8,17 @@ import pytest
 from examlake.sources.dataset import source_path
 from examlake.sql_definitions import sql_definition
 from examlake.streaming.corrections import (
+    start_score_alerts,
     stream_correction_daily_counts,
     stream_corrections_upsert,
     stream_score_change_alerts,
 )
+from examlake.streaming.feeds import stream_source
 from examlake.streaming.marts import stream_mart_age_sex, stream_mart_state_scores
 from examlake.streaming.silver import read_live_silver, start_silver_feed, stream_delimited
 from examlake.streaming.totals import add_to_totals
 from tests.awkward_tables import awkward_tables, write_rows
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, correction, failing, record, records_of
 
 STREAMED_TABLES = {
     stream_mart_age_sex: ["microdata_2021", "microdata_2022"],
@@ -51,6 +53,25 @@ def test_parts_restarts_and_replays_do_not_matter(spark, lake, tmp_path, job):
             forget_last_commit(lake)
 
 
+def test_batches_of_alerts_leave_no_scratch_and_never_reread_the_year(spark, lake, tmp_path):
+    records = records_of(spark, [record(str(number)) for number in range(20)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+
+    def feed(numbers, year):
+        for number in numbers:
+            update = correction(number, "U", 0, record(str(number), 500, 500, 500, 500, 600))
+            write_rows(f"{tmp_path}/corrections.parquet/{number}.parquet", "corrections", [update])
+        arriving = stream_source(spark, str(tmp_path), "corrections", files_per_batch=1)
+        start_score_alerts(arriving, year, lake).awaitTermination()
+
+    feed([0], records)
+    feed(range(1, 20), failing(records))
+    alerts = spark.table(f"{lake.database_name}.live_score_alerts")
+    assert_rows(alerts.select("batch_id", "new_score"), [(batch, 600.0) for batch in range(20)])
+    assert set(shared.iterdir()) == before
+
+
 def test_totals_refuse_a_stream_that_starts_over(spark, lake):
     totals = lake.versioned_table(lake.gold, "totals")
     sums = spark.sql("SELECT 'key' AS key, 1L AS amount")
