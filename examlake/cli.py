@@ -10,18 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from examlake.jobs import all_jobs
+from examlake.plans.corrections.erasure import erase_withdrawn
 from examlake.plans.corrections.merge import merge_corrections
-from examlake.plans.layers.gold import cluster_gold, gold_table, load_gold_year
+from examlake.plans.layers.gold import cluster_gold, load_gold_year
+from examlake.plans.layers.intake import take_in_deliveries
 from examlake.plans.layers.refresh import refresh
 from examlake.plans.layers.silver import YearlyFiles, load_silver
-from examlake.plans.marts.published import ALL_MARTS, STANDARD_MARTS
-from examlake.schema import TABLE_SCHEMAS, YEARS
+from examlake.plans.marts.published import ALL_MARTS, STANDARD_MARTS, publish_marts
+from examlake.schema import YEARS
 from examlake.session import build_session
-from examlake.sources.dataset import read_corrections
+from examlake.sources.dataset import read_corrections, read_source
 from examlake.sources.delimited import Dialect
 from examlake.sources.importing import import_table
 from examlake.sources.lake import Lake
-from examlake.streaming.silver import start_silver_feed, stream_delimited
+from examlake.streaming.silver import start_malformed_feed, start_silver_feed, stream_delimited
 
 _LAYERS = ("bronze", "silver", "gold")
 
@@ -50,9 +52,10 @@ def _run(options: argparse.Namespace) -> None:
     """Run one job on a folder of source tables."""
     job = all_jobs()[options.job]
     names_a_lake = options.lake or any(getattr(options, layer) for layer in _LAYERS)
-    stores = names_a_lake and "lake" in inspect.signature(job).parameters
-    result = job(build_session(), options.data, **({"lake": _lake(options)} if stores else {}))
-    _deliver(result, options)
+    if names_a_lake and "lake" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.job} reads only the source tables, so it takes no --lake")
+    where = {"lake": _lake(options)} if names_a_lake else {}
+    _deliver(job(build_session(), options.data, **where), options)
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -66,6 +69,18 @@ def _load_year(options: argparse.Namespace) -> None:
     load_gold_year(lake, options.year, load_silver(lake, options.year, _files(options)).read())
 
 
+def _load_deliveries(options: argparse.Namespace) -> None:
+    """Load delivered files, with all their columns, into silver and as one year of gold."""
+    lake = _lake(options)
+    take_in_deliveries(lake, options.year, read_source(lake.spark, options.data, "delivery_lines"))
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the withdrawn registrations from silver and gold, and republish the stored marts."""
+    lake = _lake(options)
+    erase_withdrawn(lake, read_corrections(lake.spark, options.data))
+
+
 def _merge(options: argparse.Namespace) -> None:
     """Merge the corrections in a folder of source tables into the stored gold table."""
     lake = _lake(options)
@@ -74,10 +89,7 @@ def _merge(options: argparse.Namespace) -> None:
 
 def _publish_marts(options: argparse.Namespace) -> None:
     """Recompute the marts from the stored gold table, as after a merge or a yearly load."""
-    lake = _lake(options)
-    gold_table(lake).register()
-    for mart in options.marts:
-        mart.publish(lake)
+    publish_marts(_lake(options), options.marts)
 
 
 def _cluster_gold(options: argparse.Namespace) -> None:
@@ -93,7 +105,7 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _superseded(options: argparse.Namespace) -> None:
-    """Name the lake's folders that hold no current row. Nothing is removed."""
+    """Name the folders of the live marts' old versions. Nothing is removed."""
     for folder in _lake(options).superseded_folders():
         print(folder)
 
@@ -102,7 +114,9 @@ def _stream_silver(options: argparse.Namespace) -> None:
     """Append the delimited files that have landed in a folder to silver, each once."""
     lake = _lake(options)
     arriving = stream_delimited(lake.spark, options.landing, dialect=_dialect(options))
-    start_silver_feed(arriving, lake, options.interval).awaitTermination()
+    starts = (start_silver_feed, start_malformed_feed)
+    for feed in [start(arriving, lake, options.interval) for start in starts]:
+        feed.awaitTermination()
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -166,7 +180,9 @@ def _parser() -> argparse.ArgumentParser:
         ("sql", _sql, [lake, result]),
         ("refresh", _refresh, [lake, files, marts]),
         ("load-year", _load_year, [lake, files]),
+        ("load-deliveries", _load_deliveries, [data, lake]),
         ("merge", _merge, [data, lake]),
+        ("erase", _erase, [data, lake]),
         ("publish-marts", _publish_marts, [lake, marts]),
         ("cluster-gold", _cluster_gold, [lake]),
         ("superseded", _superseded, [lake]),
@@ -175,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
         commands[name] = subparsers.add_parser(name, parents=parents, help=command.__doc__)
         commands[name].set_defaults(command=command)
 
-    commands["import"].add_argument("table", choices=sorted(TABLE_SCHEMAS))
+    commands["import"].add_argument("table", help="such as corrections or microdata_<year>")
     commands["import"].add_argument("path", help="a file or a folder of files")
     commands["import"].add_argument("--append", action="store_true", help="add to the table")
     commands["run"].add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
@@ -183,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     commands["refresh"].add_argument("--years", type=int, nargs="+", default=YEARS)
     commands["refresh"].add_argument("--resume", action="store_true", help="continue the last one")
     commands["load-year"].add_argument("year", type=int)
+    commands["load-deliveries"].add_argument("year", type=int)
     commands["stream-silver"].add_argument("landing", help="folder in which the files arrive")
     commands["stream-silver"].add_argument("--interval", help="keep running, such as '1 minute'")
     return parser

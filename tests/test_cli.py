@@ -6,7 +6,6 @@ from examlake.cli import main
 from examlake.jobs import all_jobs
 from examlake.plans.layers.gold import gold_table
 from examlake.plans.marts.published import STATE_SCORES
-from examlake.schema import YEARLY_COLUMNS
 from examlake.streaming.silver import read_live_silver
 from tests.awkward_tables import write_tables
 from tests.support import assert_rows, correction, record, write_yearly_files
@@ -39,11 +38,17 @@ def test_a_command_that_stores_needs_a_lake():
         main(["refresh", "--bronze", "only"])
 
 
+def test_a_job_that_ignores_a_lake_refuses_one(empty_dir):
+    with pytest.raises(SystemExit, match="takes no --lake"):
+        main(["run", "score_histogram", "--data", empty_dir, "--lake", "unused"])
+
+
 def test_refresh_correct_and_query(spark, lake, command, tmp_path, capsys):
     write_yearly_files(lake)
     command("refresh")
     withdrawal = {"corrections": [correction(1, "D", 0, record("1"))]}
     command("merge", "--data", write_tables(tmp_path / "data", withdrawal))
+    command("erase", "--data", str(tmp_path / "data"))
     command("cluster-gold")
     command("publish-marts")
     means = STATE_SCORES.table(lake).read().select("uf_prova", "media_ciencia_humanas")
@@ -62,10 +67,13 @@ def test_years_are_loaded_one_by_one(lake, command):
     assert_rows(gold_table(lake).read().groupBy("year").count(), [(2021, 1), (2022, 4)])
 
 
-def test_landed_files_are_streamed_in_their_encoding(lake, command, tmp_path):
+def test_landed_files_are_streamed_with_their_own_encoding_and_columns(lake, command, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    lines = [";".join(YEARLY_COLUMNS[2022]), ";".join(["ã"] * 32)]
-    (landing / "part.csv").write_text("\n".join(lines), encoding="latin-1")
+    text = "NU_ANO;Q099;NU_NOTA_REDACAO\n2023;ã;600\n2023;cut"
+    (landing / "part.csv").write_text(text, encoding="latin-1")
     command("stream-silver", str(landing), "--encoding", "ISO-8859-1")
-    assert_rows(read_live_silver(lake), [["ã"] * 32])
+    assert read_live_silver(lake).columns == ["nu_ano", "q099", "nu_nota_redacao"]
+    assert_rows(read_live_silver(lake), [("2023", "ã", "600")])
+    quarantine = lake.spark.table(f"{lake.database_name}.malformed_lines_live")
+    assert_rows(quarantine, [("2023", "2023;cut")])

@@ -23,9 +23,11 @@ WITH_A_PATH_FOR_LARGE_INPUT = [
     "mart_counts_incremental",
     "public_microdata_release",
     "record_validation",
+    "registration_erasure",
     "similar_answer_groups",
     "similar_answer_pairs",
     "state_essay_means_as_of",
+    "stream_corrections_upsert",
     "stream_score_change_alerts",
 ]
 
