@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,11 +26,11 @@ from examlake.llm.kneser_ney import KneserNey, Order, continuations, gram_keys
 from examlake.llm.ragged import find, from_strings, owners_of, tally, to_lists
 from examlake.llm.vocabulary import Terms
 from examlake.llm.words import NON_ALPHANUMERIC, split_words
-from examlake.operators.skew import parallelism
 from examlake.sources.scratch import materialize
 
 _STEM_BYTES = (8, 7, 6, 5, 4, 3)
 _SHARED_SYMBOL, _START_SYMBOL = 0, 1
+_MOST_SAMPLE_FILES = 64
 _MARGIN_DECIMALS = 3
 _SLOPE_PENALTY = 1e-3
 
@@ -125,12 +124,19 @@ def _sample(texts: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFram
         .groupBy("draw", "n")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
-    classes = (distinct.where(F.col("toxic") == label) for label in (0, 1))
-    drawn = reduce(DataFrame.union, (rows.orderBy("draw").limit(bound.texts) for rows in classes))
+    sizes = dict(distinct.groupBy("toxic").count().collect())
+
+    def lowest_draws(label: int) -> DataFrame:
+        # Draws are uniform, so the lowest lie below this share, and only those few are gathered.
+        share = (2 * bound.texts + 100) / sizes.get(label, 1)
+        low = distinct.where((F.col("toxic") == label) & (F.col("draw") / 2.0**64 + 0.5 <= share))
+        return low.orderBy("draw").limit(bound.texts)
+
+    drawn = lowest_draws(0).union(lowest_draws(1))
     before = F.sum("n").over(Window.partitionBy("toxic").orderBy("draw")) - F.col("n")
     chosen = drawn.withColumn("before", before).where(F.col("before") < bound.text_bytes)
     sample = texts.join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
-    tasks = min(parallelism(texts), texts.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(texts.sparkSession.sparkContext.defaultParallelism, _MOST_SAMPLE_FILES)
     return sample.repartition(tasks, "doc_id").drop("doc_id")
 
 
