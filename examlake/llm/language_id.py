@@ -42,7 +42,7 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame, longest_gram: int = 3, smoothing: float = 0.1
 ) -> LanguageModel:
-    """Count the n-grams of every text whose `lang` is not null, and add `smoothing` to each count."""
+    """Count the n-grams of every text that has a `lang`, and add `smoothing` to each count."""
     labelled = decodable_texts_of(docs, lang=F.col("lang").cast("string")).where("lang IS NOT NULL")
     documents = dict(sorted(labelled.groupBy("lang").count().collect()))
     languages = list(documents)

@@ -148,7 +148,8 @@ def _rarest_shingles(
         return block["doc_id"], block["component_id"], shingle_sets(block, similarity.width)
 
     wanted = sift(texts, documents, "doc_id").join(documents.hint("merge"), "doc_id")
-    sets = materialize(map_blocks(wanted, hashed, "doc_id long, component_id long, set array<long>"))
+    ddl = "doc_id long, component_id long, set array<long>"
+    sets = materialize(map_blocks(wanted, hashed, ddl))
     shingles = sets.select("doc_id", "component_id", F.explode("set").alias("shingle"))
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_components())
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")

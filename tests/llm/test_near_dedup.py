@@ -14,7 +14,8 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 def brute_force(texts):
     def shingles(text):
-        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        lowered = re.sub("[A-Z]", lambda match: match[0].lower(), text or "")
+        words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
         return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
 
     sets = [shingles(text) for text in texts]

@@ -17,6 +17,7 @@ from examlake.llm.substring_dedup import remove_repeats
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 STRINGS = st.lists(st.sampled_from(b"ab\x00\xff"), max_size=25).map(bytes)
+SHARDS = st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4)
 
 
 def transform_of(strings):
@@ -48,7 +49,7 @@ def test_the_transform_of_a_known_word():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 30))
+@given(SHARDS, st.integers(1, 30))
 def test_merging_orders_the_suffixes_and_finds_their_common_prefixes(shards, depth):
     strings = [string for shard in shards for string in shard]
     merged = Shards.of([transform_of(shard) for shard in shards])

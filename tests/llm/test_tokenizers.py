@@ -80,7 +80,8 @@ def test_a_chunk_that_most_documents_share(spark, libraries, as_if_large):
 
 def test_a_passage_is_cut_alike_wherever_it_stands():
     passage = prose("passage", 2000)
-    alone, shifted = (chunk_bounds(block_of(pa.array([t])), 512) for t in (passage, "xyz" + passage))
+    blocks = (block_of(pa.array([text])) for text in (passage, "xyz" + passage))
+    alone, shifted = (chunk_bounds(block, 512) for block in blocks)
     assert len(alone) > 10
     assert np.array_equal(alone[alone > 32], shifted[shifted > 35] - 3)
 
@@ -89,7 +90,7 @@ def test_decoding_survives_broken_characters_and_unknown_ids(spark, libraries):
     draw, tokenizer = random.Random(1), libraries[BYTE_TOKENIZER]
     lists = [[], [50256, 99999], *(draw.choices(range(256), k=12) for _ in range(200))]
     rows = summary_frame(spark, [*enumerate(lists), (-1, None)], "doc_id long, ids array<int>")
-    expected = {at: tokenizer.decode(ids, skip_special_tokens=False) for at, ids in enumerate(lists)}
+    expected = dict(enumerate(tokenizer.decode_batch(lists, skip_special_tokens=False)))
     decoded = rows.withColumn("text", decoder(BYTE_TOKENIZER)("ids"))
     assert by_id(decoded, "text") == {-1: "", **expected}
 
