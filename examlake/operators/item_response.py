@@ -53,7 +53,10 @@ class ItemCurves(NamedTuple):
 
 
 def pack_sheets(sheets: DataFrame) -> DataFrame:
-    """Rows of a `form` and the bits of some thousand of its `sheets`, which are quick to reread."""
+    """Rows of a `form` and the bits of some thousand of its `sheets`, which are quick to reread.
+
+    The sheets must be stored, so that a retried task packs them alike.
+    """
     pack = F.shiftright(F.monotonically_increasing_id(), _PACK_SIZE_BITS)
     packs = sheets.withColumn("pack", pack).groupBy("form", "pack")
     return packs.agg(F.collect_list("right_bits").alias("sheets")).drop("pack")

@@ -27,7 +27,7 @@ from examlake.sources.tables import Table
 
 def fit_response_curves(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
     """The curve of every item that was answered, with its difficulty on the exam's scale."""
-    packs = materialize(pack_sheets(_sheets(records, booklet_keys)))
+    packs = materialize(pack_sheets(materialize(_sheets(records, booklet_keys))))
     used = packs.groupBy("form").agg(F.sum(F.size("sheets")).alias("responses"))
     asked = materialize(_asked(booklet_keys).join(used, "form"))
     numbers, size = number_values(asked, "co_item", "item")
