@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from examlake.functions.exact import quotient
 from examlake.functions.quoting import identifier
+from examlake.operators.sieve import sift, sift_out
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +25,6 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MOST_HOT_KEYS = 2_000
 _COPIES_PER_CHUNK = 100_000
 _TILES_PER_TASK = 4
-_BITMAP_WORDS = 1 << 22
 
 
 def parallelism(rows: DataFrame) -> int:
@@ -101,21 +101,14 @@ def salted_join(
 def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows that equal no row of `unwanted` in its columns, for wide rows of which few do.
 
-    If the keys are too many to broadcast, a bitmap of their hashes of at most 32 MB is. Only the
-    rows that it cannot clear are shuffled.
+    If the keys are too many to broadcast, only the rows that a sieve lets through are shuffled.
     """
     keys = unwanted.columns
     if fits_broadcast(unwanted):
         return _join(rows, F.broadcast(unwanted), keys, "left_anti")
-    digest = F.xxhash64(*keys)
-    word = F.pmod(digest, F.lit(_BITMAP_WORDS))
-    place = F.shiftrightunsigned(digest, 58).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    bitmap = F.broadcast(unwanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_marked = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
-    cleared, doubtful = (rows.join(bitmap, is_marked, how) for how in ("left_anti", "left_semi"))
-    is_hot = find_hot_keys(rows, keys)
-    return cleared.union(salted_join(doubtful, unwanted, keys, is_hot, "left_anti"))
+    doubtful, is_hot = sift(rows, unwanted, *keys), find_hot_keys(rows, keys)
+    cleared = salted_join(doubtful, unwanted, keys, is_hot, "left_anti")
+    return sift_out(rows, unwanted, *keys).union(cleared)
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

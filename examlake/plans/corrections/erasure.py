@@ -32,7 +32,8 @@ def erase_withdrawn(lake: Lake, corrections: DataFrame) -> None:
     a registration are rewritten so that no file keeps it. Only the withdrawal itself stays in the
     logs of corrections. Tables are readable throughout, and an erasure that stopped is run again.
 
-    Bronze is left as delivered, so erase again after loading from it.
+    Bronze is left as delivered, so erase again after loading from it. A table that a stream's file
+    sink owns cannot be rewritten: if it holds such a registration, that is an error.
     """
     with cached(latest_changes(corrections).where(is_withdrawal())) as withdrawals:
         if count_mart(lake).is_stored():

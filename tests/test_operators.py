@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from examlake.operators import hamming, skew
+from examlake.operators import hamming, sieve, skew
 from examlake.operators.aggregates import greatest_by
 from examlake.operators.cleaning import drop_incomplete, empty_to_null
 from examlake.operators.components import connected_components
@@ -71,8 +71,16 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark, as_if_large, w
     assert largest_task_share(joined) < 0.4
 
 
-def test_unwanted_keys_go_however_full_their_bitmap_is(spark, at_either_size, monkeypatch):
-    monkeypatch.setattr(skew, "_BITMAP_WORDS", 1)
+def test_a_full_sieve_only_lets_more_rows_through(spark, monkeypatch):
+    rows, table = spark.range(500), spark.range(0, 500, 5).withColumn("mark", F.lit(1))
+    assert sieve.sift(rows, table, "id").count() == 100
+    monkeypatch.setattr(sieve, "SLOTS", 2)
+    assert sieve.sift(rows, table, "id").count() > 300
+    assert_rows(sieve.attach(rows, table, "id"), [(at, None if at % 5 else 1) for at in range(500)])
+
+
+def test_unwanted_keys_go_however_full_their_sieve_is(spark, at_either_size, monkeypatch):
+    monkeypatch.setattr(sieve, "SLOTS", 1)
     rows = list(enumerate(lopsided_keys(400)))
     unwanted = {key for _, key in rows[:200]} - {"a"}
     keys = summary_frame(spark, [(key,) for key in unwanted], "key string")
