@@ -30,8 +30,8 @@ from examlake.llm.ragged import (
     to_strings,
 )
 from examlake.llm.segments import Memo, load_tokenizer, segment_bounds
-from examlake.llm.sieve import attach, sift
 from examlake.llm.spans import cut_out
+from examlake.operators.sieve import attach, sift
 from examlake.operators.skew import find_hot_keys, salted_join
 from examlake.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 51
         .agg(F.collect_list(F.struct("start", "ids")).alias("reused"))
     )
     return map_blocks(
-        attach(texts, reused, ids=uses),
+        attach(texts, reused, "doc_id", keys=uses),
         lambda block: _encode_block(block, encoder, chunk_bytes),
         "doc_id long, ids array<int>, n_reused long",
         _BLOCK_BYTES,

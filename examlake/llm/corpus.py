@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.operators.skew import lookup
+from examlake.operators.skew import lookup, without_keys
 from examlake.sources.dataset import source_path
 from examlake.sources.scratch import materialize
 
@@ -41,8 +41,7 @@ def one_row_per_document(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose `doc_id` is not among the dropped ones."""
-    ids = materialize(dropped.select("doc_id"))
-    return lookup(_packed(docs), ids, ["doc_id"], "left_anti").select("row.*")
+    return without_keys(_packed(docs), materialize(dropped.select("doc_id"))).select("row.*")
 
 
 def texts_of(docs: DataFrame, **more: Column) -> DataFrame:

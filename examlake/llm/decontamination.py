@@ -19,9 +19,9 @@ from examlake.llm.blocks import Block, Columns, map_blocks, map_tasks
 from examlake.llm.corpus import texts_of
 from examlake.llm.hashing import run_hashes
 from examlake.llm.ragged import bounds_of, owners_of, ranges, tally, to_lists
-from examlake.llm.sieve import hash_test
 from examlake.llm.spans import spans_by_document, total_length
 from examlake.llm.words import NON_ALPHANUMERIC, Words, split_words
+from examlake.operators.sieve import hash_test
 from examlake.operators.skew import lookup
 from examlake.sources.scratch import materialize
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from examlake.llm.blocks import Block, Columns, map_blocks
 from examlake.llm.corpus import texts_of
-from examlake.llm.sieve import sift
+from examlake.operators.sieve import sift
 from examlake.operators.skew import find_hot_keys, lookup, salted_join
 from examlake.sources.scratch import materialize
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from examlake.llm.blocks import Block, Columns, map_blocks
 from examlake.llm.corpus import texts_of
 from examlake.llm.minhash import PARITY_WORDS, shingle_sets, sketch_documents
-from examlake.llm.sieve import sift
 from examlake.operators.components import connected_components
+from examlake.operators.sieve import sift
 from examlake.operators.skew import find_hot_keys, lookup, salted_join, tiled_join, tiles_for
 from examlake.sources.scratch import materialize
 

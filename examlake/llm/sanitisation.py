@@ -28,9 +28,9 @@ from examlake.llm.blocks import Block, Columns, map_blocks
 from examlake.llm.corpus import decodable_texts_of
 from examlake.llm.personal_data import TELLTALE, Span, find_personal_data
 from examlake.llm.ragged import tally
-from examlake.llm.sieve import attach, sift
 from examlake.llm.vocabulary import Terms
 from examlake.llm.words import NON_ALPHANUMERIC, split_words
+from examlake.operators.sieve import attach, sift
 from examlake.operators.skew import lookup
 from examlake.sources.scratch import materialize
 
@@ -84,7 +84,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .agg(F.collect_list("term").alias("revealing"))
     )
     return map_blocks(
-        attach(texts, materialize(to_hide)),
+        attach(texts, materialize(to_hide), "doc_id"),
         lambda block: _sanitise_block(block, policy),
         "doc_id long, spans array<struct<kind: string, start: long, end: long>>, clean_text string",
     )

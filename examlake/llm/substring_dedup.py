@@ -31,8 +31,8 @@ from examlake.llm.bwt import repeated_ranges, transform
 from examlake.llm.corpus import texts_of
 from examlake.llm.hashing import LOW_BYTES, eight_bytes, mix
 from examlake.llm.ragged import begins_run, from_strings, ranges
-from examlake.llm.sieve import attach, sift
 from examlake.llm.spans import cut_out, merge_spans, spans_by_document
+from examlake.operators.sieve import attach, sift
 from examlake.operators.skew import find_hot_keys, lookup, parallelism, salted_join
 from examlake.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, home_bytes: int = 1 << 19
     places = passages.select("doc_id", "offset", "digest")
     found = salted_join(places, repeated, ["digest"], find_hot_keys(places, ["digest"]), "inner")
     found = found.withColumns({edge: F.col("offset") + F.col(edge) for edge in ("start", "end")})
-    return attach(texts, materialize(spans_by_document(found))).select(
+    return attach(texts, materialize(spans_by_document(found)), "doc_id").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),

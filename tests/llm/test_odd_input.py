@@ -13,12 +13,11 @@ from examlake.llm.language_id import identify_languages, train_language_model
 from examlake.llm.language_model import score_documents
 from examlake.llm.near_dedup import near_duplicates
 from examlake.llm.sanitisation import sanitise
-from examlake.llm.sieve import attach, sift
 from examlake.llm.substring_dedup import remove_repeats
 from examlake.llm.token_counts import count_tokens
 from examlake.llm.toxicity import score_toxicity, train_toxicity_model
 from examlake.sources.summaries import summary_frame
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import prose
 from tests.support import assert_rows
 
 WORKING_NAMES = "count size row start end offset digest term ids spans score kept toxic _salt _slot"
@@ -86,12 +85,3 @@ def test_no_documents_give_no_rows_of_the_usual_columns(results, name):
     result = results[name, "empty"].result()
     assert result.collect() == []
     assert result.dtypes == results[name, "tidy"].result().dtypes
-
-
-def test_a_full_sieve_only_lets_more_rows_through(spark, monkeypatch):
-    texts, table = documents(spark, ["t"] * 500), spark.range(0, 500, 5).toDF("doc_id")
-    assert sift(texts, table, "doc_id").count() == 100
-    monkeypatch.setattr("examlake.llm.sieve.SLOTS", 2)
-    assert sift(texts, table, "doc_id").count() > 300
-    marked = by_id(attach(texts, table.withColumn("mark", F.lit(1))), "mark")
-    assert marked == {doc: None if doc % 5 else 1 for doc in range(500)}
