@@ -54,6 +54,8 @@ def minimise(
     point, history = np.zeros(len(scale)), deque(maxlen=_REMEMBERED_STEPS)
     gradient = gradient_at(point)
     move = -gradient / scale
+    if not np.isfinite(move).all():
+        raise NotConverged(f"{fit} cannot be fitted to values that are not finite")
     for _ in steps(fit):
         if np.abs(gradient / scale).max(initial=0) <= tolerance:
             return point

@@ -32,7 +32,8 @@ def calibrate_questions(records: DataFrame, booklet_keys: DataFrame) -> DataFram
     """Each item's `difficulty` by joint maximum likelihood, and the `responses` it rests on.
 
     Sheets and items that are all right or all wrong have no finite estimate. They are set aside,
-    repeatedly, since setting one aside can make another so.
+    repeatedly, since setting one aside can make another so. If the rest still has no finite
+    solution, the fit ends where moving the items further apart changes no expected count.
     """
     sheets = materialize(mark_sheets(records, booklet_keys).select("co_prova_mt", "right_bits"))
     asked = questions(booklet_keys)

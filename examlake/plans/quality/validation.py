@@ -64,8 +64,8 @@ def store_checked_records(lake: Lake, checked: DataFrame) -> tuple[Table, Table]
     record lands in exactly one of them.
     """
     folder, names = f"{lake.silver}/checked_records", ("validated_records", "quarantined_records")
-    verdict = F.when(F.col("broken_rules") == "", names[0]).otherwise(names[1])
-    overwrite_partitions(checked.withColumn(TABLE_COLUMN, verdict), folder, "parquet", TABLE_COLUMN)
+    outcome = F.when(F.col("broken_rules") == "", names[0]).otherwise(names[1])
+    overwrite_partitions(checked.withColumn(TABLE_COLUMN, outcome), folder, "parquet", TABLE_COLUMN)
 
     def register(name: str) -> Table:
         table = Table(lake.database, name, f"{folder}/{TABLE_COLUMN}={name}")
