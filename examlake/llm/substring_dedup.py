@@ -8,8 +8,8 @@ keeps equal ones together:
    Windows whose anchor occurs only once in the corpus cannot repeat, and stay out.
 2. The others go to their anchor's home, the first document that holds it. Neighbouring windows
    mostly have the same home, and travel as one passage.
-3. A home with more text than a task should hold is dealt out again by longer anchors. The longest
-   is the whole window, so this ends however often a passage recurs.
+3. A home with more text than a task should hold is split into its anchors, and an anchor that has
+   too much into longer ones. The longest is the whole window, so this always ends.
 
 Each shard of a bin is then sorted into a Burrows-Wheeler transform, and the bin's transforms are
 merged. The intervals of the merged order alone decide what is repeated.
@@ -56,9 +56,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, home_bytes: int = 1 << 19
     with its greatest text, and other columns are ignored.
     """
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
-    anchor_lengths = _anchor_lengths(length)
-    passages = _passages_by_first_holder(texts, length, next(anchor_lengths))
-    passages = _split_crowded_homes(passages, length, anchor_lengths, home_bytes)
+    passages = _passages_by_first_holder(texts, length, next(_anchor_lengths(length)))
+    passages = _split_crowded_homes(passages, length, home_bytes)
     repeated = _merge_bins(passages, length, home_bytes // _BINS_PER_FULL_HOME)
 
     places = passages.select("doc_id", "offset", "digest")
@@ -163,11 +162,9 @@ def _in_pieces(passages: DataFrame, length: int, windows: int) -> DataFrame:
     return passages.select(*others, F.inline(F.transform(starts, piece)))
 
 
-def _split_crowded_homes(
-    passages: DataFrame, length: int, anchor_lengths: Iterator[int], home_bytes: int
-) -> DataFrame:
+def _split_crowded_homes(passages: DataFrame, length: int, home_bytes: int) -> DataFrame:
     """The passages with a `digest`, cut so that no home has over `home_bytes` of distinct ones."""
-    settled = []
+    settled, anchor_lengths = [], _anchor_lengths(length)
     while True:
         described = {"digest": F.unhex(F.sha2("text", 256)), "size": F.length("text")}
         passages = materialize(passages.withColumns(described))
