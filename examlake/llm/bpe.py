@@ -8,7 +8,6 @@ until they agree with those of the chunks.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 import numpy as np
@@ -16,7 +15,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, decoders
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from examlake.llm.blocks import Block, Columns, map_blocks
 from examlake.llm.corpus import decodable_texts_of
@@ -29,7 +29,7 @@ from examlake.llm.ragged import (
     to_lists,
     to_strings,
 )
-from examlake.llm.segments import Memo, load_tokenizer, segment_bounds
+from examlake.llm.segments import Memo, load_tokenizer, plain_word_speller, segment_bounds
 from examlake.llm.spans import cut_out
 from examlake.operators.sieve import attach, sift
 from examlake.operators.skew import find_hot_keys, salted_join
@@ -190,13 +190,16 @@ class _Encoder:
     def __init__(self, spark: SparkSession, tokenizer: Tokenizer) -> None:
         self.lengths = np.array([len(token) for token in _token_bytes(tokenizer)], np.int32)
         shared = spark.sparkContext.broadcast(tokenizer)
+        spell = plain_word_speller(tokenizer)
 
         def encode_segments(segments: list[str]) -> list[list[int]]:
-            # A task has one core.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            batches = (segments[at : at + 1000] for at in range(0, len(segments), 1000))
-            encode = shared.value.encode_batch_fast
-            return [one.ids for batch in batches for one in encode(batch, add_special_tokens=False)]
+            split, encode = shared.value.model.tokenize, shared.value.encode
+            return [
+                [piece.id for piece in split(word)]
+                if (word := spell(segment))
+                else encode(segment, add_special_tokens=False).ids
+                for segment in segments
+            ]
 
         self._encode_segments = Memo(encode_segments, pa.list_(pa.int32()))
 
@@ -211,7 +214,7 @@ class _Encoder:
 
 def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     """The bytes that each id stands for."""
-    if tokenizer.normalizer is not None or not isinstance(tokenizer.decoder, decoders.ByteLevel):
+    if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
         raise ValueError("chunks can only be joined for a lossless byte-level tokenizer")
     # Printable bytes are written as themselves, the others as the code points from 256 on.
     printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]

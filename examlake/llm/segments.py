@@ -8,6 +8,7 @@ do Unicode normalisation or lower-casing. A text's tokens are therefore those of
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -22,6 +23,8 @@ _REMEMBERED_BYTES = 12 << 20
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = b"\x80\x81\x9a\xa0\xc2"
 _PROBE = "It's 12.5 km, Zoë  said:\n\n\tÉ́ no!?   ΟΔΟΣ. 漢字 ,x 'll \r\nend "
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
 
 def load_tokenizer(file: str) -> Tokenizer:
@@ -36,12 +39,33 @@ def load_tokenizer(file: str) -> Tokenizer:
     probe = _PROBE.join(["", *added, ""])
     data, bounds = from_strings(pa.array([probe]))
     parts = to_strings(data, segment_bounds(data, bounds)).cast(pa.large_string()).to_pylist()
-    whole, *each = (tokenizer.encode(text, add_special_tokens=False).ids for text in [probe, *parts])
-    if whole != [token for ids in each for token in ids]:
+    whole, *each = (tokenizer.encode(text, add_special_tokens=False) for text in [probe, *parts])
+    if whole.ids != [token for part in each for token in part.ids]:
         raise ValueError(f"the tokens of {file} reach across words")
     return tokenizer
 
 
+def pre_tokenizer_of(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
+    """What the tokenizer's model gets to see of a text without added tokens."""
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    return lambda text: [pre_token for pre_token, _ in split(normalize(text))]
+
+
+def plain_word_speller(tokenizer: Tokenizer) -> Callable[[str], str | None]:
+    """A function from a plain word to its one pre-token, and from any other segment to None.
+
+    Most segments are Latin letters after a space. If the tokenizer proves to keep those together
+    and to rewrite them one by one, a table does that ten times as fast.
+    """
+    pre_tokenize, probe = pre_tokenizer_of(tokenizer), f" {_LATIN_LETTERS}"
+    table = {ord(character): "".join(pre_tokenize(character)) for character in probe}
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if pre_tokenize(probe) != [probe.translate(table)] or any(map(_PLAIN_WORD.fullmatch, added)):
+        return lambda segment: None
+    return lambda segment: segment.translate(table) if _PLAIN_WORD.fullmatch(segment) else None
+
+
 def segment_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The bounds of the segments of texts. They include the texts' own, and none is empty."""
     before, here = data[:-1], data[1:]
