@@ -33,6 +33,8 @@ CROWDED_BUCKET = 1000
 # A split makes several buckets, so it saves comparisons only if it halves their size. Splitting
 # ends after this many in a row that did not: such texts are so alike that many of them match.
 _FRUITLESS_SPLITS = 2
+# A bucket above this size is split regardless, which bounds the comparisons of any one text.
+LARGEST_TILED_BUCKET = 50_000
 _INTERLEAVED_PIECES = 16
 _GOLDEN_RATIO = 0.6180339887
 
@@ -64,7 +66,9 @@ def near_pairs(
     size = F.col("size")
     fruitless = F.when(2 * size > F.col("before"), F.col("fruitless") + 1).otherwise(0)
     is_small = size <= SMALL_BUCKET
-    is_settled = is_small | (size <= CROWDED_BUCKET) | (F.col("fruitless") >= _FRUITLESS_SPLITS)
+    is_stuck = (F.col("fruitless") >= _FRUITLESS_SPLITS) & (size <= LARGEST_TILED_BUCKET)
+    all_match = F.length("rest") <= max_distance
+    is_settled = is_small | (size <= CROWDED_BUCKET) | is_stuck | all_match
     found, any_unsettled = [], True
     while any_unsettled:
         placed = _split_buckets(unsettled, max_distance + 1).withColumnRenamed("size", "before")

@@ -203,6 +203,13 @@ def test_no_near_pair_is_missed_however_buckets_split(spark, monkeypatch, small,
     assert Counter(find_near_pairs(spark, rows, spanning=False)) == Counter(expected)
 
 
+def test_a_huge_bucket_is_split_until_all_its_texts_match(spark, monkeypatch):
+    for bound in ("SMALL_BUCKET", "CROWDED_BUCKET", "LARGEST_TILED_BUCKET"):
+        monkeypatch.setattr(hamming, bound, 2)
+    rows, expected = alike_texts()
+    assert Counter(find_near_pairs(spark, rows, spanning=False)) == Counter(expected)
+
+
 @pytest.mark.parametrize("crowded", [1000, 8], ids=["one tile", "split, tiled"])
 def test_spanning_pairs_are_fewer_and_connect_the_same_rows(spark, monkeypatch, crowded):
     monkeypatch.setattr(hamming, "SMALL_BUCKET", 1)
