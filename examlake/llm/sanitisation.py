@@ -13,8 +13,8 @@ from __future__ import annotations
 import bisect
 import re
 import string
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,13 +24,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlake.llm.blocks import Block, Columns, map_blocks
+from examlake.llm.blocks import Block, Columns, map_blocks, map_tasks
 from examlake.llm.corpus import decodable_texts_of
+from examlake.llm.hashing import span_hashes
 from examlake.llm.personal_data import TELLTALE, Span, find_personal_data
-from examlake.llm.ragged import tally
+from examlake.llm.ragged import from_strings, tally
 from examlake.llm.vocabulary import Terms
 from examlake.llm.words import NON_ALPHANUMERIC, split_words
-from examlake.operators.sieve import attach, sift
+from examlake.operators.sieve import attach, hash_test, sift
 from examlake.operators.skew import lookup
 from examlake.sources.scratch import materialize
 
@@ -71,13 +72,15 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     texts = decodable_texts_of(docs)
     mentions = materialize(_mentions(texts, policy))
     revealing = materialize(_revealing_terms(texts, mentions, policy).select("term"))
+    may_reveal = _term_filter(revealing)
 
     def list_terms(block: Block) -> Columns:
         owners, codes, terms = _distinct_terms(block)
-        return block["doc_id"][owners], terms.take(codes)
+        found = np.isin(codes, may_reveal(terms))
+        return block["doc_id"][owners[found]], terms.take(codes[found])
 
     exposed = texts if policy.everywhere else sift(texts, mentions, "doc_id")
-    terms = sift(map_blocks(exposed, list_terms, "doc_id long, term string"), revealing, "term")
+    terms = map_blocks(exposed, list_terms, "doc_id long, term string")
     to_hide = (
         lookup(materialize(terms), revealing, ["term"], "left_semi")
         .groupBy("doc_id")
@@ -106,13 +109,7 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
         .agg(F.count("*").alias("together"), F.count_distinct("version").alias("versions"))
         .where(F.col("versions") >= policy.fewest_texts)
     )
-
-    def count_documents(block: Block) -> Columns:
-        _, codes, terms = _distinct_terms(block)
-        return terms, np.bincount(codes, minlength=len(terms))
-
-    by_block = map_blocks(texts.select("text"), count_documents, "term string, n long", 2 << 20)
-    spread = sift(by_block, pairs, "term").groupBy("term").agg(F.sum("n").alias("with_term"))
+    spread = _document_frequencies(texts, pairs)
     information = F.log(texts.count() / F.col("with_entity"))
     revealed = information + F.log(F.col("together") / F.col("with_term"))
     return (
@@ -123,6 +120,35 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
     )
 
 
+def _document_frequencies(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For the wanted terms and a few others, the documents `with_term`. Each task sums its own."""
+    is_wanted = _term_filter(wanted)
+
+    def count(blocks: Iterator[Block]) -> Iterator[Columns]:
+        totals = Counter()
+        for block in blocks:
+            _, codes, terms = _distinct_terms(block)
+            found = is_wanted(terms)
+            totals.update(dict(zip(terms.take(found).to_pylist(), np.bincount(codes)[found])))
+        yield list(totals), list(totals.values())
+
+    by_task = map_tasks(texts.select("text"), count, "term string, n long", 2 << 20)
+    return by_task.groupBy("term").agg(F.sum("n").alias("with_term"))
+
+
+def _term_filter(terms: DataFrame) -> Callable[[pa.Array], np.ndarray]:
+    """A function for tasks that gives the indexes of the terms that may be among these."""
+
+    def hashed(some: pa.Array) -> np.ndarray:
+        data, bounds = from_strings(some)
+        return span_hashes(data, bounds[:-1], bounds[1:]).view(np.int64)
+
+    texts = terms.select(F.col("term").alias("text"))
+    hashes = map_blocks(texts, lambda block: [hashed(block.rows["text"])], "hash long")
+    passing = hash_test(hashes, "hash")
+    return lambda some: passing(hashed(some))
+
+
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     """A row for each entity of a document: digests of the text and the entity, and nearby terms."""
 
