@@ -3,7 +3,7 @@
 A text's margin is its log-likelihood under the toxic model less that under the ordinary one, per
 word. Toxic text is mostly ordinary words, so chance differences between two models of all words
 would drown the few that matter. The models therefore keep a word apart only if it, or a beginning
-of it, is spread unevenly over the classes beyond chance; all other words share one symbol and its
+of it, is several times as common in one class, beyond chance; all others share one symbol and its
 counts. Both models back off to continuation counts of the two classes together.
 """
 
@@ -29,6 +29,7 @@ from examlake.llm.words import NON_ALPHANUMERIC, split_words
 from examlake.sources.scratch import materialize
 
 _STEM_BYTES = (8, 7, 6, 5, 4, 3)
+_LEAST_CONTRAST = 5
 _SHARED_SYMBOL, _START_SYMBOL = 0, 1
 _MOST_SAMPLE_FILES = 64
 _MARGIN_DECIMALS = 3
@@ -157,7 +158,8 @@ def _stems(words: pa.Array) -> np.ndarray:
 def _telling_stems(sample: DataFrame, toxic: int, ordinary: int) -> tuple[np.ndarray, np.ndarray]:
     """The stems, in order, whose texts are unevenly toxic, and their G statistics.
 
-    The threshold is what the largest of that many statistics would about reach by chance.
+    The threshold is what the largest of that many statistics would about reach by chance. A large
+    sample makes even slight differences pass it, so the classes' shares must also be far apart.
     """
 
     def count_texts(block: Block) -> Columns:
@@ -179,7 +181,9 @@ def _telling_stems(sample: DataFrame, toxic: int, ordinary: int) -> tuple[np.nda
     lacking = (toxic - holding[0], ordinary - holding[1])
     overall = _log_likelihood(F.lit(toxic), F.lit(ordinary))
     evidence = 2 * (_log_likelihood(*holding) + _log_likelihood(*lacking) - overall)
-    telling = counts.select("stem", evidence.alias("evidence"))
+    shares = (holding[0] * ordinary, holding[1] * toxic)
+    contrasting = counts.where(F.greatest(*shares) >= _LEAST_CONTRAST * F.least(*shares))
+    telling = contrasting.select("stem", evidence.alias("evidence"))
     found = telling.where(F.col("evidence") > 2 * math.log(counts.count() + 2)).toArrow()
     found = found.sort_by("stem")
     return found["stem"].to_numpy(), found["evidence"].to_numpy()
