@@ -37,12 +37,16 @@ from examlake.sources.scratch import materialize
 
 _WINDOW_BYTES = 16
 _GEAR = mix(np.arange(256)).astype(np.uint16)
-_BLOCK_BYTES = 2 << 20
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 512) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 512, round_trip: bool = False
+) -> DataFrame:
     """Per document: `ids` exactly as the tokenizer gives them, and `n_reused` shared chunks.
 
+    With `round_trip`, the ids are `decoded` again on the spot. That gives what `decoder` would,
+    without a second Python worker in every task.
+
     `chunk_bytes`, the usual length of a chunk, never changes the ids. No special tokens are added,
     and one written out in a text becomes its id. Null and empty texts have no ids, and long ones
     are not truncated. Rows without an id are left out, a repeated id counts once with its
@@ -65,12 +69,15 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = 51
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "ids")).alias("reused"))
     )
-    return map_blocks(
-        attach(texts, reused, "doc_id", keys=uses),
-        lambda block: _encode_block(block, encoder, chunk_bytes),
-        "doc_id long, ids array<int>, n_reused long",
-        _BLOCK_BYTES,
-    )
+    schema = "doc_id long, ids array<int>, n_reused long"
+
+    def encode(block: Block) -> Columns:
+        ids, n_reused = _encode_block(block, encoder, chunk_bytes)
+        decoded = [_decode(ids, encoder.tokens)] if round_trip else []
+        return block["doc_id"], ids, n_reused, *decoded
+
+    with_chunks = attach(texts, reused, "doc_id", keys=uses)
+    return map_blocks(with_chunks, encode, f"{schema}, decoded string" if round_trip else schema)
 
 
 def decoder(tokenizer_file: str) -> Callable[[Column | str], Column]:
@@ -79,17 +86,20 @@ def decoder(tokenizer_file: str) -> Callable[[Column | str], Column]:
     Bytes that are not UTF-8 become U+FFFD, null and unknown ids are skipped, and a null list
     gives the empty text.
     """
-    tokens = pa.array([*_token_bytes(load_tokenizer(tokenizer_file)), b""], pa.large_binary())
-    skipped = len(tokens) - 1
+    tokens = _token_bytes(load_tokenizer(tokenizer_file))
 
     @F.arrow_udf("binary")
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(skipped).to_numpy()
-        known = (ids >= 0) & (ids < skipped)
-        data, bounds = from_strings(tokens.take(np.where(known, ids, skipped)))
-        return to_strings(data, bounds[list_bounds(lists)]).cast(pa.binary())
+    def decode(lists: pa.Array) -> pa.Array:
+        return _decode(lists, tokens).cast(pa.binary())
+
+    return lambda ids: F.make_valid_utf8(decode(ids).cast("string"))
+
 
-    return lambda ids: F.make_valid_utf8(join_tokens(ids).cast("string"))
+def _decode(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
+    data, bounds = from_strings(tokens.take(known).fill_null(b""))
+    return to_strings(data, bounds[list_bounds(lists)])
 
 
 def chunk_bounds(block: Block, chunk_bytes: int) -> np.ndarray:
@@ -135,11 +145,11 @@ def _encode_shared(texts: DataFrame, shared: DataFrame, encoder: _Encoder) -> Da
         holders.select(F.inline(F.transform("chunks", with_text))),
         lambda block: (block.rows["digest"], encoder.encode(block.rows["text"])),
         "digest binary, ids array<int>",
-        _BLOCK_BYTES,
     )
 
 
-def _encode_block(block: Block, encoder: _Encoder, chunk_bytes: int) -> Columns:
+def _encode_block(block: Block, encoder: _Encoder, chunk_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """The ids of each text, and how many of its chunks came encoded."""
     cuts = chunk_bounds(block, chunk_bytes)
     reused, reused_bounds = block.rows["reused"].flatten(), list_bounds(block.rows["reused"])
     starts = block.bounds[owners_of(reused_bounds)] + reused.field("start").to_numpy()
@@ -149,7 +159,7 @@ def _encode_block(block: Block, encoder: _Encoder, chunk_bytes: int) -> Columns:
     chunks = pa.concat_arrays([reused.field("ids").cast(fresh.type), fresh])
     stitched = chunks.take(np.argsort(np.concatenate([given, own]))).flatten().to_numpy()
     ids = _repair_joins(block, stitched, np.setdiff1d(cuts, block.bounds), encoder)
-    return block["doc_id"], ids, np.diff(reused_bounds)
+    return ids, np.diff(reused_bounds)
 
 
 def _repair_joins(
@@ -188,7 +198,8 @@ class _Encoder:
     """Encodes many pieces of text at once, each as if it stood alone."""
 
     def __init__(self, spark: SparkSession, tokenizer: Tokenizer) -> None:
-        self.lengths = np.array([len(token) for token in _token_bytes(tokenizer)], np.int32)
+        self.tokens = _token_bytes(tokenizer)
+        self.lengths = np.diff(from_strings(self.tokens)[1]).astype(np.int32)
         shared = spark.sparkContext.broadcast(tokenizer)
         spell = plain_word_speller(tokenizer)
 
@@ -212,7 +223,7 @@ class _Encoder:
         return to_lists(ids.flatten(), list_bounds(ids)[np.searchsorted(cuts, bounds)])
 
 
-def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
+def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     """The bytes that each id stands for."""
     if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
         raise ValueError("chunks can only be joined for a lossless byte-level tokenizer")
@@ -222,7 +233,8 @@ def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     byte_of = {chr(byte): byte for byte in printable}
     byte_of |= {chr(256 + place): byte for place, byte in enumerate(others)}
     tokens = (tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size()))
-    return [
+    spelled = [
         bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else token.encode()
         for token in tokens
     ]
+    return pa.array(spelled, pa.large_binary())

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.llm.bpe import decoder, encode_documents
+from examlake.llm.bpe import encode_documents
 from examlake.llm.corpus import in_fold, read_table, texts_of
 from examlake.llm.decontamination import find_contamination
 from examlake.llm.exact_dedup import exact_duplicates
@@ -88,11 +88,11 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_file: str = BYTE_TOKENIZER
 ) -> DataFrame:
     """Encode each document into token ids, and decode them again."""
-    return encode_documents(read_table(spark, data_dir), tokenizer_file).select(
+    return encode_documents(read_table(spark, data_dir), tokenizer_file, round_trip=True).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
         _digest("ids").alias("ids_sha256"),
-        F.sha2(decoder(tokenizer_file)("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -64,12 +64,12 @@ def test_counts_equal_the_library_s_for_frequent_and_rare_terms(
 
 @pytest.mark.parametrize("chunk_bytes", [16, 512])
 def test_ids_equal_the_library_s_and_decode_to_the_text(spark, libraries, texts, chunk_bytes):
-    encoded = encode_documents(documents(spark, texts), BYTE_TOKENIZER, chunk_bytes)
+    encoded = encode_documents(documents(spark, texts), BYTE_TOKENIZER, chunk_bytes, True)
     decoded = encoded.withColumn("text", decoder(BYTE_TOKENIZER)("ids"))
-    found = by_id(decoded, "ids", "text", "n_reused")
+    found = by_id(decoded, "ids", "text", "decoded", "n_reused")
     for doc, text in enumerate(texts):
-        assert found[doc][:2] == (ids_of(libraries[BYTE_TOKENIZER], text), text or "")
-    assert all(found[doc][2] > 0 for doc in range(len(texts) - 12, len(texts)))
+        assert found[doc][:3] == (ids_of(libraries[BYTE_TOKENIZER], text), text or "", text or "")
+    assert all(found[doc][3] > 0 for doc in range(len(texts) - 12, len(texts)))
 
 
 def test_a_chunk_that_most_documents_share(spark, libraries, as_if_large):
