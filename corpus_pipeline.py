@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.llm.bpe import decoder, encode_documents
+from examlake.llm.bpe import encode_documents
 from examlake.llm.corpus import one_row_per_document, read_table, without
 from examlake.llm.decontamination import find_contamination
 from examlake.llm.exact_dedup import exact_duplicates
@@ -45,11 +45,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id`, `n_tokens`, `ids`, and the SHA-256 of the text that the ids decode to."""
-    return encode_documents(docs, BYTE_TOKENIZER).select(
+    return encode_documents(docs, BYTE_TOKENIZER, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
-        F.sha2(decoder(BYTE_TOKENIZER)("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
