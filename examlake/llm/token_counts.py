@@ -19,7 +19,13 @@ from tokenizers import Tokenizer
 from examlake.llm.blocks import Block, Columns, map_blocks
 from examlake.llm.corpus import decodable_texts_of
 from examlake.llm.ragged import list_bounds, to_lists, to_strings
-from examlake.llm.segments import Memo, load_tokenizer, segment_bounds
+from examlake.llm.segments import (
+    Memo,
+    load_tokenizer,
+    plain_word_speller,
+    pre_tokenizer_of,
+    segment_bounds,
+)
 from examlake.llm.vocabulary import Splitter, Terms, count_terms, sum_over_terms
 from examlake.sources.scratch import materialize
 
@@ -96,19 +102,15 @@ def _pre_tokenizer(tokenizer: Broadcast[Tokenizer]) -> Callable[[list[str]], lis
         raise ValueError("added tokens must match as written, anywhere in a text")
     longest_first = sorted((token.content for token in added), key=len, reverse=True)
     added_token = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+    spell = plain_word_speller(tokenizer.value)
 
     def pre_tokenize_all(segments: list[str]) -> list[list[str]]:
-        normalizer = tokenizer.value.normalizer
-        normalize = normalizer.normalize_str if normalizer is not None else str
-        split = tokenizer.value.pre_tokenizer.pre_tokenize_str
+        split = pre_tokenizer_of(tokenizer.value)
 
         def pre_tokenize(segment: str) -> list[str]:
-            found = []
-            for part in added_token.split(segment):
-                found += [pre_token for pre_token, _ in split(normalize(part))]
-                found.append(_ADDED_TOKEN)
-            return found[:-1]
+            parts = ([*split(part), _ADDED_TOKEN] for part in added_token.split(segment))
+            return [pre_token for part in parts for pre_token in part][:-1]
 
-        return [pre_tokenize(segment) for segment in segments]
+        return [[word] if (word := spell(text)) else pre_tokenize(text) for text in segments]
 
     return pre_tokenize_all
