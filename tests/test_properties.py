@@ -14,7 +14,7 @@ from examlake.plans.marts.counts import (
 )
 from examlake.plans.marts.scores import extract_complete_scores
 from examlake.plans.quality.accounting import reconcile_layers
-from examlake.plans.quality.disclosure import hide_rare_traits
+from examlake.plans.quality.disclosure import anonymise
 from examlake.schema import CORE_COLUMNS
 from tests.support import records_of
 
@@ -59,7 +59,7 @@ def test_the_extract_has_the_rows_that_reconciliation_calls_complete(spark, reco
 @settings(few_examples, max_examples=4)
 @given(records)
 def test_a_release_keeps_everyone_and_shows_no_rare_traits(spark, records):
-    released = hide_rare_traits(records_of(spark, records), safe_size=4).collect()
+    released = anonymise(records_of(spark, records), safe_size=4).collect()
     assert len(released) == len(records)
-    shown = Counter(row[:7] for row in released)
+    shown = Counter(released)
     assert all(size >= 4 or not any(traits) for (_, *traits), size in shown.items())
