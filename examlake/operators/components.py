@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from examlake.operators.aggregates import count_by
 from examlake.operators.skew import lookup
-from examlake.sources.scratch import materialize
+from examlake.sources.scratch import cached, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,34 +19,41 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` has two columns, the two ends.
     """
+    stars = component_stars(links)
+    leaves = materialize(count_by(stars, ["low"], "leaves"))
+    members = lookup(stars, leaves, ["low"]).unionByName(leaves.withColumn("high", F.col("low")))
+    return members.select("high", "low", F.col("leaves") + 1).toDF("node", "root", "size")
+
+
+def component_stars(links: DataFrame) -> DataFrame:
+    """Stored links from every node, `high`, to the smallest of its component, `low`, if another."""
     links = materialize(
         links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-
-    leaves = materialize(count_by(links, ["low"], "leaves"))
-    members = lookup(links, leaves, ["low"]).unionByName(leaves.withColumn("high", F.col("low")))
-    return members.select("high", "low", F.col("leaves") + 1).toDF("node", "root", "size")
+        links = _small_star(_large_star(links))
+    return links
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return materialize(links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest")))
+    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours to its lowest one."""
-    known = lookup(links, _lowest_neighbours(links, "low"), ["low"])
-    return known.select("high", F.coalesce("lowest", "low").alias("low"))
+    with cached(_lowest_neighbours(links, "low")) as lowest:
+        known = lookup(links, lowest, ["low"])
+        return materialize(known.select("high", F.coalesce("lowest", "low").alias("low")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node hands its lower neighbours to the lowest of them, and keeps only that one."""
-    known = lookup(links, _lowest_neighbours(links, "high"), ["high"])
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return known.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
+    with cached(_lowest_neighbours(links, "high")) as lowest:
+        known = lookup(links, lowest, ["high"])
+        return materialize(known.select(high, "lowest").toDF("high", "low").distinct())
 
 
 def _are_stars(links: DataFrame) -> bool:
