@@ -53,7 +53,7 @@ def exact_duplicates(
     assigned = everyone.join(copies, "doc_id", "left").select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id")
     )
-    return lookup(materialize(assigned), sizes, ["keep_id"]).withColumns(
+    return lookup(assigned, sizes, ["keep_id"]).withColumns(
         {
             "group_size": F.coalesce("group_size", F.lit(1)),
             "kept": F.col("doc_id") == F.col("keep_id"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from examlake.llm.blocks import Block, Columns, map_blocks
 from examlake.llm.corpus import texts_of
 from examlake.llm.minhash import PARITY_WORDS, shingle_sets, sketch_documents
-from examlake.operators.components import connected_components
+from examlake.operators.components import component_stars
 from examlake.operators.sieve import sift
 from examlake.operators.skew import find_hot_keys, lookup, salted_join, tiled_join, tiles_for
 from examlake.sources.scratch import materialize
@@ -242,8 +242,7 @@ def _spans_components() -> Column:
 def _components(links: DataFrame) -> DataFrame:
     """For every `component_id` that the links join to a smaller one, the smallest as `root`."""
     ends = links.select(*(F.col("ends")[at].alias(f"end_{at}") for at in range(2)))
-    joined = connected_components(ends).where("node != root")
-    return materialize(joined.select(F.col("node").alias("component_id"), "root"))
+    return component_stars(ends).toDF("component_id", "root")
 
 
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
