@@ -80,6 +80,9 @@ def map_tasks(
         for columns in work(blocks_of(batches, size)):
             typed = [_typed(column, field.type) for column, field in zip(columns, fields)]
             yield pa.record_batch(typed, schema=fields)
+        # The worker lives on, and would otherwise keep the peak memory of every task it has run.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 
