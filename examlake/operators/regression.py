@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +42,7 @@ def fit_linear(
         return lambda records, name: records.withColumn(name, F.lit(without_data))
     # MLlib averages the loss over the rows and divides the penalty by the label's spread.
     estimator = LinearRegression(regParam=_LINEAR_PRIOR_ROWS * spread / rows, solver="l-bfgs")
-    return _fit(cells, features, estimator.setPredictionCol("_output"), F.col("_output"))
+    return _fit(cells, features, estimator, lambda effects: effects)
 
 
 def fit_logistic(training: DataFrame, features: Sequence[str], outcome: Column) -> Predictor:
@@ -54,21 +52,15 @@ def fit_logistic(training: DataFrame, features: Sequence[str], outcome: Column)
     (rows,) = cells.agg(F.sum("_weight")).first()
     if not rows:
         return lambda records, name: records.withColumn(name, F.lit(0.5))
-    estimator = LogisticRegression(
-        family="binomial",
-        regParam=_LOGISTIC_PRIOR_ROWS / rows,
-        probabilityCol="_output",
-        predictionCol="",
-        rawPredictionCol="",
-    )
-    return _fit(cells, features, estimator, vector_to_array(F.col("_output"))[1])
+    estimator = LogisticRegression(family="binomial", regParam=_LOGISTIC_PRIOR_ROWS / rows)
+    return _fit(cells, features, estimator, lambda effects: 1 / (1 + F.exp(-effects)))
 
 
 def _fit(
     cells: DataFrame,
     features: Sequence[str],
     estimator: LinearRegression | LogisticRegression,
-    output: Column,
+    link: Callable[[Column], Column],
 ) -> Predictor:
     # MLlib needs at least one term, so every row has the empty one.
     named = (F.concat(F.lit(f"{name}="), name) for name in features)
@@ -87,8 +79,13 @@ def _fit(
     if model.summary.totalIterations >= fitting.MOST_STEPS:
         raise fitting.NotConverged(f"the regression did not converge in {fitting.MOST_STEPS} steps")
 
+    # A fitted MLlib model holds its session, which tasks cannot always be sent.
+    effects = fitting.constant_vector(model.coefficients.toArray())
+    present = F.unwrap_udt("_vector")["indices"]
+    total = F.aggregate(present, F.lit(model.intercept), lambda so_far, at: so_far + effects[at])
+
     def predict(records: DataFrame, name: str) -> DataFrame:
-        scored = PipelineModel([encoding, model]).transform(records.withColumn("_terms", terms))
-        return scored.select(*records.columns, output.alias(name))
+        encoded = encoding.transform(records.withColumn("_terms", terms))
+        return encoded.select(*records.columns, link(total).alias(name))
 
     return predict

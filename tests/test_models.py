@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from examlake.operators import fitting, regression
@@ -88,6 +89,13 @@ def test_any_training_data_gives_everyone_a_prediction(spark, training):
     assert predict_absence(training, records).where("risk BETWEEN 0 AND 0.5").count() == 2
 
 
+def test_models_work_in_a_session_that_has_observed_a_load(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    records = records_of(spark, [record("1", tp_sexo="F"), record("2", 1, 2, 3, 4, None)])
+    for predict in (predict_mathematics, predict_absence):
+        assert len(predict(records, records).collect()) == 2
+
+
 def test_an_absurd_score_does_not_spoil_the_model(spark):
     training = records_of(spark, [record("1")] * 99 + [record("2", *["9" * 200] * 5)])
     predicted = predict_mathematics(training, records_of(spark, [record("3")]))
