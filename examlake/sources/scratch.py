@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from examlake.sources.files import locate
 
+# The folders that this thread has made within the innermost `materialize_alone`.
+_INTERMEDIATE: ContextVar[list[str]] = ContextVar("intermediate_folders")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that the session names in `spark.checkpoint.dir`.
@@ -32,6 +36,7 @@ def new_folder(spark: SparkSession) -> str:
     system, just_made = locate(spark, folder)
     system.mkdirs(just_made)
     system.deleteOnExit(just_made)
+    _INTERMEDIATE.get([]).append(folder)
     return folder
 
 
@@ -48,6 +53,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that `build` gives, and free the working folders that it made.
+
+    No other frame that was materialized within `build` can be read afterwards.
+    """
+    made: list[str] = []
+    outside = _INTERMEDIATE.set(made)
+    try:
+        rows = build()
+    finally:
+        _INTERMEDIATE.reset(outside)
+    stored = materialize(rows)
+    for folder in made:
+        system, own = locate(rows.sparkSession, folder)
+        system.delete(own, True)
+        system.cancelDeleteOnExit(own)
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of the block, and leave nothing behind.

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from examlake.session import session_defaults
 from examlake.sources.delimited import Dialect, read_delimited, write_delimited
+from examlake.sources.files import list_names
 from examlake.sources.lake import Lake
-from examlake.sources.scratch import checkpoint_root, materialize, new_folder
+from examlake.sources.scratch import checkpoint_root, materialize, materialize_alone, new_folder
 from examlake.sources.slots import in_slot_order, in_slots_of
 from examlake.sources.summaries import summary_frame
 from examlake.sources.versioned import VERSIONS_KEPT
@@ -238,6 +239,21 @@ def test_working_space_lies_in_the_folder_that_the_session_names(spark):
     assert new_folder(spark).startswith(f"{shared}/")
 
 
+def test_only_the_folders_made_on_the_way_to_a_result_are_freed(spark):
+    earlier = materialize(spark.range(5))
+    before = set(list_names(spark, checkpoint_root(spark)))
+
+    def build():
+        nested = materialize_alone(lambda: materialize(earlier.where("id > 0")))
+        return materialize(nested.where("id < 4"))
+
+    result = materialize_alone(build)
+    after = set(list_names(spark, checkpoint_root(spark)))
+    assert before < after and len(after - before) == 1
+    assert_rows(result, [(1,), (2,), (3,)])
+    assert earlier.count() == 5
+
+
 def test_size_estimates_do_not_grow_in_a_loop_of_joins(spark):
     rows = materialize(spark.range(10, numPartitions=1))
     for _ in range(4):
