@@ -18,7 +18,7 @@ from examlake.llm.exact_dedup import exact_duplicates
 from examlake.llm.jobs import BYTE_TOKENIZER, TOXIC_SCORE, toxicity_model
 from examlake.llm.near_dedup import near_duplicates
 from examlake.llm.toxicity import score_toxicity
-from examlake.sources.scratch import materialize
+from examlake.sources.scratch import materialize_alone
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +63,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a folder's documents through all stages, storing each result as Parquet in between."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Take a folder's documents through all stages, storing each result as Parquet in between.
+
+    Once a result is stored, the one before it and the stage's working tables are freed, so the
+    shared folder never holds more than two versions of the corpus.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        return materialize_alone(lambda: stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)

@@ -7,7 +7,8 @@ import pytest
 
 import corpus_pipeline
 from examlake.llm.corpus import read_table
-from examlake.sources.scratch import materialize
+from examlake.sources.files import list_names
+from examlake.sources.scratch import checkpoint_root, materialize
 from tests.llm.support import by_id, prose
 
 QUESTION = prose("question", 20)
@@ -51,11 +52,13 @@ def test_each_filter_drops_its_own_cases_and_keeps_all_columns(spark, planted_di
         docs = kept
 
 
-def test_the_whole_run_encodes_what_is_left(spark, planted_dir):
+def test_the_whole_run_encodes_what_is_left_and_keeps_only_that(spark, planted_dir):
+    before = set(list_names(spark, checkpoint_root(spark)))
     assert by_id(corpus_pipeline.run(spark, planted_dir), "decoded_sha256") == {
         doc: hashlib.sha256(TEXTS[doc].encode()).hexdigest()
         for doc in TEXTS.keys() - set().union(*DROPPED)
     }
+    assert len(set(list_names(spark, checkpoint_root(spark))) - before) == 1
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
