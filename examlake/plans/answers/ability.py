@@ -27,7 +27,11 @@ from examlake.sources.tables import Table
 
 def fit_response_curves(records: DataFrame, booklet_keys: DataFrame) -> DataFrame:
     """The curve of every item that was answered, with its difficulty on the exam's scale."""
-    packs = materialize(pack_sheets(materialize(_sheets(records, booklet_keys))))
+    return _curves_of(materialize(_sheets(records, booklet_keys)), booklet_keys)
+
+
+def _curves_of(stored_sheets: DataFrame, booklet_keys: DataFrame) -> DataFrame:
+    packs = materialize(pack_sheets(stored_sheets))
     used = packs.groupBy("form").agg(F.sum(F.size("sheets")).alias("responses"))
     asked = materialize(_asked(booklet_keys).join(used, "form"))
     numbers, size = number_values(asked, "co_item", "item")
@@ -53,17 +57,21 @@ def score_sheets(
 ) -> DataFrame:
     """Every sheet's `ability_score` on the exam's scale, with its `standard_error`.
 
-    Given the `curves` of an earlier fit, this is one pass. Items without a curve do not count.
+    The records are read and marked once, with or without the `curves` of an earlier fit. Items
+    without a curve do not count.
     """
-    fitted = (fit_response_curves(records, booklet_keys) if curves is None else curves).toPandas()
+    sheets = _sheets(records, booklet_keys, "nu_inscricao")
+    if curves is None:
+        sheets = materialize(sheets)
+        curves = _curves_of(sheets, booklet_keys)
+    fitted = curves.toPandas()
     level = (fitted["difficulty"].to_numpy(float) - SCALE_CENTRE) / SCALE_UNIT
     model = ItemCurves(fitted["discrimination"].to_numpy(), level, fitted["guessing"].to_numpy())
     numbers = records.sparkSession.createDataFrame(
         fitted[["co_item"]].reset_index(), "item int, co_item bigint"
     )
     layouts = _layouts(_asked(booklet_keys), numbers)
-    sheets = lookup(_sheets(records, booklet_keys, "nu_inscricao"), layouts, ["form"])
-    return estimate_abilities(sheets, model).select(
+    return estimate_abilities(lookup(sheets, layouts, ["form"]), model).select(
         "nu_inscricao",
         F.col("form").alias("co_prova_mt"),
         F.bit_count("right_bits").alias("right_count"),
@@ -108,7 +116,9 @@ def candidate_ability_scores(
 
     The curves are fitted only if the lake does not hold them already.
     """
-    if lake and curves_table(lake).is_stored():
+    if not lake:
+        curves = None
+    elif curves_table(lake).is_stored():
         curves = curves_table(lake).read_files()
     else:
         curves = question_response_curves(spark, data_dir, lake)
