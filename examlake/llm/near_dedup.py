@@ -171,13 +171,14 @@ def _bridging_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("holders"), F.min("size").alias("smallest")
     )
     holders = F.sum("holders")
-    contested = parties.groupBy("shingle").agg(
+    shingles = parties.groupBy("shingle").agg(
         F.max_by("component_id", "holders").alias("main_component"),
         F.min("smallest").alias("smallest"),
         tiles_for(holders - F.max("holders"), holders).alias("tiles"),
+        _spans_components(),
     )
     live = materialize(
-        _join_sparse(postings, materialize(contested.where("tiles > 0")), "shingle").where(
+        _join_sparse(postings, materialize(shingles.where("mixed").drop("mixed")), "shingle").where(
             similarity.is_met(F.col("reach"), F.col("size"), F.col("smallest"))
         )
     )
