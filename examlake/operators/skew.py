@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -131,20 +132,32 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 
 
 def tiles_for(left_rows: Column, right_rows: Column) -> Column:
-    """The number of tiles in which `tiled_join` should match that many rows of one key."""
-    return F.least(left_rows, F.ceil(left_rows / PAIRS_PER_TILE * right_rows))
+    """Into how many stripes, `left` and `right`, `tiled_join` should cut so many rows of a key."""
+    stripe_rows = math.isqrt(PAIRS_PER_TILE)
+    left, right = (F.greatest(F.ceil(n / stripe_rows), F.lit(1)) for n in (left_rows, right_rows))
+    return F.struct(left.alias("left"), right.alias("right"))
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A many-to-many inner join in which the matches of one key are made by many tasks.
+    """A many-to-many inner join in which no task reads all rows of a large key, on either side.
 
-    Both sides carry the key's number of `tiles`, of which a few per task are as good as any more.
-    Each left row goes to one tile and each right row to all. The partition count is fixed, as
-    Spark would size it by input and not by output.
+    Both sides carry the key's `tiles`. A row falls into one stripe of its own side, and meets each
+    stripe of the other in a tile. A few tiles per task are as good as any more, so beyond that the
+    stripes of both sides widen alike. The partition count is fixed, as Spark would size it by
+    input and not by output.
     """
-    tasks, on = parallelism(left), [*keys, "_tile"]
-    tiles = F.least("tiles", F.lit(tasks * _TILES_PER_TASK))
-    left = left.withColumn("_tile", F.pmod(F.xxhash64(*left.columns), tiles))
-    right = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    left, right = (side.drop("tiles").repartition(tasks, *on) for side in (left, right))
-    return left.join(right.hint("merge"), on)
+    tasks, on = parallelism(left), [*keys, "_left", "_right"]
+    most, wanted = F.lit(tasks * _TILES_PER_TASK), F.col("tiles")
+    across = F.least(wanted["left"], most, F.ceil(F.sqrt(most * wanted["left"] / wanted["right"])))
+    stripes = {"_left": across, "_right": F.least(wanted["right"], F.ceil(most / across))}
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), stripes[own]))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), stripes[other] - 1)))
+            .drop("tiles")
+            .repartition(tasks, *on)
+        )
+
+    left, right = in_tiles(left, "_left", "_right"), in_tiles(right, "_right", "_left")
+    return left.join(right.hint("merge"), on).drop(*stripes)

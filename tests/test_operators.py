@@ -88,13 +88,14 @@ def test_unwanted_keys_go_however_full_their_sieve_is(spark, at_either_size, mon
     assert_rows(kept, [row for row in rows if row[1] not in unwanted])
 
 
-def test_a_tiled_join_makes_each_match_once_in_many_tasks(spark, as_if_large):
+@pytest.mark.parametrize("left, right", [(100, 30), (1, 400), (400, 1)])
+def test_a_tiled_join_makes_each_match_once_in_many_tasks(spark, as_if_large, left, right):
     def side(name, size):
         rows = summary_frame(spark, [("one", at) for at in range(size)], f"key string, {name} int")
-        return rows.withColumn("tiles", tiles_for(F.lit(100), F.lit(30)))
+        return rows.withColumn("tiles", tiles_for(F.lit(left), F.lit(right)))
 
-    pairs = tiled_join(side("a", 100), side("b", 30), ["key"]).select("a", "b")
-    assert_rows(pairs, [(a, b) for a in range(100) for b in range(30)])
+    pairs = tiled_join(side("a", left), side("b", right), ["key"]).select("a", "b")
+    assert_rows(pairs, [(a, b) for a in range(left) for b in range(right)])
     assert largest_task_share(pairs) < 0.4
 
 
