@@ -35,6 +35,8 @@ from examlake.operators.sieve import attach, sift
 from examlake.operators.skew import find_hot_keys, salted_join
 from examlake.sources.scratch import materialize
 
+_BLOCK_BYTES = 1 << 19
+_REMEMBERED_BYTES = 2 << 20
 _WINDOW_BYTES = 16
 _GEAR = mix(np.arange(256)).astype(np.uint16)
 
@@ -69,15 +71,14 @@ def encode_documents(
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "ids")).alias("reused"))
     )
-    schema = "doc_id long, ids array<int>, n_reused long"
+    ddl = "doc_id long, ids array<int>, n_reused long" + (", decoded string" if round_trip else "")
 
     def encode(block: Block) -> Columns:
         ids, n_reused = _encode_block(block, encoder, chunk_bytes)
         decoded = [_decode(ids, encoder.tokens)] if round_trip else []
         return block["doc_id"], ids, n_reused, *decoded
 
-    with_chunks = attach(texts, reused, "doc_id", keys=uses)
-    return map_blocks(with_chunks, encode, f"{schema}, decoded string" if round_trip else schema)
+    return map_blocks(attach(texts, reused, "doc_id", keys=uses), encode, ddl, _BLOCK_BYTES)
 
 
 def decoder(tokenizer_file: str) -> Callable[[Column | str], Column]:
@@ -145,6 +146,7 @@ def _encode_shared(texts: DataFrame, shared: DataFrame, encoder: _Encoder) -> Da
         holders.select(F.inline(F.transform("chunks", with_text))),
         lambda block: (block.rows["digest"], encoder.encode(block.rows["text"])),
         "digest binary, ids array<int>",
+        _BLOCK_BYTES,
     )
 
 
@@ -212,7 +214,7 @@ class _Encoder:
                 for segment in segments
             ]
 
-        self._encode_segments = Memo(encode_segments, pa.list_(pa.int32()))
+        self._encode_segments = Memo(encode_segments, pa.list_(pa.int32()), _REMEMBERED_BYTES)
 
     def encode(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece."""

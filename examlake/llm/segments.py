@@ -84,10 +84,19 @@ def _is_among(data: np.ndarray, values: bytes) -> np.ndarray:
 
 
 class Memo:
-    """A function of distinct segments that remembers results, up to a bound, for one task."""
+    """A function of distinct segments that remembers results, up to `most_bytes`, for one task.
 
-    def __init__(self, compute: Callable[[list[str]], list], kind: pa.DataType) -> None:
+    Every call copies and hashes what is remembered, and so briefly needs several times that much.
+    """
+
+    def __init__(
+        self,
+        compute: Callable[[list[str]], list],
+        kind: pa.DataType,
+        most_bytes: int = _REMEMBERED_BYTES,
+    ) -> None:
         self._compute = compute
+        self._most_bytes = most_bytes
         self._segments = pa.array([], pa.large_binary())
         self._results = pa.array([], kind)
 
@@ -98,6 +107,6 @@ class Memo:
         places[is_new] = len(self._segments) + np.arange(len(new))
         computed = self._compute(new.cast(pa.large_string()).to_pylist())
         results = pa.concat_arrays([self._results, pa.array(computed, self._results.type)])
-        if self._segments.nbytes + new.nbytes + results.nbytes <= _REMEMBERED_BYTES:
+        if self._segments.nbytes + new.nbytes + results.nbytes <= self._most_bytes:
             self._segments, self._results = pa.concat_arrays([self._segments, new]), results
         return results.take(places)

@@ -13,7 +13,7 @@ from examlake.llm.blocks import block_of
 from examlake.llm.bpe import chunk_bounds, decoder, encode_documents
 from examlake.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from examlake.llm.ragged import to_strings
-from examlake.llm.segments import load_tokenizer, segment_bounds
+from examlake.llm.segments import Memo, load_tokenizer, segment_bounds
 from examlake.llm.token_counts import count_tokens
 from examlake.sources.summaries import summary_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, source_table
@@ -78,6 +78,19 @@ def test_a_chunk_that_most_documents_share(spark, libraries, as_if_large):
     assert found == dict.fromkeys(range(30), ids_of(libraries[BYTE_TOKENIZER], text))
 
 
+def test_a_full_memo_computes_again_what_it_had_no_room_for():
+    asked = []
+
+    def lengths(segments):
+        asked.extend(segments)
+        return list(map(len, segments))
+
+    memo, long = Memo(lengths, pa.int32(), most_bytes=100), "x" * 200
+    for segments in (["a", "bb"], [long, "a"], ["bb", long]):
+        assert memo(pa.array(segments, pa.large_binary())).to_pylist() == list(map(len, segments))
+    assert asked == ["a", "bb", long, long]
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     passage = prose("passage", 2000)
     blocks = (block_of(pa.array([text])) for text in (passage, "xyz" + passage))
